@@ -26,11 +26,6 @@ def recode(column: str, classes: Mapping[str, Sequence[str]]) -> Column:
     return F.coalesce(*[F.when(value.isin(*members), name) for name, members in classes.items()], value)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of one or more conditions."""
     return reduce(operator.or_, conditions)
@@ -38,7 +33,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def filled(*columns: str) -> Column:
     """Whether none of `columns` is null. Unlike `dropna`, this reaches the Parquet scan."""
-    return all_of(F.isnotnull(column) for column in columns)
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
 def null_count(columns: Sequence[str]) -> Column:

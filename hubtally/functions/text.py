@@ -34,9 +34,17 @@ def last_path_element(column: str) -> Column:
 
 def is_valid_path(column: str) -> Column:
     """Whether every element of a path is a 32-bit integer."""
+    path = F.col(column)
+    # Nearly all paths are written plainly, and matching them is much cheaper than taking them apart.
+    is_plain = path.rlike(r"\A\[[0-9]{1,9}+(?:,[0-9]{1,9}+)*+\]\z")
     # Nulls sort first, so the smallest element shows whether any failed to convert.
     all_converted = F.get(F.sort_array(path_elements(column)), 0).isNotNull()
-    return ~F.col(column).rlike(r"[^\[\]0-9,+\-\s]") & all_converted
+    return F.when(is_plain, True).otherwise(~path.rlike(r"[^\[\]0-9,+\-\s]") & all_converted)
+
+
+def path_length(column: str) -> Column:
+    """The number of elements in a path."""
+    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(","))) + 1
 
 
 def path_elements(column: str) -> Column:

@@ -25,7 +25,7 @@ from hubtally.plans.lastmile.performance import (
     station_hub_flows,
     top_drivers_per_station,
 )
-from hubtally.plans.lastmile.report import lastmile_productivity_report
+from hubtally.plans.lastmile.report import lastmile_driver_day_totals, lastmile_productivity_report
 from hubtally.plans.lastmile.returns import return_and_pickup_productivity
 from hubtally.plans.lastmile.scans import lastmile_driver_scans, operator_directory, scan_station_from_path
 from hubtally.plans.lastmile.upkeep import lastmile_half_month_backfill, lastmile_late_scan_refresh
@@ -49,7 +49,12 @@ from hubtally.plans.models.forecast import hub_volume_forecast
 from hubtally.plans.models.risks import delivery_failure_model, driver_attrition_model, fraud_account_model
 from hubtally.plans.models.segments import driver_productivity_segments
 from hubtally.plans.nightly import nightly_report_run
-from hubtally.plans.parcels.hubs import hub_daily_backlog, hub_lead_time_percentiles, station_scan_gaps
+from hubtally.plans.parcels.hubs import (
+    hub_daily_backlog,
+    hub_failure_reasons,
+    hub_lead_time_percentiles,
+    station_scan_gaps,
+)
 from hubtally.plans.parcels.journeys import delivery_attempts, parcel_milestones, status_transition_counts
 from hubtally.plans.parcels.network import (
     route_leg_volumes,
@@ -58,8 +63,9 @@ from hubtally.plans.parcels.network import (
     station_transit_times,
 )
 from hubtally.plans.parcels.weights import bulky_rule_comparison, parcel_weight_quantiles_approx
-from hubtally.plans.quality.finance import order_fact_reconciliation
+from hubtally.plans.quality.finance import dashboard_missed_new_buyers, order_fact_reconciliation
 from hubtally.plans.quality.lastmile import (
+    feeding_credit_reasons,
     feeding_payload_audit,
     lastmile_double_counted_parcels,
     lastmile_exclusion_reasons,
@@ -71,8 +77,18 @@ from hubtally.plans.quality.sources import (
     tracking_heavy_keys,
 )
 from hubtally.plans.roster.agencies import agency_transfer_matrix, agency_weekly_headcount, driver_day_agency_asof
-from hubtally.plans.roster.attendance import driver_day_deduplicate, driver_day_duplicate_flags, driver_work_streaks
-from hubtally.plans.roster.changes import driver_assignment_spells, driver_change_log, driver_change_tags
+from hubtally.plans.roster.attendance import (
+    driver_day_deduplicate,
+    driver_day_duplicate_flags,
+    driver_work_streaks,
+    roster_scan_attendance,
+)
+from hubtally.plans.roster.changes import (
+    driver_assignment_spells,
+    driver_change_log,
+    driver_change_summary,
+    driver_change_tags,
+)
 from hubtally.plans.roster.drivers import driver_identity_clusters, driver_list_normalised, similar_driver_names
 from hubtally.streaming.alerts import stream_driver_id_alerts
 from hubtally.streaming.counts import (
@@ -102,6 +118,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         top_drivers_per_station,
         driver_work_sessions,
         lastmile_productivity_report,
+        lastmile_driver_day_totals,
         return_and_pickup_productivity,
         lastmile_driver_scans,
         scan_station_from_path,
@@ -114,7 +131,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         driver_day_duplicate_flags,
         driver_day_deduplicate,
         driver_work_streaks,
+        roster_scan_attendance,
         driver_change_tags,
+        driver_change_summary,
         driver_change_log,
         driver_assignment_spells,
         driver_list_normalised,
@@ -140,6 +159,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         rolling_active_users,
         hub_lead_time_percentiles,
         hub_daily_backlog,
+        hub_failure_reasons,
         station_scan_gaps,
         parcel_milestones,
         delivery_attempts,
@@ -151,7 +171,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         bulky_rule_comparison,
         parcel_weight_quantiles_approx,
         order_fact_reconciliation,
+        dashboard_missed_new_buyers,
         lastmile_exclusion_reasons,
+        feeding_credit_reasons,
         lastmile_double_counted_parcels,
         feeding_payload_audit,
         source_key_audit,

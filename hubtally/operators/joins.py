@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubtally.functions.flags import all_of, filled
+from hubtally.functions.flags import filled
 
 
 def lookup(
@@ -32,7 +32,7 @@ def lookup(
         if how in ("inner", "left_semi"):
             rows = rows.where(filled(*keys))
     renamed = {key: f"_other_{key}" for key in keys}
-    matches = all_of(F.expr(f"`{key}` <=> `{twin}`") for key, twin in renamed.items())
+    matches = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items()))
     if condition is not None:
         matches &= condition
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -9,7 +9,7 @@ filed together are within two edits by construction: the join does no more work
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubtally.operators.joins import lookup
@@ -34,7 +34,8 @@ def near_pairs(rows: DataFrame, column: str) -> DataFrame:
     pairs = matches.where("_id_a <> _id_b").select("_id_a", "_id_b").distinct()
 
     for side in "ab":
-        pairs = lookup(pairs, numbered.toDF(*[f"{c}_{side}" for c in numbered.columns]), [f"_id_{side}"], "inner")
+        members = numbered.toDF(*[f"{name}_{side}" for name in numbered.columns])
+        pairs = lookup(pairs, members, [f"_id_{side}"], "inner")
     first, second = F.col(f"{column}_a"), F.col(f"{column}_b")
     measured = pairs.where(first < second).withColumn("distance", F.levenshtein(first, second, MAX_EDITS))
     return measured.where(F.col("distance") > 0).drop("_id_a", "_id_b")
@@ -62,23 +63,13 @@ def _forks(texts: DataFrame) -> DataFrame:
 
 def _signatures(forked: DataFrame) -> DataFrame:
     """Hashes of each text with one gap of up to two characters, or two gaps of up to one, at its forks."""
-    head, tail, length = F.col("head"), F.col("tail"), F.length("text")
-
-    def piece(start: Column, end: Column) -> Column:
-        return F.substr("text", start + 1, end - start)
-
-    at_heads = forked.select("_id", "text", "tails", F.explode("heads").alias("head"))
-    one_gap = (
-        at_heads.withColumn("start", F.explode(F.array(head, head + 1, head + 2)))
-        .where(F.col("start") <= length)
-        .select("_id", F.xxhash64(F.left("text", head), piece(F.col("start"), length)).alias("signature"))
-    )
-    middle = piece(F.col("start"), F.col("end"))
-    two_gaps = (
-        at_heads.withColumn("tail", F.explode("tails"))
-        .withColumn("start", F.explode(F.array(head, head + 1)))
-        .withColumn("end", F.explode(F.array(length - tail, length - tail - 1)))
-        .where(F.col("start") < F.col("end"))
-        .select("_id", F.xxhash64(F.left("text", head), middle, F.right("text", tail)).alias("signature"))
+    # A null tail stands for having no second gap. `start` and `end` enclose what follows the first gap.
+    return (
+        forked.withColumn("head", F.explode("heads"))
+        .withColumn("tail", F.expr("explode(array_append(tails, NULL))"))
+        .withColumn("start", F.expr("explode(sequence(head, head + IF(tail IS NULL, 2, 1)))"))
+        .withColumn("second_gap", F.expr("explode(IF(tail IS NULL, array(0), array(0, 1)))"))
+        .withColumn("end", F.expr("length(text) - coalesce(tail, 0) - second_gap"))
+        .where("start < end OR (start = end AND tail IS NULL)")
+        .select("_id", F.expr("xxhash64(left(text, head), substr(text, start + 1, end - start), right(text, tail))"))
     )
-    return one_gap.unionByName(two_gaps)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,3 +45,13 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
         lookup(rows, hot_keys, keys, "left_anti", nulls_match=True),
         lookup(rows, hot_keys, keys, "left_semi", nulls_match=True),
     )
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `steps`, a chain of groupings that all include `keys` and that is safe for hot keys as it stands.
+
+    Ordinary keys are partitioned once beforehand, after which none of the groupings has to shuffle.
+    """
+    ordinary, hot = split_hot_keys(rows, keys)
+    result = steps(ordinary.repartition(*keys))
+    return result if hot is None else result.unionByName(steps(hot))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubtally import rules
 from hubtally.operators.joins import lookup
 
 SIZES = {"bulky": 1, "non_bulky": 0}
@@ -17,6 +18,11 @@ def count_columns(steps: Iterable[str]) -> list[str]:
     return [f"{step}_{size}" for step in steps for size in SIZES]
 
 
+def by_status(steps: Mapping[str, Sequence[int]]) -> dict[str, Column]:
+    """The conditions for steps that a scan's status alone identifies."""
+    return {step: rules.has_status(statuses) for step, statuses in steps.items()}
+
+
 def count_parcels(scans: DataFrame, orders: DataFrame, keys: Sequence[str], steps: Mapping[str, Column]) -> DataFrame:
     """Count the distinct ordered parcels of each step and size per group.
 

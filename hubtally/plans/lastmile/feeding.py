@@ -14,7 +14,7 @@ from hubtally.operators.components import connected_components
 from hubtally.operators.joins import lookup
 from hubtally.operators.payloads import with_json_integers
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
-from hubtally.plans.lastmile.counts import count_columns, count_parcels
+from hubtally.plans.lastmile.counts import by_status, count_columns, count_parcels
 from hubtally.plans.lastmile.detail import standard_orders
 from hubtally.plans.lastmile.scans import driver_scans, period_log
 from hubtally.sources.scratch import materialise
@@ -44,7 +44,7 @@ def fed_counts(log: DataFrame, orders: DataFrame) -> DataFrame:
         firsts.where(filled("driver_id")),
         orders.where(rules.is_standard_order()).select("shipment_id", "bulky_type"),
         ["status_date", "driver_id"],
-        {step: rules.has_status(statuses) for step, statuses in FEEDING_STEPS.items()},
+        by_status(FEEDING_STEPS),
     )
 
 

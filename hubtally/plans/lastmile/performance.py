@@ -11,6 +11,7 @@ from hubtally.functions.flags import filled, or_zero
 from hubtally.operators.aggregates import count_distinct_where
 from hubtally.operators.joins import lookup
 from hubtally.plans.roster.agencies import with_agency_of_day
+from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, Warehouse, read_table
 
 
@@ -131,7 +132,7 @@ def driver_work_sessions(spark: SparkSession, source: Source, *, max_pause: int
     in_order = Window.partitionBy("driver_id").orderBy("slot")
     pause = F.col("first") - F.lag("last").over(in_order)
     opened = slots.withColumn("start_time", F.when(pause.isNull() | (pause > max_pause), F.col("first")))
-    slots = opened.withColumn("start_time", F.max("start_time").over(in_order))
+    slots = materialise(opened.withColumn("start_time", F.max("start_time").over(in_order)))
 
     session = ["driver_id", "start_time"]
     spans = slots.groupBy(*session).agg(F.max("last").alias("end_time"), F.sum("scans").alias("scans"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hubtally import rules
 from hubtally.operators.joins import lookup
+from hubtally.operators.timeline import join_as_of
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
-from hubtally.plans.lastmile.counts import count_columns, count_parcels
-from hubtally.plans.lastmile.detail import ATTRIBUTES, standard_orders, with_attributes
+from hubtally.plans.lastmile.counts import by_status, count_columns, count_parcels
+from hubtally.plans.lastmile.detail import ATTRIBUTES, driver_profiles, standard_orders, with_attributes
 from hubtally.plans.lastmile.feeding import FED_COUNTS, fed_counts
 from hubtally.plans.lastmile.scans import driver_scans, period_log
 from hubtally.plans.roster.drivers import normalise_drivers
@@ -45,7 +46,7 @@ def tabulate(
     the much smaller counts.
     """
     reserved = dict(reserved or {})
-    steps = {step: rules.has_status(statuses) for step, statuses in DELIVERY_STEPS.items()} | reserved
+    steps = by_status(DELIVERY_STEPS) | reserved
     counts = count_parcels(scans, standard_orders(tables), ["status_date", "driver_id", "station_id"], steps)
     described = with_attributes(lookup(counts, fed, ["status_date", "driver_id"]), tables, period)
     agency_rows = normalise_drivers(described.where(F.col("agency") != rules.IN_HOUSE_AGENCY))
@@ -72,3 +73,26 @@ def lastmile_productivity_report(
     """
     rows = productivity(Warehouse(spark, source), Period(first_day, last_day))
     return publish(rows, target, "lastmile_productivity")
+
+
+def lastmile_driver_day_totals(
+    spark: SparkSession, source: Source, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Give each driver-day of the productivity table one row with counts that can be summed, as for paying agencies.
+
+    The table itself repeats counts wherever a driver, a station or an order is on record in several ways. If a
+    driver's entries name several agencies, the greatest name is shown.
+    """
+    tables, period = Warehouse(spark, source), Period(first_day, last_day)
+    key = ["status_date", "driver_id"]
+    orders = standard_orders(tables).drop("parcel_hub_id")
+    delivered = count_parcels(driver_scans(tables, period), orders, key, by_status(DELIVERY_STEPS))
+    counts = delivered.join(fed_counts(period_log(tables, period), tables["delivery_orders"]), key, "left")
+    agencies = (
+        driver_profiles(tables, period)
+        .where(F.col("agency") != rules.IN_HOUSE_AGENCY)
+        .groupBy("driver_id", "valid_from", "valid_to")
+        .agg(F.max("agency").alias("agency"))
+    )
+    employed = join_as_of(counts.fillna(0, FED_COUNTS), agencies, ["driver_id"], "status_date", "inner")
+    return employed.select(*key, "agency", *DELIVERED_COUNTS, *FED_COUNTS)

@@ -14,6 +14,7 @@ from hubtally.functions.flags import filled
 from hubtally.functions.text import path_elements
 from hubtally.operators.joins import mark_members
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
+from hubtally.plans.lastmile.counts import by_status
 from hubtally.plans.lastmile.feeding import fed_counts
 from hubtally.plans.lastmile.report import RESERVED_STEPS, tabulate
 from hubtally.plans.lastmile.scans import driver_scans, period_log
@@ -67,6 +68,6 @@ def return_and_pickup_productivity(
         "rts_success": F.col("is_returned"),
         "pick_up_from_seller_assigned": is_intake,
         "pick_up_from_seller_success": is_intake,
-    } | {step: rules.has_status(tuple(codes)) for step, codes in step_statuses.items()}
+    } | by_status(step_statuses)
     fed = fed_counts(period_log(tables, period), tables["delivery_orders"])
     return publish(tabulate(scans, fed, tables, period, steps), target, "return_and_pickup_productivity")

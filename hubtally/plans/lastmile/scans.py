@@ -12,14 +12,14 @@ from hubtally.functions.flags import filled
 from hubtally.functions.text import last_path_element, tagged_name
 from hubtally.operators.joins import lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
+from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, Tables, Warehouse, read_table
 
 
 def period_log(tables: Tables, period: Period) -> DataFrame:
     """The log rows filed under a calendar day of `period`."""
-    days = tables["calendar_days"].where(period.holds("date_id")).selectExpr("date_id AS grass_date").distinct()
-    # The broadcast side has at most one row per day of the period.
-    return tables["tracking_log"].where(period.holds("grass_date")).join(F.broadcast(days), "grass_date", "left_semi")
+    days = tables["calendar_days"].where(period.holds("date_id")).selectExpr("date_id AS grass_date")
+    return tables["tracking_log"].where(period.holds("grass_date")).join(days, "grass_date", "left_semi")
 
 
 def is_tagged() -> Column:
@@ -27,18 +27,18 @@ def is_tagged() -> Column:
     return F.isnotnull("operator") & (F.col("operator") != "")
 
 
-def known_users(log: DataFrame) -> DataFrame:
-    """The users who have left an operator tag on any row of `log`."""
-    return log.where(is_tagged() & filled("user_id")).select("user_id").distinct()
+def unknown_users(log: DataFrame) -> DataFrame:
+    """The users who haven't left an operator tag on any of their rows of `log`. Their scans don't count."""
+    return log.groupBy("user_id").agg(F.bool_or(is_tagged()).alias("is_known")).where("NOT is_known").select("user_id")
 
 
 def driver_scans(tables: Tables, period: Period, statuses: tuple[int, ...] = rules.DRIVER_WORK) -> DataFrame:
     """The period's scans by known users, with their `status_date`, `driver_id` and `station_id`."""
     log = period_log(tables, period)
     work = log.where(rules.in_market() & rules.has_status(statuses) & filled("user_id", "content_station_id"))
-    # A tagged scan proves its own user to be known, which leaves only the few untagged ones to be joined.
-    vouched_for = lookup(work.where(~is_tagged()), known_users(log), ["user_id"], "left_semi")
-    scans = work.where(is_tagged()).unionByName(vouched_for).withColumn("driver_id", rules.scanner_id())
+    # Unknown users are few as a rule. Once they are written Spark knows that, and doesn't shuffle the scans.
+    known = lookup(work, materialise(unknown_users(log)), ["user_id"], "left_anti")
+    scans = known.withColumn("driver_id", rules.scanner_id())
     return scans.withColumnsRenamed({"grass_date": "status_date", "content_station_id": "station_id"})
 
 

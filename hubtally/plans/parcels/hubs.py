@@ -1,4 +1,4 @@
-"""Service levels of stations: lead times, backlogs and silences."""
+"""Service levels of stations: lead times, backlogs, failures and silences."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubtally import rules
-from hubtally.functions.clock import DAY
+from hubtally.functions.clock import DAY, week_start
 from hubtally.functions.flags import filled
+from hubtally.functions.text import blank_to_null
 from hubtally.operators.aggregates import least_row
+from hubtally.operators.payloads import with_json_object
 from hubtally.operators.quantiles import distribution
 from hubtally.operators.timeline import fill_days, running_total
 from hubtally.plans.parcels.journeys import PARCEL, SCAN_ORDER, parcel_scans
@@ -72,6 +74,20 @@ def hub_daily_backlog(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def hub_failure_reasons(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each station's failed delivery attempts by week and by the reason that the driver gave, if any."""
+    failures = parcel_scans(spark, source).where(rules.has_status(rules.ATTEMPT_FAILED))
+    return (
+        with_json_object(failures, "content", "reason string", "payload")
+        .groupBy(
+            week_start("grass_date").alias("week_start"),
+            F.col("content_station_id").alias("station_id"),
+            blank_to_null("payload.reason").alias("reason"),
+        )
+        .agg(F.count_distinct("log_id").alias("attempts"), F.count_distinct("shipment_id").alias("parcels"))
+    )
+
+
 def station_scan_gaps(spark: SparkSession, source: Source, *, min_seconds: int = 600, times_mean: int = 5) -> DataFrame:
     """Find the stretches in which a station sent no scans, as signs of outages or lost data.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hubtally import rules
 from hubtally.functions.flags import filled, flag
 from hubtally.operators.sequences import Walk
+from hubtally.operators.skew import per_key
 from hubtally.sources.warehouse import Source, read_table
 
 PARCEL = ("shipment_id",)
@@ -29,13 +30,18 @@ def parcel_scans(spark: SparkSession, source: Source, *required: str) -> DataFra
 
 def parcel_milestones(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each parcel's journey in one row: its milestones, stations, failed attempts and state."""
-    scans = parcel_scans(spark, source).select(*PARCEL, *SCAN_ORDER, "status", "content_station_id").distinct()
+    scans = parcel_scans(spark, source).select(*PARCEL, *SCAN_ORDER, "status", "content_station_id")
+    return per_key(scans, PARCEL, _milestones)
+
+
+def _milestones(scans: DataFrame) -> DataFrame:
     state = (
         F.when(F.bool_or(rules.has_status(rules.DELIVERED)), "delivered")
         .when(F.bool_or(rules.has_status(rules.SENT_BACK)), "returned")
         .otherwise("open")
     )
-    return scans.groupBy(*PARCEL).agg(
+    parcels = scans.distinct().groupBy(*PARCEL)
+    return parcels.agg(
         F.min("ctime").alias("first_scan_time"),
         *[F.min(F.when(rules.has_status(codes), F.col("ctime"))).alias(name) for name, codes in MILESTONES.items()],
         F.count("*").alias("scans"),
@@ -77,9 +83,10 @@ def delivery_attempts(spark: SparkSession, source: Source) -> DataFrame:
 def status_transition_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count which status follows which and how long that takes, to expose skipped or impossible steps."""
     scans = parcel_scans(spark, source, "status", "ctime").select(*PARCEL, *SCAN_ORDER, "status")
-    steps = Walk(PARCEL, SCAN_ORDER, previous=["status", "ctime"]).over(scans, distinct=True)
+    steps = Walk(PARCEL, SCAN_ORDER, previous=["status", *SCAN_ORDER]).over(scans)
     transitions = (
-        steps.where(filled("prev_status"))
+        # Copies of a scan lie side by side, so this drops them along with each parcel's first scan.
+        steps.where("prev_log_id <> log_id")
         .withColumnsRenamed({"prev_status": "from_status", "status": "to_status"})
         .groupBy("from_status", "to_status", *PARCEL)
         .agg(F.count("*").alias("transitions"), F.expr("sum(ctime - prev_ctime) AS seconds"))

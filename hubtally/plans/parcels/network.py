@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally import rules
-from hubtally.functions.text import is_valid_path, path_elements
+from hubtally.functions.text import is_valid_path, path_elements, path_length
 from hubtally.operators.graphs import page_rank, shortest_paths
 from hubtally.operators.quantiles import distribution
 from hubtally.operators.sequences import Walk
@@ -20,7 +20,8 @@ def moves(spark: SparkSession, source: Source) -> DataFrame:
     """One row per two successive scans of a parcel at different stations: the `LEG` and its `seconds`."""
     scans = parcel_scans(spark, source, "content_station_id", "ctime")
     visits = scans.selectExpr(*PARCEL, *SCAN_ORDER, "content_station_id AS station")
-    steps = Walk(PARCEL, SCAN_ORDER, previous=["station", "ctime"]).over(visits, distinct=True)
+    # Copies need no removing: each follows its original at the same station.
+    steps = Walk(PARCEL, SCAN_ORDER, previous=["station", "ctime"]).over(visits)
     return steps.where("prev_station <> station").selectExpr(
         "prev_station AS from_station_id", "station AS to_station_id", "ctime - prev_ctime AS seconds"
     )
@@ -39,14 +40,12 @@ def route_leg_volumes(spark: SparkSession, source: Source) -> DataFrame:
     A parcel's route is its longest valid path, or the latest of equally long ones.
     """
     paths = parcel_scans(spark, source, "order_path").where(is_valid_path("order_path"))
-    routes = (
-        paths.withColumn("stops", path_elements("order_path"))
-        .groupBy(*PARCEL)
-        .agg(F.max_by("stops", F.struct(F.size("stops"), "log_id")).alias("stops"))
-    )
+    longest = F.max_by("order_path", F.struct("length", "log_id")).alias("route")
+    routes = paths.withColumn("length", path_length("order_path")).groupBy(*PARCEL).agg(longest)
     successive = F.arrays_zip("stops", F.slice("stops", 2, F.size("stops")))
     return (
-        routes.select(*PARCEL, F.inline(successive).alias(*LEG))
+        routes.withColumn("stops", path_elements("route"))
+        .select(*PARCEL, F.inline(successive).alias(*LEG))
         .where("from_station_id <> to_station_id")
         .groupBy(*LEG, *PARCEL)
         .count()

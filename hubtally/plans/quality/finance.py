@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubtally.functions.clock import epoch_micros, seconds_to_micros
+from hubtally.functions.clock import MICROS, epoch_micros, local_date, seconds_to_micros
 from hubtally.functions.flags import filled
+from hubtally.operators.joins import lookup
+from hubtally.periods import AS_OF, DASHBOARD_START
+from hubtally.plans.marketplace.accounts import good_accounts, snapshot_before
+from hubtally.plans.marketplace.orders import first_orders, purchases
 from hubtally.sources.warehouse import Source, Warehouse
 
 
@@ -46,3 +52,33 @@ def order_fact_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     END AS finding"""
     compared = ordered.join(booked, "order_id", "full").selectExpr("order_id", finding, "item_total", "fact_total")
     return compared.where(filled("finding"))
+
+
+def dashboard_missed_new_buyers(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, first_day: date = DASHBOARD_START
+) -> DataFrame:
+    """Show per day of first order how many new buyers the dashboard recognises, and why it misses the others.
+
+    It needs a purchase at the very instant of the first order. `off_by_fraction` are the buyers whose nearest
+    purchase is less than a second away, and `without_purchase` those who have none that close.
+    """
+    tables = Warehouse(spark, source)
+    newcomers = (
+        first_orders(tables)
+        .withColumn("order_date", local_date("first_order_time"))
+        .where(F.col("order_date") >= first_day)
+        .join(good_accounts(snapshot_before(tables["user_snapshots"], as_of)), "userid", "left_semi")
+    )
+    distance = F.abs(F.col("create_micros") - seconds_to_micros("first_order_time"))
+    bought = lookup(purchases(tables), newcomers, ["userid"], "inner")
+    nearest = bought.groupBy("userid").agg(F.min(distance).alias("distance")).where(F.col("distance") < MICROS)
+    return (
+        newcomers.join(nearest, "userid", "left")
+        .groupBy("order_date")
+        .agg(
+            F.count("*").alias("new_buyers"),
+            F.expr("count_if(distance = 0) AS recognised"),
+            F.expr("count_if(distance > 0) AS off_by_fraction"),
+            F.expr("count_if(distance IS NULL) AS without_purchase"),
+        )
+    )

@@ -14,8 +14,11 @@ from hubtally.operators.joins import lookup, mark_members
 from hubtally.operators.payloads import with_json_object
 from hubtally.operators.timeline import join_as_of
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
+from hubtally.plans.lastmile.counts import SIZES
 from hubtally.plans.lastmile.detail import driver_profiles, lastmile_scan_detail, standard_orders
-from hubtally.plans.lastmile.scans import known_users, period_log
+from hubtally.plans.lastmile.feeding import first_feedings
+from hubtally.plans.lastmile.report import productivity
+from hubtally.plans.lastmile.scans import period_log, unknown_users
 from hubtally.sources.scratch import materialise
 from hubtally.sources.tables import publish
 from hubtally.sources.warehouse import Source, Warehouse
@@ -51,7 +54,7 @@ def lastmile_exclusion_reasons(
     # Only the order depends on the parcel, so the remaining rules are applied to counts per driver and day.
     facts = ["grass_date", "user_id", "driver_id", "in_market", "has_station", "has_order"]
     cases = ordered.groupBy(*facts).agg(F.count_distinct("log_id").alias("scans"))
-    cases = mark_members(cases, known_users(log), ["user_id"], "is_known")
+    cases = mark_members(cases, unknown_users(log), ["user_id"], "is_unknown")
     cases = mark_members(cases, tables["driver_list"], ["driver_id"], "is_listed")
     agencies = (
         driver_profiles(tables, period)
@@ -60,7 +63,7 @@ def lastmile_exclusion_reasons(
     )
     outcome = (
         F.when(F.col("in_market") == 0, "other_market")
-        .when(~F.col("is_known"), "unknown_user")
+        .when(F.isnull("user_id") | F.col("is_unknown"), "unknown_user")
         .when(~F.col("has_station"), "no_station")
         .when(~F.col("has_order"), "no_order")
         .when(~F.col("is_listed"), "no_driver")
@@ -72,6 +75,39 @@ def lastmile_exclusion_reasons(
     return judged.groupBy("grass_date", outcome.alias("outcome")).agg(F.sum("scans").alias("scans"))
 
 
+def feeding_credit_reasons(
+    spark: SparkSession, source: Source, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Account for each parcel fed in a period: credited in the productivity table, or the first reason why not.
+
+    The reasons are that the record names no feeder, the parcel has no standard order or no stored size, the
+    feeder has no row in the table that day, or none of those rows bears a name.
+    """
+    tables, period = Warehouse(spark, source), Period(first_day, last_day)
+    fed = first_feedings(period_log(tables, period)).where(rules.has_status(rules.FED))
+    sizes = (
+        tables["delivery_orders"]
+        .where(rules.is_standard_order())
+        .groupBy("shipment_id")
+        .agg(F.max(flag(F.col("bulky_type").isin(*SIZES.values()))).alias("has_size"))
+    )
+    reported = (
+        productivity(tables, period)
+        .groupBy(F.col("status_date").alias("grass_date"), F.col("driver_id").alias("pre_driver_id"))
+        .agg(F.count("driver_name").alias("named_rows"))
+    )
+    outcome = (
+        F.when(F.isnull("pre_driver_id"), "no_feeder")
+        .when(F.isnull("has_size"), "no_order")
+        .when(F.col("has_size") == 0, "no_size")
+        .when(F.isnull("named_rows"), "feeder_not_reported")
+        .when(F.col("named_rows") == 0, "unnamed_feeder")
+        .otherwise("credited")
+    )
+    judged = lookup(lookup(fed, sizes, ["shipment_id"]), reported, ["grass_date", "pre_driver_id"])
+    return judged.groupBy("grass_date", outcome.alias("outcome")).agg(F.count("*").alias("parcels"))
+
+
 def lastmile_double_counted_parcels(
     spark: SparkSession, source: Source, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
@@ -106,8 +142,10 @@ def feeding_payload_audit(spark: SparkSession, source: Source, *, target: str |
         .otherwise("ok")
     )
     checked = mark_members(scans, tables["driver_list"], ["driver_id"], "is_listed").withColumn("payload_state", state)
-    rejected = checked.where("payload_state <> 'ok'").drop("payload", "driver_id", "is_listed")
-    publish(rejected.distinct(), target, "feeding_payload_quarantine")
-    return checked.groupBy("grass_date", "payload_state").agg(
+    rejected = F.when(F.col("payload_state") != "ok", F.struct(*feeding.columns)).alias("rejected")
+    verdicts = materialise(checked.select("log_id", "grass_date", "payload_state", rejected))
+    quarantine = verdicts.where("payload_state <> 'ok'").select("rejected.*", "payload_state").distinct()
+    publish(quarantine, target, "feeding_payload_quarantine")
+    return verdicts.groupBy("grass_date", "payload_state").agg(
         F.count_distinct("log_id").alias("scans"), F.min("log_id").alias("first_log_id")
     )

@@ -1,10 +1,11 @@
-"""Driver-days: repeated ones, and long runs of them."""
+"""Driver-days: repeated ones, long runs of them, and how they compare with the work done."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubtally import rules
 from hubtally.functions.flags import filled
 from hubtally.operators.aggregates import fullest_row
 from hubtally.operators.changes import flag_duplicates
@@ -33,16 +34,20 @@ def driver_day_deduplicate(spark: SparkSession, source: Source, *, target: str |
 
     attributes = [column for column in roster.columns if column not in DRIVER_DAY]
     conflicts = [F.expr(f"IF(min({column}) <> max({column}), '{column}', NULL)") for column in attributes]
+    # Most driver-days have one row, which needn't be compared with anything.
+    flagged = flag_duplicates(roster.where(filled(*DRIVER_DAY)), DRIVER_DAY)
+    single = flagged.where("is_duplicate = 0").selectExpr(*roster.columns, "1L AS source_rows", "'' AS conflicts")
     resolved = (
-        roster.where(filled(*DRIVER_DAY))
+        flagged.where("is_duplicate = 1")
         .groupBy(*DRIVER_DAY)
         .agg(
             fullest_row(attributes).alias("kept"),
             F.count("*").alias("source_rows"),
             F.concat_ws(",", *conflicts).alias("conflicts"),
         )
+        .select(*DRIVER_DAY, "kept.*", "source_rows", "conflicts")
     )
-    return publish(resolved.select(*DRIVER_DAY, "kept.*", "source_rows", "conflicts"), f"{folder}/roster")
+    return publish(single.unionByName(resolved), f"{folder}/roster")
 
 
 def driver_work_streaks(spark: SparkSession, source: Source, *, min_days: int = 7) -> DataFrame:
@@ -61,3 +66,22 @@ def driver_work_streaks(spark: SparkSession, source: Source, *, min_days: int =
         .where(F.col("streak_days") >= min_days)
         .drop("streak")
     )
+
+
+def roster_scan_attendance(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each day's roster with who really scanned parcels, to count no-shows and unplanned work."""
+    rostered = read_table(spark, source, "driver_days").select(*DRIVER_DAY, F.lit(True).alias("is_roster"))
+    log = read_table(spark, source, "tracking_log")
+    work = log.where(rules.in_market() & rules.has_status(rules.DRIVER_WORK + rules.ATTEMPT_FAILED))
+    days = (
+        rostered.union(work.select(rules.scanner_id(), "grass_date", F.lit(False)))
+        .where(filled(*DRIVER_DAY))
+        .groupBy(*DRIVER_DAY)
+        .agg(F.expr("bool_or(is_roster) AS is_rostered"), F.expr("bool_or(NOT is_roster) AS has_worked"))
+    )
+    return days.groupBy("status_date").agg(
+        F.expr("count_if(is_rostered) AS rostered"),
+        F.expr("count_if(has_worked) AS working"),
+        F.expr("count_if(NOT has_worked) AS without_scans"),
+        F.expr("count_if(NOT is_rostered) AS off_roster"),
+    )

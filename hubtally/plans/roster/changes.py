@@ -54,6 +54,23 @@ def driver_change_tags(spark: SparkSession, source: Source, *, target: str | Non
     return publish(change_tags(roster), target, "driver_change_tags")
 
 
+def driver_change_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """List the driver names that the change tags flag, with how often each attribute changed and when last.
+
+    This is the work list for going through the tagged roster: one row per name in place of one per day.
+    """
+    tagged = change_tags(read_table(spark, source, "driver_days").where(filled("driver_name")))
+    flags = {name: column for name, column in CHANGE_FLAGS.items() if column != "driver_name"}
+    return (
+        tagged.where(F.greatest(*flags) == 1)
+        .groupBy("driver_name")
+        .agg(
+            *[F.sum(name).alias(f"{column}_changes") for name, column in flags.items()],
+            F.max("status_date").alias("last_change_date"),
+        )
+    )
+
+
 def driver_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """List each change of a driver's attributes with the old and the new value, looking past blank days.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def in_market() -> Column:
     return (F.col("grass_region") == MARKET) & (F.col("tz_type") == LOCAL_CLOCK)
 
 
-def has_status(statuses: tuple[int, ...]) -> Column:
+def has_status(statuses: Sequence[int]) -> Column:
     """Scans with one of `statuses`."""
     return F.col("status").isin(*statuses)
 
