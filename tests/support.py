@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -98,14 +100,27 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    """Check that `result` has the columns, types and rows that `sql` gives on the tables in `folder`."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
+    """Check that `result` has the columns, types and rows that `sql` gives on `folder`, and return their number."""
     actual, expected = result.toArrow(), connect(folder).sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_is_close, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual_rows) == len(expected_rows)
+    return len(actual_rows)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been fetched, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """`rows` such that computing them fails, as if the job were stopped."""
+    return rows.where("raise_error('stopped') IS NULL")
 
 
 def _is_close(got: Any, wanted: Any) -> bool:
