@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from hubtally.operators.joins import lookup
 from hubtally.sources.scratch import Scratch
-from hubtally.sources.tables import Table
+from hubtally.sources.tables import Slices, Table
 
 # A slice is rewritten in one piece once appends have left it in more than this many.
 MAX_PIECES = 16
 
 
-def insert_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> list[str | None]:
+def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], slices: Slices | None = None) -> Slices:
     """Append one row for each key of `batch` that the table lacks, and return the batch's slices.
 
     Keys are never null, and rows with equal keys lie in the same slice. Only the key columns of the batch's
-    own slices are read, so the cost doesn't grow with the table's history.
+    own `slices` are read, so the cost doesn't grow with the table's history. Passing them saves looking for them.
     """
-    slices = table.slices_of(batch)
+    slices = table.slices_of(batch) if slices is None else slices
     fresh = batch.dropDuplicates(list(keys))
     if table.exists:
         fresh = fresh.join(table.read(slices).select(*keys), list(keys), "left_anti").select(*batch.columns)
@@ -32,7 +32,7 @@ def insert_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> list[str
     return slices
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, slices: Sequence[str | None]) -> None:
+def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, slices: Slices) -> None:
     """Within `slices`, put `rows` in place of the stored rows that match one of the distinct `groups`."""
     if table.exists:
         rows = lookup(table.read(slices), groups, groups.columns, "left_anti").unionByName(rows)

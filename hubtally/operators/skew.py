@@ -34,13 +34,15 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / min_rows)
 
     probe = rows.select(*keys).sample(fraction=fraction, seed=0)
-    sizes = probe.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") >= min_rows * fraction).orderBy(F.desc("_size")).limit(tasks).collect()
-    fair_share = probe.count() / tasks if large else 0
-    hot = [key for key in large if key["_size"] > fair_share]
+    sizes = probe.groupingSets([keys, []], *keys).agg(F.count("*").alias("_size"), F.grouping_id().alias("_is_total"))
+    # The size of the whole sample comes first, then those of the largest keys.
+    large = sizes.where(F.col("_size") >= min_rows * fraction).orderBy(F.desc("_size"), F.desc("_is_total"))
+    largest = large.limit(tasks).toArrow()
+    counts = largest["_size"].to_pylist()
+    hot = sum(count * tasks > counts[0] for count in counts[1:])
     if not hot:
         return rows, None
-    hot_keys = F.broadcast(spark.createDataFrame(hot, sizes.schema).drop("_size"))
+    hot_keys = F.broadcast(spark.createDataFrame(largest.select(list(keys)).slice(1, hot)))
     return (
         lookup(rows, hot_keys, keys, "left_anti", nulls_match=True),
         lookup(rows, hot_keys, keys, "left_semi", nulls_match=True),

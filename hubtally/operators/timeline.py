@@ -55,7 +55,7 @@ def fill_days(rows: DataFrame, keys: Sequence[str], day: str, until: Column | No
     The boolean column `is_filled` tells the repeats from the given rows.
     """
     last = F.coalesce(F.date_sub(F.lead(day).over(by_day(keys, day)), 1), day if until is None else until)
-    spans = rows.withColumn("_span", F.datediff(last, day))
+    spans = rows.withColumn("_span", F.greatest(F.datediff(last, day), F.lit(0)))
     days = spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_span")))
     moved = days.withColumns({day: F.date_add(day, "_offset"), "is_filled": F.col("_offset") > 0})
     return moved.drop("_span", "_offset")

@@ -65,11 +65,13 @@ def hub_daily_backlog(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.expr("count_if(is_closing = 0) AS arrived"), F.expr("count_if(is_closing = 1) AS closed"))
         .withColumn("backlog", running_total(F.expr("arrived - closed"), ["station_id"], "date_id"))
     )
-    last_day = read_table(spark, source, "tracking_log").select(F.max("grass_date")).scalar()
+    calendar = read_table(spark, source, "calendar_days")
+    last_logged = read_table(spark, source, "tracking_log").select(F.max("grass_date")).scalar()
+    last_day = F.least(last_logged, calendar.select(F.max("date_id")).scalar())
     movements = [f"IF(is_filled, 0, {name}) AS {name}" for name in ("arrived", "closed")]
     return (
         fill_days(busy_days, ["station_id"], "date_id", until=last_day)
-        .join(read_table(spark, source, "calendar_days"), "date_id", "left_semi")
+        .join(calendar, "date_id", "left_semi")
         .selectExpr("station_id", "date_id", *movements, "backlog")
     )
 

@@ -41,9 +41,17 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move_if_there(self, name: str, new_name: str) -> None:
+        """Rename something that the caller may have created in this run."""
+        path = self._locate(name)
+        if self._files.exists(path) and not self._files.rename(path, self._locate(new_name)):
+            raise OSError(f"can't move {self.path}/{name} to {new_name}")
+
     def remove(self, name: str) -> None:
         """Remove something that the caller has created in this run."""
-        self._files.delete(self._locate(name), True)
+        path = self._locate(name)
+        self._files.cancelDeleteOnExit(path)
+        self._files.delete(path, True)
 
     def remove_at_exit(self, name: str) -> None:
         """Remove something that the caller has created in this run once the application ends."""

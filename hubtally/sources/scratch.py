@@ -41,13 +41,16 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.discard(keep=0)
 
+    def new_path(self) -> str:
+        """A path that nothing else uses, for the caller to write to."""
+        self._made.append(uuid.uuid4().hex)
+        return f"{self._folder.path}/{self._made[-1]}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them without lineage and with a known size."""
-        name = uuid.uuid4().hex
-        path = f"{self._folder.path}/{name}"
+        path = self.new_path()
         rows.write.parquet(path)
-        self._made.append(name)
-        self._folder.remove_at_exit(name)
+        self._folder.remove_at_exit(self._made[-1])
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self, keep: int) -> None:

@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter, deque
-from collections.abc import Iterable
+from collections.abc import Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ GRACE_WRITES = 8
 
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
+# Slices by their dates, as such or as ISO text.
+Slices = Sequence[date | str | None]
+
 
 class Table:
     """A published table, optionally cut into replaceable slices by the date column `slice_by`.
@@ -59,7 +63,7 @@ class Table:
         """What the writers have noted since the table was last replaced as a whole."""
         return self._pointer()["notes"]
 
-    def read(self, slices: Iterable[object] | None = None, version: int | None = None) -> DataFrame:
+    def read(self, slices: Slices | None = None, version: int | None = None) -> DataFrame:
         """The rows of all or some slices, now or at an earlier `version`."""
         pointer = self._pointer(version)
         if not pointer["version"]:
@@ -72,7 +76,7 @@ class Table:
         rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
-    def slices_of(self, rows: DataFrame) -> list[str | None]:
+    def slices_of(self, rows: DataFrame) -> Slices:
         """The slices that `rows` belong to: at most one value per calendar day."""
         return [row[0] for row in rows.select(F.col(self.slice_by).cast("string")).distinct().collect()]
 
@@ -85,7 +89,7 @@ class Table:
         """Make `rows` the whole table, whether or not it exists."""
         self._write(self._pointer(), rows, [], notes)
 
-    def replace_slices(self, rows: DataFrame, slices: Iterable[object], **notes: Any) -> None:
+    def replace_slices(self, rows: DataFrame, slices: Slices, **notes: Any) -> None:
         """Make `rows` the content of `slices`, emptying those that get none. Other slices aren't touched."""
         current = self._pointer()
         kept = set(current["folders"]) - set(_in_slices(current["folders"], slices))
@@ -151,6 +155,6 @@ def _slice_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _in_slices(folders: list[str], slices: Iterable[object]) -> list[str]:
+def _in_slices(folders: list[str], slices: Slices) -> list[str]:
     wanted = {_NULL_SLICE if value is None else str(value) for value in slices}
     return [folder for folder in folders if _slice_of(folder) in wanted]

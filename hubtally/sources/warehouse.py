@@ -26,15 +26,20 @@ class InvalidSource(ValueError):
     """Source tables are missing or don't have the declared columns."""
 
 
+def table_path(source: Source, name: str) -> str | None:
+    """Where a table's Parquet data lies, if the source is a folder."""
+    is_folder = not isinstance(source, Mapping) and not str(source).startswith(CATALOG_PREFIX)
+    return f"{source}/{name}.parquet" if is_folder else None
+
+
 def read_table(spark: SparkSession, source: Source, name: str, *, as_stored: bool = False) -> DataFrame:
     """One source table with its declared columns or, `as_stored`, with whatever columns it has."""
-    if isinstance(source, Mapping):
+    if path := table_path(source, name):
+        rows = (spark.read if as_stored else spark.read.schema(ddl(name))).parquet(path)
+    elif isinstance(source, Mapping):
         rows = source[name]
-    elif str(source).startswith(CATALOG_PREFIX):
-        rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     else:
-        reader = spark.read if as_stored else spark.read.schema(ddl(name))
-        rows = reader.parquet(f"{source}/{name}.parquet")
+        rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     return rows if as_stored else rows.selectExpr(*SCHEMAS[name])
 
 

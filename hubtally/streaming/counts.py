@@ -27,7 +27,8 @@ from hubtally.streaming.job import StreamJob
 class CountingJob(StreamJob):
     """Keeps a ledger of the distinct facts seen, sliced by `day`, and recounts the groups that a batch touches.
 
-    A fact has a `day`, the `group` columns, which decide that day, and `identity` columns, which are never null.
+    Selected rows and facts have the `group` columns and the `day` that those imply. Facts also have `identity`
+    columns, which are never null.
     """
 
     group: tuple[str, ...]
@@ -47,12 +48,12 @@ class CountingJob(StreamJob):
         """The aggregates over a group's distinct facts."""
 
     def absorb(self, batch: DataFrame) -> None:
-        facts = self.facts(batch)
-        days = insert_new(self.ledger, facts, [*self.group, *self.identity])
+        days = self.ledger.slices_of(batch)
+        insert_new(self.ledger, self.facts(batch), [*self.group, *self.identity], days)
         week = week_start("day").alias("week")
-        touched = facts.select(*self.group).distinct()
+        touched = batch.select(*self.group).distinct()
         recounted = lookup(self.ledger.read(days), touched, self.group, "left_semi").groupBy(*self.group, week)
-        replace_groups(self.counts, touched, recounted.agg(*self.measures()), self.counts.slices_of(facts.select(week)))
+        replace_groups(self.counts, touched, recounted.agg(*self.measures()), self.counts.slices_of(batch.select(week)))
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("week")
@@ -69,7 +70,9 @@ class DriverDayCounts(CountingJob):
         scans = streams["tracking_log"].where(
             rules.in_market() & rules.is_signed_in() & rules.has_status(rules.ASSIGNED + rules.DELIVERED)
         )
-        return scans.select("grass_date", "user_id", "shipment_id", step).toDF(*self.group, "shipment_id", "step")
+        return scans.withColumn("step", step).selectExpr(
+            "grass_date AS status_date", "user_id AS driver_id", "grass_date AS day", "shipment_id", "step"
+        )
 
     def facts(self, batch: DataFrame) -> DataFrame:
         parcels = batch.select("shipment_id").distinct()
@@ -77,8 +80,7 @@ class DriverDayCounts(CountingJob):
         size = F.coalesce(*[F.when(F.col("bulky_type") == code, name) for name, code in SIZES.items()])
         sized = lookup(batch, orders.select("shipment_id", size.alias("size")).distinct(), ["shipment_id"], "inner")
         # An unweighed parcel's measure names no count, but still gives its driver-day a row.
-        measure = "concat_ws('_', step, size) AS measure"
-        return sized.selectExpr(*self.group, "shipment_id", measure, "status_date AS day")
+        return sized.selectExpr(*self.group, "day", "shipment_id", "concat_ws('_', step, size) AS measure")
 
     def measures(self) -> list[Column]:
         return [F.count_if(F.col("measure") == name).alias(name) for name in DELIVERED_COUNTS]
@@ -96,12 +98,13 @@ class DailyBuyersSellers(CountingJob):
         self.as_of = as_of
 
     def select(self, streams: Tables) -> DataFrame:
-        return purchases(streams).where(F.col("grass_date") >= DASHBOARD_START).select("grass_date", "userid", "shopid")
+        shown = purchases(streams).where(F.col("grass_date") >= DASHBOARD_START)
+        return shown.selectExpr("grass_date", "grass_date AS day", "userid", "shopid")
 
     def facts(self, batch: DataFrame) -> DataFrame:
         counted = in_good_standing(batch, snapshot_before(self.tables["user_snapshots"], self.as_of))
         parties = "stack(2, 'daily_buyer', userid, 'daily_seller', shopid) AS (measure, id)"
-        return counted.selectExpr("grass_date", parties, "grass_date AS day").where(filled("id"))
+        return counted.selectExpr("grass_date", "day", parties).where(filled("id"))
 
     def measures(self) -> list[Column]:
         return [F.count_if(F.col("measure") == name).alias(name) for name in ("daily_buyer", "daily_seller")]
@@ -110,6 +113,7 @@ class DailyBuyersSellers(CountingJob):
 class StationHourlyThroughput(CountingJob):
     """Scans and parcels per station and hour of scan time."""
 
+    unused_columns = ()
     group = ("station_id", "hour_start")
     identity = ("log_id",)
 
@@ -120,22 +124,24 @@ class StationHourlyThroughput(CountingJob):
     def select(self, streams: Tables) -> DataFrame:
         scans = streams["tracking_log"].where(rules.in_market() & filled("content_station_id", "ctime"))
         # Lateness is a fact of the row itself. A watermark would make it depend on what came in the same batch.
-        return scans.withColumn("is_late", epoch_micros("ingest_time") / MICROS - DAY > F.col("ctime"))
-
-    def absorb(self, batch: DataFrame) -> None:
-        late = batch.where("is_late").drop("is_late").withColumn("month", month_start("grass_date"))
-        insert_new(self.late_scans, late, ["log_id"])
-        super().absorb(batch.where("NOT is_late"))
-
-    def facts(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("hour", F.col("ctime") - F.pmod("ctime", F.lit(HOUR))).select(
+        is_late = epoch_micros("ingest_time") / MICROS - DAY > F.col("ctime")
+        return scans.withColumn("hour", F.col("ctime") - F.pmod("ctime", F.lit(HOUR))).select(
             F.col("content_station_id").alias("station_id"),
             local_time("hour").alias("hour_start"),
+            filing_date("hour").alias("day"),
             "log_id",
             "shipment_id",
-            filing_date("hour").alias("day"),
+            F.when(is_late, F.struct(*scans.columns)).alias("late"),
         )
 
+    def absorb(self, batch: DataFrame) -> None:
+        late = batch.where(filled("late.ctime")).select("late.*").withColumn("month", month_start("grass_date"))
+        insert_new(self.late_scans, late, ["log_id"])
+        super().absorb(batch.where(F.isnull("late.ctime")))
+
+    def facts(self, batch: DataFrame) -> DataFrame:
+        return batch.drop("late")
+
     def measures(self) -> list[Column]:
         return [F.count("*").alias("scans"), F.count_distinct("shipment_id").alias("parcels")]
 

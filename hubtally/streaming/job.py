@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hubtally.functions.flags import flag
+from hubtally.sources.files import Folder
 from hubtally.sources.schemas import ddl
 from hubtally.sources.scratch import Scratch, output_path
-from hubtally.sources.warehouse import Source, Tables, Warehouse
+from hubtally.sources.warehouse import Source, Tables, Warehouse, table_path
 
 REPLAY_BATCHES = 3
+FILES_PER_BATCH = 10_000
 
 # For each feed, a number that rises in the order in which its rows arrived.
 ARRIVAL = {
     "tracking_log": "bigint(ingest_time - TIMESTAMP_NTZ '1970-01-01')",
-    "driver_days": "coalesce(unix_date(status_date), 0)",
+    "driver_days": "unix_date(status_date)",
     "marketplace_facts": "unix_date(grass_date)",
     "digital_orders": "unix_date(grass_date)",
 }
@@ -29,13 +33,17 @@ class StreamJob(ABC):
     """A job that takes batches from its `feeds` into tables under `target`; `source` has its static tables.
 
     Spark delivers a batch again if the job stopped before recording it. That repeats nothing, because
-    absorbing rows a second time leaves the tables as they are.
+    absorbing rows a second time leaves the tables as they are. For the same reason a job can first replay
+    history and then follow a live feed that overlaps it.
     """
 
     feeds: tuple[str, ...] = ("tracking_log",)
+    # Bulky columns that the job doesn't read, and that a replay therefore needn't carry.
+    unused_columns: tuple[str, ...] = ("operator", "order_path", "content")
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None = None) -> None:
         self.spark = spark
+        self.source = source
         self.tables = Warehouse(spark, source)
         self.folder = output_path(spark, target, type(self).__name__)
 
@@ -51,18 +59,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def start(self, landing: str, *, every: str | None = None, max_files: int = 10_000) -> StreamingQuery:
+    def start(self, landing: str, *, every: str | None = None, max_files: int = FILES_PER_BATCH) -> StreamingQuery:
         """Follow the Parquet files that appear in `<landing>/<feed>`, from the saved progress on.
 
         The query looks for new files `every` so often, such as "5 minutes", or else ends once it has caught up.
         """
-        streams = {
-            feed: self.spark.readStream.load(f"{landing}/{feed}", "parquet", ddl(feed), maxFilesPerTrigger=max_files)
-            for feed in self.feeds
-        }
-        writer = self.select(streams).writeStream.foreachBatch(self._absorb_staged)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        return self._follow({feed: f"{landing}/{feed}" for feed in self.feeds}, max_files, every)
 
     def run(self, landing: str | None = None) -> DataFrame:
         """Catch up with the feeds in `landing`, or else replay the source's history, and return the result."""
@@ -73,12 +75,40 @@ class StreamJob(ABC):
         return self.result()
 
     def replay(self, batches: int = REPLAY_BATCHES) -> None:
-        """Land the source's rows in order of arrival, resuming the stream after each delivery."""
-        landing = f"{self.folder}/replay"
-        for deliveries in zip(*[_deliveries(self.tables[feed], ARRIVAL[feed], batches) for feed in self.feeds]):
-            for feed, rows in zip(self.feeds, deliveries):
-                rows.write.mode("append").parquet(f"{landing}/{feed}")
-            self.start(landing).awaitTermination()
+        """Stream the source's own tables in about so many `batches`; where they lie, if they have enough files."""
+        paths = {feed: table_path(self.source, feed) for feed in self.feeds}
+        files = [len(self.tables[feed].inputFiles()) if path else 0 for feed, path in paths.items()]
+        if min(files) >= max(batches, 2):
+            self._follow(paths, min(math.ceil(max(files) / batches), FILES_PER_BATCH)).awaitTermination()
+        else:
+            self._replay_in_deliveries(batches)
+
+    def _replay_in_deliveries(self, count: int) -> None:
+        """Cut the tables up by time of arrival, and resume the stream each time that a part has landed."""
+        with Scratch(self.spark) as scratch:
+            yard = Folder(self.spark, scratch.new_path())
+            for feed in self.feeds:
+                rows = _number_deliveries(self.tables[feed].drop(*self.unused_columns), ARRIVAL[feed], count)
+                rows.write.partitionBy("delivery").parquet(f"{yard.path}/waiting/{feed}")
+                # An empty file opens the feed, so that even a source without rows gives a batch and tables.
+                rows.drop("delivery").limit(0).write.parquet(f"{yard.path}/{feed}/opening")
+            for delivery in range(count):
+                for feed in self.feeds:
+                    yard.move_if_there(f"waiting/{feed}/delivery={delivery}", f"{feed}/{delivery}")
+                self._follow({feed: f"{yard.path}/{feed}/*" for feed in self.feeds}).awaitTermination()
+
+    def _follow(
+        self, paths: Mapping[str, str], max_files: int = FILES_PER_BATCH, every: str | None = None
+    ) -> StreamingQuery:
+        streams = {
+            feed: self.spark.readStream.load(path, "parquet", ddl(feed), maxFilesPerTrigger=max_files)
+            for feed, path in paths.items()
+        }
+        writer = self.select(Warehouse(self.spark, streams)).writeStream.foreachBatch(self._absorb_staged)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        # Progress is a list of files seen, so each set of paths has its own.
+        origin = uuid.uuid5(uuid.NAMESPACE_URL, " ".join(paths.values())).hex
+        return writer.option("checkpointLocation", f"{self.folder}/progress/{origin}").start()
 
     def _absorb_staged(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is read several times. Written once, it also has a size by which Spark can plan its joins.
@@ -86,10 +116,8 @@ class StreamJob(ABC):
             self.absorb(scratch.save(batch))
 
 
-def _deliveries(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
-    """All of `rows`, cut by `arrival` into `count` successive parts of about equal size."""
+def _number_deliveries(rows: DataFrame, arrival: str, count: int) -> DataFrame:
+    """Add `delivery`, which cuts `rows` by `arrival` into `count` successive parts of about equal size."""
     moment = F.expr(arrival)
-    shares = [part / count for part in range(1, count)]
-    cuts = rows.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01) or [0] * len(shares)
-    for after, until in pairwise([float("-inf"), *cuts, float("inf")]):
-        yield rows.where((moment > after) & (moment <= until))
+    cuts = rows.select(moment.alias("moment")).approxQuantile("moment", [n / count for n in range(1, count)], 0.01)
+    return rows.withColumn("delivery", sum((flag(moment > cut) for cut in cuts), F.lit(0)))

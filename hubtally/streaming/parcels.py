@@ -13,7 +13,7 @@ from hubtally.operators.joins import join_next_event, lookup
 from hubtally.operators.merges import insert_new, merge, replace_groups
 from hubtally.plans.lastmile.feeding import feeding_scans
 from hubtally.plans.parcels.journeys import PARCEL, SCAN_ORDER
-from hubtally.sources.tables import Table
+from hubtally.sources.tables import Slices, Table
 from hubtally.sources.warehouse import Source, Tables
 from hubtally.streaming.job import StreamJob
 
@@ -24,6 +24,8 @@ DELIVERY_DEADLINE = 12 * HOUR
 class ScanIngest(StreamJob):
     """The scan feed, each scan stored once."""
 
+    unused_columns = ()
+
     def __init__(self, spark: SparkSession, source: Source, target: str | None = None) -> None:
         super().__init__(spark, source, target)
         self.scans = Table(spark, f"{self.folder}/scans", slice_by="grass_date")
@@ -41,6 +43,7 @@ class ScanIngest(StreamJob):
 class FirstFeeding(StreamJob):
     """The earliest feeding record per day, parcel and status."""
 
+    unused_columns = ("operator", "order_path")
     key = ("grass_date", "shipment_id", "status")
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None = None) -> None:
@@ -120,7 +123,7 @@ class AssignmentMatch(StreamJob):
     def result(self) -> DataFrame:
         return self.assignments.read().drop("day")
 
-    def _days_around(self, batch: DataFrame, *offsets: int) -> list[str | None]:
+    def _days_around(self, batch: DataFrame, *offsets: int) -> Slices:
         nearby = F.explode(F.array(*[F.date_add("day", offset) for offset in offsets]))
         return self.assignments.slices_of(batch.select(nearby.alias("day")))
 

@@ -10,6 +10,7 @@ from hubtally.sources.schemas import ddl
 from hubtally.sources.warehouse import read_table
 from hubtally.streaming.alerts import DriverIdAlerts, stream_driver_id_alerts
 from hubtally.streaming.counts import DailyBuyersSellers, DriverDayCounts, StationHourlyThroughput
+from hubtally.streaming.job import REPLAY_BATCHES
 from hubtally.streaming.parcels import AssignmentMatch, FirstFeeding, LatestStatus, ScanIngest
 from tests.support import MIDNIGHT, assert_matches_sql, day, frame, rows_of, scan
 
@@ -55,6 +56,27 @@ def test_shuffled_overlapping_batches_and_a_stop_change_nothing(spark, small_tab
     assert_matches_sql(result, definition(name), small_tables)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_tables, tmp_path):
+    read_table(spark, small_tables, "tracking_log").write.partitionBy("grass_date").save(f"{tmp_path}/tracking_log.parquet")
+    job = ScanIngest(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert_matches_sql(job.run(), definition("stream_scan_dedup_ingest"), small_tables)
+        assert job.scans.version == REPLAY_BATCHES
+
+
+def test_a_running_query_keeps_its_table_current(spark, land, tmp_path):
+    job = LatestStatus(spark, {}, f"{tmp_path}/out")
+    query = job.start(land("tracking_log", scan("a", 4, ctime=MIDNIGHT + 9, content_station_id=None)), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result()) == [("a", 4, MIDNIGHT + 9, None)]
+        land("tracking_log", scan("a", 2, content_station_id=5))
+        query.processAllAvailable()
+        assert rows_of(job.result()) == [("a", 4, MIDNIGHT + 9, 5)]
+    finally:
+        query.stop()
+
+
 def test_saved_progress_skips_absorbed_files(spark, land, tmp_path):
     landing = land("tracking_log", scan("a", 4))
     ScanIngest(spark, {}, f"{tmp_path}/out").run(landing)
