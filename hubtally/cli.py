@@ -31,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="the folder to read, or catalog:<database>")
         _add_job_options(command, job)
-        command.add_argument("--save", metavar="TABLE", help="publish the result at a path or as catalog:<table>")
+        command.add_argument("--save", metavar="TABLE", help="publish the result: a path or catalog:<database>.<name>")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
@@ -42,7 +42,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for name, default in (inspect.getfullargspec(job).kwonlydefaults or {}).items():
         kind = next(iter(get_args(hints[name])), hints[name])
         note = None if default is None else f"default: {default!s}"
-        command.add_argument(f"--{name.replace('_', '-')}", type=_PARSERS.get(kind, json.loads), default=default, help=note)
+        option = "--" + name.replace("_", "-")
+        command.add_argument(option, type=_PARSERS.get(kind, json.loads), default=default, help=note)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -15,18 +15,20 @@ UTC_OFFSET = 8 * HOUR
 
 _LOCAL_EPOCH = f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL {UTC_OFFSET} SECONDS)"
 
+_MAX_SECONDS = 9 * 10**12
+
 # 2000-01-01 and 2100-01-01 in epoch seconds.
 _PLAUSIBLE_TIMES = (946_684_800, 4_102_444_800)
 
 
 def local_time(epoch_column: str) -> Column:
     """Epoch seconds as a wall-clock timestamp without a zone."""
-    return F.timestamp_add("SECOND", epoch_column, F.expr(_LOCAL_EPOCH))
+    return F.timestamp_add("SECOND", _seconds(epoch_column), F.expr(_LOCAL_EPOCH))
 
 
-def local_date(epoch: Column | str) -> Column:
+def local_date(epoch_column: str) -> Column:
     """The wall-clock date of epoch seconds."""
-    return F.date_from_unix_date(F.floor((_column(epoch) + UTC_OFFSET) / DAY).cast("int"))
+    return _date_of(_seconds(epoch_column))
 
 
 def epoch_micros(wall_clock_column: str) -> Column:
@@ -34,9 +36,9 @@ def epoch_micros(wall_clock_column: str) -> Column:
     return F.expr(f"(`{wall_clock_column}` - {_LOCAL_EPOCH}) div INTERVAL '0.000001' SECOND")
 
 
-def seconds_to_micros(epoch: Column | str) -> Column:
-    """Epoch seconds on the scale of `epoch_micros`; null for a value too large to be a time."""
-    return F.try_multiply(epoch, F.lit(MICROS))
+def seconds_to_micros(epoch_column: str) -> Column:
+    """Epoch seconds on the scale of `epoch_micros`."""
+    return _seconds(epoch_column) * MICROS
 
 
 def week_start(day: Column | str) -> Column:
@@ -57,8 +59,13 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
 def filing_date(epoch_column: str) -> Column:
     """The date under which a row is stored. Missing and absurd times go to the ends of the century."""
     earliest, latest = _PLAUSIBLE_TIMES
-    return local_date(F.least(F.greatest(epoch_column, F.lit(earliest)), F.lit(latest)))
+    return _date_of(F.least(F.greatest(epoch_column, F.lit(earliest)), F.lit(latest)))
+
+
+def _seconds(epoch_column: str) -> Column:
+    """The column, or null where no timestamp could hold it, so that a broken clock stops no job."""
+    return F.expr(f"IF({epoch_column} BETWEEN -{_MAX_SECONDS} AND {_MAX_SECONDS}, {epoch_column}, NULL)")
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _date_of(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor((seconds + UTC_OFFSET) / DAY).cast("int"))

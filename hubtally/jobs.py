@@ -90,6 +90,7 @@ from hubtally.plans.roster.changes import (
     driver_change_tags,
 )
 from hubtally.plans.roster.drivers import driver_identity_clusters, driver_list_normalised, similar_driver_names
+from hubtally.sources.tables import read_published
 from hubtally.streaming.alerts import stream_driver_id_alerts
 from hubtally.streaming.counts import (
     stream_daily_buyers_sellers,
@@ -200,5 +201,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stream_first_feeding,
         stream_parcel_latest_status,
         stream_assignment_delivery_match,
+        read_published,
     )
 }

@@ -45,28 +45,29 @@ def merge(
     """Replace the stored rows of the batch's keys by what `fold` makes of them and the batch together.
 
     `fold` gets rows with the batch's columns and returns distinct rows with the table's, which include them.
+    Only the slices in which some row really changes are rewritten.
     """
     if not table.exists:
         table.replace(fold(batch), **notes)
         return
-    before = _stored_rows(table, batch, keys)
-    _apply_changes(table, before, fold(before.select(*batch.columns).unionByName(batch)), **notes)
+    with Scratch(table.spark) as scratch:
+        before = scratch.save(_stored_rows(table, batch, keys))
+        after = fold(before.select(*batch.columns).unionByName(batch))
+        signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+        changes = scratch.save(signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0"))
+
+        slices = table.slices_of(changes)
+        removed, added = (changes.where(side).drop("_sign") for side in ("_sign < 0", "_sign > 0"))
+        kept = lookup(table.read(slices), removed, before.columns, "left_anti", nulls_match=True)
+        table.replace_slices(kept.unionByName(added), slices, **notes)
 
 
 def _stored_rows(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table's rows whose keys occur in `batch`, null equalling null."""
-    candidates = table.read(table.slices_of(batch) if table.slice_by in keys else None)
+    if table.slice_by in keys:
+        candidates = table.read(table.slices_of(batch))
+    else:
+        # Where ids rise with time, the batch's range lets Parquet's statistics rule out the older files.
+        least, greatest = batch.select(F.min(keys[0]), F.max(keys[0])).first()
+        candidates = table.read().where(F.isnull(keys[0]) | F.col(keys[0]).between(least, greatest))
     return lookup(candidates, batch.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
-
-
-def _apply_changes(table: Table, before: DataFrame, after: DataFrame, **notes: Any) -> None:
-    """Turn the stored rows `before` into `after`, rewriting only the slices in which they differ."""
-    columns = before.columns
-    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    differences = signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
-    with Scratch(table.spark) as scratch:
-        changes = scratch.save(differences)
-        slices = table.slices_of(changes)
-        removed, added = (changes.where(side).drop("_sign") for side in ("_sign < 0", "_sign > 0"))
-        kept = lookup(table.read(slices), removed, columns, "left_anti", nulls_match=True)
-        table.replace_slices(kept.unionByName(added), slices, **notes)

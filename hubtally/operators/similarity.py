@@ -18,6 +18,8 @@ from hubtally.sources.scratch import materialise
 
 MAX_EDITS = 2
 
+_BLOCK = 128
+
 
 def near_pairs(rows: DataFrame, column: str) -> DataFrame:
     """Pair the rows whose texts, which must be distinct, are one or two edits apart.
@@ -42,17 +44,23 @@ def near_pairs(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _forks(texts: DataFrame) -> DataFrame:
-    """Per text, the lengths of the prefixes (`heads`) and suffixes (`tails`) after which others go astray."""
+    """Per text, the lengths of the prefixes (`heads`) and suffixes (`tails`) after which some other text differs."""
     readings = texts.select("_id", F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "text"))
-    steps = readings.withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
+    # What precedes a block is hashed once for the block, and not again for each of its characters.
+    blocks = readings.withColumn("start", F.expr(f"explode(sequence(0, length(text), {_BLOCK}))")).withColumns(
+        {
+            "stem": F.expr("xxhash64(backwards, left(text, start))"),
+            "block": F.expr(f"substr(text, start + 1, {_BLOCK})"),
+        }
+    )
+    steps = blocks.withColumn("step", F.expr(f"explode(sequence(0, least(length(block), {_BLOCK - 1})))")).selectExpr(
         "_id",
         "backwards",
-        "depth",
-        F.xxhash64("backwards", F.left("text", "depth")).alias("path"),
-        F.substr("text", F.col("depth") + 1, F.lit(1)).alias("letter"),
+        "start + step AS depth",
+        "xxhash64(stem, left(block, step)) AS path",
+        "IF(step = length(block), -1, ascii(substr(block, step + 1, 1))) AS turn",
     )
-    turn = F.when(F.col("letter") == "", -1).otherwise(F.ascii("letter"))
-    paths = steps.groupBy("path").agg((F.min(turn) < F.max(turn)).alias("forks"))
+    paths = steps.groupBy("path").agg(F.expr("min(turn) < max(turn) AS forks"))
     at_forks = lookup(steps, paths.where("forks").select("path").hint("merge"), ["path"], "left_semi")
     # Each list has at most one entry per character of its own text.
     return at_forks.groupBy("_id").agg(

@@ -68,17 +68,19 @@ class FirstOrders:
         return firsts.withColumn("month", month_start(filing_date("first_order_time")))
 
 
-def delivery_orders_upsert(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def delivery_orders_upsert(
+    spark: SparkSession, source: Source, *, batches: int = 2, target: str | None = None
+) -> DataFrame:
     """Keep a table of the current version of each delivery order, merging in versions that come late or twice.
 
-    The source's versions are merged as two batches that are out of time order: those written in an even second,
-    then all others.
+    The source's versions are dealt, by the second in which they were written, into so many `batches` of about
+    equal size, and the table is stored after each. How they are dealt has no bearing on the result.
     """
     versions = read_table(spark, source, "delivery_orders")
     orders = CurrentOrders(spark, output_path(spark, target, "current_orders"))
-    comes_first = (F.col("mtime") % 2).eqNullSafe(0)
-    orders.merge(versions.where(comes_first))
-    orders.merge(versions.where(~comes_first))
+    batch = F.coalesce(F.pmod("mtime", F.lit(batches)), F.lit(batches - 1))
+    for number in range(batches):
+        orders.merge(versions.where(batch == number))
     return orders.read()
 
 

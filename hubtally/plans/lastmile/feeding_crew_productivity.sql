@@ -1,6 +1,9 @@
 -- The groups of drivers connected by handovers.
 WITH RECURSIVE
-links AS (SELECT DISTINCT unnest([feeder_id, rider_id]) AS member, unnest([rider_id, feeder_id]) AS mate FROM {{handovers}}),
+links AS (
+    SELECT DISTINCT unnest([feeder_id, rider_id]) AS member, unnest([rider_id, feeder_id]) AS mate
+    FROM {{handovers}}
+),
 reached AS (
     SELECT member, member AS origin FROM links GROUP BY member HAVING member < min(mate)
     UNION

@@ -6,6 +6,10 @@ WITH events AS (
 )
 SELECT month_start, count(*) FILTER (channels = 3) AS both_channels, count(*) FILTER (channels = 1) AS marketplace_only,
        count(*) FILTER (channels = 2) AS digital_only, count(*) FILTER (channels = 0) AS visit_only
-FROM (SELECT date_trunc('month', grass_date)::DATE AS month_start, userid, bit_or(channel) AS channels FROM events GROUP BY ALL)
+FROM (
+    SELECT date_trunc('month', grass_date)::DATE AS month_start, userid, bit_or(channel) AS channels
+    FROM events
+    GROUP BY ALL
+)
 WHERE userid IS NOT NULL
 GROUP BY ALL

@@ -1,6 +1,9 @@
 -- Each month's buyers by what they did before.
 WITH months AS {{buyer_months}},
-calendar AS (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM months),
+calendar AS (
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM months
+),
 buyers AS (
     SELECT *
     FROM months

@@ -2,7 +2,8 @@
 WITH accounts AS (
     SELECT user_id, min(registration_timestamp) AS registered_at
     FROM user_snapshots
-    WHERE grass_date = DATE '2022-03-31' AND status = 1 AND is_backend_created = 0 AND registration_timestamp IS NOT NULL
+    WHERE grass_date = DATE '2022-03-31' AND status = 1 AND is_backend_created = 0
+      AND registration_timestamp IS NOT NULL
     GROUP BY ALL
 )
 SELECT date_trunc('week', make_timestamp((registered_at + 28800) * 1000000))::DATE AS week_start,

@@ -41,7 +41,8 @@ def forecast_week(history: DataFrame, calendar: DataFrame, last_day: date) -> Da
 
     totals = fill_days(history.groupBy("day").agg(F.sum("volume").alias("volume")), [], "day", F.lit(last_day))
     network = describe_days(totals.selectExpr("day", "IF(is_filled, 0, volume) AS volume"))
-    usual = network.where("NOT is_peak").groupBy("weekday").agg(F.try_divide(weighted_volume, F.sum(weight)).alias("usual"))
+    weighted_mean = F.try_divide(weighted_volume, F.sum(weight))
+    usual = network.where("NOT is_peak").groupBy("weekday").agg(weighted_mean.alias("usual"))
     uplift = network.where("is_peak").join(usual, "weekday").selectExpr("try_divide(sum(volume), sum(usual))").scalar()
 
     share = F.try_divide("recent_volume", history.select(weighted_volume).scalar())

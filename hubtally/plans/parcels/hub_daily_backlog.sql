@@ -9,7 +9,8 @@ arrivals AS (
 stays AS (
     SELECT station_id, came, IF(ended < came, came, ended) AS went
     FROM arrivals
-    LEFT JOIN (SELECT shipment_id, min(grass_date) AS ended FROM scans WHERE status IN (4, 10, 150) GROUP BY ALL) USING (shipment_id)
+    LEFT JOIN (SELECT shipment_id, min(grass_date) AS ended FROM scans WHERE status IN (4, 10, 150) GROUP BY ALL)
+         USING (shipment_id)
 ),
 days AS (SELECT DISTINCT date_id FROM calendar_days WHERE date_id <= (SELECT max(grass_date) FROM tracking_log))
 SELECT station_id, date_id, count(*) FILTER (came = date_id) AS arrived, count(*) FILTER (went = date_id) AS closed,

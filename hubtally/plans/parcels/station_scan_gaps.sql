@@ -1,7 +1,8 @@
 -- The unusually long silences of each station.
 WITH gaps AS (
     SELECT content_station_id AS station_id, ctime AS gap_start,
-           lead(ctime) OVER (PARTITION BY content_station_id ORDER BY ctime) AS gap_end, gap_end - gap_start AS gap_seconds
+           lead(ctime) OVER (PARTITION BY content_station_id ORDER BY ctime) AS gap_end,
+           gap_end - gap_start AS gap_seconds
     FROM (SELECT DISTINCT content_station_id, ctime FROM {{market_scans}})
     WHERE content_station_id IS NOT NULL AND ctime IS NOT NULL
 )

@@ -30,7 +30,7 @@ def order_fact_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("items"),
             F.sum("item_amount").alias("item_total"),
-            seconds_to_micros(F.min("create_timestamp")).alias("item_time"),
+            F.min(seconds_to_micros("create_timestamp")).alias("item_time"),
         )
     )
     booked = (

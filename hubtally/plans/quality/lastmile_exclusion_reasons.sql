@@ -1,6 +1,8 @@
 -- The first rule that keeps each delivery scan out of the productivity table.
 WITH period AS (
-    SELECT DISTINCT * FROM {{scan_operators}} JOIN {{half_month_days}} USING (grass_date) WHERE period_start = DATE '2024-10-01'
+    SELECT DISTINCT *
+    FROM {{scan_operators}} JOIN {{half_month_days}} USING (grass_date)
+    WHERE period_start = DATE '2024-10-01'
 ),
 judged AS (
     SELECT grass_date, CASE
@@ -11,7 +13,8 @@ judged AS (
         WHEN (operator_id IN (SELECT driver_id FROM driver_list)) IS NOT TRUE THEN 'no_driver'
         WHEN (operator_id IN (SELECT driver_id FROM {{last_mile_drivers}})) IS NOT TRUE THEN 'excluded_vehicle'
         WHEN NOT EXISTS (SELECT 1 FROM {{lastmile_scan_detail}}
-                         WHERE driver_id = period.operator_id AND status_date = period.grass_date AND agency <> 'In-House Fleet')
+                         WHERE driver_id = period.operator_id AND status_date = period.grass_date
+                           AND agency <> 'In-House Fleet')
              THEN 'excluded_agency'
         ELSE 'reported' END AS outcome
     FROM period

@@ -17,7 +17,8 @@ WITH keys AS (
 )
 SELECT table_name, coalesce(sum(size), 0)::BIGINT AS row_count, sum(IF(is_blank, size, 0))::BIGINT AS null_key_rows,
        count(*) FILTER (NOT is_blank) AS key_count, count(*) FILTER (NOT is_blank AND size > 1) AS repeated_keys,
-       count(*) FILTER (NOT is_blank AND variants > 1) AS conflicting_keys, max(IF(NOT is_blank, size, 0)) AS max_rows_per_key
+       count(*) FILTER (NOT is_blank AND variants > 1) AS conflicting_keys,
+       max(IF(NOT is_blank, size, 0)) AS max_rows_per_key
 FROM unnest(['tracking_log', 'delivery_orders', 'driver_list', 'station_lookup', 'agency_transfers', 'driver_days',
              'user_snapshots']) AS audited(table_name)
 LEFT JOIN keys USING (table_name)

@@ -7,6 +7,7 @@ WITH members AS (
 SELECT week_start, agency, count(is_in) AS headcount,
        count(*) FILTER (was_in IS NULL) AS joiners, count(*) FILTER (is_in IS NULL) AS leavers
 FROM (SELECT *, true AS is_in FROM members)
-FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start), true AS was_in FROM members) USING (week_start, agency, driver_id)
+FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start), true AS was_in FROM members)
+     USING (week_start, agency, driver_id)
 WHERE week_start <= (SELECT max(week_start) FROM members)
 GROUP BY ALL

@@ -16,5 +16,6 @@ compared AS (
            IF(earlier.driver_group_name <> driver_group_name, 1, 0) AS is_driver_group_name_change
     FROM paired
 )
-SELECT *, IF(driver_name IS NULL, 0, max(COLUMNS('^is_.*_(?:change|transfer)$')) OVER (PARTITION BY driver_name)) AS "\0_all"
+SELECT *, IF(driver_name IS NULL, 0, max(COLUMNS('^is_.*_(?:change|transfer)$')) OVER namesakes) AS "\0_all"
 FROM compared
+WINDOW namesakes AS (PARTITION BY driver_name)

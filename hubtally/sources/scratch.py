@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hubtally.sources.files import Folder
+from hubtally.sources.warehouse import CATALOG_PREFIX
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,6 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, target: str | None, label: str) -> str:
     """Where a job writes: `target`, or else a new place in the shared folder."""
+    if str(target).startswith(CATALOG_PREFIX):
+        raise ValueError(f"this job needs a folder as its target, not {target}")
     return str(target) if target else f"{shared_folder(spark)}/hubtally/{label}-{uuid.uuid4().hex}"
 
 

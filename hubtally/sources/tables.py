@@ -76,6 +76,10 @@ class Table:
         rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
         return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
+    def paths(self, version: int | None = None) -> list[str]:
+        """The Parquet folders that make up the table, for other engines to read and for clean-ups to spare."""
+        return [f"{self._folder.path}/{folder}" for folder in self._pointer(version)["folders"]]
+
     def slices_of(self, rows: DataFrame) -> Slices:
         """The slices that `rows` belong to: at most one value per calendar day."""
         return [row[0] for row in rows.select(F.col(self.slice_by).cast("string")).distinct().collect()]
@@ -108,8 +112,7 @@ class Table:
     def _write(self, current: dict[str, Any], rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         version = current["version"] + 1
         written = self._write_files(rows, f"write=v{version}-{uuid.uuid4().hex[:12]}")
-        pointer = {"version": version, "folders": kept + written, "notes": notes}
-        pointer["schema"] = rows.schema.jsonValue()
+        pointer = {"version": version, "folders": kept + written, "notes": notes, "schema": rows.schema.jsonValue()}
         self._folder.create_text(_pointer_name(version), json.dumps(pointer))
 
         replaced = {*current["folders"], _pointer_name(version - 1)} - set(kept)
@@ -133,18 +136,24 @@ class Table:
 def publish(rows: DataFrame, target: str | None, label: str = "table") -> DataFrame:
     """Replace the table at `target` with `rows` and return what was written.
 
-    `target` is a path or `catalog:<database>.<table>`. Without one, the table goes to a new place named
-    after `label` in the shared folder. How safely a catalog table is replaced is up to the catalog.
+    `target` is a path or `catalog:<database>.<name>`, which puts the files in the database's folder and points a
+    view of that name at them. Without one, the table goes to a new place named after `label` in the shared folder.
     """
     spark = rows.sparkSession
-    path = output_path(spark, target, label)
-    if path.startswith(CATALOG_PREFIX):
-        name = path.removeprefix(CATALOG_PREFIX)
-        rows.write.mode("overwrite").saveAsTable(name)
-        return spark.table(name)
-    table = Table(spark, path)
+    if not str(target).startswith(CATALOG_PREFIX):
+        table = Table(spark, output_path(spark, target, label))
+        table.replace(rows)
+        return table.read()
+    database, name = target.removeprefix(CATALOG_PREFIX).split(".")
+    table = Table(spark, f"{spark.catalog.getDatabase(database).locationUri}/{name}_versions")
     table.replace(rows)
-    return table.read()
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{table.paths()[0]}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def read_published(spark: SparkSession, source: str, *, version: int | None = None) -> DataFrame:
+    """Read a table that a job has published at `source`, as it is now or was at an earlier `version`."""
+    return Table(spark, source).read(version=version)
 
 
 def _pointer_name(version: int) -> str:

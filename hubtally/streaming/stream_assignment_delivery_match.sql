@@ -4,6 +4,7 @@ SELECT given.log_id, given.shipment_id, given.user_id, given.ctime AS assigned_t
        (delivered_time IS NULL)::INTEGER AS is_missed
 FROM scans AS given
 LEFT JOIN scans AS done
-     ON done.shipment_id = given.shipment_id AND done.status IN (4, 150) AND done.ctime BETWEEN given.ctime AND given.ctime + 43200
+     ON done.shipment_id = given.shipment_id AND done.status IN (4, 150)
+       AND done.ctime BETWEEN given.ctime AND given.ctime + 43200
 WHERE given.status IN (2, 149)
 GROUP BY given.log_id, given.shipment_id, given.user_id, given.ctime

@@ -24,7 +24,7 @@ def account(user_id, status=1, reload=YESTERDAY):
 
 
 def digital(user_id, time, price=1):
-    return {"order_id": "1", "user_id": user_id, "create_time": time, "final_price": Decimal(price), "grass_date": day(1)}
+    return (f"{user_id}{time}", user_id, time, Decimal(price), "P1", day(1))
 
 
 def test_further_roster_columns_pass_through(spark, tmp_path):
@@ -40,7 +40,7 @@ def test_further_roster_columns_pass_through(spark, tmp_path):
 def test_identities_chain_but_names_never_match_licences(spark):
     entries = [
         driver(5, "Ana Cruz", license_number="N/A"),
-        driver(3, " ANA cruz", license_number="X1"),
+        driver(3, " ANA\u00a0cruz", license_number="X1"),
         driver(4, "A. Cruz", license_number="x1"),
         driver(1, "X1", license_number="n/a"),
         driver(None, "X1", license_number="X1"),
@@ -109,7 +109,8 @@ def test_tied_drivers_share_a_place(spark):
 def test_a_gap_must_exceed_both_limits(spark):
     times = {1: [*range(30), 629, 1230], 2: [*range(0, 1000, 100), 1800], 3: [*range(0, 1000, 100), 1801], 4: [5]}
     log = [scan("a", 8, content_station_id=station, ctime=time) for station in times for time in times[station]]
-    assert rows_of(station_scan_gaps(spark, source(spark, tracking_log=log))) == [(1, 629, 1230, 601), (3, 900, 1801, 901)]
+    gaps = station_scan_gaps(spark, source(spark, tracking_log=log))
+    assert rows_of(gaps) == [(1, 629, 1230, 601), (3, 900, 1801, 901)]
 
 
 def test_the_key_audit_sees_a_value_that_moved_to_another_column(spark):

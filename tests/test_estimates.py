@@ -17,9 +17,11 @@ def test_reach_from_sketches_built_in_two_overlapping_loads(spark, large_tables,
     estimates = rows_of(active_users_sketch_rollup(spark, large_tables, since=date(2022, 1, 1), target=tmp_path))
     exact = connect(large_tables).sql("""
         SELECT grain, coalesce(period, min(grass_date)), count(DISTINCT grass_date), count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain,
-                     unnest([grass_date, date_trunc('week', grass_date), date_trunc('month', grass_date)])::DATE AS period
-              FROM active_users WHERE user_id IS NOT NULL)
+        FROM (
+            SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain,
+                   unnest([grass_date, date_trunc('week', grass_date), date_trunc('month', grass_date)])::DATE AS period
+            FROM active_users WHERE user_id IS NOT NULL
+        )
         GROUP BY grain, period ORDER BY ALL""")
     for estimate, truth in zip(estimates, exact.fetchall(), strict=True):
         assert estimate[:3] == truth[:3]

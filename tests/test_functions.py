@@ -21,7 +21,7 @@ def check(spark, kind, expression, expected, column="value"):
 def test_only_whole_numbers_in_range_are_integers(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     good = {"7": 7, " +007\t": 7, "-2147483648": -(2**31), "12\n": 12}
-    bad = ["2147483648", "1.0", "1.", "1e2", "", "-", "1 2", "\x011", " 1", "١", "1 ", None]
+    bad = ["2147483648", "1.0", "1.", "1e2", "", "-", "1 2", "\x011", "\u00a01", "\u0661", "1\u2028", None]
     check(spark, "string", text.parse_integer(F.col("value")), good | dict.fromkeys(bad))
     wide = {"9007199254740993": 2**53 + 1, "9223372036854775808": None}
     check(spark, "string", text.parse_integer(F.col("value"), bits=64), wide)
@@ -44,13 +44,13 @@ def test_paths(spark):
 
 
 def test_squeezing_spaces_trims_nothing_and_is_idempotent(spark):
-    cases = {"  a   b c ": " a b c ", "\ta\tb\n": " a\tb ", "a  b": "a  b", " \t ": " ", "": ""}
-    cases |= {"a\t ": "a\t ", None: None}
+    cases = {"  a   b c ": " a b c ", "\ta\tb\n": " a\tb ", "a\u00a0\u00a0b": "a\u00a0\u00a0b", " \t ": " ", "": ""}
+    cases |= {"a\t\u2028": "a\t\u2028", None: None}
     check(spark, "string", text.squeeze_spaces("value"), cases | {tidy: tidy for tidy in cases.values()})
 
 
 def test_folding_keeps_accents_as_encoded(spark):
-    check(spark, "string", text.fold("value"), {" PEÑA \t Jr ": "peña jr", "PEÑA": "peña"})
+    check(spark, "string", text.fold("value"), {"\u00a0PEÑA \t Jr ": "peña jr", "PEN\u0303A": "pen\u0303a"})
 
 
 def test_wall_clock_ignores_the_session_time_zone(spark):
@@ -63,7 +63,9 @@ def test_wall_clock_ignores_the_session_time_zone(spark):
     check(spark, "bigint", clock.local_date("value"), days)
 
 
-def test_absurd_times_are_filed_within_the_century(spark):
+def test_absurd_times_stop_nothing(spark):
+    for convert in (clock.local_time, clock.local_date, clock.seconds_to_micros):
+        check(spark, "bigint", convert("value"), {-(2**63): None, 2**63 - 1: None})
     filed = {None: date(2000, 1, 1), -(2**63): date(2000, 1, 1), 2**63 - 1: date(2100, 1, 1)}
     check(spark, "bigint", clock.filing_date("value"), filed)
 

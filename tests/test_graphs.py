@@ -13,8 +13,9 @@ from tests import brute_force
 from tests.support import connect, frame, rows_of
 
 
-def legs(folder, columns):
-    return connect(folder).sql(definition("station_transit_times")).select(columns).fetchall()
+def legs(folder, measure, min_moves=1):
+    used = connect(folder).sql(definition("station_transit_times")).filter(f"moves >= {min_moves}")
+    return used.select(f"from_station_id, to_station_id, {measure}").fetchall()
 
 
 def test_components_of_a_graph_that_no_task_sees_whole(spark, settings):
@@ -25,7 +26,8 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark, settings):
     tangle = [(draw.randint(300, 420), draw.randint(300, 420)) for _ in range(70)]
     links = [*chain, *star, *tangle, *tangle, (9999, 9999)]
     rows = frame(spark, "a bigint, b bigint", [*links, (5000, None)])
-    assert rows_of(connected_components(rows, "a", "b", batches_per_chunk=1)) == sorted(brute_force.components(links).items())
+    components = connected_components(rows, "a", "b", batches_per_chunk=1)
+    assert rows_of(components) == sorted(brute_force.components(links).items())
 
 
 def test_shortest_paths_with_long_chains_free_cycles_and_ties(spark):
@@ -44,12 +46,12 @@ def test_graphs_without_edges(spark):
 
 
 def test_fastest_routes(spark, rough_tables):
-    edges = [leg[:3] for leg in legs(rough_tables, "from_station_id, to_station_id, median_seconds, moves") if leg[3] >= 3]
+    edges = legs(rough_tables, "median_seconds", min_moves=3)
     assert rows_of(station_fastest_routes(spark, rough_tables)) == brute_force.shortest_paths(edges, 100)
 
 
 def test_flow_rank(spark, medium_tables):
-    edges = legs(medium_tables, "from_station_id, to_station_id, moves")
+    edges = legs(medium_tables, "moves")
     assert {edge[1] for edge in edges} - {edge[0] for edge in edges}, "some stations should send nothing on"
     scores = dict(rows_of(station_flow_rank(spark, medium_tables)))
     assert scores == pytest.approx(brute_force.page_rank(edges, 20, 0.85), rel=1e-10)

@@ -18,7 +18,7 @@ from tests.support import assert_matches_sql, day, failing, frame, rows_of, scan
 
 def test_scan_files_load_once_and_unchanged(spark, tmp_path):
     precise = datetime(2024, 3, 10, 2, 30, 0, 123_456)
-    good = [scan(" a\tñ𝒳 ", 4, operator="", content='{"x": "\\n"}', ingest_time=precise), scan("b", 4, operator=None)]
+    good = [scan(" a\tñ𝒳\u2028", 4, operator="", content='{"x": "\\n"}', ingest_time=precise), scan("b", 4, operator=None)]
     faulty = [scan("", None), scan("c", None, ctime=None), scan("c", 4, ctime=None), scan("c", 4, log_id=None)]
     lines = [json.dumps(row, default=lambda value: value.isoformat()) for row in [*good, good[0], *faulty]]
     damaged = [lines[0][:20], lines[0][:-1], lines[0] + " junk"]
@@ -38,7 +38,8 @@ def test_scan_files_load_once_and_unchanged(spark, tmp_path):
 
 
 def test_the_station_sheet_keeps_the_fullest_record(spark, tmp_path):
-    records = ['1," Peña, ""Old""\nMarket ",North,Luzon', "1,Able,,Luzon", "1,Able, ,Luzon", ",,,", "two,Typed,,", "3,a\\,,"]
+    fullest = '1," Peña, ""Old""\nMarket ",North,Luzon'
+    records = [fullest, "1,Able,,Luzon", "1,Able, ,Luzon", ",,,", "two,Typed,,", "3,a\\,,"]
     (tmp_path / "sheet.csv").write_text("\n".join(["station_id,hub,subregion,region_gen", *records]), "utf-8")
     stations = import_station_sheet(spark, f"{tmp_path}/sheet.csv", target=f"{tmp_path}/out")
     assert rows_of(stations) == [(1, 'Peña, "Old"\nMarket', "North", "Luzon", 3, 2), (3, "a\\", None, None, 1, 1)]
@@ -94,6 +95,11 @@ def test_statuses_carry_on_and_old_reloads_are_refused(spark, tmp_path):
     history.merge(reload((1, day(1), 1), (1, day(2), 2), (2, day(1), 1), (2, day(2), None)))
     for _ in range(2):
         history.merge(reload((1, day(3), 1), (2, day(3), 1)))
-    assert rows_of(history.read()) == [(1, day(1), day(2), 1), (1, day(2), day(3), 2), (1, day(3), None, 1), (2, day(1), None, 1)]
+    assert rows_of(history.read()) == [
+        (1, day(1), day(2), 1),
+        (1, day(2), day(3), 2),
+        (1, day(3), None, 1),
+        (2, day(1), None, 1),
+    ]
     with pytest.raises(ValueError, match="older than the history"):
         history.merge(reload((2, day(2), 3)))

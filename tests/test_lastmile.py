@@ -39,7 +39,8 @@ def test_a_user_is_known_by_any_tag_within_the_period(spark):
         scan("no station", 4, content_station_id=None, order_path="[1]"),
     ]
     scans = lastmile_driver_scans(spark, source(spark, tracking_log=log))
-    assert rows_of(scans, "shipment_id", "driver_id") == [("read from tag", 3), ("unreadable tag", None), ("vouched for", 1)]
+    drivers = dict(rows_of(scans, "shipment_id", "driver_id"))
+    assert drivers == {"vouched for": 1, "read from tag": 3, "unreadable tag": None}
 
 
 def test_the_latest_transfer_decides_the_agency_even_if_blank(spark):
@@ -85,7 +86,12 @@ def test_deliveries_are_sized_by_weight_and_feeding_by_the_stored_flag(spark):
             scan("heavy", 50, user_id=8, content=fed_by(8)),
             *[scan("heavy", 4, user_id=excluded) for excluded in (9, 10, 11)],
         ],
-        delivery_orders=[order("heavy", 4000), order("disputed", 3999), order("disputed", 9000), order("unweighed", None)],
+        delivery_orders=[
+            order("heavy", 4000),
+            order("disputed", 3999),
+            order("disputed", 9000),
+            order("unweighed", None),
+        ],
         driver_list=[
             driver(7, "Ana  Cruz"),
             driver(7, "Ana Cruz", fms_vehicle_type="2WL"),
@@ -133,7 +139,8 @@ def test_late_scans_restate_their_own_and_other_days(spark, tmp_path):
         scan("a", 4, grass_date=day(3), user_id=8, operator=""),
         scan("a", 8, grass_date=day(4), user_id=8, ingest_time=LATE),
     ]
-    tables = source(spark, tracking_log=log, delivery_orders=[order("a"), order("b")], driver_list=[driver(), driver(8)])
+    orders = [order("a"), order("b")]
+    tables = source(spark, tracking_log=log, delivery_orders=orders, driver_list=[driver(), driver(8)])
     for _ in range(2):
         result = upkeep.lastmile_late_scan_refresh(spark, tables, target=tmp_path)
         assert rows_of(result, "status_date", "driver_id", "delivered_success_non_bulky", "is_restated") == [

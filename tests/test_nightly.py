@@ -10,7 +10,7 @@ from hubtally.sources.tables import Table, publish
 from tests.support import assert_matches_sql, day, failing, rows_of
 
 
-def test_a_restart_skips_finished_jobs_and_a_failure_keeps_the_earlier_table(spark, small_tables, tmp_path, monkeypatch):
+def test_a_failure_keeps_the_earlier_table_and_a_restart_carries_on(spark, small_tables, tmp_path, monkeypatch):
     publish(spark.range(3), f"{tmp_path}/driver_change_tags")
     with monkeypatch.context() as patch:
         patch.setattr(nightly, "change_tags", failing)

@@ -27,7 +27,8 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_conditional_distinct_counts(spark):
-    rows = frame(spark, "g int, item string, kind int", [(1, "a", 1), (1, "a", 1), (1, "a", 2), (1, None, 1), (2, "b", None)])
+    values = [(1, "a", 1), (1, "a", 1), (1, "a", 2), (1, None, 1), (2, "b", None)]
+    rows = frame(spark, "g int, item string, kind int", values)
     counts = count_distinct_where(rows, ["g"], "item", {"ones": F.col("kind") == 1, "twos": F.col("kind") == 2})
     assert rows_of(counts) == [(1, 1, 1), (2, 0, 0)]
 
@@ -40,7 +41,8 @@ def test_best_rows_are_kept_whole(spark):
 
 
 def test_every_row_is_either_ordinary_or_hot(spark):
-    rows = spark.range(900, numPartitions=3).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
+    rows = spark.range(900, numPartitions=3).selectExpr(key)
     ordinary, hot = split_hot_keys(rows, ["key"])
     assert rows_of(hot.groupBy("key").count()) == [(-1, 300), (None, 300)]
     assert rows_of(ordinary.union(hot)) == rows_of(rows)
@@ -65,7 +67,8 @@ def test_walk_over_hot_and_ordinary_keys(spark):
 
 
 def test_change_flags_need_two_known_values_and_a_named_entity(spark):
-    rows = [("a", 1, "x"), ("a", 2, None), ("a", 3, "y"), ("b", 1, "x"), ("b", None, "X"), (None, 1, "x"), (None, 2, "y")]
+    rows = [("a", 1, "x"), ("a", 2, None), ("a", 3, "y"), ("b", 1, "x"), ("b", None, "X")]
+    rows += [(None, 1, "x"), (None, 2, "y")]
     tagged = tag_changes(frame(spark, "name string, n int, v string", rows), "name", ["n"], {"changed": "v"})
     assert tagged.columns == ["name", "n", "v", "prev_v", "changed", "changed_all"]
     assert [row[3:] for row in rows_of(tagged)] == [
@@ -110,16 +113,19 @@ def test_filling_days(spark):
 
 def test_exact_percentiles_across_bins(spark):
     draw = random.Random(2)
-    rows = [(draw.choice([None, 1, n % 50]), draw.choice([65_535, 65_536, draw.randint(-(10**6), 10**7)])) for n in range(900)]
+    values = [draw.choice([65_535, 65_536, draw.randint(-(10**6), 10**7)]) for _ in range(900)]
+    rows = [(draw.choice([None, 1, draw.randrange(50)]), value) for value in values]
     groups = defaultdict(list)
     for key, value in sorted(rows, key=lambda row: row[1]):
         groups[key].append(value)
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
     result = distribution(frame(spark, "key int, v bigint", rows), ["key"], "v", percents, {"low": F.col("v") < 0})
-    assert {key: rest for key, *rest in rows_of(result, "key", "size", "smallest", "low", *percents)} == {
-        key: [len(vs), vs[0], sum(v < 0 for v in vs), *[vs[math.ceil(p * len(vs) / 100) - 1] for p in percents.values()]]
-        for key, vs in groups.items()
-    }
+    described = rows_of(result, "key", "size", "smallest", "low", *percents)
+    assert len(described) == len(groups)
+    for key, size, smallest, low, *found in described:
+        own = groups[key]
+        assert (size, smallest, low) == (len(own), own[0], sum(value < 0 for value in own))
+        assert found == [own[math.ceil(percent * size / 100) - 1] for percent in percents.values()]
 
 
 def test_next_event_includes_both_ends_of_the_range(spark):

@@ -57,7 +57,8 @@ def test_shuffled_overlapping_batches_and_a_stop_change_nothing(spark, small_tab
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_tables, tmp_path):
-    read_table(spark, small_tables, "tracking_log").write.partitionBy("grass_date").save(f"{tmp_path}/tracking_log.parquet")
+    log = read_table(spark, small_tables, "tracking_log")
+    log.write.partitionBy("grass_date").parquet(f"{tmp_path}/tracking_log.parquet")
     job = ScanIngest(spark, str(tmp_path), f"{tmp_path}/out")
     for _ in range(2):
         assert_matches_sql(job.run(), definition("stream_scan_dedup_ingest"), small_tables)
@@ -87,7 +88,8 @@ def test_saved_progress_skips_absorbed_files(spark, land, tmp_path):
 
 def test_a_stop_between_ledger_and_counts_loses_nothing(spark, land, tmp_path, monkeypatch):
     on_the_limit, late = datetime(2024, 10, 2), datetime(2024, 10, 2, microsecond=1)
-    landing = land("tracking_log", scan("a", 8, ingest_time=on_the_limit), scan("b", 8, ingest_time=late), scan(None, 8))
+    scans = [scan("a", 8, ingest_time=on_the_limit), scan("b", 8, ingest_time=late), scan(None, 8)]
+    landing = land("tracking_log", *scans)
     job = StationHourlyThroughput(spark, {}, f"{tmp_path}/out")
     with monkeypatch.context() as patch:
         patch.setattr(job, "measures", list)
