@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from hubtally.jobs import JOBS
 from hubtally.session import build_session
 from hubtally.sources.tables import publish
-from hubtally.sources.warehouse import InvalidSource
 
 _PARSERS: dict[type, Callable[[str], Any]] = {date: date.fromisoformat, int: int, float: float, str: str}
 
@@ -52,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, source, save, show, master = (options.pop(name) for name in ("job", "source", "save", "show", "master"))
     try:
         rows = JOBS[job](build_session(master), source, **options)
-    except InvalidSource as problem:
+    except ValueError as problem:
         print(f"hubtally: {problem}", file=sys.stderr)
         return 2
     if save:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hubtally.functions.flags import flag, or_zero
 from hubtally.operators.joins import lookup
 from hubtally.operators.sequences import Walk
-from hubtally.operators.skew import split_hot_keys
+from hubtally.operators.skew import salted_lookup, split_hot_keys
 
 
 def flag_duplicates(rows: DataFrame, keys: Sequence[str], name: str = "is_duplicate") -> DataFrame:
@@ -21,7 +21,7 @@ def flag_duplicates(rows: DataFrame, keys: Sequence[str], name: str = "is_duplic
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     repeated = sizes.where(F.col("_size") > 1).select(*keys, F.lit(1).alias(name))
-    return lookup(rows.drop(name), repeated, keys, nulls_match=True).withColumn(name, or_zero(name))
+    return salted_lookup(rows.drop(name), repeated, keys, nulls_match=True).withColumn(name, or_zero(name))
 
 
 def tag_changes(rows: DataFrame, entity: str, order: Sequence[str], watched: Mapping[str, str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,10 +38,12 @@ def lookup(
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def mark_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def mark_members(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Add the boolean column `name`: whether the row's keys occur in `members`. Null keys never do."""
     marks = members.select(*keys).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, marks, keys).withColumn(name, F.isnotnull(name))
+    return join(rows, marks, keys).withColumn(name, F.isnotnull(name))
 
 
 def join_next_event(

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and spreading their rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,10 @@ from hubtally.operators.joins import lookup
 
 # Session setting: a key with fewer rows than this is never treated as hot.
 HOT_KEY_ROWS = "spark.hubtally.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
+
+# The most keys that `without_keys` sends to every executor.
+MAX_BROADCAST_KEYS = 100_000
 
 _PROBED_ROWS_PER_HOT_KEY = 100
 
@@ -21,12 +24,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Divide `rows` into those of ordinary keys and those of hot keys; the latter are None if there is none.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys of `rows`, ready to be broadcast, or None if there is none.
 
     A key is hot if it is large and holds more than one task's fair share of the rows, so there are fewer hot
-    keys than tasks. Sizes are estimated from a sample of the key columns. The estimate only picks a row's
-    route: every row is in exactly one of the two parts.
+    keys than tasks. Sizes are estimated from a sample of the key columns. The estimate only ever decides how
+    a row is processed, never whether it is.
     """
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
@@ -40,9 +43,14 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     largest = large.limit(tasks).toArrow()
     counts = largest["_size"].to_pylist()
     hot = sum(count * tasks > counts[0] for count in counts[1:])
-    if not hot:
+    return F.broadcast(spark.createDataFrame(largest.select(list(keys)).slice(1, hot))) if hot else None
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Divide `rows` into those of ordinary keys and those of hot keys; the latter are None if there is none."""
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
         return rows, None
-    hot_keys = F.broadcast(spark.createDataFrame(largest.select(list(keys)).slice(1, hot)))
     return (
         lookup(rows, hot_keys, keys, "left_anti", nulls_match=True),
         lookup(rows, hot_keys, keys, "left_semi", nulls_match=True),
@@ -57,3 +65,32 @@ def per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], D
     ordinary, hot = split_hot_keys(rows, keys)
     result = steps(ordinary.repartition(*keys))
     return result if hot is None else result.unionByName(steps(hot))
+
+
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """`lookup` for source rows that haven't been reduced, among which may be a mass of exact copies.
+
+    Spark judges partitions by their compressed size, and copies compress so well that it overlooks them. So a hot
+    key's rows are spread by the partition that they come from, and its rows of `other` are repeated to meet them.
+    """
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
+        return lookup(rows, other, keys, how, nulls_match=nulls_match)
+    spread = hot_keys.withColumn("_salts", F.lit(shuffle_tasks(rows.sparkSession)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return lookup(side, spread, keys, nulls_match=True).withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    repeated = salted(other, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return lookup(dealt, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match none of the distinct `unwanted` keys. While those are few, `rows` aren't shuffled."""
+    few = unwanted.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if few.num_rows > MAX_BROADCAST_KEYS:
+        return salted_lookup(rows, unwanted, unwanted.columns, "left_anti")
+    return lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(few)), unwanted.columns, "left_anti")

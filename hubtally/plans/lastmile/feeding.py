@@ -13,6 +13,7 @@ from hubtally.functions.flags import filled, or_zero
 from hubtally.operators.components import connected_components
 from hubtally.operators.joins import lookup
 from hubtally.operators.payloads import with_json_integers
+from hubtally.operators.skew import salted_lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.counts import by_status, count_columns, count_parcels
 from hubtally.plans.lastmile.detail import standard_orders
@@ -77,7 +78,8 @@ def fed_counts_by_driver_day(
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
     ordered = standard_orders(tables).select("shipment_id").distinct()
-    scanning = lookup(driver_scans(tables, period), ordered, ["shipment_id"], "left_semi").select("driver_id")
+    handled = driver_scans(tables, period).select("driver_id", "shipment_id").distinct()
+    scanning = lookup(handled, ordered, ["shipment_id"], "left_semi").select("driver_id")
     drivers = tables["driver_list"]
     last_mile = drivers.where(rules.does_last_mile_work()).select("driver_id")
     active = scanning.distinct().join(last_mile.distinct(), "driver_id")
@@ -119,7 +121,7 @@ def feeding_crew_productivity(spark: SparkSession, source: Source) -> DataFrame:
     )
     deliveries = log.where(rules.in_market() & rules.has_status(rules.DELIVERED) & rules.is_signed_in())
     delivered = (
-        lookup(deliveries, members, ["user_id"], "inner")
+        salted_lookup(deliveries, members, ["user_id"], "inner")
         .groupBy("crew_id")
         .agg(F.count_distinct("shipment_id").alias("delivered"))
     )

@@ -10,6 +10,7 @@ from hubtally.functions.clock import HOUR, week_start
 from hubtally.functions.flags import filled, or_zero
 from hubtally.operators.aggregates import count_distinct_where
 from hubtally.operators.joins import lookup
+from hubtally.operators.skew import salted_lookup
 from hubtally.plans.roster.agencies import with_agency_of_day
 from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, Warehouse, read_table
@@ -59,7 +60,7 @@ def agency_weekly_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         F.count_distinct("driver_id").alias("drivers"), F.count("*").alias("worked_days")
     )
     parcels = count_distinct_where(
-        lookup(scans, worked_days, ["driver_id", "status_date"], "inner"),
+        salted_lookup(scans, worked_days, ["driver_id", "status_date"], "inner"),
         group,
         "shipment_id",
         {"assigned": rules.has_status(rules.ASSIGNED), "delivered": rules.has_status(rules.DELIVERED)},
@@ -137,7 +138,7 @@ def driver_work_sessions(spark: SparkSession, source: Source, *, max_pause: int
     session = ["driver_id", "start_time"]
     spans = slots.groupBy(*session).agg(F.max("last").alias("end_time"), F.sum("scans").alias("scans"))
     delivered = (
-        lookup(scans.where(rules.has_status(rules.DELIVERED)), slots, ["driver_id", "slot"], "inner")
+        salted_lookup(scans.where(rules.has_status(rules.DELIVERED)), slots, ["driver_id", "slot"], "inner")
         .groupBy(*session)
         .agg(F.count_distinct("shipment_id").alias("delivered"))
     )

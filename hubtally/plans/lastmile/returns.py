@@ -13,6 +13,7 @@ from hubtally import rules
 from hubtally.functions.flags import filled
 from hubtally.functions.text import path_elements
 from hubtally.operators.joins import mark_members
+from hubtally.operators.skew import salted_lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.counts import by_status
 from hubtally.plans.lastmile.feeding import fed_counts
@@ -60,7 +61,7 @@ def return_and_pickup_productivity(
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
     statuses = (*rules.DRIVER_WORK, *rules.ATTEMPT_FAILED, *rules.RECEIVED, *chain(*step_statuses.values()))
     returned = final_failures(tables["tracking_log"].where(F.col("grass_date") >= first_day))
-    scans = mark_members(driver_scans(tables, period, statuses), returned, ["log_id"], "is_returned")
+    scans = mark_members(driver_scans(tables, period, statuses), returned, ["log_id"], "is_returned", salted_lookup)
 
     is_intake = rules.has_status(rules.RECEIVED) & (path_elements("order_path") == F.array("station_id"))
     steps = {

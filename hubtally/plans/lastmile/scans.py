@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from hubtally import rules
 from hubtally.functions.flags import filled
 from hubtally.functions.text import last_path_element, tagged_name
-from hubtally.operators.joins import lookup
+from hubtally.operators.skew import without_keys
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
-from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, Tables, Warehouse, read_table
 
 
@@ -29,16 +28,15 @@ def is_tagged() -> Column:
 
 def unknown_users(log: DataFrame) -> DataFrame:
     """The users who haven't left an operator tag on any of their rows of `log`. Their scans don't count."""
-    return log.groupBy("user_id").agg(F.bool_or(is_tagged()).alias("is_known")).where("NOT is_known").select("user_id")
+    users = log.where(filled("user_id")).groupBy("user_id").agg(F.bool_or(is_tagged()).alias("is_known"))
+    return users.where("NOT is_known").select("user_id")
 
 
 def driver_scans(tables: Tables, period: Period, statuses: tuple[int, ...] = rules.DRIVER_WORK) -> DataFrame:
     """The period's scans by known users, with their `status_date`, `driver_id` and `station_id`."""
     log = period_log(tables, period)
     work = log.where(rules.in_market() & rules.has_status(statuses) & filled("user_id", "content_station_id"))
-    # Unknown users are few as a rule. Once they are written Spark knows that, and doesn't shuffle the scans.
-    known = lookup(work, materialise(unknown_users(log)), ["user_id"], "left_anti")
-    scans = known.withColumn("driver_id", rules.scanner_id())
+    scans = without_keys(work, unknown_users(log)).withColumn("driver_id", rules.scanner_id())
     return scans.withColumnsRenamed({"grass_date": "status_date", "content_station_id": "station_id"})
 
 

@@ -80,8 +80,9 @@ def _days_affected(log: DataFrame, since: date) -> list[date]:
     work = log.where(rules.in_market() & rules.has_status(rules.DRIVER_WORK))
     is_late = F.col("ingest_time").cast("date") >= since
     first_tags = log.where(is_tagged()).groupBy("user_id").agg(F.min("ingest_time").alias("ingest_time"))
-    newly_counted = lookup(work.where(~is_tagged()), first_tags.where(is_late), ["user_id"], "left_semi")
-    days = stack([work.where(is_late), newly_counted]).select("grass_date").distinct()
+    untagged = work.where(~is_tagged()).select("user_id", "grass_date").distinct()
+    newly_counted = untagged.join(first_tags.where(is_late), "user_id", "left_semi")
+    days = stack(rows.select("grass_date") for rows in (work.where(is_late), newly_counted)).distinct()
     return sorted(row.grass_date for row in days.collect())
 
 

@@ -27,7 +27,7 @@ def good_accounts(snapshot: DataFrame) -> DataFrame:
 
 
 def in_good_standing(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The rows whose `userid` is in good standing."""
+    """Those of the distinct `rows` whose `userid` is in good standing."""
     return lookup(rows, good_accounts(snapshot), ["userid"], "left_semi")
 
 
@@ -36,8 +36,8 @@ def registrations(snapshot: DataFrame) -> DataFrame:
     signed_up = snapshot.where((F.col("is_backend_created") == 0) & filled("registration_timestamp")).select(
         F.col("user_id").alias("userid"), local_date("registration_timestamp").alias("registration_date")
     )
-    counted = in_good_standing(signed_up, snapshot).groupBy("registration_date")
-    return counted.agg(F.count_distinct("userid").alias("daily_new_user"))
+    counted = in_good_standing(signed_up.distinct(), snapshot).groupBy("registration_date")
+    return counted.agg(F.count("*").alias("daily_new_user"))
 
 
 def user_snapshot_yesterday(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:

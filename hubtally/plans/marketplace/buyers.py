@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hubtally import rules
 from hubtally.functions.clock import DAY, local_date, month_start, months_apart, week_start
 from hubtally.functions.flags import filled
-from hubtally.operators.joins import lookup
+from hubtally.operators.skew import salted_lookup
 from hubtally.operators.timeline import by_day
 from hubtally.periods import AS_OF
 from hubtally.plans.marketplace.accounts import snapshot_before
@@ -79,7 +79,7 @@ def registration_conversion(spark: SparkSession, source: Source, *, as_of: date
         .agg(F.min("registration_timestamp").alias("registered_at"))
     )
     delays = (
-        lookup(attributed_orders(tables), accounts, ["userid"], "inner")
+        salted_lookup(attributed_orders(tables), accounts, ["userid"], "inner")
         .where("create_time >= registered_at")
         .groupBy("userid")
         .agg(F.expr("min(create_time - registered_at) AS delay"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hubtally.functions.clock import month_start, week_start
 from hubtally.functions.flags import filled
 from hubtally.operators.aggregates import count_distinct_where
-from hubtally.operators.joins import lookup
+from hubtally.operators.skew import salted_lookup
 from hubtally.periods import AS_OF, DASHBOARD_START
 from hubtally.plans.marketplace.accounts import good_accounts, in_good_standing, registrations, snapshot_before
 from hubtally.plans.marketplace.orders import first_orders, is_first_order, purchases
@@ -30,7 +30,7 @@ def dashboard(tables: Tables, as_of: date, first_day: date = DASHBOARD_START) ->
     # Standing and first order are put together per user, so that the purchases are joined only once.
     buyers = good_accounts(snapshot).join(first_orders(tables), "userid", "left")
     trade = (
-        lookup(purchases(tables).where(is_shown), buyers, ["userid"], "inner")
+        salted_lookup(purchases(tables).where(is_shown), buyers, ["userid"], "inner")
         .groupBy("grass_date")
         .agg(
             F.count_distinct(F.when(is_first_order(), F.col("userid"))).alias("daily_new_buyer"),
@@ -99,8 +99,9 @@ def dashboard_period_rollup(spark: SparkSession, source: Source, *, as_of: date
     snapshot = snapshot_before(tables["user_snapshots"], as_of)
     # Days of one week and month lie in the same periods, so they are merged before rows are multiplied.
     span = F.greatest(week_start("grass_date"), month_start("grass_date")).alias("span")
-    traders = in_good_standing(purchases(tables), snapshot).select(
-        span, F.expr("stack(2, 'buyers', userid, 'sellers', shopid) AS (role, id)")
+    trades = purchases(tables).select(span, "userid", "shopid").distinct()
+    traders = in_good_standing(trades, snapshot).selectExpr(
+        "span", "stack(2, 'buyers', userid, 'sellers', shopid) AS (role, id)"
     )
     visits = tables["active_users"].select(span, F.col("user_id").alias("userid")).distinct()
     visitors = in_good_standing(visits, snapshot).selectExpr("span", "'active_user_count' AS role", "userid AS id")

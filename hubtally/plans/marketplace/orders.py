@@ -13,7 +13,7 @@ from hubtally import rules
 from hubtally.functions.clock import epoch_micros, seconds_to_micros
 from hubtally.functions.flags import filled, flag
 from hubtally.functions.text import parse_integer
-from hubtally.operators.joins import lookup
+from hubtally.operators.skew import salted_lookup
 from hubtally.sources.tables import publish
 from hubtally.sources.warehouse import Source, Tables, Warehouse
 
@@ -82,6 +82,6 @@ def all_orders_union(spark: SparkSession, source: Source, *, target: str | None
 def purchases_first_order_marked(spark: SparkSession, source: Source) -> DataFrame:
     """Put all purchases on one time scale and mark those made at the instant of the buyer's first order."""
     tables = Warehouse(spark, source)
-    return lookup(purchases(tables), first_orders(tables), ["userid"]).select(
+    return salted_lookup(purchases(tables), first_orders(tables), ["userid"]).select(
         "grass_date", "userid", "shopid", "create_micros", flag(is_first_order()).alias("is_first_order")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hubtally.functions.clock import MICROS, epoch_micros, local_date, seconds_to_micros
 from hubtally.functions.flags import filled
-from hubtally.operators.joins import lookup
+from hubtally.operators.skew import salted_lookup
 from hubtally.periods import AS_OF, DASHBOARD_START
 from hubtally.plans.marketplace.accounts import good_accounts, snapshot_before
 from hubtally.plans.marketplace.orders import first_orders, purchases
@@ -70,7 +70,7 @@ def dashboard_missed_new_buyers(
         .join(good_accounts(snapshot_before(tables["user_snapshots"], as_of)), "userid", "left_semi")
     )
     distance = F.abs(F.col("create_micros") - seconds_to_micros("first_order_time"))
-    bought = lookup(purchases(tables), newcomers, ["userid"], "inner")
+    bought = salted_lookup(purchases(tables), newcomers, ["userid"], "inner")
     nearest = bought.groupBy("userid").agg(F.min(distance).alias("distance")).where(F.col("distance") < MICROS)
     return (
         newcomers.join(nearest, "userid", "left")

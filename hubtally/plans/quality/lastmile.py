@@ -12,6 +12,7 @@ from hubtally.functions.flags import flag
 from hubtally.functions.text import parse_integer
 from hubtally.operators.joins import lookup, mark_members
 from hubtally.operators.payloads import with_json_object
+from hubtally.operators.skew import salted_lookup
 from hubtally.operators.timeline import join_as_of
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.counts import SIZES
@@ -50,10 +51,10 @@ def lastmile_exclusion_reasons(
         flag(rules.in_market()).alias("in_market"),
         F.isnotnull("content_station_id").alias("has_station"),
     )
-    ordered = mark_members(scans, standard_orders(tables), ["shipment_id"], "has_order")
+    ordered = mark_members(scans.distinct(), standard_orders(tables), ["shipment_id"], "has_order")
     # Only the order depends on the parcel, so the remaining rules are applied to counts per driver and day.
     facts = ["grass_date", "user_id", "driver_id", "in_market", "has_station", "has_order"]
-    cases = ordered.groupBy(*facts).agg(F.count_distinct("log_id").alias("scans"))
+    cases = ordered.groupBy(*facts).agg(F.count("*").alias("scans"))
     cases = mark_members(cases, unknown_users(log), ["user_id"], "is_unknown")
     cases = mark_members(cases, tables["driver_list"], ["driver_id"], "is_listed")
     agencies = (
@@ -141,7 +142,8 @@ def feeding_payload_audit(spark: SparkSession, source: Source, *, target: str |
         .when(~F.col("is_listed"), "unknown_driver")
         .otherwise("ok")
     )
-    checked = mark_members(scans, tables["driver_list"], ["driver_id"], "is_listed").withColumn("payload_state", state)
+    checked = mark_members(scans, tables["driver_list"], ["driver_id"], "is_listed", salted_lookup)
+    checked = checked.withColumn("payload_state", state)
     rejected = F.when(F.col("payload_state") != "ok", F.struct(*feeding.columns)).alias("rejected")
     verdicts = materialise(checked.select("log_id", "grass_date", "payload_state", rejected))
     quarantine = verdicts.where("payload_state <> 'ok'").select("rejected.*", "payload_state").distinct()

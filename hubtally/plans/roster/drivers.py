@@ -61,7 +61,7 @@ def driver_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     ).where(~F.col("text").isin(*PLACEHOLDERS))
     # Linking everyone who shares a text to one of them connects as much as linking all pairs.
     anchors = marks.groupBy("kind", "text").agg(F.min("driver_id").alias("anchor"), F.max("driver_id").alias("top"))
-    links = lookup(marks, anchors.where("anchor < top"), ["kind", "text"], "inner")
+    links = lookup(marks.distinct(), anchors.where("anchor < top"), ["kind", "text"], "inner")
 
     linked = connected_components(links, "driver_id", "anchor").toDF("driver_id", "person_id")
     sized = lookup(linked, linked.groupBy("person_id").count(), ["person_id"])

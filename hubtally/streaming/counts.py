@@ -13,6 +13,7 @@ from hubtally.functions.clock import DAY, HOUR, MICROS, epoch_micros, filing_dat
 from hubtally.functions.flags import filled
 from hubtally.operators.joins import lookup
 from hubtally.operators.merges import insert_new, replace_groups
+from hubtally.operators.skew import salted_lookup
 from hubtally.periods import AS_OF, DASHBOARD_START
 from hubtally.plans.lastmile.counts import SIZES
 from hubtally.plans.lastmile.detail import standard_orders
@@ -76,9 +77,10 @@ class DriverDayCounts(CountingJob):
 
     def facts(self, batch: DataFrame) -> DataFrame:
         parcels = batch.select("shipment_id").distinct()
-        orders = lookup(standard_orders(self.tables), parcels, ["shipment_id"], "left_semi")
+        orders = salted_lookup(standard_orders(self.tables), parcels, ["shipment_id"], "left_semi")
         size = F.coalesce(*[F.when(F.col("bulky_type") == code, name) for name, code in SIZES.items()])
-        sized = lookup(batch, orders.select("shipment_id", size.alias("size")).distinct(), ["shipment_id"], "inner")
+        sizes = orders.select("shipment_id", size.alias("size")).distinct()
+        sized = salted_lookup(batch, sizes, ["shipment_id"], "inner")
         # An unweighed parcel's measure names no count, but still gives its driver-day a row.
         return sized.selectExpr(*self.group, "day", "shipment_id", "concat_ws('_', step, size) AS measure")
 
@@ -102,7 +104,7 @@ class DailyBuyersSellers(CountingJob):
         return shown.selectExpr("grass_date", "grass_date AS day", "userid", "shopid")
 
     def facts(self, batch: DataFrame) -> DataFrame:
-        counted = in_good_standing(batch, snapshot_before(self.tables["user_snapshots"], self.as_of))
+        counted = in_good_standing(batch.distinct(), snapshot_before(self.tables["user_snapshots"], self.as_of))
         parties = "stack(2, 'daily_buyer', userid, 'daily_seller', shopid) AS (measure, id)"
         return counted.selectExpr("grass_date", "day", parties).where(filled("id"))
 

@@ -18,7 +18,8 @@ from tests.support import assert_matches_sql, day, failing, frame, rows_of, scan
 
 def test_scan_files_load_once_and_unchanged(spark, tmp_path):
     precise = datetime(2024, 3, 10, 2, 30, 0, 123_456)
-    good = [scan(" a\tñ𝒳\u2028", 4, operator="", content='{"x": "\\n"}', ingest_time=precise), scan("b", 4, operator=None)]
+    awkward = scan(" a\tñ𝒳\u2028", 4, operator="", content='{"x": "\\n"}', ingest_time=precise)
+    good = [awkward, scan("b", 4, operator=None)]
     faulty = [scan("", None), scan("c", None, ctime=None), scan("c", 4, ctime=None), scan("c", 4, log_id=None)]
     lines = [json.dumps(row, default=lambda value: value.isoformat()) for row in [*good, good[0], *faulty]]
     damaged = [lines[0][:20], lines[0][:-1], lines[0] + " junk"]

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from hubtally.operators.aggregates import count_distinct_where, fullest_row, greatest_row, least_row
@@ -12,7 +13,7 @@ from hubtally.operators.changes import flag_duplicates, tag_changes
 from hubtally.operators.joins import join_next_event, lookup, mark_members
 from hubtally.operators.quantiles import distribution
 from hubtally.operators.sequences import Walk
-from hubtally.operators.skew import HOT_KEY_ROWS, split_hot_keys
+from hubtally.operators.skew import HOT_KEY_ROWS, salted_lookup, split_hot_keys, without_keys
 from hubtally.operators.timeline import close_intervals, fill_days, join_as_of, run_starts
 from tests.support import day, frame, rows_of
 
@@ -49,6 +50,21 @@ def test_every_row_is_either_ordinary_or_hot(spark):
     assert split_hot_keys(ordinary, ["key"])[1] is None
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_changes_no_result(spark, how, nulls_match):
+    rows = spark.range(800, numPartitions=5).selectExpr("nullif(IF(id % 4 = 3, id, id % 4), 0) AS key")
+    other = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (7, "c"), (None, "d")])
+    salted, plain = (join(rows, other, ["key"], how, nulls_match=nulls_match) for join in (salted_lookup, lookup))
+    assert rows_of(salted) == rows_of(plain)
+
+
+@pytest.mark.parametrize("unwanted", [0, 3, 4])
+def test_removing_keys_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, unwanted):
+    monkeypatch.setattr("hubtally.operators.skew.MAX_BROADCAST_KEYS", 3)
+    assert rows_of(without_keys(spark.range(6), spark.range(unwanted))) == [(n,) for n in range(unwanted, 6)]
+
+
 def test_walk_over_hot_and_ordinary_keys(spark):
     draw = random.Random(1)
     rows = [(draw.choice(["hot", None, f"k{n % 40}"]), n, draw.choice([None, 1, 2]), n % 3) for n in range(600)]

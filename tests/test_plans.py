@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubtally.operators import sequences
 from hubtally.operators.joins import lookup
+from hubtally.operators.skew import salted_lookup
 from hubtally.periods import AS_OF, FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.report import productivity
 from hubtally.plans.marketplace.dashboard import dashboard
@@ -34,6 +35,13 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, setting
     assert "skew=true" in plan_of(joined)
 
 
+def test_copies_are_joined_in_several_tasks_without_adaptive_execution(spark, settings):
+    settings({**LARGE_INPUT, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(48_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    assert max(size for _, size in rows_of(joined.groupBy("task").agg(F.count("count")))) < 16_000 / 4
+
+
 @pytest.mark.parametrize("time", ["id", "0"], ids=["distinct rows", "copies"])
 def test_no_range_of_a_hot_key_is_much_larger_than_an_input_partition(spark, monkeypatch, time):
     placed = []
