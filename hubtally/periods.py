@@ -26,6 +26,9 @@ class Period:
         if self.last_day < self.first_day:
             raise ValueError(f"the period ends on {self.last_day}, before it starts on {self.first_day}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day}/{self.last_day}"
+
     @classmethod
     def half_month(cls, day: date) -> Period:
         """Days 1 to 15, or day 16 to the month's end, whichever holds `day`."""

@@ -23,17 +23,24 @@ def by_status(steps: Mapping[str, Sequence[int]]) -> dict[str, Column]:
     return {step: rules.has_status(statuses) for step, statuses in steps.items()}
 
 
+def parcel_sizes(orders: DataFrame, *keys: str) -> DataFrame:
+    """Per `shipment_id` and `keys`, whether any order version has each of the `SIZES`; versions may disagree."""
+    marks = [F.expr(f"bool_or(bulky_type = {code}) AS {size}") for size, code in SIZES.items()]
+    return orders.groupBy("shipment_id", *keys).agg(*marks)
+
+
+def tallies(steps: Mapping[str, Column]) -> list[Column]:
+    """The aggregates for `count_columns`, over rows with `parcel_sizes` that hold each parcel once per step."""
+    return [F.count_if(did & F.col(size)).alias(f"{step}_{size}") for step, did in steps.items() for size in SIZES]
+
+
 def count_parcels(scans: DataFrame, orders: DataFrame, keys: Sequence[str], steps: Mapping[str, Column]) -> DataFrame:
     """Count the distinct ordered parcels of each step and size per group.
 
-    A group is the `keys` of a scan plus whatever `orders` has besides `shipment_id` and `bulky_type`. A parcel
-    whose order versions disagree on its size counts under both sizes. Each side is first reduced to one row
-    per parcel and group, so copies multiply nothing in the join and plain sums finish the count.
+    A group is the `keys` of a scan plus whatever `orders` has besides `shipment_id` and `bulky_type`. Each side is
+    first reduced to one row per parcel and group, so copies multiply nothing in the join and plain sums finish.
     """
     order_keys = [name for name in orders.columns if name not in ("shipment_id", "bulky_type")]
     handled = scans.groupBy(*keys, "shipment_id").agg(*[F.bool_or(did).alias(step) for step, did in steps.items()])
-    sized = orders.groupBy("shipment_id", *order_keys).agg(
-        *[F.expr(f"bool_or(bulky_type = {code}) AS {size}") for size, code in SIZES.items()]
-    )
-    counts = [F.expr(f"count_if({step} AND {size}) AS {step}_{size}") for step in steps for size in SIZES]
-    return lookup(handled, sized, ["shipment_id"], "inner").groupBy(*keys, *order_keys).agg(*counts)
+    sized = lookup(handled, parcel_sizes(orders, *order_keys), ["shipment_id"], "inner")
+    return sized.groupBy(*keys, *order_keys).agg(*tallies({step: F.col(step) for step in steps}))

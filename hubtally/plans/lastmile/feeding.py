@@ -15,7 +15,7 @@ from hubtally.operators.joins import lookup
 from hubtally.operators.payloads import with_json_integers
 from hubtally.operators.skew import salted_lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
-from hubtally.plans.lastmile.counts import by_status, count_columns, count_parcels
+from hubtally.plans.lastmile.counts import by_status, count_columns, parcel_sizes, tallies
 from hubtally.plans.lastmile.detail import standard_orders
 from hubtally.plans.lastmile.scans import driver_scans, period_log
 from hubtally.sources.scratch import materialise
@@ -41,12 +41,9 @@ def first_feedings(log: DataFrame) -> DataFrame:
 def fed_counts(log: DataFrame, orders: DataFrame) -> DataFrame:
     """`FED_COUNTS` per `status_date` and feeding `driver_id`. The stored flag, not the weight, says bulky."""
     firsts = first_feedings(log).withColumnsRenamed({"grass_date": "status_date", "pre_driver_id": "driver_id"})
-    return count_parcels(
-        firsts.where(filled("driver_id")),
-        orders.where(rules.is_standard_order()).select("shipment_id", "bulky_type"),
-        ["status_date", "driver_id"],
-        by_status(FEEDING_STEPS),
-    )
+    # No parcel can be hot here: it has at most two first records a day, and one row of sizes.
+    sized = firsts.where(filled("driver_id")).join(parcel_sizes(orders.where(rules.is_standard_order())), "shipment_id")
+    return sized.groupBy("status_date", "driver_id").agg(*tallies(by_status(FEEDING_STEPS)))
 
 
 def handovers(log: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def publish_at_close(tables: Tables, table: Table, period: Period) -> None:
     """Publish the table, sliced by day, from the scans that had arrived when `period` ended."""
     on_time = tables["tracking_log"].where(F.col("ingest_time").cast("date") <= period.last_day)
     rows = productivity(ChainMap({"tracking_log": on_time}, tables), period)
-    table.replace(rows.withColumn("is_restated", F.lit(0)), first_publication=table.version + 1)
+    table.replace(rows.withColumn("is_restated", F.lit(0)), period=str(period), first_publication=table.version + 1)
 
 
 def refresh(tables: Tables, table: Table, period: Period, since: date) -> list[date]:
@@ -97,13 +97,13 @@ def lastmile_late_scan_refresh(
 ) -> DataFrame:
     """Bring a published productivity table up to date with late scans, and mark the restated rows.
 
-    If `target` holds no table yet, it is first published as it stood when the period closed. `is_restated`
+    Unless `target` holds this period's table, it is first published as it stood at the close. `is_restated`
     is 1 on the rows which that publication didn't hold. Scans ingested before `since`, by default the day
     after the period, are taken to be in the table already.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
     table = Table(spark, output_path(spark, target, "lastmile_refresh"), slice_by="status_date")
-    if "first_publication" not in table.notes:
+    if table.notes.get("period") != str(period):
         publish_at_close(tables, table, period)
         since = None
     refresh(tables, table, period, since or last_day + timedelta(days=1))

@@ -96,6 +96,8 @@ class Table:
     def replace_slices(self, rows: DataFrame, slices: Slices, **notes: Any) -> None:
         """Make `rows` the content of `slices`, emptying those that get none. Other slices aren't touched."""
         current = self._pointer()
+        if current["slice_by"] != self.slice_by:
+            raise ValueError(f"the table at {self._folder.path} isn't sliced by {self.slice_by}")
         kept = set(current["folders"]) - set(_in_slices(current["folders"], slices))
         self._write(current, rows, sorted(kept), {**current["notes"], **notes})
 
@@ -106,13 +108,19 @@ class Table:
     def _pointer(self, version: int | None = None) -> dict[str, Any]:
         version = version or self.version
         if not version:
-            return {"version": 0, "folders": [], "notes": {}}
+            return {"version": 0, "slice_by": self.slice_by, "folders": [], "notes": {}}
         return json.loads(self._folder.read_text(_pointer_name(version)))
 
     def _write(self, current: dict[str, Any], rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         version = current["version"] + 1
         written = self._write_files(rows, f"write=v{version}-{uuid.uuid4().hex[:12]}")
-        pointer = {"version": version, "folders": kept + written, "notes": notes, "schema": rows.schema.jsonValue()}
+        pointer = {
+            "version": version,
+            "slice_by": self.slice_by,
+            "folders": kept + written,
+            "notes": notes,
+            "schema": rows.schema.jsonValue(),
+        }
         self._folder.create_text(_pointer_name(version), json.dumps(pointer))
 
         replaced = {*current["folders"], _pointer_name(version - 1)} - set(kept)

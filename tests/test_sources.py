@@ -41,6 +41,12 @@ def test_replacing_slices_empties_them_and_leaves_the_others(table, dated):
     assert table.read([day(3)]).dtypes == [("day", "date"), ("id", "int")]
 
 
+def test_slices_cannot_be_added_to_another_kind_of_table(table, dated, tmp_path):
+    publish(dated((1, 1)), tmp_path)
+    with pytest.raises(ValueError, match="isn't sliced by day"):
+        table.append(dated((2, 2)))
+
+
 def test_a_failed_write_changes_neither_rows_nor_notes(table, dated):
     with pytest.raises(FileNotFoundError):
         table.read()
