@@ -15,7 +15,7 @@ from hubtally.operators.joins import lookup
 
 
 def by_day(keys: Sequence[str], day: str) -> WindowSpec:
-    """Each key's days in order."""
+    """Each key's days in order. Without keys, the table must itself have been reduced to one row per day."""
     return Window.partitionBy(*keys).orderBy(F.asc_nulls_last(day))
 
 

@@ -18,7 +18,7 @@ from tests.rough_tables import write_rough_copy
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in which small keys can be hot, and whose time zone is far from the market's and has DST."""
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

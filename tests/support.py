@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -14,6 +15,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,9 +102,10 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str | Path) -> int:
     """Check that `result` has the columns, types and rows that `sql` gives on `folder`, and return their number."""
-    actual, expected = result.toArrow(), connect(folder).sql(sql).to_arrow_table()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = connect(folder).sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
@@ -123,5 +126,16 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where("raise_error('stopped') IS NULL")
 
 
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], Any]) -> Iterator[dict[str, Future]]:
+    """The body of a fixture that starts `work` for the `name` of each selected test that uses it.
+
+    Jobs on small tables leave most cores idle, so running several at a time is much faster.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def _is_close(got: Any, wanted: Any) -> bool:
     return math.isclose(got, wanted) if isinstance(got, float) and isinstance(wanted, float) else got == wanted

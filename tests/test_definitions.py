@@ -4,7 +4,7 @@ import pytest
 
 from hubtally.definitions import definition, has_definition
 from hubtally.jobs import JOBS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, side_by_side
 
 MAIN_REPORTS = [
     "lastmile_productivity_report",
@@ -14,13 +14,22 @@ MAIN_REPORTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def rough_results(request, spark, rough_tables):
+    def run(name):
+        result = JOBS[name](spark, rough_tables)
+        return result.toArrow(), plan_of(result)
+
+    yield from side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", MAIN_REPORTS)
 def test_report_matches_its_sql(spark, medium_tables, name):
     assert_matches_sql(JOBS[name](spark, medium_tables), definition(name), medium_tables)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_sql_on_rough_tables(spark, rough_tables, name):
-    result = JOBS[name](spark, rough_tables)
-    assert assert_matches_sql(result, definition(name), rough_tables) > 0
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+def test_job_matches_its_sql_on_rough_tables(rough_results, rough_tables, name):
+    rows, plan = rough_results[name].result()
+    assert assert_matches_sql(rows, definition(name), rough_tables) > 0
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from hubtally.plans.lastmile.performance import driver_work_sessions, top_drivers_per_station
 from hubtally.plans.marketplace.buyers import buyer_growth_accounting
 from hubtally.plans.marketplace.dashboard import dashboard_restatement, marketplace_daily_dashboard
+from hubtally.plans.marketplace.orders import all_orders_union
 from hubtally.plans.marketplace.visitors import rolling_active_users
 from hubtally.plans.parcels.hubs import station_scan_gaps
+from hubtally.plans.quality.lastmile import feeding_payload_audit
 from hubtally.plans.quality.sources import source_key_audit
-from hubtally.plans.roster.attendance import driver_day_duplicate_flags
+from hubtally.plans.roster.attendance import driver_day_deduplicate, driver_day_duplicate_flags
 from hubtally.plans.roster.changes import driver_change_tags
 from hubtally.plans.roster.drivers import driver_identity_clusters
+from hubtally.sources.tables import read_published
 from tests.support import MIDNIGHT, day, driver, rows_of, scan, source
 
 YESTERDAY = date(2022, 3, 31)
@@ -118,3 +121,33 @@ def test_the_key_audit_sees_a_value_that_moved_to_another_column(spark):
     audit = {name: counts for name, *counts in rows_of(source_key_audit(spark, tables))}
     assert audit["station_lookup"] == [3, 1, 1, 1, 1, 2]
     assert audit["tracking_log"] == [0] * 6
+
+
+def test_roster_rows_without_a_key_are_quarantined(spark, tmp_path):
+    known = {"driver_id": 1, "status_date": day(1)}
+    rows = [known | {"agency": "A"}, known | {"agency": "a", "parcel_hub": "North"}, {"driver_id": 2}, {"driver_id": 2}]
+    resolved = driver_day_deduplicate(spark, source(spark, driver_days=rows), target=tmp_path)
+    assert rows_of(resolved, "agency", "source_rows", "conflicts") == [("a", 2, "agency")]
+    assert rows_of(read_published(spark, f"{tmp_path}/quarantine"), "driver_id") == [(2,), (2,)]
+
+
+def test_orders_with_unreadable_ids_stay_and_are_listed(spark, tmp_path):
+    prices = {"007 ": 1, "DP-8": -1, "DP-9": 0}
+    orders = [{"order_id": order_id, "final_price": Decimal(price)} for order_id, price in prices.items()]
+    combined = all_orders_union(spark, source(spark, digital_orders=orders), target=tmp_path)
+    assert rows_of(combined, "orderid") == [(7,), (None,)]
+    assert rows_of(read_published(spark, tmp_path), "order_id") == [("DP-8",)]
+
+
+def test_bad_feeding_payloads_are_quarantined_once_with_their_state(spark, tmp_path):
+    states = {
+        "": "empty",
+        "[7]": "malformed",
+        '{"last": {"pre_driver_id": 7}}': "no_value",
+        '{"pre_driver_id": 7.0}': "not_integer",
+        '{"pre_driver_id": "8"}': "unknown_driver",
+    }
+    log = [scan("a", 50, content=content) for content in [*states, '{"pre_driver_id": 7}']]
+    audit = feeding_payload_audit(spark, source(spark, tracking_log=log + log, driver_list=[driver()]), target=tmp_path)
+    assert dict(rows_of(audit, "payload_state", "scans")) == dict.fromkeys([*states.values(), "ok"], 1)
+    assert rows_of(read_published(spark, tmp_path), "content", "payload_state") == sorted(states.items())

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from hubtally.definitions import definition
+from hubtally.jobs import JOBS
 from hubtally.plans.ingest.current_state import CurrentOrders, FirstOrders
 from hubtally.plans.ingest.histories import AgencyHistory, StatusHistory
 from hubtally.plans.ingest.scan_files import load_scan_files
@@ -104,3 +105,9 @@ def test_statuses_carry_on_and_old_reloads_are_refused(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="older than the history"):
         history.merge(reload((2, day(2), 3)))
+
+
+@pytest.mark.parametrize("name", ["first_order_merge", "agency_history_merge", "user_status_history_merge"])
+def test_a_merge_job_run_again_leaves_the_same_table(spark, small_tables, tmp_path, name):
+    JOBS[name](spark, small_tables, target=tmp_path)
+    assert_matches_sql(JOBS[name](spark, small_tables, target=tmp_path), definition(name), small_tables)

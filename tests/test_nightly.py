@@ -1,5 +1,7 @@
 """Input checks and restarts of the nightly run, and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from hubtally import cli
@@ -43,6 +45,7 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, small_table
 
 def test_every_job_is_offered_with_its_purpose():
     parser = cli.build_parser()
-    assert all(name in parser.format_help() for name in JOBS)
+    usage, catalogue = parser.format_help(), (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in JOBS if name not in usage or f"`{name}`" not in catalogue] == []
     options = parser.parse_args(["return_and_pickup_productivity", "in", "--step-statuses", '{"ros_success": [9]}'])
     assert options.step_statuses == {"ros_success": [9]}

@@ -12,7 +12,7 @@ from hubtally.streaming.alerts import DriverIdAlerts, stream_driver_id_alerts
 from hubtally.streaming.counts import DailyBuyersSellers, DriverDayCounts, StationHourlyThroughput
 from hubtally.streaming.job import REPLAY_BATCHES
 from hubtally.streaming.parcels import AssignmentMatch, FirstFeeding, LatestStatus, ScanIngest
-from tests.support import MIDNIGHT, assert_matches_sql, day, frame, rows_of, scan
+from tests.support import MIDNIGHT, assert_matches_sql, day, frame, rows_of, scan, side_by_side
 
 STREAMS = {
     "stream_scan_dedup_ingest": ScanIngest,
@@ -35,25 +35,40 @@ def land(spark, tmp_path):
     return write
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_overlapping_batches_and_a_stop_change_nothing(spark, small_tables, tmp_path, name):
-    class StopsBeforeSavingProgress(STREAMS[name]):
+def run_with_interruption(job, spark, tables, folder):
+    """Feed two shuffled batches that overlap, and stop the job after the first is absorbed but not yet recorded."""
+
+    class StopsBeforeSavingProgress(job):
         def absorb(self, batch):
             super().absorb(batch)
             raise RuntimeError("stopped")
 
     def deliver(parts):
-        for feed in STREAMS[name].feeds:
-            rows = read_table(spark, small_tables, feed)
+        for feed in job.feeds:
+            rows = read_table(spark, tables, feed)
             batch = rows.where(f"pmod(hash({', '.join(rows.columns)}), 3) IN {parts}")
-            batch.write.mode("append").parquet(f"{tmp_path}/in/{feed}")
+            batch.write.mode("append").parquet(f"{folder}/in/{feed}")
 
     deliver((0, 1))
     with pytest.raises(StreamingQueryException, match="stopped"):
-        StopsBeforeSavingProgress(spark, small_tables, f"{tmp_path}/out").run(f"{tmp_path}/in")
+        StopsBeforeSavingProgress(spark, tables, f"{folder}/out").run(f"{folder}/in")
     deliver((1, 2))
-    result = STREAMS[name](spark, small_tables, f"{tmp_path}/out").run(f"{tmp_path}/in")
-    assert_matches_sql(result, definition(name), small_tables)
+    return job(spark, tables, f"{folder}/out").run(f"{folder}/in")
+
+
+@pytest.fixture(scope="module")
+def interrupted_results(request, spark, small_tables, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        return run_with_interruption(STREAMS[name], spark, small_tables, root / name)
+
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_overlapping_batches_and_a_stop_change_nothing(interrupted_results, small_tables, name):
+    assert_matches_sql(interrupted_results[name].result(), definition(name), small_tables)
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_tables, tmp_path):
