@@ -11,6 +11,7 @@ from hubtally import rules
 from hubtally.functions.clock import local_date
 from hubtally.functions.flags import filled, flag
 from hubtally.operators.joins import lookup
+from hubtally.operators.skew import per_key
 from hubtally.operators.timeline import by_day, running_total
 from hubtally.periods import AS_OF
 from hubtally.sources.warehouse import Source, read_table
@@ -70,16 +71,7 @@ def user_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
         {"reload_before": F.lag("grass_date").over(in_order), "reload_after": F.lead("grass_date").over(in_order)}
     )
 
-    state = F.max(F.struct("status", "registration_timestamp", "is_backend_created")).alias("state")
-    own_days = by_day(["user_id"], "grass_date")
-    states = snapshots.groupBy("user_id", "grass_date").agg(state)
-    sightings = states.withColumns(
-        {
-            "state_before": F.lag("state").over(own_days),
-            "seen_before": F.lag("grass_date").over(own_days),
-            "seen_after": F.lead("grass_date").over(own_days),
-        }
-    )
+    sightings = per_key(snapshots, ["user_id"], _sightings)
     # A sighting reports how the account got there, and its removal if the next reload lacks it.
     events = """inline(array(
         struct(
@@ -100,3 +92,17 @@ def user_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     ))"""
     # The broadcast side has one row per day.
     return sightings.join(F.broadcast(reloads), "grass_date").selectExpr(events).where(filled("change_type"))
+
+
+def _sightings(snapshots: DataFrame) -> DataFrame:
+    """Each account's greatest `state` per reload, with its neighbours among the reloads that hold the account."""
+    state = F.max(F.struct("status", "registration_timestamp", "is_backend_created")).alias("state")
+    own_days = by_day(["user_id"], "grass_date")
+    states = snapshots.groupBy("user_id", "grass_date").agg(state)
+    return states.withColumns(
+        {
+            "state_before": F.lag("state").over(own_days),
+            "seen_before": F.lag("grass_date").over(own_days),
+            "seen_after": F.lead("grass_date").over(own_days),
+        }
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hubtally.functions.clock import month_start
 from hubtally.functions.flags import filled
 from hubtally.operators.joins import stack
+from hubtally.operators.skew import per_key
 from hubtally.sources.warehouse import Source, Warehouse, read_table
 
 EXPECTED_KEYS = {
@@ -95,13 +96,13 @@ def source_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 def calendar_log_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Show for each day of the log's months whether scans are there, and how many were copies or came late."""
     tables = Warehouse(spark, source)
-    scans = tables["tracking_log"].groupBy("log_id", "shipment_id", "grass_date", "ingest_time").count()
-    logged = scans.groupBy(F.col("grass_date").alias("date_id")).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("scans"),
-        F.count_distinct("shipment_id").alias("parcels"),
-        F.expr("count_if(date(ingest_time) > grass_date) AS late_scans"),
-        F.max("ingest_time").alias("last_ingest_time"),
+    parcel_days = per_key(tables["tracking_log"], ["shipment_id"], _parcel_days)
+    logged = parcel_days.groupBy(F.col("grass_date").alias("date_id")).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("scans").alias("scans"),
+        F.count("shipment_id").alias("parcels"),
+        F.sum("late_scans").alias("late_scans"),
+        F.max("last_ingest_time").alias("last_ingest_time"),
     )
     months = tables["tracking_log"].select(month_start("grass_date").alias("month")).distinct()
     calendar = tables["calendar_days"].select("date_id").distinct()
@@ -109,6 +110,16 @@ def calendar_log_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return days.join(logged, "date_id", "left").fillna(0)
 
 
+def _parcel_days(log: DataFrame) -> DataFrame:
+    scans = log.groupBy("log_id", "shipment_id", "grass_date", "ingest_time").count()
+    return scans.groupBy("shipment_id", "grass_date").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("scans"),
+        F.expr("count_if(date(ingest_time) > grass_date) AS late_scans"),
+        F.max("ingest_time").alias("last_ingest_time"),
+    )
+
+
 def tracking_heavy_keys(spark: SparkSession, source: Source, *, min_share: float = 0.01) -> DataFrame:
     """Find the users, stations and parcels that hold at least `min_share` of the log, such as shared logins.
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 from hubtally.functions.flags import filled, flag
 from hubtally.operators.aggregates import nulls_last
 from hubtally.operators.changes import tag_changes
+from hubtally.operators.skew import per_key
 from hubtally.operators.timeline import running_total, starts_run
 from hubtally.sources.tables import publish
 from hubtally.sources.warehouse import Source, read_table
@@ -77,6 +78,10 @@ def driver_change_log(spark: SparkSession, source: Source) -> DataFrame:
     Where a day's rows disagree, its greatest value counts.
     """
     roster = read_table(spark, source, "driver_days").where(filled("driver_id", "status_date"))
+    return per_key(roster, ["driver_id"], _attribute_changes)
+
+
+def _attribute_changes(roster: DataFrame) -> DataFrame:
     days = roster.groupBy("driver_id", "status_date").agg(*[F.max(c).alias(c) for c in LOGGED_ATTRIBUTES])
     earlier_days = "PARTITION BY driver_id ORDER BY status_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # All attributes share one window, and rows are multiplied by their number only after the last shuffle.
@@ -99,6 +104,10 @@ def driver_assignment_spells(spark: SparkSession, source: Source) -> DataFrame:
     Days off the roster don't end a spell. Where a day's rows disagree, the first in sort order counts.
     """
     roster = read_table(spark, source, "driver_days").where(filled("driver_id", "status_date"))
+    return per_key(roster, ["driver_id"], _spells)
+
+
+def _spells(roster: DataFrame) -> DataFrame:
     first = F.min_by(F.struct(*ASSIGNMENT), nulls_last(ASSIGNMENT)).alias("first")
     days = roster.groupBy("driver_id", "status_date").agg(first).select("driver_id", "status_date", "first.*")
     return (
