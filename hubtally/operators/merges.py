@@ -12,7 +12,7 @@ from hubtally.operators.joins import lookup
 from hubtally.sources.scratch import Scratch
 from hubtally.sources.tables import Slices, Table
 
-# A slice is rewritten in one piece once appends have left it in more than this many.
+# The small pieces that appends leave in a slice are joined once there are more than this many.
 MAX_PIECES = 16
 
 
@@ -27,8 +27,7 @@ def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], slices: Slic
     if table.exists:
         fresh = fresh.join(table.read(slices).select(*keys), list(keys), "left_anti").select(*batch.columns)
     table.append(fresh)
-    if fragmented := table.fragmented_slices(MAX_PIECES):
-        table.replace_slices(table.read(fragmented), fragmented)
+    table.pack(MAX_PIECES)
     return slices
 
 

@@ -2,9 +2,9 @@
 
 Two such texts can always be aligned so that the first edit comes right after their common prefix and the
 last one right before their common suffix. So a text can only be edited at its *forks*: the places where,
-read from the front or from the back, it parts company with some other text. A text has few forks, however
-long it is. It is filed under what remains when up to two characters are blanked out at its forks, and texts
-filed together are within two edits by construction: the join does no more work than there are results.
+read from the front or from the back, it parts company with some other text. As a rule a text has few forks,
+however long it is. It is filed under what remains when up to two characters are blanked out at its forks, and
+texts filed together are within two edits by construction: every pair that the join forms is a result.
 """
 
 from __future__ import annotations

@@ -33,6 +33,9 @@ ATTRIBUTES = (
     "driver_subregion",
 )
 
+# Scans that agree in these columns give the same detail rows.
+SCAN_GRAIN = ("status_date", "driver_id", "station_id", "shipment_id", "status")
+
 
 def standard_orders(tables: Tables) -> DataFrame:
     """Every version of the orders that count, with `parcel_hub_id` and `bulky_type` by weight."""
@@ -63,22 +66,32 @@ def driver_profiles(tables: Tables, period: Period) -> DataFrame:
     return profiles.drop("license_number", "transfer_date", "agency_history").distinct()
 
 
-def with_attributes(rows: DataFrame, tables: Tables, period: Period) -> DataFrame:
-    """Complete `status_date`, `driver_id`, `station_id` and `parcel_hub_id` to all `ATTRIBUTES`.
+def describe_drivers(rows: DataFrame, tables: Tables, period: Period) -> DataFrame:
+    """Add the `ATTRIBUTES` that follow from `status_date`, `driver_id` and `station_id`.
 
     A row comes out once for each distinct way in which the lists describe it, and not at all without a
     last-mile driver. Distinct rows therefore stay distinct.
     """
-    stations = tables["station_lookup"]
-    own_stations = stations.selectExpr(
+    stations = tables["station_lookup"].selectExpr(
         "station_id", "hub AS station_name", "region_gen AS driver_region", "subregion AS driver_subregion"
     )
-    hubs = stations.selectExpr("station_id AS parcel_hub_id", "hub AS parcel_hub")
-    rows = join_as_of(rows, driver_profiles(tables, period), ["driver_id"], "status_date", "inner")
-    rows = lookup(rows.drop("valid_from", "valid_to"), own_stations.distinct(), ["station_id"])
+    profiled = join_as_of(rows, driver_profiles(tables, period), ["driver_id"], "status_date", "inner")
+    return lookup(profiled.drop("valid_from", "valid_to"), stations.distinct(), ["station_id"])
+
+
+def describe_hubs(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add `parcel_hub`, giving a row for each distinct name of `parcel_hub_id`."""
+    hubs = tables["station_lookup"].selectExpr("station_id AS parcel_hub_id", "hub AS parcel_hub")
     return lookup(rows, hubs.distinct(), ["parcel_hub_id"])
 
 
+def active_driver_days(tables: Tables, period: Period) -> DataFrame:
+    """The distinct `status_date` and `driver_id` of the driver scans whose parcel has a standard order."""
+    handled = driver_scans(tables, period).select("status_date", "driver_id", "shipment_id").distinct()
+    ordered = standard_orders(tables).select("shipment_id").distinct()
+    return lookup(handled, ordered, ["shipment_id"], "left_semi").drop("shipment_id").distinct()
+
+
 def lastmile_scan_detail(
     spark: SparkSession, source: Source, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
@@ -88,6 +101,7 @@ def lastmile_scan_detail(
     lines that disagree each give a row of their own.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
-    scans = driver_scans(tables, period).select("status_date", "driver_id", "station_id", "shipment_id", "status")
+    scans = driver_scans(tables, period).select(*SCAN_GRAIN)
     parcels = lookup(scans.distinct(), standard_orders(tables).distinct(), ["shipment_id"], "inner")
-    return with_attributes(parcels, tables, period).select(*ATTRIBUTES, "shipment_id", "status", "bulky_type")
+    described = describe_hubs(describe_drivers(parcels, tables, period), tables)
+    return described.select(*ATTRIBUTES, "shipment_id", "status", "bulky_type")

@@ -16,8 +16,8 @@ from hubtally.operators.payloads import with_json_integers
 from hubtally.operators.skew import salted_lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.counts import by_status, count_columns, parcel_sizes, tallies
-from hubtally.plans.lastmile.detail import standard_orders
-from hubtally.plans.lastmile.scans import driver_scans, period_log
+from hubtally.plans.lastmile.detail import active_driver_days
+from hubtally.plans.lastmile.scans import period_log
 from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, Warehouse, read_table
 
@@ -74,12 +74,9 @@ def fed_counts_by_driver_day(
     A driver is active if they appear anywhere in the period's scan detail, and gets a row per listed name.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
-    ordered = standard_orders(tables).select("shipment_id").distinct()
-    handled = driver_scans(tables, period).select("driver_id", "shipment_id").distinct()
-    scanning = lookup(handled, ordered, ["shipment_id"], "left_semi").select("driver_id")
     drivers = tables["driver_list"]
     last_mile = drivers.where(rules.does_last_mile_work()).select("driver_id")
-    active = scanning.distinct().join(last_mile.distinct(), "driver_id")
+    active = active_driver_days(tables, period).select("driver_id").distinct().join(last_mile.distinct(), "driver_id")
     names = lookup(drivers.select("driver_id", "driver_name").distinct(), active, ["driver_id"], "left_semi")
 
     counts = lookup(names, fed_counts(period_log(tables, period), tables["delivery_orders"]), ["driver_id"], "inner")

@@ -13,7 +13,7 @@ from hubtally.operators.joins import lookup
 from hubtally.operators.timeline import join_as_of
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.counts import by_status, count_columns, count_parcels
-from hubtally.plans.lastmile.detail import ATTRIBUTES, driver_profiles, standard_orders, with_attributes
+from hubtally.plans.lastmile.detail import ATTRIBUTES, describe_drivers, describe_hubs, driver_profiles, standard_orders
 from hubtally.plans.lastmile.feeding import FED_COUNTS, fed_counts
 from hubtally.plans.lastmile.scans import driver_scans, period_log
 from hubtally.plans.roster.drivers import normalise_drivers
@@ -48,8 +48,9 @@ def tabulate(
     reserved = dict(reserved or {})
     steps = by_status(DELIVERY_STEPS) | reserved
     counts = count_parcels(scans, standard_orders(tables), ["status_date", "driver_id", "station_id"], steps)
-    described = with_attributes(lookup(counts, fed, ["status_date", "driver_id"]), tables, period)
-    agency_rows = normalise_drivers(described.where(F.col("agency") != rules.IN_HOUSE_AGENCY))
+    counts = lookup(counts, fed, ["status_date", "driver_id"])
+    described = describe_hubs(describe_drivers(counts, tables, period), tables)
+    agency_rows = normalise_drivers(described.where(rules.works_for_agency()))
     # Feeding is credited by name, so an entry without one gets none.
     credited = [f"IF(driver_name IS NULL, 0, coalesce({name}, 0)) AS {name}" for name in FED_COUNTS]
     counted = count_columns(reserved)
@@ -90,7 +91,7 @@ def lastmile_driver_day_totals(
     counts = delivered.join(fed_counts(period_log(tables, period), tables["delivery_orders"]), key, "left")
     agencies = (
         driver_profiles(tables, period)
-        .where(F.col("agency") != rules.IN_HOUSE_AGENCY)
+        .where(rules.works_for_agency())
         .groupBy("driver_id", "valid_from", "valid_to")
         .agg(F.max("agency").alias("agency"))
     )

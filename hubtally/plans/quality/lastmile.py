@@ -16,24 +16,29 @@ from hubtally.operators.skew import salted_lookup
 from hubtally.operators.timeline import join_as_of
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.counts import SIZES
-from hubtally.plans.lastmile.detail import driver_profiles, lastmile_scan_detail, standard_orders
+from hubtally.plans.lastmile.detail import (
+    SCAN_GRAIN,
+    active_driver_days,
+    describe_drivers,
+    describe_hubs,
+    driver_profiles,
+    standard_orders,
+)
 from hubtally.plans.lastmile.feeding import first_feedings
-from hubtally.plans.lastmile.report import productivity
-from hubtally.plans.lastmile.scans import period_log, unknown_users
+from hubtally.plans.lastmile.scans import driver_scans, period_log, unknown_users
 from hubtally.sources.scratch import materialise
 from hubtally.sources.tables import publish
 from hubtally.sources.warehouse import Source, Warehouse
 
 # Each way in which a parcel's detail rows can disagree, and the columns that show it.
-DISAGREEMENTS = {
+SCAN_ASPECTS = {
     "dates": ("status_date",),
     "drivers": ("driver_id",),
     "driver_names": ("driver_name",),
     "agencies": ("agency",),
     "stations": ("station_id", "station_name"),
-    "parcel_hubs": ("parcel_hub_id", "parcel_hub"),
-    "bulky_types": ("bulky_type",),
 }
+ORDER_ASPECTS = {"parcel_hubs": ("parcel_hub_id", "parcel_hub"), "bulky_types": ("bulky_type",)}
 
 
 def lastmile_exclusion_reasons(
@@ -60,7 +65,7 @@ def lastmile_exclusion_reasons(
     agencies = (
         driver_profiles(tables, period)
         .groupBy("driver_id", "valid_from", "valid_to")
-        .agg(F.max(flag(F.col("agency") != rules.IN_HOUSE_AGENCY)).alias("has_agency"))
+        .agg(F.max(flag(rules.works_for_agency())).alias("has_agency"))
     )
     outcome = (
         F.when(F.col("in_market") == 0, "other_market")
@@ -93,7 +98,8 @@ def feeding_credit_reasons(
         .agg(F.max(flag(F.col("bulky_type").isin(*SIZES.values()))).alias("has_size"))
     )
     reported = (
-        productivity(tables, period)
+        join_as_of(active_driver_days(tables, period), driver_profiles(tables, period), ["driver_id"], "status_date")
+        .where(rules.works_for_agency())
         .groupBy(F.col("status_date").alias("grass_date"), F.col("driver_id").alias("pre_driver_id"))
         .agg(F.count("driver_name").alias("named_rows"))
     )
@@ -112,18 +118,30 @@ def feeding_credit_reasons(
 def lastmile_double_counted_parcels(
     spark: SparkSession, source: Source, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """List delivered parcels that enter the scan detail more than once, and what their rows disagree on."""
-    detail = lastmile_scan_detail(spark, source, first_day=first_day, last_day=last_day)
-    delivered = materialise(detail.where(rules.has_status(rules.DELIVERED)))
+    """List delivered parcels that enter the scan detail more than once, and what their rows disagree on.
+
+    A parcel's detail rows are all pairs of its described scans and its described orders. They can therefore be
+    counted from the two sides, without forming the pairs.
+    """
+    tables, period = Warehouse(spark, source), Period(first_day, last_day)
+    deliveries = driver_scans(tables, period, rules.DELIVERED).select(*SCAN_GRAIN).distinct()
+    scans = materialise(_aspects(describe_drivers(deliveries, tables, period), SCAN_ASPECTS))
+    orders = _aspects(describe_hubs(standard_orders(tables).distinct(), tables), ORDER_ASPECTS)
+    sides = scans.unionByName(orders, allowMissingColumns=True)
+    sizes = sides.groupBy("shipment_id").agg((F.count("dates") * F.count("parcel_hubs")).alias("detail_rows"))
     # The distinct counts multiply their input, so they only get the few parcels that repeat.
-    repeated = delivered.groupBy("shipment_id").agg(F.count("*").alias("detail_rows")).where("detail_rows > 1")
     return (
-        lookup(delivered, repeated, ["shipment_id"], "inner")
+        lookup(sides, sizes.where("detail_rows > 1"), ["shipment_id"], "inner")
         .groupBy("shipment_id", "detail_rows")
-        .agg(*[F.count_distinct(F.struct(*columns)).alias(name) for name, columns in DISAGREEMENTS.items()])
+        .agg(*[F.count_distinct(name).alias(name) for name in SCAN_ASPECTS | ORDER_ASPECTS])
     )
 
 
+def _aspects(rows: DataFrame, aspects: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Each aspect as a struct, in which null counts as a value."""
+    return rows.select("shipment_id", *[F.struct(*columns).alias(name) for name, columns in aspects.items()])
+
+
 def feeding_payload_audit(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Check the payloads of feeding scans, where a bad value costs a driver their credit.
 

@@ -106,3 +106,8 @@ def vehicle_class() -> Column:
 def does_last_mile_work() -> Column:
     """Driver entries with a known vehicle that is neither a truck nor a desk."""
     return ~F.col("fms_vehicle_type").isin(*EXCLUDED_VEHICLES)
+
+
+def works_for_agency() -> Column:
+    """Drivers whose employer is known and isn't the carrier itself."""
+    return F.col("agency") != IN_HOUSE_AGENCY

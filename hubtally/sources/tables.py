@@ -29,6 +29,7 @@ from hubtally.sources.warehouse import CATALOG_PREFIX
 GRACE_WRITES = 8
 
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+_PACKED = "-packed"
 
 # Slices by their dates, as such or as ISO text.
 Slices = Sequence[date | str | None]
@@ -69,12 +70,7 @@ class Table:
         if not pointer["version"]:
             raise FileNotFoundError(f"no table has been published at {self._folder.path}")
         folders = pointer["folders"] if slices is None else _in_slices(pointer["folders"], slices)
-        schema = StructType.fromJson(pointer["schema"])
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+        return self._read(pointer, folders)
 
     def paths(self, version: int | None = None) -> list[str]:
         """The Parquet folders that make up the table, for other engines to read and for clean-ups to spare."""
@@ -84,11 +80,6 @@ class Table:
         """The slices that `rows` belong to: at most one value per calendar day."""
         return [row[0] for row in rows.select(F.col(self.slice_by).cast("string")).distinct().collect()]
 
-    def fragmented_slices(self, max_pieces: int) -> list[str]:
-        """The slices that appends have spread over more than `max_pieces` folders."""
-        pieces = Counter(map(_slice_of, self._pointer()["folders"]))
-        return [value for value, count in pieces.items() if count > max_pieces]
-
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table, whether or not it exists."""
         self._write(self._pointer(), rows, [], notes)
@@ -105,15 +96,34 @@ class Table:
         """Add `rows` to the table."""
         self.replace_slices(rows, [])
 
+    def pack(self, max_pieces: int) -> None:
+        """Join a slice's loose pieces once it has more than `max_pieces`. No row is packed twice."""
+        current = self._pointer()
+        loose = [folder for folder in current["folders"] if _PACKED not in folder]
+        crowded = [value for value, pieces in Counter(map(_slice_of, loose)).items() if pieces > max_pieces]
+        if joined := _in_slices(loose, crowded):
+            kept = sorted(set(current["folders"]) - set(joined))
+            self._write(current, self._read(current, joined), kept, current["notes"], suffix=_PACKED)
+
+    def _read(self, pointer: dict[str, Any], folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(pointer["schema"])
+        if not folders:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+
     def _pointer(self, version: int | None = None) -> dict[str, Any]:
         version = version or self.version
         if not version:
             return {"version": 0, "slice_by": self.slice_by, "folders": [], "notes": {}}
         return json.loads(self._folder.read_text(_pointer_name(version)))
 
-    def _write(self, current: dict[str, Any], rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
+    def _write(
+        self, current: dict[str, Any], rows: DataFrame, kept: list[str], notes: dict[str, Any], suffix: str = ""
+    ) -> None:
         version = current["version"] + 1
-        written = self._write_files(rows, f"write=v{version}-{uuid.uuid4().hex[:12]}")
+        written = self._write_files(rows, f"write=v{version}-{uuid.uuid4().hex[:12]}{suffix}")
         pointer = {
             "version": version,
             "slice_by": self.slice_by,

@@ -161,7 +161,10 @@ def stream_driver_day_counts(
 def stream_daily_buyers_sellers(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, landing: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Keep the dashboard's daily buyer and seller counts current from the marketplace and digital feeds."""
+    """Keep the dashboard's daily buyer and seller counts current from the marketplace and digital feeds.
+
+    A buyer's standing is judged as their purchase arrives; revising past days is the batch dashboard's work.
+    """
     return DailyBuyersSellers(spark, source, target, as_of).run(landing)
 
 

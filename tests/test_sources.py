@@ -69,10 +69,13 @@ def test_a_writer_removes_only_its_own_replaced_files(spark, table, dated, tmp_p
 
 def test_inserting_skips_known_keys_and_compacts_slices(table, dated, monkeypatch):
     monkeypatch.setattr(merges, "MAX_PIECES", 2)
-    for value in (1, 2, 3):
+    files = []
+    for value in range(1, 7):
         merges.insert_new(table, dated((1, 1), (1, value), (1, value)), ["id"])
-    assert rows_of(table.read(), "id") == [(1,), (2,), (3,)]
-    assert len(table.read().inputFiles()) == 1
+        files.append(set(table.read().inputFiles()))
+    assert rows_of(table.read(), "id") == [(value,) for value in range(1, 7)]
+    assert [len(names) for names in files] == [1, 2, 1, 2, 3, 2]
+    assert files[2] < files[5]
 
 
 def test_a_merge_moves_rows_and_rewrites_only_changed_slices(table, dated):
