@@ -1,4 +1,4 @@
-"""Lag, lead and running sums over sequences of any length.
+"""Lag, lead, running sums and next events over sequences of any length.
 
 A window gives all rows of a key to one task. That is the cheapest plan for ordinary keys, and they get it.
 The rows of a hot key are instead cut into ranges that are walked side by side, and a table with one row per
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hubtally.functions.flags import or_zero
 from hubtally.operators.joins import lookup
-from hubtally.operators.skew import shuffle_tasks, split_hot_keys
+from hubtally.operators.skew import salted_lookup, shuffle_tasks, split_hot_keys
 from hubtally.sources.scratch import materialise
 
 # Ranges are hashed to tasks, so several per task even out the load.
@@ -106,3 +106,25 @@ class Walk:
             *[or_zero(F.sum(f"_ends.sum_{c}").over(earlier)).alias(f"before_{c}") for c in self.running],
         )
         return ends.select(*self.keys, "_range", edge.alias("_edge"))
+
+
+def join_next_event(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, within: int, name: str
+) -> DataFrame:
+    """Add `name`: the `time` of the key's first event from the row's own to `within` seconds later, if any.
+
+    A range join would pair every row of a hot key with every event near it. Here both become distinct seconds
+    on one time line, which is cut into slots so that no window holds more than `2 * within` of them.
+    """
+    slot = F.floor(F.col(time) / within)
+    asked = rows.select(*keys, time, slot.alias("_slot"), F.lit(False).alias("_is_event"))
+    offered = events.select(*keys, time, F.explode(F.array(slot - 1, slot)), F.lit(True))
+    seconds = (
+        asked.union(offered)
+        .groupBy(*keys, "_slot", time)
+        .agg(F.expr("bool_or(_is_event) AS _has_event"), F.expr("bool_or(NOT _is_event) AS _is_asked"))
+    )
+    from_the_end = Window.partitionBy(*keys, "_slot").orderBy(F.desc(time))
+    upcoming = seconds.withColumn(name, F.min(F.when(F.col("_has_event"), F.col(time))).over(from_the_end))
+    in_time = upcoming.where(F.col("_is_asked") & (F.col(name) - F.col(time) <= within))
+    return salted_lookup(rows, in_time.select(*keys, time, name), [*keys, time])

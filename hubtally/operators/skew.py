@@ -13,7 +13,7 @@ from hubtally.operators.joins import lookup
 HOT_KEY_ROWS = "spark.hubtally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# The most keys that `without_keys` sends to every executor.
+# The most keys that `filter_by_keys` sends to every executor.
 MAX_BROADCAST_KEYS = 100_000
 
 _PROBED_ROWS_PER_HOT_KEY = 100
@@ -88,9 +88,12 @@ def salted_lookup(
     return lookup(dealt, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that match none of the distinct `unwanted` keys. While those are few, `rows` aren't shuffled."""
-    few = unwanted.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A `left_semi` or `left_anti` join to distinct `keys`, in which `rows` aren't shuffled if those are few.
+
+    Spark would find that out only after it has shuffled both sides.
+    """
+    few = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if few.num_rows > MAX_BROADCAST_KEYS:
-        return salted_lookup(rows, unwanted, unwanted.columns, "left_anti")
-    return lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(few)), unwanted.columns, "left_anti")
+        return salted_lookup(rows, keys, keys.columns, how)
+    return lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(few, keys.schema)), keys.columns, how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hubtally import rules
 from hubtally.functions.flags import filled
 from hubtally.functions.text import last_path_element, tagged_name
-from hubtally.operators.skew import without_keys
+from hubtally.operators.skew import filter_by_keys
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.sources.warehouse import Source, Tables, Warehouse, read_table
 
@@ -36,7 +36,7 @@ def driver_scans(tables: Tables, period: Period, statuses: tuple[int, ...] = rul
     """The period's scans by known users, with their `status_date`, `driver_id` and `station_id`."""
     log = period_log(tables, period)
     work = log.where(rules.in_market() & rules.has_status(statuses) & filled("user_id", "content_station_id"))
-    scans = without_keys(work, unknown_users(log)).withColumn("driver_id", rules.scanner_id())
+    scans = filter_by_keys(work, unknown_users(log), "left_anti").withColumn("driver_id", rules.scanner_id())
     return scans.withColumnsRenamed({"grass_date": "status_date", "content_station_id": "station_id"})
 
 

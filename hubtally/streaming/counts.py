@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from hubtally import rules
 from hubtally.functions.clock import DAY, HOUR, MICROS, epoch_micros, filing_date, local_time, month_start, week_start
 from hubtally.functions.flags import filled
-from hubtally.operators.joins import lookup
 from hubtally.operators.merges import insert_new, replace_groups
-from hubtally.operators.skew import salted_lookup
+from hubtally.operators.skew import filter_by_keys, salted_lookup
 from hubtally.periods import AS_OF, DASHBOARD_START
 from hubtally.plans.lastmile.counts import SIZES
 from hubtally.plans.lastmile.detail import standard_orders
@@ -53,7 +52,7 @@ class CountingJob(StreamJob):
         insert_new(self.ledger, self.facts(batch), [*self.group, *self.identity], days)
         week = week_start("day").alias("week")
         touched = batch.select(*self.group).distinct()
-        recounted = lookup(self.ledger.read(days), touched, self.group, "left_semi").groupBy(*self.group, week)
+        recounted = filter_by_keys(self.ledger.read(days), touched, "left_semi").groupBy(*self.group, week)
         replace_groups(self.counts, touched, recounted.agg(*self.measures()), self.counts.slices_of(batch.select(week)))
 
     def result(self) -> DataFrame:

@@ -9,10 +9,13 @@ from hubtally import rules
 from hubtally.functions.clock import HOUR, filing_date, week_start
 from hubtally.functions.flags import filled, flag
 from hubtally.operators.aggregates import least_row
-from hubtally.operators.joins import join_next_event, lookup
+from hubtally.operators.joins import lookup
 from hubtally.operators.merges import insert_new, merge, replace_groups
+from hubtally.operators.sequences import join_next_event
+from hubtally.operators.skew import salted_lookup
 from hubtally.plans.lastmile.feeding import feeding_scans
 from hubtally.plans.parcels.journeys import PARCEL, SCAN_ORDER
+from hubtally.sources.scratch import Scratch
 from hubtally.sources.tables import Slices, Table
 from hubtally.sources.warehouse import Source, Tables
 from hubtally.streaming.job import StreamJob
@@ -111,14 +114,16 @@ class AssignmentMatch(StreamJob):
         assigned = batch.where(rules.has_status(rules.ASSIGNED)).drop("status")
         if self.assignments.exists:
             stored = self.assignments.read(open_days).withColumnRenamed("assigned_time", "ctime")
-            assigned = assigned.union(lookup(stored, parcels, PARCEL, "left_semi").select(*assigned.columns))
+            assigned = assigned.union(salted_lookup(stored, parcels, PARCEL, "left_semi").select(*assigned.columns))
         deliveries = lookup(self.deliveries.read(serving_days), parcels, PARCEL, "left_semi")
-        matched = (
-            join_next_event(assigned.distinct(), deliveries, PARCEL, "ctime", DELIVERY_DEADLINE, "delivered_time")
-            .withColumnRenamed("ctime", "assigned_time")
-            .withColumn("is_missed", flag(F.isnull("delivered_time")))
-        )
-        replace_groups(self.assignments, parcels, matched, open_days)
+        with Scratch(self.spark) as scratch:
+            affected = scratch.save(assigned.distinct())
+            matched = (
+                join_next_event(affected, deliveries, PARCEL, "ctime", DELIVERY_DEADLINE, "delivered_time")
+                .withColumnRenamed("ctime", "assigned_time")
+                .withColumn("is_missed", flag(F.isnull("delivered_time")))
+            )
+            replace_groups(self.assignments, parcels, matched, open_days)
 
     def result(self) -> DataFrame:
         return self.assignments.read().drop("day")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from hubtally.operators.aggregates import count_distinct_where, fullest_row, greatest_row, least_row
 from hubtally.operators.changes import flag_duplicates, tag_changes
-from hubtally.operators.joins import join_next_event, lookup, mark_members
+from hubtally.operators.joins import lookup, mark_members
 from hubtally.operators.quantiles import distribution
-from hubtally.operators.sequences import Walk
-from hubtally.operators.skew import HOT_KEY_ROWS, salted_lookup, split_hot_keys, without_keys
+from hubtally.operators.sequences import Walk, join_next_event
+from hubtally.operators.skew import HOT_KEY_ROWS, filter_by_keys, salted_lookup, split_hot_keys
 from hubtally.operators.timeline import close_intervals, fill_days, join_as_of, run_starts
 from tests.support import day, frame, rows_of
 
@@ -59,10 +59,12 @@ def test_salting_changes_no_result(spark, how, nulls_match):
     assert rows_of(salted) == rows_of(plain)
 
 
-@pytest.mark.parametrize("unwanted", [0, 3, 4])
-def test_removing_keys_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, unwanted):
+@pytest.mark.parametrize("count", [0, 3, 4])
+def test_filtering_by_keys_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, count):
     monkeypatch.setattr("hubtally.operators.skew.MAX_BROADCAST_KEYS", 3)
-    assert rows_of(without_keys(spark.range(6), spark.range(unwanted))) == [(n,) for n in range(unwanted, 6)]
+    rows, keys = spark.range(6), spark.range(count)
+    assert rows_of(filter_by_keys(rows, keys, "left_semi")) == [(n,) for n in range(count)]
+    assert rows_of(filter_by_keys(rows, keys, "left_anti")) == [(n,) for n in range(count, 6)]
 
 
 def test_walk_over_hot_and_ordinary_keys(spark):
