@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hubtally.functions.clock import month_start, week_start
 from hubtally.functions.flags import filled
-from hubtally.operators.aggregates import count_distinct_where
 from hubtally.operators.skew import salted_lookup
 from hubtally.periods import AS_OF, DASHBOARD_START
 from hubtally.plans.marketplace.accounts import good_accounts, in_good_standing, registrations, snapshot_before
@@ -99,14 +98,18 @@ def dashboard_period_rollup(spark: SparkSession, source: Source, *, as_of: date
     snapshot = snapshot_before(tables["user_snapshots"], as_of)
     # Days of one week and month lie in the same periods, so they are merged before rows are multiplied.
     span = F.greatest(week_start("grass_date"), month_start("grass_date")).alias("span")
-    trades = purchases(tables).select(span, "userid", "shopid").distinct()
-    traders = in_good_standing(trades, snapshot).selectExpr(
-        "span", "stack(2, 'buyers', userid, 'sellers', shopid) AS (role, id)"
-    )
-    visits = tables["active_users"].select(span, F.col("user_id").alias("userid")).distinct()
-    visitors = in_good_standing(visits, snapshot).selectExpr("span", "'active_user_count' AS role", "userid AS id")
-
-    periods = F.array(*[F.expr(f"struct('{g}' AS grain, trunc(span, '{g}') AS period_start)") for g in GRAINS])
-    seen = traders.where(filled("id")).unionByName(visitors).select("role", "id", F.inline(periods))
-    roles = {role: F.col("role") == role for role in ("buyers", "sellers", "active_user_count")}
-    return count_distinct_where(seen, ["grain", "period_start"], "id", roles)
+    starts = [F.expr(f"struct('{grain}' AS grain, trunc(span, '{grain}') AS period_start)") for grain in GRAINS]
+    periods = F.inline(F.array(*starts))
+    period = ["grain", "period_start"]
+
+    def count_users(rows: DataFrame, name: str) -> DataFrame:
+        # No user is hot once reduced to spans, so one partitioning can serve both the join and the count.
+        spans = rows.where(filled("userid")).select(span, "userid").distinct().repartition("userid")
+        counted = spans.join(good_accounts(snapshot), "userid", "left_semi")
+        return counted.select("userid", periods).groupBy(period).agg(F.count_distinct("userid").alias(name))
+
+    buyers = count_users(purchases(tables), "buyers")
+    visitors = count_users(tables["active_users"].withColumnRenamed("user_id", "userid"), "active_user_count")
+    sales = salted_lookup(purchases(tables), good_accounts(snapshot), ["userid"], "left_semi").select(span, "shopid")
+    sellers = sales.select("shopid", periods).groupBy(period).agg(F.count_distinct("shopid").alias("sellers"))
+    return buyers.join(sellers, period).join(visitors, period, "full").fillna(0)

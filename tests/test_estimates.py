@@ -8,7 +8,7 @@ import pytest
 from hubtally.plans.marketplace.reach import active_users_sketch_rollup, shop_reach_approx
 from hubtally.plans.parcels.weights import parcel_weight_quantiles_approx
 from hubtally.sources.warehouse import read_table
-from tests.support import connect, rows_of, source
+from tests.support import connect, day, order, rows_of, source
 
 
 def test_reach_from_sketches_built_in_two_overlapping_loads(spark, large_tables, tmp_path):
@@ -57,3 +57,24 @@ def test_weight_quantiles(spark, large_tables):
             assert weight in weights
             assert bisect_left(weights, weight) <= (share + 0.005) * size + 1
             assert bisect_right(weights, weight) >= (share - 0.005) * size - 1
+
+
+def test_small_groups_with_nulls_and_copies_are_exact(spark):
+    line = {"order_id": 1, "shop_id": 1, "is_bi_excluded": 0, "grass_date": day(1)}
+    tables = source(
+        spark,
+        active_users=[(1, day(0), "app"), (1, day(0), None), (1, day(1), "app"), (0, day(1), ""), (None, day(2), "")],
+        order_items=[line, line, line | {"shop_id": 2, "buyer_id": 5}, line | {"shop_id": None, "buyer_id": 6}],
+        delivery_orders=[order("a", grams) for grams in (None, 0, -5, 0.1, 0.1, 99_999_999_999.9)],
+    )
+    assert rows_of(active_users_sketch_rollup(spark, tables)) == [
+        ("all", day(0), 2, 2),
+        ("day", day(0), 1, 1),
+        ("day", day(1), 1, 2),
+        ("month", date(2024, 9, 1), 1, 1),
+        ("month", day(1), 1, 2),
+        ("week", day(0), 2, 2),
+    ]
+    assert rows_of(shop_reach_approx(spark, tables)) == [(1, 2, 0, 1), (2, 1, 1, 1), (None, 3, 1, 1)]
+    weights = [tuple(map(str, row)) for row in rows_of(parcel_weight_quantiles_approx(spark, tables))]
+    assert weights == [(hub, "3", "0.1", "99999999999.9", "99999999999.9") for hub in ("1", "None")]

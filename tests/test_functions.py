@@ -1,7 +1,9 @@
 """Column expressions on awkward values, all of which are made up."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,20 @@ def test_paths(spark):
     check(spark, "string", text.is_valid_path("value"), valid | invalid)
 
 
+def test_tags_and_paths_on_every_short_text(spark):
+    def integer(piece):
+        return int(piece) if re.fullmatch(r"\s*[+-]?\d+\s*", piece) else None
+
+    texts = ["".join(letters) for length in range(6) for letters in product("[]1,- x", repeat=length)]
+    tags = {t: integer(t.replace("[", "").split("]")[0]) if "]" in t else None for t in texts}
+    paths = {t: [integer(piece) for piece in t.replace("[", "").replace("]", "").split(",")] for t in texts}
+    check(spark, "string", text.tagged_id("value"), tags)
+    check(spark, "string", text.path_elements("value"), paths)
+    check(spark, "string", text.path_length("value"), {t: len(stops) for t, stops in paths.items()})
+    check(spark, "string", text.last_path_element("value"), {t: stops[-1] for t, stops in paths.items()})
+    check(spark, "string", text.is_valid_path("value"), {t: None not in stops for t, stops in paths.items()})
+
+
 def test_squeezing_spaces_trims_nothing_and_is_idempotent(spark):
     cases = {"  a   b c ": " a b c ", "\ta\tb\n": " a\tb ", "a\u00a0\u00a0b": "a\u00a0\u00a0b", " \t ": " ", "": ""}
     cases |= {"a\t\u2028": "a\t\u2028", None: None}

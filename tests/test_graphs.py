@@ -10,7 +10,7 @@ from hubtally.operators.components import connected_components
 from hubtally.operators.graphs import page_rank, shortest_paths
 from hubtally.plans.parcels.network import station_fastest_routes, station_flow_rank
 from tests import brute_force
-from tests.support import connect, frame, rows_of
+from tests.support import connect, frame, rows_of, scan, source
 
 
 def legs(folder, measure, min_moves=1):
@@ -56,3 +56,13 @@ def test_flow_rank(spark, medium_tables):
     scores = dict(rows_of(station_flow_rank(spark, medium_tables)))
     assert scores == pytest.approx(brute_force.page_rank(edges, 20, 0.85), rel=1e-10)
     assert sum(scores.values()) == pytest.approx(1)
+
+
+def test_moves_skip_copies_and_incomplete_scans(spark):
+    journey = [(100, 0), (None, 1), (3, None), (1, 5), (1, 6), (2, 6)]
+    log = [scan(parcel, None, content_station_id=at, ctime=time) for parcel in "abc" for at, time in journey]
+    log += [scan("a", 8, content_station_id=100, ctime=9), scan(None, 8, content_station_id=4)]
+    tables = source(spark, tracking_log=log * 3)
+    assert rows_of(station_fastest_routes(spark, tables)) == [(1, 5, 1), (2, 5, 2), (100, 0, 0)]
+    expected = brute_force.page_rank([(100, 1, 3), (1, 2, 3), (2, 100, 1)], 3, 0.85)
+    assert dict(rows_of(station_flow_rank(spark, tables, iterations=3))) == pytest.approx(expected)

@@ -1,5 +1,8 @@
 """Held-out accuracy of the models, and that they never see what they are tested on."""
 
+from datetime import date
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +15,7 @@ from hubtally.plans.models.risks import delivery_failure_model, driver_attrition
 from hubtally.plans.models.segments import driver_productivity_segments
 from hubtally.sources.tables import Table
 from hubtally.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, day, rows_of, scan, source
+from tests.support import assert_matches_sql, day, order, rows_of, scan, source
 
 
 def roc_auc(labels, scores):
@@ -96,3 +99,34 @@ def test_the_forecast_beats_last_week_without_seeing_later_scans(spark, large_ta
     tables = dict(Warehouse(spark, large_tables))
     tables["tracking_log"] = tables["tracking_log"].where("grass_date <= '2024-10-24'")
     assert [row[3] for row in rows_of(hub_volume_forecast(spark, tables))] == pytest.approx(forecast)
+
+
+def test_a_planted_cause_of_failures_is_learnt_despite_nulls_and_copies(spark):
+    log, orders = [], []
+    for n in range(40):
+        blanks = {"ctime": None, "user_id": None, "content_station_id": None} if n % 5 == 0 else {}
+        log += [scan(f"p{n}", status, grass_date=day(n // 2), **blanks) for status in (2, 5 if n % 2 else 4)]
+        orders += [order(f"p{n}", None if n % 3 else -1, cod_amount=Decimal(900) if n % 2 else None)]
+    scores = delivery_failure_model(spark, source(spark, tracking_log=log * 2, delivery_orders=orders * 2))
+    assert scores.count() == 40
+    assert roc_auc(*np.array(rows_of(scores.where("is_test = 1"), "failed", "risk")).T) == 1
+
+
+def test_a_planted_sign_of_fraud_is_learnt_for_accounts_without_other_traces(spark):
+    reload = {"grass_date": date(2022, 3, 31)}
+    accounts = [reload | {"user_id": n, "status": None if n % 2 else 1} for n in range(-10, 30)]
+    free_orders = [{"order_id": str(n), "user_id": n, "final_price": Decimal(0)} for n in range(-9, 30, 2)]
+    scores = fraud_account_model(spark, source(spark, user_snapshots=accounts * 2, digital_orders=free_orders))
+    assert scores.count() == 40
+    assert roc_auc(*np.array(rows_of(scores.where("is_test = 1"), "is_fraud", "risk")).T) == 1
+
+
+def test_the_forecast_follows_weekdays_and_sales(spark):
+    def volume(n):
+        return 0 if day(n).weekday() == 6 else 6 if n in (12, 28) else 2
+
+    log = [scan(f"p{parcel}", 2, grass_date=day(n)) for n in range(1, 25) for parcel in range(volume(n))]
+    calendar = [(day(n), "PH", int(n in (10, 26))) for n in range(1, 32)]
+    tables = source(spark, tracking_log=[*log, *log, scan(None, 2, content_station_id=2)], calendar_days=calendar)
+    forecasts = [row[3] for row in rows_of(hub_volume_forecast(spark, tables))]
+    assert forecasts == pytest.approx([volume(n) for n in range(25, 32)] + [0] * 7)

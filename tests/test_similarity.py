@@ -7,7 +7,7 @@ from hubtally.definitions import definition
 from hubtally.operators.similarity import near_pairs
 from hubtally.plans.roster.drivers import similar_driver_names
 from tests import brute_force
-from tests.support import connect, frame, rows_of
+from tests.support import connect, driver, frame, rows_of, source
 
 LETTERS = "abñ𝒳 \x00"
 
@@ -35,3 +35,10 @@ def test_similar_driver_names(spark, rough_tables):
     expected = [(a, b, distance, drivers[a], drivers[b]) for a, b, distance in brute_force.near_pairs(drivers)]
     assert expected
     assert rows_of(similar_driver_names(spark, rough_tables)) == expected
+
+
+def test_names_are_folded_before_they_are_compared(spark):
+    entries = [(1, "Ana Cruz"), (1, "Ana Cruz"), (2, " ANA\xa0\tcruz"), (3, "Ana Curz"), (4, "Ana Cru")]
+    entries += [(None, "Ana Crux"), (5, None), (6, "Ana Cruz" * 40), (7, "Ana Cruz" * 39 + "Ana Cru")]
+    pairs = rows_of(similar_driver_names(spark, source(spark, driver_list=[driver(*entry) for entry in entries])))
+    assert pairs == [("ana cruz", "ana curz", 2, 2, 1), ("ana cruz" * 39 + "ana cru", "ana cruz" * 40, 1, 1, 1)]
