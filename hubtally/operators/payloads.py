@@ -16,10 +16,10 @@ def with_json_object(rows: DataFrame, column: str, fields: str, name: str) -> Da
     Spark's parser stops after the first value and keeps what it has read of a broken one. The text is therefore
     parsed inside an envelope, where anything missing or left over is a syntax error.
     """
-    envelope = F.concat(F.lit('{"body":['), column, F.lit('],"length":'), F.length(column), F.lit("}"))
+    envelope = F.concat(F.lit('{"body":['), column, F.lit('],"length":'), F.octet_length(column), F.lit("}"))
     schema = f"body array<struct<{fields}>>, length int, damage string"
     parsed = F.from_json(envelope, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
-    is_whole = F.expr(f"_json.damage IS NULL AND _json.length = length(`{column}`) AND size(_json.body) = 1")
+    is_whole = F.expr(f"_json.damage IS NULL AND _json.length = octet_length(`{column}`) AND size(_json.body) = 1")
     # A plain column would be inlined into every later filter and parsed again there; a generated one isn't.
     opened = rows.withColumn("_json", F.explode(F.array(parsed)))
     return opened.withColumn(name, F.when(is_whole, F.get("_json.body", 0))).drop("_json")

@@ -6,11 +6,11 @@ from collections import ChainMap
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubtally import rules
-from hubtally.operators.joins import lookup, stack
+from hubtally.operators.joins import lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.report import productivity
 from hubtally.plans.lastmile.scans import is_tagged, period_log
@@ -77,12 +77,16 @@ def refresh(tables: Tables, table: Table, period: Period, since: date) -> list[d
 
 def _days_affected(log: DataFrame, since: date) -> list[date]:
     """The days of late work scans, and of untagged ones whose user only a late scan has made known."""
-    work = log.where(rules.in_market() & rules.has_status(rules.DRIVER_WORK))
-    is_late = F.col("ingest_time").cast("date") >= since
-    first_tags = log.where(is_tagged()).groupBy("user_id").agg(F.min("ingest_time").alias("ingest_time"))
-    untagged = work.where(~is_tagged()).select("user_id", "grass_date").distinct()
-    newly_counted = untagged.join(first_tags.where(is_late), "user_id", "left_semi")
-    days = stack(rows.select("grass_date") for rows in (work.where(is_late), newly_counted)).distinct()
+    is_work = rules.in_market() & rules.has_status(rules.DRIVER_WORK)
+    ingested = F.col("ingest_time").cast("date")
+    user_days = log.groupBy("user_id", "grass_date").agg(
+        F.bool_or(is_work & (ingested >= since)).alias("has_late_work"),
+        F.bool_or(is_work & ~is_tagged()).alias("has_untagged_work"),
+        F.min(F.when(is_tagged(), ingested)).alias("first_tag"),
+    )
+    is_newly_known = F.min("first_tag").over(Window.partitionBy("user_id")) >= since
+    is_affected = F.col("has_late_work") | (F.col("has_untagged_work") & is_newly_known)
+    days = user_days.withColumn("is_affected", is_affected).where("is_affected").select("grass_date").distinct()
     return sorted(row.grass_date for row in days.collect())
 
 
