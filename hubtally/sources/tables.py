@@ -123,7 +123,8 @@ class Table:
         self, current: dict[str, Any], rows: DataFrame, kept: list[str], notes: dict[str, Any], suffix: str = ""
     ) -> None:
         version = current["version"] + 1
-        written = self._write_files(rows, f"write=v{version}-{uuid.uuid4().hex[:12]}{suffix}")
+        name = f"write=v{version}-{uuid.uuid4().hex[:12]}{suffix}"
+        written = self._write_files(rows, name)
         pointer = {
             "version": version,
             "slice_by": self.slice_by,
@@ -133,13 +134,19 @@ class Table:
         }
         self._folder.create_text(_pointer_name(version), json.dumps(pointer))
 
-        replaced = {*current["folders"], _pointer_name(version - 1)} - set(kept)
-        self._made.update(written, [_pointer_name(version)])
-        self._replaced.append(replaced & self._made)
-        if len(self._replaced) > GRACE_WRITES:
-            for name in self._replaced.popleft():
-                self._folder.remove(name)
-                self._made.remove(name)
+        self._made.update(written or [name], [_pointer_name(version)])
+        self._retire({*current["folders"], _pointer_name(version - 1), name} - set(pointer["folders"]))
+
+    def _retire(self, unused: set[str]) -> None:
+        """Queue those of the `unused` names that this object has made, and remove the ones whose grace is over."""
+        self._replaced.append(unused & self._made)
+        if len(self._replaced) <= GRACE_WRITES:
+            return
+        for name in self._replaced.popleft():
+            self._made.remove(name)
+            write = name.partition("/")[0]
+            is_last_of_write = write != "_pointers" and not any(other.startswith(write) for other in self._made)
+            self._folder.remove(write if is_last_of_write else name)
 
     def _write_files(self, rows: DataFrame, name: str) -> list[str]:
         path = f"{self._folder.path}/{name}"

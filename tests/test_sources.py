@@ -60,10 +60,12 @@ def test_a_failed_write_changes_neither_rows_nor_notes(table, dated):
 def test_a_writer_removes_only_its_own_replaced_files(spark, table, dated, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "GRACE_WRITES", 1)
     Table(spark, str(tmp_path), slice_by="day").replace(dated((1, 0)))
-    table.append(dated((2, 0)))
+    table.append(dated((1, 9), (2, 0)))
+    table.append(dated())
     for value in (1, 2, 3):
         table.replace_slices(dated((1, value)), [day(1)])
-    assert sorted(path.parent.name[:8] for path in tmp_path.glob("write=*/day=*")) == [f"write=v{n}" for n in "1245"]
+    assert sorted(path.name[:8] for path in tmp_path.glob("write=*")) == [f"write=v{n}" for n in "1256"]
+    assert len(list(tmp_path.glob("write=*/day=*"))) == 4
     assert rows_of(table.read()) == [(day(1), 3), (day(2), 0)]
 
 
