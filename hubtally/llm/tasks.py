@@ -6,6 +6,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -61,6 +62,23 @@ def expand(rows: DataFrame, source: str, compute: Compute, schema: str) -> DataF
     return rows.withColumn(source, as_bytes(source)).mapInArrow(run, StructType([*rows.drop(source).schema, *fields]))
 
 
+def count_terms(
+    rows: DataFrame, source: str, find: Callable[[list[bytes], pa.RecordBatch], np.ndarray], terms: int
+) -> np.ndarray:
+    """How often `find`, given some texts and their rows, returns each of the numbers below `terms`, over all rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(terms, np.int64)
+        for batch in batches:
+            for chunk in chunks_of(batch[source]):
+                np.add.at(counts, find(batch[source][chunk].to_pylist(), batch[chunk]), 1)
+        yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial_counts = rows.withColumn(source, as_bytes(source)).mapInArrow(run, "term bigint, count bigint")
+    found = partial_counts.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), terms)
+
+
 def as_bytes(column: str) -> Column:
     """A text as UTF-8 bytes, null as none."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
