@@ -113,7 +113,8 @@ def _find_core(
     page: Page, contexts: dict[Element, _Context], containers: dict[Element, Element], headline: Element | None
 ) -> Element:
     """The element that most directly holds the most prose. Prose counts less the more links lie on the way to it."""
-    scores: Counter[Element] = Counter()
+    # A page with nothing but links has no core, which the root stands for.
+    scores = Counter({page.elements[0]: 0.01})
     start, nearness = headline.first_block if headline else 0, 1.0
     for place, block in enumerate(page.blocks):
         context, container = contexts[block.element], containers[block.element]

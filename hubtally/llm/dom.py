@@ -96,7 +96,7 @@ class Page:
 
     def _start(self, tag: str, markup: str) -> None:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
-        is_block = tag in BLOCK_TAGS and not self._hiding
+        is_block = tag in BLOCK_TAGS and not (self._hiding and any(self._depths[name] for name in UNSEEN_TAGS))
         if is_block:
             self._end_block()
             for ended in ("p", *IMPLIED_ENDS.get(tag, ())):
