@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally.llm.frames import DOCUMENT_KEY, document_key
-from hubtally.llm.known_licences import DIGESTS, known_texts
+from hubtally.llm.known_licences import DIGESTS, PROPRIETARY, known_texts
 from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, read_table
 
@@ -74,8 +74,9 @@ def licence_catalogue(spark: SparkSession, more_texts: DataFrame | None = None)
 def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document: `doc_id`, the `text_licence` that its entire text is, or null, and all `licences` found in it.
 
-    A null or empty text has none. Rows that are equal in id and text, null ones too, give one row. Other columns are
-    ignored. Only a row per document and match is shuffled, never a text.
+    "All rights reserved" counts only where no licence is granted beside it. A null or empty text has none. Rows that are
+    equal in id and text, null ones too, give one row. Other columns are ignored. Only a row per document and match is
+    shuffled, never a text.
     """
     known = materialise(licence_catalogue(documents.sparkSession) if catalogue is None else catalogue)
     if known.count() <= MAX_BROADCAST_DIGESTS:
@@ -94,7 +95,8 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
         F.min(F.when(F.col("is_entire"), F.col("licence"))).alias("text_licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
     )
-    return found.drop("text_hash")
+    granted = F.when(F.size("licences") > 1, F.array_remove("licences", PROPRIETARY)).otherwise(F.col("licences"))
+    return found.select("doc_id", "text_licence", granted.alias("licences"))
 
 
 def document_licences(spark: SparkSession, source: Source) -> DataFrame:
