@@ -75,12 +75,11 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     # Bytes can be cut at any offset without counting characters from the start.
     raw = joined.withColumn("text", F.col("text").cast("binary"))
     words = F.transform("spans", lambda span: F.regexp_count(_excerpt(span["start"], span["stop"]), F.lit(r"\S+")))
-    return raw.withColumns(
-        {
-            "text": F.when(F.col("spans").isNull(), F.col("text").cast("string")).otherwise(_remainder()),
-            "removed_words": F.zeroifnull(F.aggregate(words, F.lit(0).cast("bigint"), lambda total, n: total + n)),
-            "spans": F.coalesce("spans", F.array()),
-        }
+    total = F.aggregate(words, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+    return (
+        raw.withColumn("removed_words", F.zeroifnull(total))
+        .withColumn("text", F.when(F.isnull("spans"), F.col("text").cast("string")).otherwise(_remainder()))
+        .withColumn("spans", F.coalesce("spans", F.array()))
     )
 
 
