@@ -9,7 +9,7 @@ that is all clean. It presumes that no one defect marks more than a quarter of a
 from __future__ import annotations
 
 from collections import Counter
-from operator import eq
+from string import ascii_letters, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally.llm import sketches
+from hubtally.llm.arrays import offsets_of
 from hubtally.llm.frames import attach
 from hubtally.llm.tasks import derive
+from hubtally.llm.words import read_windows, read_words
 from hubtally.operators.joins import lookup
 from hubtally.operators.skew import salted_lookup
 from hubtally.sources.scratch import materialise
@@ -34,7 +36,8 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_letters", "n_stutters")
 
 _SPACES_AND_CONTINUATIONS = bytes([*b" \t\n\v\f\r", *range(0x80, 0xC0)])
-_NOT_LETTERS = bytes(byte for byte in range(0x80) if not bytes([byte]).isalpha())
+_CAPITALS = ascii_uppercase.encode()
+_LETTERS = bytes([*ascii_letters.encode(), *range(0xC0, 0x100)])
 
 
 class Signal(NamedTuple):
@@ -63,8 +66,8 @@ def measure(rows: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs without ASCII white space, and `word_chars` their code points. Lines count if they hold a word.
     `n_repeat_words` counts the words in five-word windows that occur twice or more, first occurrences included.
-    `n_capitals` counts words in upper case and `n_stutters` words equal to the one before. `n_letters` takes everything
-    beyond ASCII as a letter.
+    `n_capitals` counts A-Z and `n_stutters` the words that repeat the one before. `n_letters` takes everything beyond
+    ASCII as a letter.
     """
     counted = derive(rows, text, _count_all, ", ".join(f"{name} bigint" for name in COUNTS))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -130,30 +133,31 @@ def _is_outlier(name: str, signal: Signal, reach: Column) -> Column:
     return (is_low & signal.too_low) | (is_high & signal.too_high)
 
 
-def _count_all(texts: list[bytes]) -> np.ndarray:
-    return np.array([_count(text) for text in texts], np.int64).T.copy()
+def _count_all(texts: list[bytes]) -> list[np.ndarray]:
+    words = read_words(texts)
+    windows = read_windows(words.hashes, offsets_of(words.per_text)[:-1], words.per_text, REPEAT_WINDOW)
+    # Hashes only pick the texts that may have a repeated window; those are then compared word by word.
+    text_bits = len(texts).bit_length()
+    keys = np.sort(windows.hashes.view(np.int64) << text_bits | words.texts[windows.firsts])
+    repeat_words = np.zeros(len(texts), np.int64)
+    for suspect in np.unique(keys[1:][keys[1:] == keys[:-1]] % (1 << text_bits)):
+        repeat_words[suspect] = _count_repeated_words(texts[suspect].split())
 
+    stutters = words.texts[1:][(words.hashes[1:] == words.hashes[:-1]) & (words.texts[1:] == words.texts[:-1])]
+    characters, symbols, capitals, letters, lines, dup_lines = np.array(list(map(_count_bytes, texts))).T.copy()
+    stuttered = np.bincount(stutters, minlength=len(texts))
+    return [words.per_text, characters, symbols, dup_lines, repeat_words, lines, capitals, letters, stuttered]
 
-def _count(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
+
+def _count_bytes(text: bytes) -> tuple[int, ...]:
+    """Code points in words; the symbols, capitals and letters among them; lines; and repeated lines."""
     characters = text.translate(None, _SPACES_AND_CONTINUATIONS)
-    return (
-        len(words),
-        len(characters),
-        len(characters) - len(characters.translate(None, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        _count_repeated_words(words),
-        len(lines),
-        sum(map(bytes.isupper, words)),
-        len(characters.translate(None, _NOT_LETTERS)),
-        sum(map(eq, words, words[1:])),
-    )
+    kinds = [len(characters) - len(characters.translate(None, kind)) for kind in (SYMBOLS, _CAPITALS, _LETTERS)]
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    return len(characters), *kinds, len(lines), len(lines) - len(set(lines))
 
 
 def _count_repeated_words(words: list[bytes]) -> int:
     windows = list(map(b" ".join, zip(*(words[skip:] for skip in range(REPEAT_WINDOW)))))
-    if len(set(windows)) == len(windows):
-        return 0
     is_repeated = np.fromiter(map(Counter(windows).get, windows), np.int64) > 1
     return np.count_nonzero(np.convolve(is_repeated, np.ones(REPEAT_WINDOW, np.int64)))
