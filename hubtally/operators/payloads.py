@@ -14,15 +14,19 @@ def with_json_object(rows: DataFrame, column: str, fields: str, name: str) -> Da
     """Add the top-level `fields` (a DDL list) as the struct `name`; null unless the text is exactly one object.
 
     Spark's parser stops after the first value and keeps what it has read of a broken one. The text is therefore
-    parsed inside an envelope, where anything missing or left over is a syntax error.
+    parsed as the middle of a list of three, between two marks that hold its own hash. Anything missing or left over is
+    a syntax error or displaces a mark, and no text can supply the marks itself.
     """
-    envelope = F.concat(F.lit('{"body":['), column, F.lit('],"length":'), F.octet_length(column), F.lit("}"))
-    schema = f"body array<struct<{fields}>>, length int, damage string"
+    seal = f"string(xxhash64(`{column}`))"
+    mark = F.concat(F.lit('{"_seal":"'), F.expr(seal), F.lit('"}'))
+    envelope = F.concat(F.lit('{"body":['), mark, F.lit(","), column, F.lit(","), mark, F.lit("]}"))
+    schema = f"body array<struct<{fields}, _seal string>>, damage string"
     parsed = F.from_json(envelope, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
-    is_whole = F.expr(f"_json.damage IS NULL AND _json.length = octet_length(`{column}`) AND size(_json.body) = 1")
+    seals = "array(get(_json.body._seal, 0), get(_json.body._seal, 2))"
+    is_whole = F.expr(f"_json.damage IS NULL AND size(_json.body) = 3 AND {seals} = array({seal}, {seal})")
     # A plain column would be inlined into every later filter and parsed again there; a generated one isn't.
     opened = rows.withColumn("_json", F.explode(F.array(parsed)))
-    return opened.withColumn(name, F.when(is_whole, F.get("_json.body", 0))).drop("_json")
+    return opened.withColumn(name, F.when(is_whole, F.get("_json.body", 1).dropFields("_seal"))).drop("_json")
 
 
 def with_json_integers(rows: DataFrame, column: str, *fields: str) -> DataFrame:

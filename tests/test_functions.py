@@ -106,6 +106,7 @@ def test_json_integers_are_top_level_and_whole(spark):
 def test_json_must_be_exactly_one_object(spark):
     broken = ['{"a":5} x', '{"a":5}}', '{"a":5},{"a":6}', '{"a":5}]', "{'a':5}", '{"a":5,}', '{"a":NaN}', '{"a":5']
     others = ['[{"a":5}]', "null", "5", '""', "", " ", '{"a":5}],"length":7}']
+    others += ['{"a":7}],"x":[1', '{"a":1}],"body":[{},{"a":7}', '{"a":7},{}],"x":[1']
     rows = frame(spark, "value string", [(value,) for value in ["{}", '{"b":"𝒳"}', *broken, *others]])
     accepted = with_json_object(rows, "value", "a string", "parsed").where("parsed IS NOT NULL")
     assert rows_of(accepted, "value") == [('{"b":"𝒳"}',), ("{}",)]
