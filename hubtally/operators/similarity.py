@@ -32,15 +32,17 @@ def near_pairs(rows: DataFrame, column: str) -> DataFrame:
     texts = texts.repartition(shuffle_tasks(rows.sparkSession), "_id")
     # Spark sizes an exploded table by its input, so without the hint it might broadcast this one.
     filed = _signatures(texts.join(_forks(texts).hint("merge"), "_id")).hint("merge")
-    matches = filed.toDF("_id_a", "signature").join(filed.toDF("_id_b", "signature"), "signature")
-    pairs = matches.where("_id_a <> _id_b").select("_id_a", "_id_b").distinct()
+    left, right = (filed.toDF(f"_id_{side}", "signature", f"first_{side}", f"second_{side}") for side in "ab")
+    # Filling a gap of one text from that of the other takes as many edits as the wider is long. The cheapest signature
+    # that two texts share therefore gives their distance, at no cost that grows with their length.
+    edits = F.greatest("first_a", "first_b") + F.greatest("second_a", "second_b")
+    matches = left.join(right, "signature").where("_id_a <> _id_b")
+    pairs = matches.groupBy("_id_a", "_id_b").agg(F.min(edits).alias("distance"))
 
     for side in "ab":
         members = numbered.toDF(*[f"{name}_{side}" for name in numbered.columns])
         pairs = lookup(pairs, members, [f"_id_{side}"], "inner")
-    first, second = F.col(f"{column}_a"), F.col(f"{column}_b")
-    measured = pairs.where(first < second).withColumn("distance", F.levenshtein(first, second, MAX_EDITS))
-    return measured.where(F.col("distance") > 0).drop("_id_a", "_id_b")
+    return pairs.where(F.col(f"{column}_a") < F.col(f"{column}_b")).drop("_id_a", "_id_b")
 
 
 def _forks(texts: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def _forks(texts: DataFrame) -> DataFrame:
 
 
 def _signatures(forked: DataFrame) -> DataFrame:
-    """Hashes of each text with one gap of up to two characters, or two gaps of up to one, at its forks."""
+    """Hashes of each text with one gap of up to two characters, or two of up to one, at its forks; and their widths."""
     # A null tail stands for having no second gap. `start` and `end` enclose what follows the first gap.
     return (
         forked.withColumn("head", F.explode("heads"))
@@ -79,5 +81,10 @@ def _signatures(forked: DataFrame) -> DataFrame:
         .withColumn("second_gap", F.expr("explode(IF(tail IS NULL, array(0), array(0, 1)))"))
         .withColumn("end", F.expr("length(text) - coalesce(tail, 0) - second_gap"))
         .where("start < end OR (start = end AND tail IS NULL)")
-        .select("_id", F.expr("xxhash64(left(text, head), substr(text, start + 1, end - start), right(text, tail))"))
+        .selectExpr(
+            "_id",
+            "xxhash64(left(text, head), substr(text, start + 1, end - start), right(text, tail))",
+            "start - head",
+            "second_gap",
+        )
     )

@@ -7,7 +7,7 @@ from hubtally.definitions import definition
 from hubtally.operators.similarity import near_pairs
 from hubtally.plans.roster.drivers import similar_driver_names
 from tests import brute_force
-from tests.support import connect, driver, frame, rows_of, source
+from tests.support import connect, driver, frame, plan_of, rows_of, source
 
 LETTERS = "abñ𝒳 \x00"
 
@@ -29,6 +29,17 @@ def test_all_near_pairs_are_found_among_made_up_texts(spark):
     assert rows_of(pairs, "text_a", "text_b", "distance") == brute_force.near_pairs(texts)
 
 
+def test_very_long_texts_are_matched_without_a_table_of_edits(spark):
+    base = "".join(random.Random(1).choices("abcñ", k=100_000))
+    texts = [f"x{base}x", f"y{base}y", f"x{base[:50_000]}{base[50_001:]}x"]
+    pairs = near_pairs(frame(spark, "number int, text string", enumerate(texts)), "text")
+    assert "levenshtein" not in plan_of(pairs)
+    assert sorted((min(a, b), max(a, b), n) for a, b, n in rows_of(pairs, "number_a", "number_b", "distance")) == [
+        (0, 1, 2),
+        (0, 2, 1),
+    ]
+
+
 def test_similar_driver_names(spark, rough_tables):
     names = connect(rough_tables).sql(definition("folded_drivers")).filter("length(name) >= 8")
     drivers = dict(names.aggregate("name, count(DISTINCT driver_id)").fetchall())
