@@ -3,5 +3,5 @@ SELECT date_trunc('week', grass_date)::DATE AS week_start, content_station_id AS
        nullif(trim(IF(json_valid(content), content, NULL) ->> '$.reason', ' '), '') AS reason,
        count(*) AS attempts, count(DISTINCT shipment_id) AS parcels
 FROM {{market_scans}}
-WHERE status = 5 AND shipment_id IS NOT NULL
+WHERE status = 5
 GROUP BY ALL

@@ -77,8 +77,12 @@ def hub_daily_backlog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hub_failure_reasons(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each station's failed delivery attempts by week and by the reason that the driver gave, if any."""
-    failures = parcel_scans(spark, source).where(rules.has_status(rules.ATTEMPT_FAILED))
+    """Count each station's failed delivery attempts by week and by the reason that the driver gave, if any.
+
+    A failure whose scan names no parcel is an attempt, but adds nothing to `parcels`.
+    """
+    log = read_table(spark, source, "tracking_log")
+    failures = log.where(rules.in_market() & rules.has_status(rules.ATTEMPT_FAILED))
     return (
         with_json_object(failures, "content", "reason string", "payload")
         .groupBy(
