@@ -18,17 +18,14 @@ from hubtally.plans.parcels.journeys import PARCEL, parcel_scans
 from hubtally.sources.scratch import Scratch, output_path
 from hubtally.sources.warehouse import Source, Warehouse, read_table
 
+# Everything that is known at a parcel's first assignment is offered by one rule, and the learner picks from it.
+PARCEL_AMOUNTS = ("cod_amount", "chargeable_weight", "hour_assigned")
+PARCEL_CATEGORIES = ("station_id", "driver_id", "dest_station_id", "channel_id", "bulky_type", "weekday_assigned")
 PARCEL_FEATURES = {
-    "collects_cash": "cod_amount > 0",
-    "cash": "sqrt(least(greatest(cod_amount, 0), 5000))",
-    "weight": "log1p(greatest(chargeable_weight, 0))",
-    "is_bulky": f"chargeable_weight > {rules.BULKY_LIMIT}",
-    "hour_assigned": f"coalesce(pmod(assignment.ctime + {UTC_OFFSET}, {DAY}) / {HOUR}, 9)",
-    "is_cross_hub": "station_id <> dest_station_id",
-    "station_failure_rate": "station_id_rate",
-    "driver_failure_rate": "driver_id_rate",
-    "destination_failure_rate": "dest_station_id_rate",
-}
+    f"{scale}_{amount}": f"{scale}(greatest({amount}, 0))"
+    for amount in PARCEL_AMOUNTS
+    for scale in ("sign", "log1p", "sqrt")
+} | {f"{category}_rate": f"{category}_rate" for category in PARCEL_CATEGORIES}
 
 ACCOUNT_FEATURES = {
     "is_backend_created": "is_backend_created",
@@ -65,7 +62,7 @@ def delivery_failure_model(
     """Learn, at a parcel's first assignment, the risk that a delivery attempt will fail.
 
     The model sees the order as first written and that assignment. Parcels first assigned after `train_until`
-    are held out to test it.
+    are held out to test it, and take no part in choosing its features.
     """
     is_assignment = rules.has_status(rules.ASSIGNED)
     assignment = F.struct("grass_date", F.isnull("ctime"), "ctime", "log_id", "content_station_id", "driver_id")
@@ -81,19 +78,22 @@ def delivery_failure_model(
         .where(filled("assignment", "failed"))
     )
     versions = read_table(spark, source, "delivery_orders").where(rules.in_market())
-    versions = versions.select(*PARCEL, "mtime", "dest_station_id", "chargeable_weight", "cod_amount")
+    versions = versions.select(
+        *PARCEL, "mtime", "dest_station_id", "chargeable_weight", "cod_amount", "channel_id", "bulky_type"
+    )
     parcels = journeys.join(least_row(versions, PARCEL, ["mtime"]), "shipment_id").withColumns(
         {
             "station_id": F.col("assignment.content_station_id"),
             "driver_id": F.col("assignment.driver_id"),
+            "hour_assigned": F.pmod(F.col("assignment.ctime") + UTC_OFFSET, F.lit(DAY)) / HOUR,
+            "weekday_assigned": F.weekday("assignment.grass_date"),
             "is_test": flag(F.col("assignment.grass_date") > train_until),
         }
     )
     folder = output_path(spark, target, "delivery_failure_model")
     with Scratch(spark) as scratch:
-        categories = ("station_id", "driver_id", "dest_station_id")
-        examples = with_label_rates(scratch.save(parcels), "shipment_id", "failed", *categories)
-        return score_risk(examples, "shipment_id", "failed", PARCEL_FEATURES, folder)
+        examples = with_label_rates(scratch.save(parcels), "shipment_id", "failed", *PARCEL_CATEGORIES)
+        return score_risk(examples, "shipment_id", "failed", PARCEL_FEATURES, folder, selects=True)
 
 
 def fraud_account_model(

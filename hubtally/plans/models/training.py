@@ -21,10 +21,13 @@ FOLDS = 5
 PRIOR_EXAMPLES = 20
 
 
-def score_risk(examples: DataFrame, key: str, label: str, features: Mapping[str, str], folder: str) -> DataFrame:
+def score_risk(
+    examples: DataFrame, key: str, label: str, features: Mapping[str, str], folder: str, *, selects: bool = False
+) -> DataFrame:
     """Learn the 0/1 `label` where `is_test` is 0, and return every example's `key`, label, `is_test` and `risk`.
 
-    `features` maps names to SQL expressions, in which null counts as 0. The scores go to `<folder>/scores`.
+    `features` maps names to SQL expressions, in which null counts as 0. A model that `selects` is given an
+    L1 penalty, which drops the features that don't help on the training rows. The scores go to `<folder>/scores`.
     `<folder>/quality` has the ROC AUC on the test rows, and names the saved model and its features.
     """
     spark = examples.sparkSession
@@ -37,6 +40,8 @@ def score_risk(examples: DataFrame, key: str, label: str, features: Mapping[str,
         if not {(0, 0), (0, 1)} <= sizes.keys():
             training = _base_rate_only(training, label, len(features))
         learner = LogisticRegression(labelCol=label, family="binomial", regParam=0.01, tol=1e-4, maxIter=50)
+        if selects:
+            learner.setElasticNetParam(0.5)
         learner.fit(training.withColumn("features", array_to_vector(F.col("values")))).save(model_path)
 
         model = LogisticRegressionModel.load(model_path)
