@@ -7,16 +7,18 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from hubtally import periods
 from hubtally.jobs import JOBS
 from hubtally.session import build_session
 from hubtally.sources.tables import publish
 
-_PARSERS: dict[type, Callable[[str], Any]] = {date: date.fromisoformat, int: int, float: float, str: str}
+_PARSERS: dict[type, Callable[[str], Any]] = {date: periods.parse_day, int: int, float: float, str: str}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -37,14 +39,23 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    hints = get_type_hints(job)
-    for name, default in (inspect.getfullargspec(job).kwonlydefaults or {}).items():
+    hints, defaults = get_type_hints(job), inspect.getfullargspec(job).kwonlydefaults or {}
+    for name, default in _as_of_today(defaults).items():
         kind = next(iter(get_args(hints[name])), hints[name])
         note = None if default is None else f"default: {default!s}"
         option = "--" + name.replace("_", "-")
         command.add_argument(option, type=_PARSERS.get(kind, json.loads), default=default, help=note)
 
 
+def _as_of_today(defaults: dict[str, Any]) -> dict[str, Any]:
+    """A scheduled command names no dates, and should report on today and on the half month that holds yesterday."""
+    yesterday = periods.parse_day("yesterday")
+    current = {"as_of": periods.today(), "last_day": yesterday}
+    if {"first_day", "last_day"} <= set(defaults):
+        current |= asdict(periods.Period.half_month(yesterday))
+    return {name: current.get(name, default) for name, default in defaults.items()}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that `arguments` name, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))

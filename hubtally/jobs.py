@@ -26,7 +26,7 @@ from hubtally.plans.lastmile.performance import (
     top_drivers_per_station,
 )
 from hubtally.plans.lastmile.report import lastmile_driver_day_totals, lastmile_productivity_report
-from hubtally.plans.lastmile.returns import return_and_pickup_productivity
+from hubtally.plans.lastmile.returns import return_and_pickup_productivity, return_to_seller_reconciliation
 from hubtally.plans.lastmile.scans import lastmile_driver_scans, operator_directory, scan_station_from_path
 from hubtally.plans.lastmile.upkeep import lastmile_half_month_backfill, lastmile_late_scan_refresh
 from hubtally.plans.marketplace.accounts import daily_new_registrations, user_snapshot_diff, user_snapshot_yesterday
@@ -90,7 +90,8 @@ from hubtally.plans.roster.changes import (
     driver_change_tags,
 )
 from hubtally.plans.roster.drivers import driver_identity_clusters, driver_list_normalised, similar_driver_names
-from hubtally.sources.tables import read_published
+from hubtally.plans.roster.effects import driver_change_before_after
+from hubtally.plans.schedule import publish_due_reports, scheduled_catalog_publication
 from hubtally.streaming.alerts import stream_driver_id_alerts
 from hubtally.streaming.counts import (
     stream_daily_buyers_sellers,
@@ -121,6 +122,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         lastmile_productivity_report,
         lastmile_driver_day_totals,
         return_and_pickup_productivity,
+        return_to_seller_reconciliation,
         lastmile_driver_scans,
         scan_station_from_path,
         operator_directory,
@@ -136,6 +138,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         driver_change_tags,
         driver_change_summary,
         driver_change_log,
+        driver_change_before_after,
         driver_assignment_spells,
         driver_list_normalised,
         similar_driver_names,
@@ -188,6 +191,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         load_scan_files,
         import_station_sheet,
         nightly_report_run,
+        publish_due_reports,
+        scheduled_catalog_publication,
         hub_volume_forecast,
         delivery_failure_model,
         fraud_account_model,
@@ -201,6 +206,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stream_first_feeding,
         stream_parcel_latest_status,
         stream_assignment_delivery_match,
-        read_published,
     )
 }

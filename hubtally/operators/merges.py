@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubtally.operators.joins import lookup
 from hubtally.sources.scratch import Scratch
 from hubtally.sources.tables import Slices, Table
 
-# The small pieces that appends leave in a slice are joined once there are more than this many.
-MAX_PIECES = 16
-
 
 def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], slices: Slices | None = None) -> Slices:
     """Append one row for each key of `batch` that the table lacks, and return the batch's slices.
@@ -27,7 +24,6 @@ def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], slices: Slic
     if table.exists:
         fresh = fresh.join(table.read(slices).select(*keys), list(keys), "left_anti").select(*batch.columns)
     table.append(fresh)
-    table.pack(MAX_PIECES)
     return slices
 
 
@@ -44,29 +40,33 @@ def merge(
     """Replace the stored rows of the batch's keys by what `fold` makes of them and the batch together.
 
     `fold` gets rows with the batch's columns and returns distinct rows with the table's, which include them.
-    Only the slices in which some row really changes are rewritten.
+    The stored rows are looked for in the key columns alone, and only slices in which some row changes are rewritten.
     """
     if not table.exists:
         table.replace(fold(batch), **notes)
         return
     with Scratch(table.spark) as scratch:
-        before = scratch.save(_stored_rows(table, batch, keys))
-        after = fold(before.select(*batch.columns).unionByName(batch))
-        signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-        changes = scratch.save(signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0"))
-
-        slices = table.slices_of(changes)
-        removed, added = (changes.where(side).drop("_sign") for side in ("_sign < 0", "_sign > 0"))
-        kept = lookup(table.read(slices), removed, before.columns, "left_anti", nulls_match=True)
-        table.replace_slices(kept.unionByName(added), slices, **notes)
-
-
-def _stored_rows(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table's rows whose keys occur in `batch`, null equalling null."""
-    if table.slice_by in keys:
-        candidates = table.read(table.slices_of(batch))
-    else:
-        # Where ids rise with time, the batch's range lets Parquet's statistics rule out the older files.
-        least, greatest = batch.select(F.min(keys[0]), F.max(keys[0])).first()
-        candidates = table.read().where(F.isnull(keys[0]) | F.col(keys[0]).between(least, greatest))
-    return lookup(candidates, batch.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+        # Written first, the keys have a size by which Spark can broadcast them and leave the table unshuffled.
+        touched = scratch.save(batch.select(*keys).distinct())
+
+        def stored(slices: Slices | None, how: str) -> DataFrame:
+            return lookup(table.read(slices), touched, keys, how, nulls_match=True)
+
+        holding = table.slices_of(touched if table.slice_by in keys else stored(None, "left_semi"))
+        before = stored(holding, "left_semi")
+        after = scratch.save(fold(before.select(*batch.columns).unionByName(batch)))
+        changed = _differing_slices(table, before, after)
+        table.replace_slices(
+            stored(changed, "left_anti").unionByName(after.where(_lies_in(table, changed))), changed, **notes
+        )
+
+
+def _differing_slices(table: Table, before: DataFrame, after: DataFrame) -> Slices:
+    """The slices in which two sets of distinct rows differ. The hashes of rows that both have cancel out."""
+    row_hash = F.xxhash64(*before.columns, *map(F.isnull, before.columns))
+    balances = before.unionByName(after).groupBy(table.slice_by).agg(F.bit_xor(row_hash).alias("balance"))
+    return [row[0] for row in balances.where("balance <> 0").select(F.col(table.slice_by).cast("string")).collect()]
+
+
+def _lies_in(table: Table, slices: Slices) -> Column:
+    return F.coalesce(F.col(table.slice_by).cast("string"), F.lit("")).isin([value or "" for value in slices])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally.operators.joins import lookup
@@ -17,6 +19,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_BROADCAST_KEYS = 100_000
 
 _PROBED_ROWS_PER_HOT_KEY = 100
+# Salts are hashed to tasks, so many per task even out the load.
+_SALTS_PER_TASK = 16
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -31,6 +35,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     keys than tasks. Sizes are estimated from a sample of the key columns. The estimate only ever decides how
     a row is processed, never whether it is.
     """
+    hot = _probe(rows, keys, fan_out=1)
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+
+
+def find_hot_values(rows: DataFrame, key: str, fan_out: int) -> list[Any]:
+    """The hot values of one column, before a join that multiplies rows by `fan_out` and so makes fewer of them large."""
+    return _probe(rows, [key], fan_out)[key].to_pylist()
+
+
+def _probe(rows: DataFrame, keys: Sequence[str], fan_out: int) -> pa.Table:
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
     min_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
@@ -39,11 +53,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     probe = rows.select(*keys).sample(fraction=fraction, seed=0)
     sizes = probe.groupingSets([keys, []], *keys).agg(F.count("*").alias("_size"), F.grouping_id().alias("_is_total"))
     # The size of the whole sample comes first, then those of the largest keys.
-    large = sizes.where(F.col("_size") >= min_rows * fraction).orderBy(F.desc("_size"), F.desc("_is_total"))
-    largest = large.limit(tasks).toArrow()
+    large = sizes.where(F.col("_size") >= min_rows * fraction / fan_out)
+    largest = large.orderBy(F.desc("_size"), F.desc("_is_total")).limit(tasks).toArrow()
     counts = largest["_size"].to_pylist()
     hot = sum(count * tasks > counts[0] for count in counts[1:])
-    return F.broadcast(spark.createDataFrame(largest.select(list(keys)).slice(1, hot))) if hot else None
+    return largest.select(list(keys)).slice(1, hot)
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -88,6 +102,27 @@ def salted_lookup(
     return lookup(dealt, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
+def join_distinct(rows: DataFrame, other: DataFrame, key: str, hot_values: Sequence[Any]) -> DataFrame:
+    """Join the distinct `rows` to `other`, which has just been grouped by `key`, as a rule shuffling each side once.
+
+    If there are `hot_values`, their rows are spread over all tasks by a hash of their own columns, and their rows of
+    `other` are repeated to meet them.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    if not hot_values:
+        return rows.repartition(key).distinct().join(other, key)
+    tasks = shuffle_tasks(rows.sparkSession)
+    salts = F.when(F.col(key).isin(*hot_values), _SALTS_PER_TASK * tasks).otherwise(1)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        # The number of tasks is named, or Spark would merge them by the size of the join's small input.
+        return side.withColumn("_salt", salt).repartition(tasks, key, "_salt")
+
+    # A mass of exact copies would share one salt, so the copies go first.
+    dealt = salted(rows.distinct(), F.pmod(F.hash(*rows.columns), salts))
+    return dealt.join(salted(other, F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"]).drop("_salt")
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A `left_semi` or `left_anti` join to distinct `keys`, in which `rows` aren't shuffled if those are few.
 

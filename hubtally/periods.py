@@ -3,18 +3,33 @@
 from __future__ import annotations
 
 import calendar
+import re
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hubtally.functions.clock import UTC_OFFSET
+
 FIRST_DAY = date(2024, 10, 1)
 LAST_DAY = date(2024, 10, 15)
 AS_OF = date(2022, 4, 1)
 DASHBOARD_START = date(2022, 1, 1)
 
 
+def today() -> date:
+    """The date on the market's clock, wherever the job runs."""
+    return datetime.now(timezone(timedelta(seconds=UTC_OFFSET))).date()
+
+
+def parse_day(text: str) -> date:
+    """An ISO date, `today`, `yesterday`, or so many days ago as in `today-7`."""
+    if relative := re.fullmatch(r"today(-\d+)?", "today-1" if text == "yesterday" else text):
+        return today() + timedelta(days=int(relative[1] or 0))
+    return date.fromisoformat(text)
+
+
 @dataclass(frozen=True, order=True)
 class Period:
     """A range of days that includes both ends."""

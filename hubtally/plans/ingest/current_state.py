@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubtally.functions.clock import filing_date, month_start, week_start
+from hubtally.functions.clock import filing_date, month_start
 from hubtally.operators.aggregates import greatest_row
 from hubtally.operators.merges import merge
 from hubtally.periods import DASHBOARD_START
@@ -27,7 +27,7 @@ class CurrentOrders:
     """The latest version of each delivery order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, slice_by="week")
+        self.table = Table(spark, path, slice_by="day", sort_by=ORDER_KEY)
 
     def merge(self, versions: DataFrame) -> None:
         """Take in order versions. An older version never replaces a newer one."""
@@ -35,18 +35,18 @@ class CurrentOrders:
 
     def read(self) -> DataFrame:
         """One row per order."""
-        return self.table.read().drop("week")
+        return self.table.read().drop("day")
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
-        return greatest_row(versions, ORDER_KEY, VERSION_ORDER).withColumn("week", week_start(filing_date("mtime")))
+        return greatest_row(versions, ORDER_KEY, VERSION_ORDER).withColumn("day", filing_date("mtime"))
 
 
 class FirstOrders:
     """The time and channel of each buyer's first order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, slice_by="month")
+        self.table = Table(spark, path, slice_by="month", sort_by=["userid"])
 
     def merge(self, orders: DataFrame) -> None:
         """Take in attributed orders. An earlier order that is filed late replaces the stored one."""

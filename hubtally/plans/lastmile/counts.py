@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubtally import rules
-from hubtally.operators.joins import lookup
+from hubtally.operators.skew import join_distinct
 
 SIZES = {"bulky": 1, "non_bulky": 0}
+DRIVER_DAY = ("status_date", "driver_id")
 
 
 def count_columns(steps: Iterable[str]) -> list[str]:
@@ -18,29 +19,23 @@ def count_columns(steps: Iterable[str]) -> list[str]:
     return [f"{step}_{size}" for step in steps for size in SIZES]
 
 
-def by_status(steps: Mapping[str, Sequence[int]]) -> dict[str, Column]:
-    """The conditions for steps that a scan's status alone identifies."""
-    return {step: rules.has_status(statuses) for step, statuses in steps.items()}
+def as_work(scans: DataFrame, steps: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Who handled which parcel when and where, and in which of `steps`; null for a status that is none of them."""
+    step = F.coalesce(*[F.when(rules.has_status(statuses), name) for name, statuses in steps.items()])
+    return scans.where("driver_id IS NOT NULL").select(*DRIVER_DAY, "station_id", "shipment_id", step.alias("step"))
 
 
-def parcel_sizes(orders: DataFrame, *keys: str) -> DataFrame:
-    """Per `shipment_id` and `keys`, whether any order version has each of the `SIZES`; versions may disagree."""
-    marks = [F.expr(f"bool_or(bulky_type = {code}) AS {size}") for size, code in SIZES.items()]
-    return orders.groupBy("shipment_id", *keys).agg(*marks)
+def count_work(work: DataFrame, orders: DataFrame, steps: Iterable[str], hot_parcels: Sequence[str]) -> DataFrame:
+    """Count the distinct ordered parcels of each step and size per driver-day, `station_id` and `parcel_hub_id`.
 
-
-def tallies(steps: Mapping[str, Column]) -> list[Column]:
-    """The aggregates for `count_columns`, over rows with `parcel_sizes` that hold each parcel once per step."""
-    return [F.count_if(did & F.col(size)).alias(f"{step}_{size}") for step, did in steps.items() for size in SIZES]
-
-
-def count_parcels(scans: DataFrame, orders: DataFrame, keys: Sequence[str], steps: Mapping[str, Column]) -> DataFrame:
-    """Count the distinct ordered parcels of each step and size per group.
-
-    A group is the `keys` of a scan plus whatever `orders` has besides `shipment_id` and `bulky_type`. Each side is
-    first reduced to one row per parcel and group, so copies multiply nothing in the join and plain sums finish.
+    `orders` are those of `parcel_orders`. Work without a station is feeding: it has no hub either, and is sized by the
+    stored flag. All kinds of work thus meet the orders in one join, after which plain counts finish.
     """
-    order_keys = [name for name in orders.columns if name not in ("shipment_id", "bulky_type")]
-    handled = scans.groupBy(*keys, "shipment_id").agg(*[F.bool_or(did).alias(step) for step, did in steps.items()])
-    sized = lookup(handled, parcel_sizes(orders, *order_keys), ["shipment_id"], "inner")
-    return sized.groupBy(*keys, *order_keys).agg(*tallies({step: F.col(step) for step in steps}))
+    ordered = join_distinct(work, orders, "shipment_id", hot_parcels)
+    sized = ordered.selectExpr(*DRIVER_DAY, "station_id", "step", "inline(IF(station_id IS NULL, flagged, weighed))")
+    tallies = [
+        F.expr(f"count_if(step = '{step}' AND bulky_type = {code}) AS {step}_{size}")
+        for step in steps
+        for size, code in SIZES.items()
+    ]
+    return sized.groupBy(*DRIVER_DAY, "station_id", "parcel_hub_id").agg(*tallies)

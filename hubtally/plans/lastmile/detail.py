@@ -11,6 +11,7 @@ from hubtally import rules
 from hubtally.functions.flags import filled
 from hubtally.operators.aggregates import greatest_row
 from hubtally.operators.joins import lookup
+from hubtally.operators.skew import find_hot_values, join_distinct
 from hubtally.operators.timeline import close_intervals, join_as_of
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.scans import driver_scans
@@ -36,6 +37,8 @@ ATTRIBUTES = (
 # Scans that agree in these columns give the same detail rows.
 SCAN_GRAIN = ("status_date", "driver_id", "station_id", "shipment_id", "status")
 
+_MANY_VERSIONS = 20
+
 
 def standard_orders(tables: Tables) -> DataFrame:
     """Every version of the orders that count, with `parcel_hub_id` and `bulky_type` by weight."""
@@ -44,6 +47,23 @@ def standard_orders(tables: Tables) -> DataFrame:
     return orders.select("shipment_id", hub, rules.bulky_by_weight().alias("bulky_type"))
 
 
+def parcel_orders(orders: DataFrame) -> DataFrame:
+    """One row per parcel with a standard order, for all that the tables of a period need from `orders`.
+
+    `weighed` lists the distinct `parcel_hub_id` and `bulky_type` by weight of its versions, so at most three for each
+    station. `flagged` lists their distinct stored flags in the same form, without a hub.
+    """
+    weighed = F.struct(F.col("dest_station_id").alias("parcel_hub_id"), rules.bulky_by_weight().alias("bulky_type"))
+    flagged = F.struct(F.lit(None).cast("bigint").alias("parcel_hub_id"), "bulky_type")
+    versions = orders.where(rules.is_standard_order()).groupBy("shipment_id")
+    return versions.agg(F.collect_set(weighed).alias("weighed"), F.collect_set(flagged).alias("flagged"))
+
+
+def hot_parcels(log: DataFrame, period: Period) -> list[str]:
+    """The parcels with so many scans in `period` that pairing them with their order versions could swamp a task."""
+    return find_hot_values(log.where(period.holds("grass_date") & filled("shipment_id")), "shipment_id", _MANY_VERSIONS)
+
+
 def driver_profiles(tables: Tables, period: Period) -> DataFrame:
     """The distinct entries of last-mile drivers, for each interval of `period` that they spent at one agency.
 
@@ -66,16 +86,16 @@ def driver_profiles(tables: Tables, period: Period) -> DataFrame:
     return profiles.drop("license_number", "transfer_date", "agency_history").distinct()
 
 
-def describe_drivers(rows: DataFrame, tables: Tables, period: Period) -> DataFrame:
+def describe_drivers(rows: DataFrame, profiles: DataFrame, tables: Tables) -> DataFrame:
     """Add the `ATTRIBUTES` that follow from `status_date`, `driver_id` and `station_id`.
 
     A row comes out once for each distinct way in which the lists describe it, and not at all without a
-    last-mile driver. Distinct rows therefore stay distinct.
+    driver among the distinct `profiles`. Distinct rows therefore stay distinct.
     """
     stations = tables["station_lookup"].selectExpr(
         "station_id", "hub AS station_name", "region_gen AS driver_region", "subregion AS driver_subregion"
     )
-    profiled = join_as_of(rows, driver_profiles(tables, period), ["driver_id"], "status_date", "inner")
+    profiled = join_as_of(rows, profiles, ["driver_id"], "status_date", "inner")
     return lookup(profiled.drop("valid_from", "valid_to"), stations.distinct(), ["station_id"])
 
 
@@ -102,6 +122,7 @@ def lastmile_scan_detail(
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
     scans = driver_scans(tables, period).select(*SCAN_GRAIN)
-    parcels = lookup(scans.distinct(), standard_orders(tables).distinct(), ["shipment_id"], "inner")
-    described = describe_hubs(describe_drivers(parcels, tables, period), tables)
+    orders, hot = parcel_orders(tables["delivery_orders"]), hot_parcels(tables["tracking_log"], period)
+    parcels = join_distinct(scans, orders, "shipment_id", hot).select(*SCAN_GRAIN, F.inline("weighed"))
+    described = describe_hubs(describe_drivers(parcels, driver_profiles(tables, period), tables), tables)
     return described.select(*ATTRIBUTES, "shipment_id", "status", "bulky_type")

@@ -15,9 +15,9 @@ from hubtally.operators.joins import lookup
 from hubtally.operators.payloads import with_json_integers
 from hubtally.operators.skew import salted_lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
-from hubtally.plans.lastmile.counts import by_status, count_columns, parcel_sizes, tallies
-from hubtally.plans.lastmile.detail import active_driver_days
-from hubtally.plans.lastmile.scans import period_log
+from hubtally.plans.lastmile.counts import DRIVER_DAY, as_work, count_columns, count_work
+from hubtally.plans.lastmile.detail import hot_parcels, parcel_orders
+from hubtally.plans.lastmile.scans import driver_scans, period_log
 from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, Warehouse, read_table
 
@@ -38,12 +38,10 @@ def first_feedings(log: DataFrame) -> DataFrame:
     return feeding_scans(log).groupBy(*keys).agg(first).select(*keys, "first.ctime", "first.pre_driver_id")
 
 
-def fed_counts(log: DataFrame, orders: DataFrame) -> DataFrame:
-    """`FED_COUNTS` per `status_date` and feeding `driver_id`. The stored flag, not the weight, says bulky."""
+def feeding_work(log: DataFrame) -> DataFrame:
+    """The first feeding records as the work of their feeders, which belongs to no station."""
     firsts = first_feedings(log).withColumnsRenamed({"grass_date": "status_date", "pre_driver_id": "driver_id"})
-    # No parcel can be hot here: it has at most two first records a day, and one row of sizes.
-    sized = firsts.where(filled("driver_id")).join(parcel_sizes(orders.where(rules.is_standard_order())), "shipment_id")
-    return sized.groupBy("status_date", "driver_id").agg(*tallies(by_status(FEEDING_STEPS)))
+    return as_work(firsts.withColumn("station_id", F.lit(None).cast("bigint")), FEEDING_STEPS)
 
 
 def handovers(log: DataFrame) -> DataFrame:
@@ -74,12 +72,21 @@ def fed_counts_by_driver_day(
     A driver is active if they appear anywhere in the period's scan detail, and gets a row per listed name.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
-    drivers = tables["driver_list"]
-    last_mile = drivers.where(rules.does_last_mile_work()).select("driver_id")
-    active = active_driver_days(tables, period).select("driver_id").distinct().join(last_mile.distinct(), "driver_id")
-    names = lookup(drivers.select("driver_id", "driver_name").distinct(), active, ["driver_id"], "left_semi")
+    work = as_work(driver_scans(tables, period), {"scanned": rules.DRIVER_WORK}).unionByName(
+        feeding_work(period_log(tables, period))
+    )
+    orders, hot = parcel_orders(tables["delivery_orders"]), hot_parcels(tables["tracking_log"], period)
+    days = count_work(work, orders, FEEDING_STEPS, hot).groupBy(*DRIVER_DAY).agg(
+        F.expr("bool_or(station_id IS NULL) AS has_fed"),
+        F.expr("bool_or(station_id IS NOT NULL) AS has_scanned"),
+        *[F.sum(name).alias(name) for name in FED_COUNTS],
+    )
+    active = days.withColumn("is_active", F.expr("bool_or(has_scanned) OVER (PARTITION BY driver_id)"))
 
-    counts = lookup(names, fed_counts(period_log(tables, period), tables["delivery_orders"]), ["driver_id"], "inner")
+    drivers = tables["driver_list"]
+    last_mile = drivers.where(rules.does_last_mile_work()).select("driver_id").distinct()
+    names = lookup(drivers.select("driver_id", "driver_name").distinct(), last_mile, ["driver_id"], "left_semi")
+    counts = lookup(names, active.where("has_fed AND is_active"), ["driver_id"], "inner")
     return counts.selectExpr("status_date AS fed_date", "driver_id", "driver_name", *FED_COUNTS)
 
 

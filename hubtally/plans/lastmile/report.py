@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally import rules
-from hubtally.operators.joins import lookup
+from hubtally.functions.flags import filled
+from hubtally.operators.aggregates import greatest_row
 from hubtally.operators.timeline import join_as_of
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
-from hubtally.plans.lastmile.counts import by_status, count_columns, count_parcels
-from hubtally.plans.lastmile.detail import ATTRIBUTES, describe_drivers, describe_hubs, driver_profiles, standard_orders
-from hubtally.plans.lastmile.feeding import FED_COUNTS, fed_counts
+from hubtally.plans.ingest.current_state import ORDER_KEY, VERSION_ORDER
+from hubtally.plans.lastmile.counts import DRIVER_DAY, as_work, count_columns, count_work
+from hubtally.plans.lastmile.detail import (
+    ATTRIBUTES,
+    describe_drivers,
+    describe_hubs,
+    driver_profiles,
+    hot_parcels,
+    parcel_orders,
+)
+from hubtally.plans.lastmile.feeding import FED_COUNTS, FEEDING_STEPS, feeding_work
 from hubtally.plans.lastmile.scans import driver_scans, period_log
 from hubtally.plans.roster.drivers import normalise_drivers
 from hubtally.sources.tables import publish
@@ -22,41 +31,42 @@ from hubtally.sources.warehouse import Source, Tables, Warehouse
 
 DELIVERY_STEPS = {"delivered_assigned": rules.ASSIGNED, "delivered_success": rules.DELIVERED}
 DELIVERED_COUNTS = count_columns(DELIVERY_STEPS)
+RESERVED_COUNTS = count_columns(rules.RETURN_AND_PICKUP_STEPS)
 
-# Kinds of work that the table keeps columns for: two kinds of return and two of pick-up.
-RESERVED_WORK = ("rts", "pick_up_from_seller", "pick_up_from_buyer", "ros")
-RESERVED_STEPS = [f"{work}_{stage}" for work in RESERVED_WORK for stage in ("assigned", "success")]
-RESERVED_COUNTS = count_columns(RESERVED_STEPS)
 
+def delivery_and_feeding_work(tables: Tables, period: Period) -> DataFrame:
+    """The work that the productivity table of `period` counts."""
+    return as_work(driver_scans(tables, period), DELIVERY_STEPS).unionByName(feeding_work(period_log(tables, period)))
 
-def productivity(tables: Tables, period: Period, days: Sequence[date] | None = None) -> DataFrame:
-    """The productivity table of `period`, or only its rows for `days`."""
-    scans, log = driver_scans(tables, period), period_log(tables, period)
+
+def productivity(
+    tables: Tables, period: Period, days: Sequence[date] | None = None, orders: DataFrame | None = None
+) -> DataFrame:
+    """The productivity table of `period`, or only its rows for `days`. Several periods can share their `parcel_orders`."""
+    work = delivery_and_feeding_work(tables, period)
     if days is not None:
-        scans, log = scans.where(F.col("status_date").isin(*days)), log.where(F.col("grass_date").isin(*days))
-    return tabulate(scans, fed_counts(log, tables["delivery_orders"]), tables, period)
+        work = work.where(F.col("status_date").isin(*days))
+    if orders is None:
+        orders = parcel_orders(tables["delivery_orders"])
+    counts = count_work(work, orders, DELIVERY_STEPS | FEEDING_STEPS, hot_parcels(tables["tracking_log"], period))
+    return tabulate(counts, tables, period)
 
 
-def tabulate(
-    scans: DataFrame, fed: DataFrame, tables: Tables, period: Period, reserved: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Lay out driver scans and fed counts as the table. `reserved` says which scans fill a reserved step.
+def tabulate(counts: DataFrame, tables: Tables, period: Period) -> DataFrame:
+    """Lay out the result of `count_work` as the table. Reserved counts that it lacks are 0.
 
     The attributes follow from four ids, so parcels are counted by those ids alone and the text is joined to
     the much smaller counts.
     """
-    reserved = dict(reserved or {})
-    steps = by_status(DELIVERY_STEPS) | reserved
-    counts = count_parcels(scans, standard_orders(tables), ["status_date", "driver_id", "station_id"], steps)
-    counts = lookup(counts, fed, ["status_date", "driver_id"])
-    described = describe_hubs(describe_drivers(counts, tables, period), tables)
-    agency_rows = normalise_drivers(described.where(rules.works_for_agency()))
+    own = [name for name in counts.columns if name not in FED_COUNTS]
+    fed = [f"sum({name}) OVER (PARTITION BY status_date, driver_id) AS {name}" for name in FED_COUNTS]
+    at_stations = counts.selectExpr(*own, *fed).where("station_id IS NOT NULL")
+    profiles = normalise_drivers(driver_profiles(tables, period).where(rules.works_for_agency())).distinct()
+    described = describe_hubs(describe_drivers(at_stations, profiles, tables), tables)
     # Feeding is credited by name, so an entry without one gets none.
-    credited = [f"IF(driver_name IS NULL, 0, coalesce({name}, 0)) AS {name}" for name in FED_COUNTS]
-    counted = count_columns(reserved)
-    rows = agency_rows.selectExpr(*ATTRIBUTES, *DELIVERED_COUNTS, *credited, *counted).distinct()
-    spare = [f"int({name if name in counted else 0}) AS {name}" for name in RESERVED_COUNTS]
-    return rows.selectExpr(*ATTRIBUTES, *DELIVERED_COUNTS, *FED_COUNTS, *spare)
+    credited = [f"IF(driver_name IS NULL, 0, {name}) AS {name}" for name in FED_COUNTS]
+    reserved = [f"int({name if name in own else 0}) AS {name}" for name in RESERVED_COUNTS]
+    return described.selectExpr(*ATTRIBUTES, *DELIVERED_COUNTS, *credited, *reserved)
 
 
 def lastmile_productivity_report(
@@ -81,19 +91,25 @@ def lastmile_driver_day_totals(
 ) -> DataFrame:
     """Give each driver-day of the productivity table one row with counts that can be summed, as for paying agencies.
 
-    The table itself repeats counts wherever a driver, a station or an order is on record in several ways. If a
-    driver's entries name several agencies, the greatest name is shown.
+    The table itself repeats counts wherever a driver, a station or an order is on record in several ways. Here a parcel
+    has the one size of its latest standard order version, and of several agencies the greatest name is shown. As in the
+    table, feeding is credited only to a driver who has a name in one of that day's rows.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
-    key = ["status_date", "driver_id"]
-    orders = standard_orders(tables).drop("parcel_hub_id")
-    delivered = count_parcels(driver_scans(tables, period), orders, key, by_status(DELIVERY_STEPS))
-    counts = delivered.join(fed_counts(period_log(tables, period), tables["delivery_orders"]), key, "left")
+    latest = greatest_row(tables["delivery_orders"].where(rules.is_standard_order()), ORDER_KEY, VERSION_ORDER)
+    # All stations count as one, so that a parcel scanned at two isn't paid twice.
+    work = delivery_and_feeding_work(tables, period).withColumn("station_id", F.when(filled("station_id"), 0))
+    hot = hot_parcels(tables["tracking_log"], period)
+    counts = count_work(work, parcel_orders(latest), DELIVERY_STEPS | FEEDING_STEPS, hot)
+    totals = counts.groupBy(*DRIVER_DAY).agg(
+        F.count("station_id").alias("table_rows"), *[F.sum(name).alias(name) for name in DELIVERED_COUNTS + FED_COUNTS]
+    )
     agencies = (
         driver_profiles(tables, period)
         .where(rules.works_for_agency())
         .groupBy("driver_id", "valid_from", "valid_to")
-        .agg(F.max("agency").alias("agency"))
+        .agg(F.max("agency").alias("agency"), F.count("driver_name").alias("names"))
     )
-    employed = join_as_of(counts.fillna(0, FED_COUNTS), agencies, ["driver_id"], "status_date", "inner")
-    return employed.select(*key, "agency", *DELIVERED_COUNTS, *FED_COUNTS)
+    employed = join_as_of(totals.where("table_rows > 0"), agencies, ["driver_id"], "status_date", "inner")
+    credited = [f"IF(names = 0, 0, {name}) AS {name}" for name in FED_COUNTS]
+    return employed.selectExpr(*DRIVER_DAY, "agency", *DELIVERED_COUNTS, *credited)

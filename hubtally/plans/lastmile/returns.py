@@ -1,8 +1,7 @@
-"""Returns and pick-ups, the work for which the productivity table only reserves columns."""
+"""Returns and pick-ups, which drivers scan into a log of their own."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import chain
 
@@ -11,28 +10,16 @@ from pyspark.sql import functions as F
 
 from hubtally import rules
 from hubtally.functions.flags import filled
-from hubtally.functions.text import path_elements
-from hubtally.operators.joins import mark_members
-from hubtally.operators.skew import salted_lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
-from hubtally.plans.lastmile.counts import by_status
-from hubtally.plans.lastmile.feeding import fed_counts
-from hubtally.plans.lastmile.report import RESERVED_STEPS, tabulate
-from hubtally.plans.lastmile.scans import driver_scans, period_log
+from hubtally.plans.lastmile.counts import as_work, count_work
+from hubtally.plans.lastmile.detail import hot_parcels, parcel_orders
+from hubtally.plans.lastmile.feeding import FEEDING_STEPS
+from hubtally.plans.lastmile.report import DELIVERY_STEPS, delivery_and_feeding_work, tabulate
+from hubtally.plans.lastmile.scans import attribute_scans, period_log, unknown_users
 from hubtally.sources.tables import publish
 from hubtally.sources.warehouse import Source, Warehouse
 
-
-def final_failures(log: DataFrame) -> DataFrame:
-    """The `log_id` of each parcel's last failed attempt, if the parcel was sent back after it."""
-    scans = log.where(
-        rules.in_market() & rules.has_status(rules.ATTEMPT_FAILED + rules.SENT_BACK) & filled("shipment_id", "ctime")
-    )
-    parcels = scans.groupBy("shipment_id").agg(
-        F.max(F.when(rules.has_status(rules.ATTEMPT_FAILED), F.struct("ctime", "log_id"))).alias("failure"),
-        F.max(F.when(rules.has_status(rules.SENT_BACK), F.col("ctime"))).alias("sent_back"),
-    )
-    return parcels.where("sent_back >= failure.ctime").select("failure.log_id")
+RETURNS_AS_OF = date(2024, 11, 1)
 
 
 def return_and_pickup_productivity(
@@ -41,34 +28,62 @@ def return_and_pickup_productivity(
     *,
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
-    step_statuses: Mapping[str, Sequence[int]] | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Publish the productivity table with its reserved counts for returns and pick-ups filled in.
 
-    The log has no statuses of its own for this work, so it is read from the scans around it:
-
-    * `rts_assigned`: parcels that the driver had to carry back after a failed attempt;
-    * `rts_success`: those that were then sent back to the seller with no further failed attempt;
-    * `pick_up_from_seller`, both stages: parcels that the driver checked in at their route's first station.
-
-    `step_statuses` names the statuses of a step where a log does have them, such as
-    `{"pick_up_from_buyer_success": [61]}`. The steps that nothing fills stay 0.
+    These are counted from their own log by the rules for deliveries, except that a tag in either log makes the user known.
+    A driver-day with only such work gets rows too. A failed delivery or a failed return adds to no count.
     """
-    step_statuses = step_statuses or {}
-    if unknown := set(step_statuses) - set(RESERVED_STEPS):
-        raise ValueError(f"unknown steps {sorted(unknown)}; choose from {RESERVED_STEPS}")
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
-    statuses = (*rules.DRIVER_WORK, *rules.ATTEMPT_FAILED, *rules.RECEIVED, *chain(*step_statuses.values()))
-    returned = final_failures(tables["tracking_log"].where(F.col("grass_date") >= first_day))
-    scans = mark_members(driver_scans(tables, period, statuses), returned, ["log_id"], "is_returned", salted_lookup)
+    steps, log = rules.RETURN_AND_PICKUP_STEPS, period_log(tables, period, "return_pickup_log")
+    unknown = unknown_users(log.unionByName(period_log(tables, period)))
+    work = as_work(attribute_scans(log, list(chain(*steps.values())), unknown), steps)
+    counts = count_work(
+        work.unionByName(delivery_and_feeding_work(tables, period)),
+        parcel_orders(tables["delivery_orders"]),
+        DELIVERY_STEPS | FEEDING_STEPS | steps,
+        hot_parcels(tables["tracking_log"].unionByName(tables["return_pickup_log"]), period),
+    )
+    return publish(tabulate(counts, tables, period), target, "return_and_pickup_productivity")
 
-    is_intake = rules.has_status(rules.RECEIVED) & (path_elements("order_path") == F.array("station_id"))
-    steps = {
-        "rts_assigned": rules.has_status(rules.ATTEMPT_FAILED),
-        "rts_success": F.col("is_returned"),
-        "pick_up_from_seller_assigned": is_intake,
-        "pick_up_from_seller_success": is_intake,
-    } | by_status(step_statuses)
-    fed = fed_counts(period_log(tables, period), tables["delivery_orders"])
-    return publish(tabulate(scans, fed, tables, period, steps), target, "return_and_pickup_productivity")
+
+def return_to_seller_reconciliation(spark: SparkSession, source: Source, *, as_of: date = RETURNS_AS_OF) -> DataFrame:
+    """Reconcile the parcels that hubs sent back with drivers' return scans, as both were filed before `as_of`.
+
+    The `state` is the first that applies: no hub sent the parcel back, it has reached the seller, no driver has scanned
+    it, its last attempt failed, or a driver has it. `last_user_id` made its latest return scan. `days_open` runs from
+    sending back to the return, or else to `as_of`.
+    """
+    tables = Warehouse(spark, source)
+    is_send_back = rules.has_status(rules.SENT_BACK)
+    is_return_scan = rules.has_status(rules.RETURN_ASSIGNED + rules.RETURNED + rules.RETURN_FAILED)
+    scans = tables["tracking_log"].where(is_send_back).unionByName(tables["return_pickup_log"].where(is_return_scan))
+    parcels = (
+        scans.where(rules.in_market() & filled("shipment_id") & (F.col("grass_date") < as_of))
+        .select("shipment_id", "log_id", "status", "grass_date", "ctime", "user_id")
+        .distinct()
+        .groupBy("shipment_id")
+        .agg(
+            F.min(F.when(is_send_back, F.col("grass_date"))).alias("sent_back_date"),
+            F.min(F.when(rules.has_status(rules.RETURNED), F.col("grass_date"))).alias("returned_date"),
+            F.count_if(rules.has_status(rules.RETURN_FAILED)).alias("failed_attempts"),
+            F.max(F.when(is_return_scan, F.struct("ctime", "log_id", "status", "user_id"))).alias("last"),
+        )
+    )
+    state = (
+        F.when(F.isnull("sent_back_date"), "not_sent_back")
+        .when(filled("returned_date"), "returned")
+        .when(F.isnull("last"), "unassigned")
+        .when(F.col("last.status").isin(*rules.RETURN_FAILED), "failed")
+        .otherwise("with_driver")
+    )
+    return parcels.select(
+        "shipment_id",
+        state.alias("state"),
+        "sent_back_date",
+        "returned_date",
+        "failed_attempts",
+        F.col("last.user_id").alias("last_user_id"),
+        F.datediff(F.coalesce("returned_date", F.lit(as_of)), "sent_back_date").alias("days_open"),
+    )

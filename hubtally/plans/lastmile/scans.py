@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,10 @@ from hubtally.periods import FIRST_DAY, LAST_DAY, Period
 from hubtally.sources.warehouse import Source, Tables, Warehouse, read_table
 
 
-def period_log(tables: Tables, period: Period) -> DataFrame:
-    """The log rows filed under a calendar day of `period`."""
+def period_log(tables: Tables, period: Period, name: str = "tracking_log") -> DataFrame:
+    """The rows of a log that are filed under a calendar day of `period`."""
     days = tables["calendar_days"].where(period.holds("date_id")).selectExpr("date_id AS grass_date")
-    return tables["tracking_log"].where(period.holds("grass_date")).join(days, "grass_date", "left_semi")
+    return tables[name].where(period.holds("grass_date")).join(days, "grass_date", "left_semi")
 
 
 def is_tagged() -> Column:
@@ -35,8 +36,13 @@ def unknown_users(log: DataFrame) -> DataFrame:
 def driver_scans(tables: Tables, period: Period, statuses: tuple[int, ...] = rules.DRIVER_WORK) -> DataFrame:
     """The period's scans by known users, with their `status_date`, `driver_id` and `station_id`."""
     log = period_log(tables, period)
+    return attribute_scans(log, statuses, unknown_users(log))
+
+
+def attribute_scans(log: DataFrame, statuses: Sequence[int], unknown: DataFrame) -> DataFrame:
+    """The market's scans with one of `statuses`, a station and a user who isn't `unknown`, as `driver_scans` has them."""
     work = log.where(rules.in_market() & rules.has_status(statuses) & filled("user_id", "content_station_id"))
-    scans = filter_by_keys(work, unknown_users(log), "left_anti").withColumn("driver_id", rules.scanner_id())
+    scans = filter_by_keys(work, unknown, "left_anti").withColumn("driver_id", rules.scanner_id())
     return scans.withColumnsRenamed({"grass_date": "status_date", "content_station_id": "station_id"})
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterable
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from hubtally import rules
 from hubtally.operators.joins import lookup
 from hubtally.periods import FIRST_DAY, LAST_DAY, Period
+from hubtally.plans.lastmile.detail import parcel_orders
 from hubtally.plans.lastmile.report import productivity
 from hubtally.plans.lastmile.scans import is_tagged, period_log
-from hubtally.sources.scratch import output_path
-from hubtally.sources.tables import Table
+from hubtally.sources.scratch import Scratch
+from hubtally.sources.tables import Table, target_or_new
 from hubtally.sources.warehouse import Source, Tables, Warehouse
 
 
@@ -24,20 +25,30 @@ def half_months(log: DataFrame) -> list[Period]:
     return sorted({Period.half_month(row.grass_date) for row in log.select("grass_date").distinct().collect()})
 
 
-def backfill(tables: Tables, table: Table, periods: Iterable[Period], *, rebuild: bool = False) -> None:
-    """Write each period as a slice of `table`, skipping those that are finished unless told to `rebuild`.
+def backfill(
+    tables: Tables, table: Table, *, rebuild_day: date | None = None, known_through: date = date.max, **notes: Any
+) -> None:
+    """Write each unfinished half month of the log, and the one that holds `rebuild_day`, as a slice of `table`.
 
-    A slice's rows and the note that it is finished are published together.
+    Only the log up to `known_through` is read, and a half month that ends later stays unfinished. A slice's rows and
+    the note that it is finished are published together; `notes` come with the last slice.
     """
-    for period in periods:
-        start = period.first_day.isoformat()
-        finished = table.notes.get("finished", [])
-        if rebuild or start not in finished:
-            table.replace_slices(_slice(tables, period), [start], finished=sorted({*finished, start}))
+    known = tables["tracking_log"].where(F.col("grass_date") <= known_through)
+    tables, finished = ChainMap({"tracking_log": known}, tables), set(table.notes.get("finished", []))
+    due = {period for period in half_months(known) if period.first_day.isoformat() not in finished}
+    due |= {Period.half_month(rebuild_day)} if rebuild_day else set()
+    if not due:
+        return
+    with Scratch(table.spark) as scratch:
+        orders = scratch.save(parcel_orders(tables["delivery_orders"]))
+        for period in sorted(due):
+            finished |= {period.first_day.isoformat()} if period.last_day <= known_through else set()
+            progress = {"finished": sorted(finished), **(notes if period == max(due) else {})}
+            table.replace_slices(_slice(tables, period, orders), [period.first_day], **progress)
 
 
-def _slice(tables: Tables, period: Period) -> DataFrame:
-    return productivity(tables, period).select(F.lit(period.first_day).alias("period_start"), "*")
+def _slice(tables: Tables, period: Period, orders: DataFrame | None = None) -> DataFrame:
+    return productivity(tables, period, orders=orders).select(F.lit(period.first_day).alias("period_start"), "*")
 
 
 def lastmile_half_month_backfill(
@@ -48,29 +59,27 @@ def lastmile_half_month_backfill(
     Each half month is computed as a period of its own. The one that holds `rebuild_day` is built again.
     """
     tables = Warehouse(spark, source)
-    table = Table(spark, output_path(spark, target, "lastmile_backfill"), slice_by="period_start")
-    if rebuild_day:
-        backfill(tables, table, [Period.half_month(rebuild_day)], rebuild=True)
-    backfill(tables, table, half_months(tables["tracking_log"]))
+    table = Table(spark, target_or_new(spark, target, "lastmile_backfill"), slice_by="period_start")
+    backfill(tables, table, rebuild_day=rebuild_day)
     if not table.exists:
         table.replace(_slice(tables, Period(FIRST_DAY, LAST_DAY)).where(F.lit(False)))
     return table.read()
 
 
-def publish_at_close(tables: Tables, table: Table, period: Period) -> None:
-    """Publish the table, sliced by day, from the scans that had arrived when `period` ended."""
+def publish_at_close(tables: Tables, table: Table, first_publication: Table, period: Period) -> None:
+    """Publish the table, sliced by day, from the scans that had arrived when `period` ended, and keep a copy."""
     on_time = tables["tracking_log"].where(F.col("ingest_time").cast("date") <= period.last_day)
     rows = productivity(ChainMap({"tracking_log": on_time}, tables), period)
-    table.replace(rows.withColumn("is_restated", F.lit(0)), period=str(period), first_publication=table.version + 1)
+    first_publication.replace(rows.withColumn("is_restated", F.lit(0)), period=str(period))
+    table.replace(first_publication.read(), period=str(period))
 
 
-def refresh(tables: Tables, table: Table, period: Period, since: date) -> list[date]:
+def refresh(tables: Tables, table: Table, first_publication: Table, period: Period, since: date) -> list[date]:
     """Recompute the days that scans ingested on or after `since` can have changed, and return those days."""
     days = _days_affected(period_log(tables, period), since)
     if days:
         rows = productivity(tables, period, days)
-        published = table.read(days, version=table.notes["first_publication"])
-        compared = lookup(rows, published, rows.columns, nulls_match=True)
+        compared = lookup(rows, first_publication.read(days), rows.columns, nulls_match=True)
         table.replace_slices(compared.withColumn("is_restated", F.coalesce("is_restated", F.lit(1))), days)
     return days
 
@@ -101,14 +110,15 @@ def lastmile_late_scan_refresh(
 ) -> DataFrame:
     """Bring a published productivity table up to date with late scans, and mark the restated rows.
 
-    Unless `target` holds this period's table, it is first published as it stood at the close. `is_restated`
-    is 1 on the rows which that publication didn't hold. Scans ingested before `since`, by default the day
-    after the period, are taken to be in the table already.
+    Unless `target` holds this period's table, it is first published as it stood at the close, and that publication is
+    kept as `<target>_at_close`. `is_restated` is 1 on the rows which it didn't hold. Scans ingested before `since`, by
+    default the day after the period, are taken to be in the table already.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
-    table = Table(spark, output_path(spark, target, "lastmile_refresh"), slice_by="status_date")
-    if table.notes.get("period") != str(period):
-        publish_at_close(tables, table, period)
+    target = target_or_new(spark, target, "lastmile_refresh").rstrip("/")
+    table, first_publication = (Table(spark, name, slice_by="status_date") for name in (target, f"{target}_at_close"))
+    if not table.notes.get("period") == first_publication.notes.get("period") == str(period):
+        publish_at_close(tables, table, first_publication, period)
         since = None
-    refresh(tables, table, period, since or last_day + timedelta(days=1))
+    refresh(tables, table, first_publication, period, since or last_day + timedelta(days=1))
     return table.read()

@@ -14,8 +14,8 @@ from hubtally.periods import AS_OF, DASHBOARD_START
 from hubtally.plans.marketplace.accounts import good_accounts, in_good_standing, registrations, snapshot_before
 from hubtally.plans.marketplace.orders import first_orders, is_first_order, purchases
 from hubtally.plans.marketplace.visitors import user_days
-from hubtally.sources.scratch import Scratch, output_path
-from hubtally.sources.tables import Table, publish
+from hubtally.sources.scratch import Scratch
+from hubtally.sources.tables import Table, publish, target_or_new, target_within
 from hubtally.sources.warehouse import Source, Tables, Warehouse
 
 METRICS = ["daily_new_buyer", "daily_buyer", "daily_seller", "daily_new_user", "a1_user_count"]
@@ -28,14 +28,16 @@ def dashboard(tables: Tables, as_of: date, first_day: date = DASHBOARD_START) ->
     is_shown = F.col("grass_date") >= first_day
     # Standing and first order are put together per user, so that the purchases are joined only once.
     buyers = good_accounts(snapshot).join(first_orders(tables), "userid", "left")
-    trade = (
+    # A purchase is shuffled once for its buyer, who carries the mark of being new, and once for its shop.
+    parties = (
         salted_lookup(purchases(tables).where(is_shown), buyers, ["userid"], "inner")
-        .groupBy("grass_date")
-        .agg(
-            F.count_distinct(F.when(is_first_order(), F.col("userid"))).alias("daily_new_buyer"),
-            F.count_distinct("userid").alias("daily_buyer"),
-            F.count_distinct("shopid").alias("daily_seller"),
-        )
+        .groupingSets([["grass_date", "userid"], ["grass_date", "shopid"]], "grass_date", "userid", "shopid")
+        .agg(F.bool_or(is_first_order()).alias("is_new"))
+    )
+    trade = parties.groupBy("grass_date").agg(
+        F.count(F.when(F.col("is_new"), F.col("userid"))).alias("daily_new_buyer"),
+        F.count("userid").alias("daily_buyer"),
+        F.count("shopid").alias("daily_seller"),
     )
     signups = registrations(snapshot).withColumnRenamed("registration_date", "grass_date").where(is_shown)
     visits = in_good_standing(user_days(tables["active_users"].where(is_shown)), snapshot)
@@ -72,23 +74,22 @@ def dashboard_restatement(
     """Replace the stored dashboard with today's, and list the past figures that moved.
 
     Figures move when accounts are blocked, restored or removed. The dashboard is `<target>/dashboard`, first
-    published as of the day before if it isn't there; `<target>/restatements` keeps the moves of each day.
+    published as of the day before if it isn't there. `previous_dashboard` beside it is the one that it has replaced, and
+    `restatements` keeps the moves of each day.
     """
-    tables = Warehouse(spark, source)
-    folder = output_path(spark, target, "dashboard_restatement")
-    stored = Table(spark, f"{folder}/dashboard")
-    restatements = Table(spark, f"{folder}/restatements", slice_by="as_of")
+    tables, place = Warehouse(spark, source), target_or_new(spark, target, "dashboard_restatement")
+    stored, previous = (Table(spark, target_within(place, name)) for name in ("dashboard", "previous_dashboard"))
+    restatements = Table(spark, target_within(place, "restatements"), slice_by="as_of")
     if not stored.exists:
         stored.replace(dashboard(tables, as_of - timedelta(days=1)))
 
     # A second run on the same day compares with the same earlier dashboard as the first.
-    notes = stored.notes
-    earlier = notes["compared_with"] if notes.get("as_of") == as_of.isoformat() else stored.version
+    if stored.notes.get("as_of") != as_of.isoformat():
+        previous.replace(stored.read())
     with Scratch(spark) as scratch:
         new = scratch.save(dashboard(tables, as_of))
-        moves = moved_figures(stored.read(version=earlier), new)
-        restatements.replace_slices(moves.withColumn("as_of", F.lit(as_of)), [as_of])
-        stored.replace(new, as_of=as_of.isoformat(), compared_with=earlier)
+        restatements.replace_slices(moved_figures(previous.read(), new).withColumn("as_of", F.lit(as_of)), [as_of])
+        stored.replace(new, as_of=as_of.isoformat())
     return restatements.read([as_of]).drop("as_of")
 
 

@@ -14,10 +14,12 @@ from hubtally.plans.lastmile.report import productivity
 from hubtally.plans.marketplace.dashboard import dashboard
 from hubtally.plans.roster.attendance import driver_day_duplicate_flags
 from hubtally.plans.roster.changes import change_tags
-from hubtally.sources.scratch import output_path
-from hubtally.sources.tables import Table
+from hubtally.sources.schemas import SCHEMAS
+from hubtally.sources.tables import Table, target_or_new, target_within
 from hubtally.sources.warehouse import Source, Warehouse, read_table, validate
 
+REPORT_SOURCES = [name for name in SCHEMAS if name != "return_pickup_log"]
+
 
 @dataclass(frozen=True)
 class Report:
@@ -50,11 +52,12 @@ def nightly_report_run(
 ) -> DataFrame:
     """Check the sources, publish the four report tables under `target`, and return the run record.
 
-    The record, `<target>/run_record`, gains a line as each job finishes. A restart with the same parameters
-    skips finished jobs; another `run_id` makes them run again. A failed job leaves its earlier table in place.
+    The target is a folder or `catalog:<database>`. The record, `run_record`, gains a line as each job finishes. A
+    restart with the same parameters skips finished jobs; another `run_id` makes them run again. A failed job leaves its
+    earlier table in place.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
-    validate(spark, source, tables)
+    validate(spark, source, REPORT_SOURCES)
     roster = read_table(spark, source, "driver_days", as_stored=True)
     reports = [
         Report("lastmile_productivity_report", "status_date", lambda: productivity(tables, period)),
@@ -62,11 +65,11 @@ def nightly_report_run(
         Report("driver_change_tags", "status_date", lambda: change_tags(roster)),
         Report("driver_day_duplicate_flags", "status_date", lambda: driver_day_duplicate_flags(spark, source)),
     ]
-    folder = output_path(spark, target, "nightly_reports")
+    place = target_or_new(spark, target, "nightly_reports")
     run = [str(parameter) for parameter in (source, first_day, last_day, as_of, run_id)]
-    record = Table(spark, f"{folder}/run_record")
+    record = Table(spark, target_within(place, "run_record"))
     for report in reports:
-        table = Table(spark, f"{folder}/{report.name}")
+        table = Table(spark, target_within(place, report.name))
         is_published = table.notes.get("run") == run
         if not is_published:
             table.replace(report.compute(), run=run)

@@ -125,7 +125,7 @@ def lastmile_double_counted_parcels(
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
     deliveries = driver_scans(tables, period, rules.DELIVERED).select(*SCAN_GRAIN).distinct()
-    scans = materialise(_aspects(describe_drivers(deliveries, tables, period), SCAN_ASPECTS))
+    scans = materialise(_aspects(describe_drivers(deliveries, driver_profiles(tables, period), tables), SCAN_ASPECTS))
     orders = _aspects(describe_hubs(standard_orders(tables).distinct(), tables), ORDER_ASPECTS)
     sides = scans.unionByName(orders, allowMissingColumns=True)
     sizes = sides.groupBy("shipment_id").agg((F.count("dates") * F.count("parcel_hubs")).alias("detail_rows"))

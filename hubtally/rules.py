@@ -20,11 +20,25 @@ FEEDING_ASSIGNED = (50,)
 FED = (137,)
 ARRIVED_AT_HUB = (1,)
 ATTEMPT_FAILED = (5,)
-RECEIVED = (8,)
 SENT_BACK = (10,)
 FEEDING = FEEDING_ASSIGNED + FED
 DRIVER_WORK = ASSIGNED + DELIVERED + FEEDING
 
+# Scan statuses of the log of returns and pick-ups. A return goes to the seller (rts) or is made on the spot (ros).
+RETURN_ASSIGNED = (201,)
+RETURNED = (202,)
+RETURN_FAILED = (203,)
+RETURN_AND_PICKUP_STEPS = {
+    "rts_assigned": RETURN_ASSIGNED,
+    "rts_success": RETURNED,
+    "pick_up_from_seller_assigned": (211,),
+    "pick_up_from_seller_success": (212,),
+    "pick_up_from_buyer_assigned": (221,),
+    "pick_up_from_buyer_success": (222,),
+    "ros_assigned": (231,),
+    "ros_success": (232,),
+}
+
 UNKNOWN_USER = 0
 CENTRAL_SORTING_SITE = 100
 STANDARD_CHANNEL = 1

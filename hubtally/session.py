@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and iterative jobs run the same plans over and over, and these have more parts than Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few months of daily slices is quicker done directly than by a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,6 +15,10 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or a subfolder exists."""
+        return self._files.exists(self._locate(name))
+
     def names(self, subfolder: str) -> list[str]:
         """What `subfolder` holds, in sorted order; nothing if it doesn't exist."""
         path = self._locate(subfolder)
@@ -41,10 +45,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def move_if_there(self, name: str, new_name: str) -> None:
-        """Rename something that the caller may have created in this run."""
-        path = self._locate(name)
-        if self._files.exists(path) and not self._files.rename(path, self._locate(new_name)):
+    def create(self, name: str) -> None:
+        """Create a subfolder, unless it is there."""
+        self._files.mkdirs(self._locate(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or a subfolder."""
+        if not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"can't move {self.path}/{name} to {new_name}")
 
     def remove(self, name: str) -> None:

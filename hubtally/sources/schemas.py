@@ -96,6 +96,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
     "active_users": {"user_id": "bigint", "grass_date": "date", "platform": "string"},
 }
+# Returns and pick-ups are scanned like deliveries, so the two logs can be read as one.
+SCHEMAS["return_pickup_log"] = SCHEMAS["tracking_log"]
 
 
 def ddl(table: str) -> str:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hubtally.sources.files import Folder
 from hubtally.sources.warehouse import CATALOG_PREFIX
 
+_enclosing_scratch: ContextVar[Scratch | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -62,6 +67,17 @@ class Scratch:
             self._folder.remove(self._made.pop(0))
 
 
+@contextmanager
+def self_contained(spark: SparkSession) -> Iterator[Scratch]:
+    """A block from which no DataFrame escapes, so that whatever is materialised in it can be removed at its end."""
+    with Scratch(spark) as scratch:
+        token = _enclosing_scratch.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _enclosing_scratch.reset(token)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them for the rest of the application."""
-    return Scratch(rows.sparkSession).save(rows)
+    """Compute `rows` once and keep them until the enclosing `self_contained` block or the application ends."""
+    return (_enclosing_scratch.get() or Scratch(rows.sparkSession)).save(rows)

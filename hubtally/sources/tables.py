@@ -1,18 +1,17 @@
-"""Publishing results as Parquet so that a failed job never damages what readers see.
+"""Publishing results as ordinary Parquet folders or catalog tables, so that a failed job leaves the earlier rows.
 
-Each write goes to a new folder, and only then is a numbered pointer file added that lists the live folders:
+New files are written under `_staged`, where readers don't look, and are then swapped in by renaming:
 
-    <path>/write=v3-<id>/[<slice column>=<value>/]part-*.parquet
-    <path>/_pointers/00000003.json
+    <path>/[<slice column>=<value>/]part-*.parquet    the current rows, and nothing else
+    <path>/_replaced/<write>/                         what a write has displaced from earlier runs
 
-A table has one writer at a time.
+A table has one writer at a time. A swap that a stop has cut short is finished when the table is next used.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter, deque
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -21,60 +20,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hubtally.sources.catalog import CatalogEntry
 from hubtally.sources.files import Folder
 from hubtally.sources.scratch import output_path
 from hubtally.sources.warehouse import CATALOG_PREFIX
 
-# A long-running writer removes its own replaced files after this many further writes.
-GRACE_WRITES = 8
-
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
-_PACKED = "-packed"
+_ABOUT, _PENDING_SWAP = "_about.json", "_swap.json"
 
 # Slices by their dates, as such or as ISO text.
 Slices = Sequence[date | str | None]
 
 
 class Table:
-    """A published table, optionally cut into replaceable slices by the date column `slice_by`.
+    """A writer's handle on the table at `target`, which is a path or `catalog:<database>.<name>`.
 
-    Every write can carry `notes`, such as a job's progress, which become visible together with its rows.
+    The table may be partitioned into replaceable slices by the date column `slice_by`. Every write can carry `notes`,
+    such as a job's progress, which are swapped in together with its rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None) -> None:
-        self.spark = spark
-        self.slice_by = slice_by
-        self._folder = Folder(spark, path)
+    def __init__(self, spark: SparkSession, target: str, slice_by: str | None = None, sort_by: Sequence[str] = ()) -> None:
+        self.spark, self.slice_by, self.sort_by = spark, slice_by, sort_by
+        self._entry = CatalogEntry(spark, target) if str(target).startswith(CATALOG_PREFIX) else None
+        self._folder = Folder(spark, self._entry.location if self._entry else target)
         self._made: set[str] = set()
-        self._replaced: deque[set[str]] = deque()
-
-    @property
-    def version(self) -> int:
-        """The number of finished writes."""
-        pointers = [name for name in self._folder.names("_pointers") if name.endswith(".json")]
-        return int(pointers[-1].removesuffix(".json")) if pointers else 0
 
     @property
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.version > 0
+        return "schema" in self._about()
 
     @property
     def notes(self) -> dict[str, Any]:
         """What the writers have noted since the table was last replaced as a whole."""
-        return self._pointer()["notes"]
+        return self._about()["notes"]
 
-    def read(self, slices: Slices | None = None, version: int | None = None) -> DataFrame:
-        """The rows of all or some slices, now or at an earlier `version`."""
-        pointer = self._pointer(version)
-        if not pointer["version"]:
+    def read(self, slices: Slices | None = None) -> DataFrame:
+        """The rows of all or some slices, with the columns in the order in which they were written."""
+        about = self._about()
+        if "schema" not in about:
             raise FileNotFoundError(f"no table has been published at {self._folder.path}")
-        folders = pointer["folders"] if slices is None else _in_slices(pointer["folders"], slices)
-        return self._read(pointer, folders)
-
-    def paths(self, version: int | None = None) -> list[str]:
-        """The Parquet folders that make up the table, for other engines to read and for clean-ups to spare."""
-        return [f"{self._folder.path}/{folder}" for folder in self._pointer(version)["folders"]]
+        schema = StructType.fromJson(about["schema"])
+        names = [""] if slices is None else sorted(self._slice_folders(slices) & set(self._folder.names("")))
+        if not names:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*[f"{self._folder.path}/{name}" for name in names])
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
     def slices_of(self, rows: DataFrame) -> Slices:
         """The slices that `rows` belong to: at most one value per calendar day."""
@@ -82,113 +74,90 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table, whether or not it exists."""
-        self._write(self._pointer(), rows, [], notes)
+        self._finish_swap()
+        self._write(rows, {name for name in self._folder.names("") if not name.startswith(("_", "."))}, notes)
 
     def replace_slices(self, rows: DataFrame, slices: Slices, **notes: Any) -> None:
         """Make `rows` the content of `slices`, emptying those that get none. Other slices aren't touched."""
-        current = self._pointer()
-        if current["slice_by"] != self.slice_by:
+        about = self._about()
+        if about["slice_by"] != self.slice_by:
             raise ValueError(f"the table at {self._folder.path} isn't sliced by {self.slice_by}")
-        kept = set(current["folders"]) - set(_in_slices(current["folders"], slices))
-        self._write(current, rows, sorted(kept), {**current["notes"], **notes})
+        self._write(rows, self._slice_folders(slices), {**about["notes"], **notes})
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         self.replace_slices(rows, [])
 
-    def pack(self, max_pieces: int) -> None:
-        """Join a slice's loose pieces once it has more than `max_pieces`. No row is packed twice."""
-        current = self._pointer()
-        loose = [folder for folder in current["folders"] if _PACKED not in folder]
-        crowded = [value for value, pieces in Counter(map(_slice_of, loose)).items() if pieces > max_pieces]
-        if joined := _in_slices(loose, crowded):
-            kept = sorted(set(current["folders"]) - set(joined))
-            self._write(current, self._read(current, joined), kept, current["notes"], suffix=_PACKED)
-
-    def _read(self, pointer: dict[str, Any], folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(pointer["schema"])
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
-
-    def _pointer(self, version: int | None = None) -> dict[str, Any]:
-        version = version or self.version
-        if not version:
-            return {"version": 0, "slice_by": self.slice_by, "folders": [], "notes": {}}
-        return json.loads(self._folder.read_text(_pointer_name(version)))
-
-    def _write(
-        self, current: dict[str, Any], rows: DataFrame, kept: list[str], notes: dict[str, Any], suffix: str = ""
-    ) -> None:
-        version = current["version"] + 1
-        name = f"write=v{version}-{uuid.uuid4().hex[:12]}{suffix}"
-        written = self._write_files(rows, name)
-        pointer = {
-            "version": version,
-            "slice_by": self.slice_by,
-            "folders": kept + written,
-            "notes": notes,
-            "schema": rows.schema.jsonValue(),
-        }
-        self._folder.create_text(_pointer_name(version), json.dumps(pointer))
-
-        self._made.update(written or [name], [_pointer_name(version)])
-        self._retire({*current["folders"], _pointer_name(version - 1), name} - set(pointer["folders"]))
-
-    def _retire(self, unused: set[str]) -> None:
-        """Queue those of the `unused` names that this object has made, and remove the ones whose grace is over."""
-        self._replaced.append(unused & self._made)
-        if len(self._replaced) <= GRACE_WRITES:
-            return
-        for name in self._replaced.popleft():
-            self._made.remove(name)
-            write = name.partition("/")[0]
-            is_last_of_write = write != "_pointers" and not any(other.startswith(write) for other in self._made)
-            self._folder.remove(write if is_last_of_write else name)
-
-    def _write_files(self, rows: DataFrame, name: str) -> list[str]:
-        path = f"{self._folder.path}/{name}"
+    def _slice_folders(self, slices: Slices) -> set[str]:
+        return {f"{self.slice_by}={_NULL_SLICE if value is None else value}" for value in slices}
+
+    def _about(self) -> dict[str, Any]:
+        self._finish_swap()
+        if not self._folder.holds(_ABOUT):
+            return {"slice_by": self.slice_by, "notes": {}}
+        return json.loads(self._folder.read_text(_ABOUT))
+
+    def _write(self, rows: DataFrame, outgoing: set[str], notes: dict[str, Any]) -> None:
+        write = uuid.uuid4().hex
+        staged, replaced = f"_staged/{write}", f"_replaced/{write}"
+        about = {"slice_by": self.slice_by, "notes": notes, "schema": rows.schema.jsonValue()}
+        self._write_files(rows, f"{self._folder.path}/{staged}")
+        self._folder.create_text(f"{staged}/{_ABOUT}", json.dumps(about))
+
+        present = set(self._folder.names(""))
+        outgoing = (outgoing | {_ABOUT}) & present
+        incoming = []
+        for name in set(self._folder.names(staged)) - {"_SUCCESS"}:
+            joins_slice = name in present - outgoing
+            incoming += [f"{name}/{file}" for file in self._folder.names(f"{staged}/{name}")] if joins_slice else [name]
+        moves = [(name, f"{replaced}/{name}") for name in outgoing] + [(f"{staged}/{name}", name) for name in incoming]
+        self._folder.create_text(_PENDING_SWAP, json.dumps({"moves": moves, "replaced": replaced}))
+        self._finish_swap()
+
+        # Only what this object has written itself is ever removed, which keeps a long-running stream tidy.
+        own = [replaced] if outgoing <= self._made else [f"{replaced}/{name}" for name in outgoing & self._made]
+        for name in [staged, *own]:
+            self._folder.remove(name)
+        self._made = {name for name in self._made - outgoing | set(incoming) if "/" not in name}
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
         if not self.slice_by:
             rows.write.parquet(path)
-            return [name]
+            return
         # Rebalancing gives a small slice one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.slice_by).write.partitionBy(self.slice_by).parquet(path)
-        return [f"{name}/{part}" for part in self._folder.names(name) if part.startswith(f"{self.slice_by}=")]
+        arranged = rows.hint("rebalance", self.slice_by).sortWithinPartitions(self.slice_by, *self.sort_by)
+        arranged.write.partitionBy(self.slice_by).parquet(path)
+
+    def _finish_swap(self) -> None:
+        """Make the moves that a finished write has listed. Each has a destination of its own, so none is made twice."""
+        if not self._folder.holds(_PENDING_SWAP):
+            return
+        swap = json.loads(self._folder.read_text(_PENDING_SWAP))
+        self._folder.create(swap["replaced"])
+        for name, new_name in swap["moves"]:
+            if not self._folder.holds(new_name):
+                self._folder.move(name, new_name)
+        if self._entry:
+            about = json.loads(self._folder.read_text(_ABOUT))
+            self._entry.register(StructType.fromJson(about["schema"]), about["slice_by"])
+        self._folder.move(_PENDING_SWAP, f"{swap['replaced']}/{_PENDING_SWAP}")
 
 
 def publish(rows: DataFrame, target: str | None, label: str = "table") -> DataFrame:
     """Replace the table at `target` with `rows` and return what was written.
 
-    `target` is a path or `catalog:<database>.<name>`, which puts the files in the database's folder and points a
-    view of that name at them. Without one, the table goes to a new place named after `label` in the shared folder.
+    Without a target, the table goes to a new place named after `label` in the shared folder.
     """
-    spark = rows.sparkSession
-    if not str(target).startswith(CATALOG_PREFIX):
-        table = Table(spark, output_path(spark, target, label))
-        table.replace(rows)
-        return table.read()
-    database, name = target.removeprefix(CATALOG_PREFIX).split(".")
-    table = Table(spark, f"{spark.catalog.getDatabase(database).locationUri}/{name}_versions")
+    table = Table(rows.sparkSession, target_or_new(rows.sparkSession, target, label))
     table.replace(rows)
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{table.paths()[0]}`")
-    return spark.table(f"`{database}`.`{name}`")
-
-
-def read_published(spark: SparkSession, source: str, *, version: int | None = None) -> DataFrame:
-    """Read a table that a job has published at `source`, as it is now or was at an earlier `version`."""
-    return Table(spark, source).read(version=version)
-
-
-def _pointer_name(version: int) -> str:
-    return f"_pointers/{version:08d}.json"
+    return table.read()
 
 
-def _slice_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def target_or_new(spark: SparkSession, target: str | None, label: str) -> str:
+    """`target`, in a folder or the catalog, or else a new place in the shared folder."""
+    return str(target) if target else output_path(spark, None, label)
 
 
-def _in_slices(folders: list[str], slices: Slices) -> list[str]:
-    wanted = {_NULL_SLICE if value is None else str(value) for value in slices}
-    return [folder for folder in folders if _slice_of(folder) in wanted]
+def target_within(place: str, name: str) -> str:
+    """The target of the table `name` in a folder or in `catalog:<database>`."""
+    return f"{place}.{name}" if place.startswith(CATALOG_PREFIX) else f"{place}/{name}"

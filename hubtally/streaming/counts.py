@@ -19,6 +19,7 @@ from hubtally.plans.lastmile.detail import standard_orders
 from hubtally.plans.lastmile.report import DELIVERED_COUNTS, DELIVERY_STEPS
 from hubtally.plans.marketplace.accounts import in_good_standing, snapshot_before
 from hubtally.plans.marketplace.orders import purchases
+from hubtally.sources.scratch import Scratch
 from hubtally.sources.tables import Table
 from hubtally.sources.warehouse import Source, Tables
 from hubtally.streaming.job import StreamJob
@@ -65,6 +66,22 @@ class DriverDayCounts(CountingJob):
     group = ("status_date", "driver_id")
     identity = ("shipment_id", "measure")
 
+    def __init__(self, spark: SparkSession, source: Source, target: str | None = None) -> None:
+        super().__init__(spark, source, target)
+        self._scratch = Scratch(spark)
+        self._sizes: DataFrame | None = None
+        self._order_files: set[str] = set()
+
+    def parcel_sizes(self) -> DataFrame:
+        """Each parcel's distinct sizes. The orders are reduced once, and again only when their files change."""
+        orders = standard_orders(self.tables)
+        if (files := set(orders.inputFiles())) != self._order_files or self._sizes is None:
+            size = F.coalesce(*[F.when(F.col("bulky_type") == code, name) for name, code in SIZES.items()])
+            self._sizes = self._scratch.save(orders.select("shipment_id", size.alias("size")).distinct())
+            self._order_files = files
+            self._scratch.discard(keep=1)
+        return self._sizes
+
     def select(self, streams: Tables) -> DataFrame:
         step = F.coalesce(*[F.when(rules.has_status(codes), name) for name, codes in DELIVERY_STEPS.items()])
         scans = streams["tracking_log"].where(
@@ -75,10 +92,7 @@ class DriverDayCounts(CountingJob):
         )
 
     def facts(self, batch: DataFrame) -> DataFrame:
-        parcels = batch.select("shipment_id").distinct()
-        orders = salted_lookup(standard_orders(self.tables), parcels, ["shipment_id"], "left_semi")
-        size = F.coalesce(*[F.when(F.col("bulky_type") == code, name) for name, code in SIZES.items()])
-        sizes = orders.select("shipment_id", size.alias("size")).distinct()
+        sizes = filter_by_keys(self.parcel_sizes(), batch.select("shipment_id").distinct(), "left_semi")
         sized = salted_lookup(batch, sizes, ["shipment_id"], "inner")
         # An unweighed parcel's measure names no count, but still gives its driver-day a row.
         return sized.selectExpr(*self.group, "day", "shipment_id", "concat_ws('_', step, size) AS measure")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -14,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hubtally.functions.flags import flag
 from hubtally.sources.files import Folder
 from hubtally.sources.schemas import ddl
-from hubtally.sources.scratch import Scratch, output_path
-from hubtally.sources.warehouse import Source, Tables, Warehouse, table_path
+from hubtally.sources.scratch import output_path, self_contained
+from hubtally.sources.warehouse import Source, Tables, Warehouse
 
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 10_000
@@ -75,27 +74,43 @@ class StreamJob(ABC):
         return self.result()
 
     def replay(self, batches: int = REPLAY_BATCHES) -> None:
-        """Stream the source's own tables in about so many `batches`; where they lie, if they have enough files."""
-        paths = {feed: table_path(self.source, feed) for feed in self.feeds}
-        files = [len(self.tables[feed].inputFiles()) if path else 0 for feed, path in paths.items()]
-        if min(files) >= max(batches, 2):
-            self._follow(paths, min(math.ceil(max(files) / batches), FILES_PER_BATCH)).awaitTermination()
-        else:
-            self._replay_in_deliveries(batches)
+        """Stream the source's own tables in so many `batches`, in the order in which their rows arrived.
 
-    def _replay_in_deliveries(self, count: int) -> None:
-        """Cut the tables up by time of arrival, and resume the stream each time that a part has landed."""
-        with Scratch(self.spark) as scratch:
-            yard = Folder(self.spark, scratch.new_path())
+        The batches are laid out once under `<target>/replay`, so a restart takes up the one that was under way. A history
+        that has been replayed to its end isn't replayed again, unless rows have been added to it.
+        """
+        history = _name_of(str([self._extent(feed) for feed in self.feeds]))
+        yard = Folder(self.spark, f"{self.folder}/replay/{history}")
+        if yard.holds("finished"):
+            return
+        if laid_out_now := not yard.holds("batches"):
+            self._lay_out(yard, batches)
+        waiting = {(name, feed) for feed in self.feeds for name in yard.names(f"batches/waiting/{feed}")}
+        paths = {feed: f"{yard.path}/batches/{feed}/*" for feed in self.feeds}
+
+        if not laid_out_now:
+            self._follow(paths).awaitTermination()
+        for number in sorted({int(name.partition("=")[2]) for name, _ in waiting if "=" in name}) or [0]:
             for feed in self.feeds:
-                rows = _number_deliveries(self.tables[feed].drop(*self.unused_columns), ARRIVAL[feed], count)
-                rows.write.partitionBy("delivery").parquet(f"{yard.path}/waiting/{feed}")
-                # An empty file opens the feed, so that even a source without rows gives a batch and tables.
-                rows.drop("delivery").limit(0).write.parquet(f"{yard.path}/{feed}/opening")
-            for delivery in range(count):
-                for feed in self.feeds:
-                    yard.move_if_there(f"waiting/{feed}/delivery={delivery}", f"{feed}/{delivery}")
-                self._follow({feed: f"{yard.path}/{feed}/*" for feed in self.feeds}).awaitTermination()
+                if (f"delivery={number}", feed) in waiting:
+                    yard.move(f"batches/waiting/{feed}/delivery={number}", f"batches/{feed}/{number}")
+            self._follow(paths).awaitTermination()
+        yard.create_text("finished", "")
+        if laid_out_now:
+            yard.remove("batches")
+
+    def _extent(self, feed: str) -> tuple:
+        return tuple(self.tables[feed].select(F.count("*"), F.max(F.expr(ARRIVAL[feed]))).first())
+
+    def _lay_out(self, yard: Folder, count: int) -> None:
+        """Cut the tables up by time of arrival into `batches`, which appears whole or not at all."""
+        draft = f"draft-{uuid.uuid4().hex}"
+        for feed in self.feeds:
+            rows = _number_deliveries(self.tables[feed].drop(*self.unused_columns), ARRIVAL[feed], count)
+            rows.write.partitionBy("delivery").parquet(f"{yard.path}/{draft}/waiting/{feed}")
+            # An empty file opens the feed, so that even a source without rows gives a batch and tables.
+            rows.drop("delivery").limit(0).write.parquet(f"{yard.path}/{draft}/{feed}/opening")
+        yard.move(draft, "batches")
 
     def _follow(
         self, paths: Mapping[str, str], max_files: int = FILES_PER_BATCH, every: str | None = None
@@ -107,15 +122,19 @@ class StreamJob(ABC):
         writer = self.select(Warehouse(self.spark, streams)).writeStream.foreachBatch(self._absorb_staged)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # Progress is a list of files seen, so each set of paths has its own.
-        origin = uuid.uuid5(uuid.NAMESPACE_URL, " ".join(paths.values())).hex
+        origin = _name_of(" ".join(paths.values()))
         return writer.option("checkpointLocation", f"{self.folder}/progress/{origin}").start()
 
     def _absorb_staged(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is read several times. Written once, it also has a size by which Spark can plan its joins.
-        with Scratch(self.spark) as scratch:
+        with self_contained(self.spark) as scratch:
             self.absorb(scratch.save(batch))
 
 
+def _name_of(text: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_URL, text).hex
+
+
 def _number_deliveries(rows: DataFrame, arrival: str, count: int) -> DataFrame:
     """Add `delivery`, which cuts `rows` by `arrival` into `count` successive parts of about equal size."""
     moment = F.expr(arrival)

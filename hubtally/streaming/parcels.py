@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally import rules
-from hubtally.functions.clock import HOUR, filing_date, week_start
+from hubtally.functions.clock import HOUR, filing_date
 from hubtally.functions.flags import filled, flag
 from hubtally.operators.aggregates import least_row
 from hubtally.operators.joins import lookup
@@ -69,7 +69,7 @@ class LatestStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None = None) -> None:
         super().__init__(spark, source, target)
-        self.parcels = Table(spark, f"{self.folder}/parcels", slice_by="week")
+        self.parcels = Table(spark, f"{self.folder}/parcels", slice_by="day", sort_by=PARCEL)
 
     def select(self, streams: Tables) -> DataFrame:
         scans = streams["tracking_log"].where(rules.in_market() & filled("shipment_id", "status", "ctime"))
@@ -87,7 +87,7 @@ class LatestStatus(StreamJob):
     @staticmethod
     def _latest(scans: DataFrame) -> DataFrame:
         parcels = scans.groupBy(*PARCEL).agg(F.max("latest").alias("latest"), F.max("located").alias("located"))
-        return parcels.withColumn("week", week_start(filing_date("latest.ctime")))
+        return parcels.withColumn("day", filing_date("latest.ctime"))
 
 
 class AssignmentMatch(StreamJob):

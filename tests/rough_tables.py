@@ -9,6 +9,7 @@ from tests.support import connect
 
 NEVER_NULL = {
     "tracking_log": ("log_id", "grass_date", "ingest_time"),
+    "return_pickup_log": ("log_id", "grass_date", "ingest_time"),
     "delivery_orders": ("shipment_id",),
     "user_snapshots": ("user_id", "grass_date"),
     "order_items": ("order_id", "item_id"),
@@ -17,9 +18,11 @@ NEVER_NULL = {
     "active_users": ("grass_date",),
 }
 
-# In each of these columns, a third of the rows get its commonest value.
+# In each of these columns, a third of the rows get its commonest value. The hot parcel is the same in all tables.
 HOT_COLUMNS = {
     "tracking_log": ("shipment_id", "content_station_id"),
+    "delivery_orders": ("shipment_id",),
+    "return_pickup_log": ("shipment_id",),
     "driver_days": ("driver_name",),
     "agency_transfers": ("driver_id",),
     "order_items": ("buyer_id",),
@@ -46,10 +49,18 @@ def _damaged(table: str) -> str:
 
 
 def _damaged_column(table: str, column: str) -> str:
-    value, draw = column, f"md5_number_lower(t::VARCHAR || '{column}')"
+    value, draw = column, _draw(column)
+    if column == "dest_station_id":
+        # The reports have a row for each hub of the hot parcel, so it gets few enough for the results to be compared.
+        value = f"IF({_draw('shipment_id')} % 3 = 0, 100 + {column} % 3, {column})"
     if column in HOT_COLUMNS.get(table, ()):
-        commonest = f"SELECT {column} FROM {table} GROUP BY ALL ORDER BY count({column}) DESC, {column} LIMIT 1"
+        origin = "tracking_log" if column == "shipment_id" else table
+        commonest = f"SELECT {column} FROM {origin} GROUP BY ALL ORDER BY count({column}) DESC, {column} LIMIT 1"
         value = f"IF({draw} % 3 = 0, ({commonest}), {column})"
     if column not in NEVER_NULL.get(table, ()):
         value = f"IF({draw} % 31 = 0, NULL, {value})"
     return f"{value} AS {column}"
+
+
+def _draw(column: str) -> str:
+    return f"md5_number_lower(t::VARCHAR || '{column}')"

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -116,9 +114,13 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str | Pat
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; once the result has been fetched, as it was finally run."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+    return result._jdf.queryExecution().simpleString().split("\n+- == Initial Plan ==")[0]
+
+
+def files_of(folder: str | Path) -> set[str]:
+    """The Parquet files that a reader of `folder` sees. Every write gives its files new names."""
+    names = {path.relative_to(folder).as_posix() for path in Path(folder).rglob("part-*.parquet")}
+    return {name for name in names if not name.startswith("_")}
 
 
 def failing(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from hubtally.plans.quality.sources import source_key_audit
 from hubtally.plans.roster.attendance import driver_day_deduplicate, driver_day_duplicate_flags
 from hubtally.plans.roster.changes import driver_change_tags
 from hubtally.plans.roster.drivers import driver_identity_clusters
-from hubtally.sources.tables import read_published
 from tests.support import MIDNIGHT, day, driver, rows_of, scan, source
 
 YESTERDAY = date(2022, 3, 31)
@@ -128,7 +127,7 @@ def test_roster_rows_without_a_key_are_quarantined(spark, tmp_path):
     rows = [known | {"agency": "A"}, known | {"agency": "a", "parcel_hub": "North"}, {"driver_id": 2}, {"driver_id": 2}]
     resolved = driver_day_deduplicate(spark, source(spark, driver_days=rows), target=tmp_path)
     assert rows_of(resolved, "agency", "source_rows", "conflicts") == [("a", 2, "agency")]
-    assert rows_of(read_published(spark, f"{tmp_path}/quarantine"), "driver_id") == [(2,), (2,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "driver_id") == [(2,), (2,)]
 
 
 def test_orders_with_unreadable_ids_stay_and_are_listed(spark, tmp_path):
@@ -136,7 +135,7 @@ def test_orders_with_unreadable_ids_stay_and_are_listed(spark, tmp_path):
     orders = [{"order_id": order_id, "final_price": Decimal(price)} for order_id, price in prices.items()]
     combined = all_orders_union(spark, source(spark, digital_orders=orders), target=tmp_path)
     assert rows_of(combined, "orderid") == [(7,), (None,)]
-    assert rows_of(read_published(spark, tmp_path), "order_id") == [("DP-8",)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "order_id") == [("DP-8",)]
 
 
 def test_bad_feeding_payloads_are_quarantined_once_with_their_state(spark, tmp_path):
@@ -150,4 +149,4 @@ def test_bad_feeding_payloads_are_quarantined_once_with_their_state(spark, tmp_p
     log = [scan("a", 50, content=content) for content in [*states, '{"pre_driver_id": 7}']]
     audit = feeding_payload_audit(spark, source(spark, tracking_log=log + log, driver_list=[driver()]), target=tmp_path)
     assert dict(rows_of(audit, "payload_state", "scans")) == dict.fromkeys([*states.values(), "ok"], 1)
-    assert rows_of(read_published(spark, tmp_path), "content", "payload_state") == sorted(states.items())
+    assert rows_of(spark.read.parquet(str(tmp_path)), "content", "payload_state") == sorted(states.items())

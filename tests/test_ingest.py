@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from hubtally.definitions import definition
+from hubtally.functions.clock import DAY
 from hubtally.jobs import JOBS
 from hubtally.plans.ingest.current_state import CurrentOrders, FirstOrders
 from hubtally.plans.ingest.histories import AgencyHistory, StatusHistory
@@ -14,7 +15,7 @@ from hubtally.plans.ingest.station_sheet import import_station_sheet
 from hubtally.sources.schemas import ddl
 from hubtally.sources.tables import Table
 from hubtally.sources.warehouse import read_table
-from tests.support import assert_matches_sql, day, failing, frame, rows_of, scan
+from tests.support import MIDNIGHT, assert_matches_sql, day, failing, files_of, frame, order, rows_of, scan
 
 
 def test_scan_files_load_once_and_unchanged(spark, tmp_path):
@@ -70,6 +71,20 @@ def test_orders_merge_in_any_order_twice_and_after_a_stop(spark, small_tables, t
     assert_matches_sql(orders.read(), definition("delivery_orders_upsert"), small_tables)
 
 
+def test_updating_old_and_new_orders_rewrites_only_their_days(spark, tmp_path):
+    def versions(*rows):
+        return frame(spark, ddl("delivery_orders"), [order(id_, g, mtime=MIDNIGHT + (n - 1) * DAY) for id_, g, n in rows])
+
+    orders = CurrentOrders(spark, tmp_path)
+    orders.merge(versions(*[(f"p{n:02}", 500, n) for n in range(1, 21)], ("neighbour", 500, 1)))
+    before = files_of(tmp_path)
+    # Two updates, a version that is older than the stored one, and one that is stored already.
+    orders.merge(versions(("p01", 600, 21), ("p20", 600, 20), ("p10", 600, 9), ("p05", 500, 5)))
+    assert {name.partition("/")[0] for name in before ^ files_of(tmp_path)} == {f"day={day(n)}" for n in (1, 20, 21)}
+    assert orders.read().count() == 21
+    assert rows_of(orders.read().where("chargeable_weight = 600"), "shipment_id") == [("p01",), ("p20",)]
+
+
 def test_an_earlier_order_filed_late_becomes_the_first(spark, tmp_path):
     firsts, schema = FirstOrders(spark, tmp_path), "userid bigint, create_time bigint, channel string"
     firsts.merge(frame(spark, schema, [(1, 50, "marketplace"), (2, 50, "digital"), (3, 50, "digital")]))

@@ -7,12 +7,16 @@ import pytest
 from hubtally.periods import Period
 from hubtally.plans.lastmile import upkeep
 from hubtally.plans.lastmile.detail import lastmile_scan_detail
-from hubtally.plans.lastmile.feeding import FED_COUNTS, first_feeding_records
-from hubtally.plans.lastmile.report import DELIVERED_COUNTS, lastmile_productivity_report
-from hubtally.plans.lastmile.returns import return_and_pickup_productivity
+from hubtally.plans.lastmile.feeding import FED_COUNTS, fed_counts_by_driver_day, first_feeding_records
+from hubtally.plans.lastmile.report import (
+    DELIVERED_COUNTS,
+    RESERVED_COUNTS,
+    lastmile_driver_day_totals,
+    lastmile_productivity_report,
+)
+from hubtally.plans.lastmile.returns import return_and_pickup_productivity, return_to_seller_reconciliation
 from hubtally.plans.lastmile.scans import lastmile_driver_scans
-from hubtally.sources.tables import Table
-from tests.support import MIDNIGHT, day, driver, order, rows_of, scan, source
+from tests.support import MIDNIGHT, day, driver, files_of, order, rows_of, scan, source
 
 LATE = datetime(2024, 10, 16)
 
@@ -113,11 +117,11 @@ def test_a_backfill_resumes_with_the_unfinished_slices(spark, tmp_path, monkeypa
     tables = source(spark, tracking_log=log, delivery_orders=[order("a")], driver_list=[driver()])
     compute, attempts = upkeep.productivity, []
 
-    def stop_at_second_slice(tables, period):
+    def stop_at_second_slice(tables, period, **options):
         attempts.append(period.first_day)
         if len(attempts) == 2:
             raise RuntimeError("stopped")
-        return compute(tables, period)
+        return compute(tables, period, **options)
 
     monkeypatch.setattr(upkeep, "productivity", stop_at_second_slice)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -141,34 +145,120 @@ def test_late_scans_restate_their_own_and_other_days(spark, tmp_path):
     ]
     orders = [order("a"), order("b")]
     tables = source(spark, tracking_log=log, delivery_orders=orders, driver_list=[driver(), driver(8)])
+    files = []
     for _ in range(2):
-        result = upkeep.lastmile_late_scan_refresh(spark, tables, target=tmp_path)
+        result = upkeep.lastmile_late_scan_refresh(spark, tables, target=tmp_path / "table")
+        files.append(files_of(tmp_path / "table" / f"status_date={day(1)}"))
         assert rows_of(result, "status_date", "driver_id", "delivered_success_non_bulky", "is_restated") == [
             (day(1), 7, 1, 0),
             (day(2), 7, 2, 1),
             (day(3), 7, 1, 0),
             (day(3), 8, 1, 1),
         ]
-    table = Table(spark, tmp_path)
-    assert table.read([day(1)]).inputFiles() == table.read([day(1)], version=1).inputFiles()
+    assert files[0] == files[1] != set()
+    at_close = spark.read.parquet(f"{tmp_path}/table_at_close")
+    assert rows_of(at_close, "status_date", "delivered_success_non_bulky") == [(day(n), 1) for n in (1, 2, 3)]
+
+
+def test_feeding_counts_for_drivers_who_are_active_on_any_day_under_each_name(spark):
+    tables = source(
+        spark,
+        tracking_log=[
+            scan("a", 4, grass_date=day(15)),
+            scan("a", 4, user_id=8, grass_date=day(16)),
+            scan("unordered", 4, user_id=9),
+            scan("a", 4, user_id=10),
+            *[scan(f"by {feeder}", 137, user_id=99, content=fed_by(feeder)) for feeder in (7, 7, 8, 9, 10)],
+            scan("unflagged", 50, user_id=99, content=fed_by(7), grass_date=day(2)),
+        ],
+        delivery_orders=[
+            *map(order, ("a", "by 7", "by 8", "by 9", "by 10")),
+            order("by 7", bulky_type=1, dest_station_id=2),
+            order("by 7", dest_station_id=3),
+            order("unflagged", bulky_type=None),
+        ],
+        driver_list=[driver(), driver(7, None, fms_vehicle_type="6WH"), driver(8), driver(9)]
+        + [driver(10, fms_vehicle_type="6WH")],
+    )
+    assert rows_of(fed_counts_by_driver_day(spark, tables)) == [
+        *[(day(1), 7, name, 0, 0, 1, 1) for name in ("Ana", None)],
+        *[(day(2), 7, name, 0, 0, 0, 0) for name in ("Ana", None)],
+    ]
+
+
+def test_totals_pay_a_parcel_once_and_credit_feeding_as_the_table_does(spark):
+    tables = source(
+        spark,
+        tracking_log=[
+            *[scan("reweighed", 4, content_station_id=station) for station in (1, 2)],
+            scan("reweighed", 137, user_id=8, content=fed_by(7)),
+            scan("reweighed", 50, user_id=8, content=fed_by(8)),
+        ],
+        delivery_orders=[order("reweighed", 9000), order("reweighed", 500, bulky_type=1, mtime=MIDNIGHT + 1)],
+        driver_list=[driver(), driver(agency="Zed"), driver(8, None)],
+    )
+    assert rows_of(lastmile_driver_day_totals(spark, tables)) == [
+        (day(1), 7, "Zed", 0, 0, 0, 1, 0, 0, 1, 0),
+        (day(1), 8, "Swift", 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
 
 
 def test_returns_and_pickups_fill_the_reserved_counts(spark):
-    log = [
-        scan("returned", 5, user_id=8, ctime=MIDNIGHT),
-        scan("returned", 5, ctime=MIDNIGHT + 1),
-        scan("returned", 10, user_id=900, ctime=MIDNIGHT + 2, grass_date=day(17)),
-        scan("retried", 5),
-        scan("collected", 8, order_path="[1]"),
-        scan("passing", 8, order_path="[2,1]"),
-        scan("from buyer", 61),
+    deliveries = [scan("retried", 5), scan("retried", 4), scan("returned", 10, user_id=8)]
+    returns = [
+        *[scan("returned", status, user_id=8, operator="") for status in (201, 203, 201, 202, 202)],
+        *[scan("heavy", status) for status in (211, 212, 221, 223)],
+        scan("retried", 232),
+        scan("retried", 231, tz_type="regional"),
+        scan("retried", 231, grass_date=day(16)),
+        scan("retried", 231, user_id=9, operator=None),
+    ]
+    tables = source(
+        spark,
+        tracking_log=deliveries,
+        return_pickup_log=returns,
+        delivery_orders=[order("retried"), order("returned"), order("heavy", 4000)],
+        driver_list=[driver(), driver(8), driver(9)],
+    )
+    result = return_and_pickup_productivity(spark, tables)
+    counts = DELIVERED_COUNTS + RESERVED_COUNTS
+    assert {row.driver_id: {name: row[name] for name in counts if row[name]} for row in result.collect()} == {
+        7: {
+            "delivered_success_non_bulky": 1,
+            "pick_up_from_seller_assigned_bulky": 1,
+            "pick_up_from_seller_success_bulky": 1,
+            "pick_up_from_buyer_assigned_bulky": 1,
+            "ros_success_non_bulky": 1,
+        },
+        8: {"rts_assigned_non_bulky": 1, "rts_success_non_bulky": 1},
+    }
+    assert result.dtypes == lastmile_productivity_report(spark, tables).dtypes
+
+
+def test_filling_the_reserved_counts_changes_no_other_figure(spark, medium_tables):
+    filled = return_and_pickup_productivity(spark, medium_tables)
+    report = lastmile_productivity_report(spark, medium_tables).drop(*RESERVED_COUNTS)
+    assert report.exceptAll(filled.drop(*RESERVED_COUNTS)).isEmpty()
+    assert set(rows_of(filled.drop(*RESERVED_COUNTS).exceptAll(report), *DELIVERED_COUNTS)) == {(0, 0, 0, 0)}
+    assert all(filled.groupBy().sum(*[name for name in RESERVED_COUNTS if "non_bulky" in name]).first())
+
+
+def test_each_parcel_on_its_way_back_gets_the_first_state_that_applies(spark):
+    sent = [scan(parcel, 10, grass_date=day(2)) for parcel in ("done", "waiting", "failed", "out", None)]
+    failure = scan("failed", 203, user_id=0)
+    returns = [
+        scan("stray", 202),
+        *[scan("done", status) for status in (202, 203)],
+        *[failure, failure, scan("failed", 201, ctime=None)],
+        *[scan("out", 203), scan("out", 201, user_id=None)],
+        scan("waiting", 201, grass_date=day(5)),
+        scan("picked up", 212),
+    ]
+    tables = source(spark, tracking_log=sent, return_pickup_log=returns)
+    assert rows_of(return_to_seller_reconciliation(spark, tables, as_of=day(5))) == [
+        ("done", "returned", day(2), day(1), 1, 7, -1),
+        ("failed", "failed", day(2), None, 1, 0, 3),
+        ("out", "with_driver", day(2), None, 1, None, 3),
+        ("stray", "not_sent_back", None, day(1), 0, 7, None),
+        ("waiting", "unassigned", day(2), None, 0, None, 3),
     ]
-    orders = [order(row["shipment_id"]) for row in log]
-    tables = source(spark, tracking_log=log, delivery_orders=orders, driver_list=[driver(), driver(8)])
-    result = return_and_pickup_productivity(spark, tables, step_statuses={"pick_up_from_buyer_success": [61]})
-    steps = ["rts_assigned", "rts_success", "pick_up_from_seller_success", "pick_up_from_buyer_success", "ros_success"]
-    counts = rows_of(result, "driver_id", *[f"{step}_non_bulky" for step in steps])
-    assert counts == [(7, 2, 1, 1, 1, 0), (8, 1, 0, 0, 0, 0)]
-    assert len(result.columns) == 38
-    with pytest.raises(ValueError, match="unknown steps"):
-        return_and_pickup_productivity(spark, tables, step_statuses={"lunch": [1]})

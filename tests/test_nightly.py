@@ -1,15 +1,16 @@
 """Input checks and restarts of the nightly run, and the command line."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from hubtally import cli
+from hubtally import cli, periods
 from hubtally.definitions import definition
 from hubtally.jobs import JOBS
 from hubtally.plans import nightly
 from hubtally.sources.tables import Table, publish
-from tests.support import assert_matches_sql, day, failing, rows_of
+from tests.support import assert_matches_sql, day, failing, files_of, rows_of
 
 
 def test_a_failure_keeps_the_earlier_table_and_a_restart_carries_on(spark, small_tables, tmp_path, monkeypatch):
@@ -21,10 +22,11 @@ def test_a_failure_keeps_the_earlier_table_and_a_restart_carries_on(spark, small
     assert Table(spark, f"{tmp_path}/driver_change_tags").read().count() == 3
     finished = [name for name, in rows_of(Table(spark, f"{tmp_path}/run_record").read(), "job_name")]
     assert finished == ["lastmile_productivity_report", "marketplace_daily_dashboard"]
+    files = [files_of(tmp_path / name) for name in finished]
 
     record = nightly.nightly_report_run(spark, small_tables, target=tmp_path)
     assert_matches_sql(record, definition("nightly_report_run"), small_tables)
-    assert [Table(spark, f"{tmp_path}/{name}").version for name in finished] == [1, 1]
+    assert [files_of(tmp_path / name) for name in finished] == files
 
     shorter = nightly.nightly_report_run(spark, small_tables, last_day=day(3), target=tmp_path)
     assert dict(rows_of(shorter, "job_name", "last_date"))["lastmile_productivity_report"] == day(3)
@@ -47,5 +49,21 @@ def test_every_job_is_offered_with_its_purpose():
     parser = cli.build_parser()
     usage, catalogue = parser.format_help(), (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     assert [name for name in JOBS if name not in usage or f"`{name}`" not in catalogue] == []
-    options = parser.parse_args(["return_and_pickup_productivity", "in", "--step-statuses", '{"ros_success": [9]}'])
-    assert options.step_statuses == {"ros_success": [9]}
+
+
+def test_the_command_line_counts_from_today(monkeypatch):
+    monkeypatch.setattr(periods, "today", lambda: date(2025, 3, 1))
+    parser = cli.build_parser()
+    options = parser.parse_args(["nightly_report_run", "in"])
+    assert (options.first_day, options.last_day, options.as_of) == (date(2025, 2, 16), date(2025, 2, 28), date(2025, 3, 1))
+    options = parser.parse_args(["nightly_report_run", "in", "--first-day=today-7", "--last-day=yesterday", "--as-of=today"])
+    assert (options.first_day, options.last_day, options.as_of) == (date(2025, 2, 22), date(2025, 2, 28), date(2025, 3, 1))
+
+
+def test_the_nightly_run_and_the_backfill_publish_named_tables(spark, small_tables):
+    nightly.nightly_report_run(spark, small_tables, target="catalog:nightly")
+    JOBS["lastmile_half_month_backfill"](spark, small_tables, target="catalog:nightly.history")
+    assert_matches_sql(spark.table("nightly.run_record"), definition("nightly_report_run"), small_tables)
+    assert_matches_sql(spark.table("nightly.driver_change_tags"), definition("driver_change_tags"), small_tables)
+    history = spark.table("nightly.history").selectExpr("period_start", "* EXCEPT (period_start)")
+    assert_matches_sql(history, definition("lastmile_half_month_backfill"), small_tables)

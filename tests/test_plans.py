@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from hubtally.operators import sequences
 from hubtally.operators.joins import lookup
-from hubtally.operators.skew import salted_lookup
+from hubtally.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS, join_distinct, salted_lookup
 from hubtally.periods import AS_OF, FIRST_DAY, LAST_DAY, Period
+from hubtally.plans.lastmile.detail import SCAN_GRAIN, hot_parcels, lastmile_scan_detail, parcel_orders
+from hubtally.plans.lastmile.feeding import fed_counts_by_driver_day
 from hubtally.plans.lastmile.report import productivity
+from hubtally.plans.lastmile.scans import driver_scans
+from hubtally.plans.lastmile.upkeep import lastmile_half_month_backfill
 from hubtally.plans.marketplace.dashboard import dashboard
 from hubtally.plans.parcels.journeys import delivery_attempts, parcel_milestones
 from hubtally.plans.roster.changes import change_tags
 from hubtally.sources.scratch import materialise
+from hubtally.sources.tables import Table
 from hubtally.sources.warehouse import Warehouse, read_table
 from tests.support import plan_of, rows_of
 
@@ -71,6 +76,54 @@ def test_the_productivity_table_reads_only_its_days_and_columns(spark, settings,
     assert not any(node in plan for node in ("Expand", "NestedLoopJoin", "CartesianProduct", "Python"))
 
 
+def shuffles_by_parcel(plan):
+    return len(re.findall(r"Exchange hashpartitioning\((coalesce\()?(_other_)?shipment_id", plan))
+
+
+@pytest.mark.parametrize("job", [lastmile_scan_detail, fed_counts_by_driver_day, None], ids=["detail", "fed", "report"])
+def test_orders_are_read_once_and_each_side_is_shuffled_once(spark, settings, small_tables, job):
+    settings({**LARGE_INPUT, HOT_KEY_ROWS: "5000", "spark.sql.maxMetadataStringLength": "1000"})
+    result = job(spark, small_tables) if job else productivity(Warehouse(spark, small_tables), Period(FIRST_DAY, LAST_DAY))
+    plan = plan_of(result)
+    assert plan.count("delivery_orders.parquet") == 1
+    assert shuffles_by_parcel(plan) == 2
+    assert not re.search(r"Exchange hashpartitioning\(.*delivered_", plan)
+
+
+def test_a_backfill_reads_the_orders_once(spark, small_tables, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    tables = dict(Warehouse(spark, small_tables))
+    orders = tables["delivery_orders"]
+    tables["delivery_orders"] = orders.mapInArrow(counted, orders.schema)
+    lastmile_half_month_backfill(spark, tables, target=tmp_path)
+    assert len(Table(spark, tmp_path).notes["finished"]) >= 3
+    assert reads.value == orders.count()
+
+
+def test_no_task_makes_a_tenth_of_the_pairs_of_a_parcel_that_is_hot_on_both_sides(spark, settings, large_tables):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            HOT_KEY_ROWS: str(DEFAULT_HOT_KEY_ROWS),
+        }
+    )
+    tables, period = dict(Warehouse(spark, large_tables)), Period(FIRST_DAY, LAST_DAY)
+    for name in ("tracking_log", "delivery_orders"):
+        tables[name] = tables[name].withColumn("shipment_id", F.expr("IF(pmod(hash(*), 3) = 0, 'hot', shipment_id)"))
+    scans, orders = driver_scans(tables, period).select(*SCAN_GRAIN), parcel_orders(tables["delivery_orders"])
+    pairs = join_distinct(scans, orders, "shipment_id", hot_parcels(tables["tracking_log"], period))
+    made = [n for _, n in rows_of(pairs.groupBy(F.spark_partition_id()).agg(F.sum(F.size("weighed"))))]
+    assert sum(made) > 1_000_000
+    assert max(made) < sum(made) / 10
+
+
 def test_the_reports_force_no_broadcast(spark, settings, small_tables):
     settings(LARGE_INPUT)
     tables = Warehouse(spark, small_tables)

@@ -4,15 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hubtally.operators import merges
-from hubtally.sources import tables
-from hubtally.sources.scratch import Scratch, shared_folder
+from hubtally.sources.files import Folder
+from hubtally.sources.scratch import Scratch, materialise, self_contained, shared_folder
 from hubtally.sources.tables import Table, publish
 from hubtally.sources.warehouse import InvalidSource, read_table, validate
-from tests.support import day, driver, failing, frame, rows_of, source
+from tests.support import day, driver, failing, files_of, frame, rows_of, source
 
 
 @pytest.fixture
@@ -57,27 +58,49 @@ def test_a_failed_write_changes_neither_rows_nor_notes(table, dated):
     assert table.notes == {"step": "first"}
 
 
-def test_a_writer_removes_only_its_own_replaced_files(spark, table, dated, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "GRACE_WRITES", 1)
+def test_any_parquet_reader_sees_exactly_the_current_rows(spark, dated, tmp_path):
+    for value in (1, 2):
+        published = publish(dated((1, value), (2, value)), tmp_path / "whole")
+        Table(spark, tmp_path / "sliced", "day").replace_slices(dated((1, value), (value + 1, 0)), [day(1), day(value + 1)])
+    plain = spark.read.parquet(f"{tmp_path}/whole")
+    assert plain.dtypes == published.dtypes
+    assert rows_of(plain) == rows_of(published) == rows_of(pq.read_table(tmp_path / "whole")) == [(day(1), 2), (day(2), 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/sliced")) == [(0, day(2)), (0, day(3)), (2, day(1))]
+
+
+@pytest.mark.parametrize("moves_made", range(7))
+def test_a_swap_that_was_cut_short_is_finished_by_the_next_run(spark, table, dated, tmp_path, monkeypatch, moves_made):
+    table.replace(dated((1, 1), (2, 2), (3, 3)), step="first")
+    move, allowed = Folder.move, iter(range(moves_made))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *arguments: (next(allowed), move(*arguments)))
+        table.replace_slices(dated((1, 10), (4, 40)), [day(1), day(2), day(4)], step="second")
+    restarted = Table(spark, tmp_path, slice_by="day")
+    assert rows_of(restarted.read()) == [(day(1), 10), (day(3), 3), (day(4), 40)]
+    assert restarted.notes == {"step": "second"}
+
+
+def test_a_writer_removes_only_its_own_replaced_files(spark, table, dated, tmp_path):
     Table(spark, str(tmp_path), slice_by="day").replace(dated((1, 0)))
-    table.append(dated((1, 9), (2, 0)))
+    earlier_run = files_of(tmp_path)
+    table.append(dated((2, 0)))
     table.append(dated())
     for value in (1, 2, 3):
         table.replace_slices(dated((1, value)), [day(1)])
-    assert sorted(path.name[:8] for path in tmp_path.glob("write=*")) == [f"write=v{n}" for n in "1256"]
-    assert len(list(tmp_path.glob("write=*/day=*"))) == 4
+    assert {name.partition("/")[2] for name in files_of(tmp_path / "_replaced")} == earlier_run
+    assert files_of(tmp_path / "_staged") == set()
     assert rows_of(table.read()) == [(day(1), 3), (day(2), 0)]
 
 
-def test_inserting_skips_known_keys_and_compacts_slices(table, dated, monkeypatch):
-    monkeypatch.setattr(merges, "MAX_PIECES", 2)
+def test_inserting_skips_known_keys_and_rewrites_nothing(table, dated, tmp_path):
     files = []
-    for value in range(1, 7):
+    for value in range(1, 5):
         merges.insert_new(table, dated((1, 1), (1, value), (1, value)), ["id"])
-        files.append(set(table.read().inputFiles()))
-    assert rows_of(table.read(), "id") == [(value,) for value in range(1, 7)]
-    assert [len(names) for names in files] == [1, 2, 1, 2, 3, 2]
-    assert files[2] < files[5]
+        files.append(files_of(tmp_path))
+    assert files[0] < files[1] < files[2] < files[3]
+    table.replace_slices(table.read([day(1)]), [day(1)])
+    assert len(files_of(tmp_path)) == 1
+    assert rows_of(table.read(), "id") == [(value,) for value in range(1, 5)]
 
 
 def test_a_merge_moves_rows_and_rewrites_only_changed_slices(table, dated):
@@ -97,6 +120,26 @@ def test_catalog_tables_serve_as_target_and_source(spark):
     assert rows_of(read_table(spark, "catalog:default", "driver_list"), "driver_id") == [(2,)]
 
 
+def test_a_catalog_table_follows_its_slices_and_columns(spark, dated):
+    table = Table(spark, "catalog:fresh.dated", slice_by="day")
+    table.replace(dated((1, 1), (2, 2), (None, 0)))
+    assert spark.table("fresh.dated").count() == 3
+    table.replace_slices(dated((3, 3)), [day(2), day(3)])
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(failing(dated((4, 4))))
+    assert rows_of(spark.table("fresh.dated")) == [(0, None), (1, day(1)), (3, day(3))]
+    assert spark.catalog.getTable("fresh.dated").tableType == "EXTERNAL"
+    publish(spark.range(2), "catalog:fresh.dated")
+    assert rows_of(spark.table("fresh.dated")) == [(0,), (1,)]
+
+
+def test_someone_elses_catalog_table_is_left_alone(spark):
+    spark.range(1).write.saveAsTable("default.theirs")
+    with pytest.raises(ValueError, match="wasn't published by this library"):
+        publish(spark.range(2), "catalog:default.theirs")
+    assert spark.table("default.theirs").count() == 1
+
+
 def test_validation_names_every_problem(spark, tmp_path):
     frame(spark, "driver_id string, transfer_date date", []).write.parquet(f"{tmp_path}/agency_transfers.parquet")
     with pytest.raises(InvalidSource) as refusal:
@@ -116,6 +159,13 @@ def test_scratch_lies_in_the_shared_folder_and_is_cleared(spark):
     assert not file.exists()
 
 
+def test_what_a_self_contained_block_materialises_goes_with_it(spark):
+    with self_contained(spark):
+        inside = materialise(spark.range(3)).inputFiles()[0]
+    outside = materialise(spark.range(3)).inputFiles()[0]
+    assert [Path(urlparse(file).path).exists() for file in (inside, outside)] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)

@@ -12,7 +12,7 @@ from hubtally.streaming.alerts import DriverIdAlerts, stream_driver_id_alerts
 from hubtally.streaming.counts import DailyBuyersSellers, DriverDayCounts, StationHourlyThroughput
 from hubtally.streaming.job import REPLAY_BATCHES
 from hubtally.streaming.parcels import AssignmentMatch, FirstFeeding, LatestStatus, ScanIngest
-from tests.support import MIDNIGHT, assert_matches_sql, day, frame, rows_of, scan, side_by_side
+from tests.support import MIDNIGHT, assert_matches_sql, day, frame, order, rows_of, scan, side_by_side
 
 STREAMS = {
     "stream_scan_dedup_ingest": ScanIngest,
@@ -71,13 +71,67 @@ def test_shuffled_overlapping_batches_and_a_stop_change_nothing(interrupted_resu
     assert_matches_sql(interrupted_results[name].result(), definition(name), small_tables)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_tables, tmp_path):
+def replay_with_stop(job, spark, tables, target):
+    """Stop a replay in its last batch, then run it twice more. Returns the result and the batch sizes of each run."""
+    runs = []
+
+    class Watched(job):
+        def absorb(self, batch):
+            runs[-1].append(batch.count())
+            if len(runs) == 1 and len(runs[0]) == REPLAY_BATCHES:
+                raise RuntimeError("stopped")
+            super().absorb(batch)
+
+    def run():
+        runs.append([])
+        return Watched(spark, tables, target).run()
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run()
+    run()
+    return run(), runs
+
+
+@pytest.fixture(scope="module")
+def resumed_replays(request, spark, small_tables, tmp_path_factory):
+    root = tmp_path_factory.mktemp("replays")
+    yield from side_by_side(request, lambda name: replay_with_stop(STREAMS[name], spark, small_tables, root / name))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stopped_replay_absorbs_only_the_unfinished_batch(resumed_replays, small_tables, name):
+    result, (stopped, restarted, repeated) = resumed_replays[name].result()
+    assert (restarted, repeated) == (stopped[-1:], [])
+    assert_matches_sql(result, definition(name), small_tables)
+
+
+def test_a_table_of_many_files_is_replayed_in_the_same_way(spark, small_tables, tmp_path):
     log = read_table(spark, small_tables, "tracking_log")
     log.write.partitionBy("grass_date").parquet(f"{tmp_path}/tracking_log.parquet")
-    job = ScanIngest(spark, str(tmp_path), f"{tmp_path}/out")
-    for _ in range(2):
-        assert_matches_sql(job.run(), definition("stream_scan_dedup_ingest"), small_tables)
-        assert job.scans.version == REPLAY_BATCHES
+    result, (stopped, restarted, repeated) = replay_with_stop(ScanIngest, spark, str(tmp_path), f"{tmp_path}/out")
+    assert (sum(stopped), restarted, repeated) == (log.count(), stopped[-1:], [])
+    assert_matches_sql(result, definition("stream_scan_dedup_ingest"), small_tables)
+
+
+def test_a_replay_follows_arrival_rather_than_files_and_takes_in_new_rows(spark, tmp_path):
+    def write(*hours):
+        for hour in hours:
+            rows = frame(spark, ddl("tracking_log"), [scan(str(hour), 8, ingest_time=datetime(2024, 10, 1, hour))])
+            rows.write.mode("append").parquet(f"{tmp_path}/tracking_log.parquet")
+
+    seen = []
+
+    class Watched(StationHourlyThroughput):
+        def absorb(self, batch):
+            seen.append(rows_of(batch, "shipment_id"))
+            super().absorb(batch)
+
+    write(3, 1, 2)
+    job = Watched(spark, str(tmp_path), f"{tmp_path}/out")
+    job.run()
+    assert seen == [[("1",)], [("2",)], [("3",)]]
+    write(4)
+    assert rows_of(job.run(), "scans") == [(4,)]
 
 
 def test_a_running_query_keeps_its_table_current(spark, land, tmp_path):
@@ -96,9 +150,22 @@ def test_a_running_query_keeps_its_table_current(spark, land, tmp_path):
 def test_saved_progress_skips_absorbed_files(spark, land, tmp_path):
     landing = land("tracking_log", scan("a", 4))
     ScanIngest(spark, {}, f"{tmp_path}/out").run(landing)
-    restarted = ScanIngest(spark, {}, f"{tmp_path}/out")
+    restarted, absorbed = ScanIngest(spark, {}, f"{tmp_path}/out"), []
+    restarted.absorb = absorbed.append
     assert restarted.run(landing).count() == 1
-    assert restarted.scans.version == 1
+    assert absorbed == []
+
+
+def test_orders_are_reduced_once_until_their_files_change(spark, tmp_path):
+    def add_order(parcel):
+        orders = frame(spark, ddl("delivery_orders"), [order(parcel)])
+        orders.write.mode("append").parquet(f"{tmp_path}/delivery_orders.parquet")
+
+    add_order("a")
+    job = DriverDayCounts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert job.parcel_sizes() is job.parcel_sizes()
+    add_order("b")
+    assert rows_of(job.parcel_sizes()) == [("a", "non_bulky"), ("b", "non_bulky")]
 
 
 def test_a_stop_between_ledger_and_counts_loses_nothing(spark, land, tmp_path, monkeypatch):
