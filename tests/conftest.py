@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from hubtally.jobs import JOBS
 from hubtally.operators.skew import HOT_KEY_ROWS
 from hubtally.session import build_session
 from tests.rough_tables import write_rough_copy
+from tests.support import rows_of, source
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +73,9 @@ def rough_tables(medium_tables: str, tmp_path_factory: pytest.TempPathFactory) -
     folder = tmp_path_factory.mktemp("rough")
     write_rough_copy(medium_tables, folder)
     return str(folder)
+
+
+@pytest.fixture
+def job(spark: SparkSession) -> Callable[..., list[tuple]]:
+    """A function that runs the named job on hand-written rows per table, and returns all or some columns, sorted."""
+    return lambda name, *columns, **tables: rows_of(JOBS[name](spark, source(spark, **tables)), *columns)
