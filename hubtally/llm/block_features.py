@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from operator import attrgetter
 from typing import NamedTuple
 
 from hubtally.llm.dom import Block, Element, Page
 
-# Words in class names, ids and roles, by the part of a page that they suggest. The model learns what each part is worth.
+# Words in class names, ids and roles, by the part of a page that they suggest. The model learns each part's worth.
 NAME_WORDS = {
     "content": "article body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tabs toc toolbar",
@@ -132,7 +133,8 @@ def _find_core(
 
 
 def _are_twins(element: Element | None, other: Element) -> bool:
-    return element is not None and (element.parent, element.tag, element.names) == (other.parent, other.tag, other.names)
+    looks = attrgetter("parent", "tag", "names")
+    return element is not None and looks(element) == looks(other)
 
 
 def _text_features(block: Block) -> list[str]:

@@ -78,7 +78,8 @@ def fit_quality_model(
     rarity = 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    chosen = usable.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    matched = usable.join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = matched.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
     def sparse_terms(chunk: list[bytes]) -> tuple:
@@ -98,8 +99,8 @@ def fit_quality_model(
 def score_quality(rows: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS, text: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1 and higher where label 1 is likelier, and `predicted`, which is 1 from a score of 0.5.
 
-    A null text or one without words scores 0. Any other without a neighbour scores the mean label, or 0.5 if there are no
-    labels. Equal texts get equal scores. Columns named like the results are replaced, and all others pass through.
+    A null text or one without words scores 0. Any other without a neighbour scores the mean label, or 0.5 if there are
+    no labels. Equal texts get equal scores. Columns named like the results are replaced, and all others pass through.
     """
     shared = share(rows.sparkSession, model)
     scored = derive(rows, text, lambda texts: [shared.value.score(texts, neighbours)], "score double")

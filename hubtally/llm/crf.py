@@ -47,7 +47,8 @@ def fit_chains(
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         single, pairs = marginals(present @ parameters[:-states].astype(np.float32), parameters[-states:], lengths)
-        gradient = np.vstack([present.T @ (truth - single).astype(np.float32), true_pairs - pairs]) - penalty * parameters
+        gradient = np.vstack([present.T @ (truth - single).astype(np.float32), true_pairs - pairs])
+        gradient -= penalty * parameters
         mean, variance = 0.8 * mean + 0.2 * gradient, 0.9 * variance + 0.1 * gradient**2
         parameters += 0.3 * (1 - step / (steps + 1)) * mean / (np.sqrt(variance) + 1e-8)
     return ChainModel(features, parameters[:-states], parameters[-states:])
@@ -65,7 +66,7 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) ->
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's state probabilities, and the expected number of each transition, by the forward-backward passes."""
+    """Each position's state probabilities, and the expected number of each transition, by forward-backward."""
     local, moves = np.exp((scores - scores.max(axis=1, keepdims=True)).astype(float)), np.exp(transitions)
     forward, backward, steps = _shares(local), np.ones_like(local), _later_positions(lengths)
     for places in steps:

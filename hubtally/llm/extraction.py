@@ -31,7 +31,8 @@ _EXAMPLES = pa.schema(
 def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ChainModel:
     """Fit to at most `max_pages` pages, chosen by a hash, with their `html` and the `main_text` that is wanted from it.
 
-    Pages are ignored if either is null, or the main text isn't made of whole blocks. With none left it is a `ValueError`.
+    Pages are ignored if either is null, or the main text isn't made of whole blocks. With none left it is a
+    `ValueError`.
     """
     usable = labelled.select("html", "main_text").dropna().withColumn("draw", F.xxhash64("html", "main_text"))
     described = usable.mapInArrow(_examples, "draw bigint, features array<array<string>>, states array<int>")

@@ -24,7 +24,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def document_key() -> dict[str, Column]:
     """The expressions for `DOCUMENT_KEY`."""
-    return {"doc_id": F.col("doc_id"), "text_hash": F.hash("text")}
+    return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
 
 
 def attach(

@@ -227,7 +227,9 @@ def _site_votes(votes: DataFrame, languages: Sequence[str]) -> DataFrame:
 def _site_prior(overall: list[float], languages: Sequence[str]) -> Column:
     odds = SUFFIX_ACCURACY / (1 - SUFFIX_ACCURACY)
     prior = F.zip_with(
-        F.lit(overall), F.lit(list(languages)), lambda p, lang: F.when(lang == F.col("site.usual"), p + odds).otherwise(p)
+        F.lit(overall),
+        F.lit(list(languages)),
+        lambda p, lang: F.when(lang == F.col("site.usual"), p + odds).otherwise(p),
     )
     own = _softmax(F.col("text_evidence"))
     for level in _LEVELS:

@@ -1,9 +1,9 @@
 """Finding licences by looking up canonical digests, with Spark's own functions only.
 
-Texts that differ only in case, punctuation, line wrapping, comment marks, list numbers, copyright lines or spelling have
-the same canonical form, and so the same SHA-256 digest. Each entire text is hash-joined to the digests of known licences.
-So are its entire paragraphs and lines, which finds a notice that stands in other text. A sentence that merely mentions
-a licence, or a licence with a word changed, has another digest and doesn't match.
+Texts that differ only in case, punctuation, line wrapping, comment marks, list numbers, copyright lines or spelling
+have the same canonical form, and so the same SHA-256 digest. Each entire text is hash-joined to the digests of known
+licences. So are its entire paragraphs and lines, which finds a notice that stands in other text. A sentence that merely
+mentions a licence, or a licence with a word changed, has another digest and doesn't match.
 """
 
 from __future__ import annotations
@@ -58,9 +58,10 @@ def canonical_digest(text: Column) -> Column:
 
 
 def licence_catalogue(spark: SparkSession, more_texts: DataFrame | None = None) -> DataFrame:
-    """One row per known `digest` with its `licence`. `more_texts` adds rows of `licence` and `text` to the built-in ones.
+    """One row per known `digest` with its `licence`.
 
-    Of two licences with the same text, the first by name is taken.
+    `more_texts` adds rows of `licence` and `text` to the built-in ones. Of two licences with the same text, the first
+    by name is taken.
     """
     texts = _literal_rows(spark, "text", known_texts())
     if more_texts is not None:
@@ -74,9 +75,9 @@ def licence_catalogue(spark: SparkSession, more_texts: DataFrame | None = None)
 def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document: `doc_id`, the `text_licence` that its entire text is, or null, and all `licences` found in it.
 
-    "All rights reserved" counts only where no licence is granted beside it. A null or empty text has none. Rows that are
-    equal in id and text, null ones too, give one row. Other columns are ignored. Only a row per document and match is
-    shuffled, never a text.
+    "All rights reserved" counts only where no licence is granted beside it. A null or empty text has none. Rows that
+    are equal in id and text, null ones too, give one row. Other columns are ignored. Only a row per document and match
+    is shuffled, never a text.
     """
     known = materialise(licence_catalogue(documents.sparkSession) if catalogue is None else catalogue)
     if known.count() <= MAX_BROADCAST_DIGESTS:
@@ -88,7 +89,9 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     # The entire text comes first, and stays first when equal parts are removed.
     parts = F.array_distinct(F.concat(F.transform(wrapped, _unwrapped), F.split("lines", "\n")))
     listed = canonical.select(*DOCUMENT_KEY, F.posexplode(parts).alias("place", "part"))
-    digests = listed.select(*DOCUMENT_KEY, (F.col("place") == 0).alias("is_entire"), F.sha2("part", 256).alias("digest"))
+    digests = listed.select(
+        *DOCUMENT_KEY, (F.col("place") == 0).alias("is_entire"), F.sha2("part", 256).alias("digest")
+    )
 
     matches = digests.join(known, "digest", "left").where("is_entire OR licence IS NOT NULL")
     found = matches.groupBy(*DOCUMENT_KEY).agg(

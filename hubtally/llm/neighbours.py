@@ -2,8 +2,8 @@
 
 Queries and candidates are dealt into blocks, and each pair of blocks is a tile that one task multiplies in 8-bit
 integers. The quantisation errors bound every true product from both sides. A pair whose upper bound is below the
-query's k-th best lower bound can't be among its neighbours; the few others are recomputed in double precision. Heaps then
-merge each query's tiles. As the bounds are rigorous, the result is that of comparing everything exactly.
+query's k-th best lower bound can't be among its neighbours; the few others are recomputed in double precision. Heaps
+then merge each query's tiles. As the bounds are rigorous, the result is that of comparing everything exactly.
 """
 
 from __future__ import annotations

@@ -117,7 +117,8 @@ def _number_within_length(pieces: DataFrame, histogram: Mapping[int, int], rows_
     """Add `number`, from 0. A common length is cut into cells, which are numbered apart and then put in a row."""
     cell_size = max(1, min(rows_per_cell, sum(histogram.values()) // 1024))
     cells = [(length, -(-count // cell_size)) for length, count in histogram.items()]
-    with_cells = pieces.join(F.broadcast(small_table(pieces.sparkSession, "length bigint, cells bigint", cells)), "length")
+    cell_counts = small_table(pieces.sparkSession, "length bigint, cells bigint", cells)
+    with_cells = pieces.join(F.broadcast(cell_counts), "length")
     identity = ("payload.doc_id", "payload.piece")
     dealt = with_cells.withColumn("cell", F.pmod(F.xxhash64(*identity), "cells"))
 

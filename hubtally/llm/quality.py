@@ -102,9 +102,9 @@ def judge(measured: DataFrame, norms: DataFrame | None = None, reach: float = 3.
     A fence is `reach` interquartile ranges beyond the quartile, and a value on it passes. Ratios of short texts vary
     more, so the fences widen with the square root of how much shorter than its group's median a text is.
 
-    `norms` are fitted to the rows themselves unless given; a row whose group they lack meets only the base rules. A null
-    language or source is a group like any other, and repeated rows each count. Columns named like the results or `norms`
-    are replaced or dropped; all others pass through.
+    `norms` are fitted to the rows themselves unless given; a row whose group they lack meets only the base rules. A
+    null language or source is a group like any other, and repeated rows each count. Columns named like the results or
+    `norms` are replaced or dropped; all others pass through.
     """
     if norms is None:
         norms = materialise(group_norms(materialise(sketch_signals(measured))).hint("rebalance"))

@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash.
 
 A text's words are its runs without ASCII white space, with A-Z lowered. Its shingles are all runs of three words,
-joined by spaces, or all its words if it has fewer. A bit of the fingerprint is set if it is set in more than half of the
-shingles' XXH64 hashes. Documents are linked if their fingerprints differ in few bits (see `bktree`).
+joined by spaces, or all its words if it has fewer. A bit of the fingerprint is set if it is set in more than half of
+the shingles' XXH64 hashes. Documents are linked if their fingerprints differ in few bits (see `bktree`).
 """
 
 from __future__ import annotations
@@ -56,7 +56,9 @@ def group_near_duplicates(
     rows = materialise(derive(keyed, "text", signed, "fingerprint bigint").drop("text"))
 
     with Scratch(documents.sparkSession) as scratch:
-        distinct = scratch.save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+        distinct = scratch.save(
+            rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+        )
         links = scratch.save(close_links(distinct, max_distance, scratch))
         linked = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
         members = scratch.save(

@@ -1,7 +1,7 @@
 """Removing long passages that repeat across documents. The document with the smallest id keeps its copy.
 
-Paragraphs go if they are similar to an earlier one (`minhash`), and passages within or across paragraphs go if an earlier
-document has them word for word (`passages`). Both searches take the same steps:
+Paragraphs go if they are similar to an earlier one (`minhash`), and passages within or across paragraphs go if an
+earlier document has them word for word (`passages`). Both searches take the same steps:
 
 1. One pass cuts the texts into units, each with a byte range, a digest and search keys. No text is shuffled for this.
 2. A unit whose digest an earlier document has is a repeat, however many copies there are.
@@ -91,7 +91,8 @@ def documents_without_repeats(spark: SparkSession, source: Source) -> DataFrame:
 
 def _list_units(texts: list[bytes], rules: RepeatRules) -> tuple:
     words = read_words(texts)
-    paragraphs = paragraph_units(words, rules.min_words, rules.shingle_words, tune_bands(rules.similarity, rules.recall))
+    banding = tune_bands(rules.similarity, rules.recall)
+    paragraphs = paragraph_units(words, rules.min_words, rules.shingle_words, banding)
     stretches = stretch_units(words, rules.min_words)
     firsts, lasts, digests = map(np.concatenate, zip(paragraphs[:3], stretches[:3]))
     keys = pa.concat_arrays([rows_to_lists(units.keys.view(np.int64)) for units in (paragraphs, stretches)])
@@ -149,7 +150,7 @@ def _excerpt(start: Column, stop: Column) -> Column:
 
 
 def _remainder() -> Column:
-    """What lies between the spans. The white space after a span goes too, unless it ends a line that had begun before."""
+    """What lies between the spans. White space after a span goes too, unless it ends a line that began earlier."""
     starts = F.array_append("spans.start", F.length("text"))
 
     def after(span: Column, next_start: Column) -> Column:

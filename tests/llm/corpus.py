@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-SYLLABLES = {"en": "th er on an re he in ed nd ha wh ly".split(), "de": "ch ei ung zu sch keit ü ß pf ie ver ge".split()}
+SYLLABLES = {
+    "en": "th er on an re he in ed nd ha wh ly".split(), "de": "ch ei ung zu sch keit ü ß pf ie ver ge".split()
+}
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
@@ -36,7 +38,9 @@ def texts_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """`rows` with text columns named like an operator's results or working columns."""
-    return rows.withColumns(dict.fromkeys([*names, "_derived", "_row", "_salt", "text_hash", "odd.name"], F.lit("theirs")))
+    return rows.withColumns(
+        dict.fromkeys([*names, "_derived", "_row", "_salt", "text_hash", "odd.name"], F.lit("theirs"))
+    )
 
 
 def stored_rows(folder: str, table: str) -> list[dict]:

@@ -53,7 +53,9 @@ def test_a_lossless_vocabulary_makes_an_exact_round_trip(spark):
     tokenizer = Tokenizer(vocabulary("byte_bpe_50k.json"))
     rows = with_clashes(texts_frame(spark, texts), "ids", "N_TOKENS", "decoded")
     result = decode(encode(rows, tokenizer), tokenizer)
-    assert rows_of(result, "doc_id", "decoded", "`odd.name`") == [(n, text or "", "theirs") for n, text in enumerate(texts)]
+    assert rows_of(result, "doc_id", "decoded", "`odd.name`") == [
+        (n, text or "", "theirs") for n, text in enumerate(texts)
+    ]
     assert decode(encode(rows.limit(0), tokenizer), tokenizer).count() == 0
 
 

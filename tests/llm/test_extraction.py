@@ -47,7 +47,9 @@ def test_viterbi_and_marginals_agree_with_listing_all_paths():
     best, single, pairs = [], [], np.zeros((3, 3))
     for chain in filter(len, np.split(scores, np.cumsum(lengths))):
         paths = np.array(list(product(range(3), repeat=len(chain))))
-        weights = np.exp(chain[range(len(chain)), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        weights = np.exp(
+            chain[range(len(chain)), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        )
         shares, states = weights / weights.sum(), np.eye(3)[paths]
         best += paths[shares.argmax()].tolist()
         single.append(np.einsum("p,pts->ts", shares, states))

@@ -60,7 +60,7 @@ def test_odd_texts(spark):
 
 def test_pages_give_their_host_declaration_and_prose(spark):
     pages = [
-        (1, "https://example.org:80/x", "<HTML dir=ltr LANG='de-AT'><nav>menu</nav><script>a<b</script><p>Wort&amp;<!-- x"),
+        (1, "https://example.org:80", "<HTML dir=ltr LANG='de-AT'><nav>m</nav><script>a<b</script><p>Wort&amp;<!-- x"),
         (2, "no address", '<meta http-equiv="Content-Language" content="fr">mot'),
         (3, None, None),
     ]

@@ -35,7 +35,9 @@ def test_layout_and_spelling_dont_matter_but_words_do(spark):
         ("", None, []),
         (None, None, []),
     ]
-    own = frame(spark, "licence string, text string", [("Kind-1.0", "share it but\nkindly"), ("Blank", ""), ("Null", None)])
+    own = frame(
+        spark, "licence string, text string", [("Kind-1.0", "share it but\nkindly"), ("Blank", ""), ("Null", None)]
+    )
     documents = with_clashes(texts_frame(spark, [case[0] for case in cases]), "licence", "digest", "lines", "part")
     result = scan_licences(documents.union(documents), licence_catalogue(spark, own))
     assert rows_of(result) == [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)]

@@ -67,7 +67,9 @@ def test_the_plan_for_billions_of_pieces_stays_small():
 
 
 def test_sequences_give_back_every_document(spark):
-    rows = [(1, None), (2, ""), (3, "a " * 31), (4, "a " * 32), (5, prose(1, 2000)), (None, "no id"), *[(6, "twice")] * 2]
+    rows = [
+        (1, None), (2, ""), (3, "a " * 31), (4, "a " * 32), (5, prose(1, 2000)), (None, "no id"), *[(6, "twice")] * 2
+    ]
     rows += [(doc_id, "one common length") for doc_id in range(100, 300)]
     documents = with_clashes(frame(spark, "doc_id bigint, text string", rows), "ids", "piece", "length", "starts")
     pieces = with_clashes(cut_pieces(documents, Tokenizer(), capacity=32), "offset", "number", "payload", "cell")

@@ -51,7 +51,9 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(runs, name):
 
     final = rows_of(stages["substring_dedup"])
     assert final[:-2] == CLEAN[:-1]
-    assert final[-2:] == [(61, CLEAN[-1][1], "de", "site", None), (140, prose(140, 70), "en", "site", len(prose(140, 70)))]
+    assert final[-2:] == [
+        (61, CLEAN[-1][1], "de", "site", None), (140, prose(140, 70), "en", "site", len(prose(140, 70)))
+    ]
     tokens = rows_of(stages["best_fit_packing"].groupBy("doc_id").sum("length"))
     assert tokens == [(row[0], len(ids) + 1) for row, ids in zip(final, library_ids(row[1] for row in final))]
 

@@ -1,4 +1,4 @@
-"""Quality counts against their plain definition, and fences that follow the group. All junk is made up for the tests."""
+"""Quality counts against their plain definition, and fences that follow the group. All junk is made up."""
 
 import re
 from collections import Counter
@@ -25,7 +25,9 @@ def count_plainly(text):
 
 def test_counts_and_base_rules_on_odd_texts(spark):
     twice = f"{prose(1, 5)} x {prose(1, 5)}"
-    texts = [None, "", " \n\n ", "a\r\na\na\n \n \na", "é\xa0𝒳\x1c<#>\v&", "a " * 5, "a " * 6, prose(2, 9), prose(2, 10)]
+    texts = [
+        None, "", " \n\n ", "a\r\na\na\n \n \na", "é\xa0𝒳\x1c<#>\v&", "a " * 5, "a " * 6, prose(2, 9), prose(2, 10)
+    ]
     texts += [f"{twice} {prose(3, 39)}", f"{twice} {prose(3, 38)}", prose(4, 100_000)]
     result = rows_of(measure(with_clashes(texts_frame(spark, texts), "n_words")), "doc_id", *BASE_COUNTS, "base_failed")
     assert result == [(doc_id, *count_plainly(text)) for doc_id, text in enumerate(texts)]
@@ -76,7 +78,9 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
 
 def test_the_verdicts_agree_with_the_labels(spark, large_tables):
     result = {row[0]: row[1:] for row in rows_of(document_quality_verdicts(spark, large_tables))}
-    assert all(result[row["doc_id"]][:6] == count_plainly(row["text"]) for row in stored_rows(large_tables, "documents"))
+    assert all(
+        result[row["doc_id"]][:6] == count_plainly(row["text"]) for row in stored_rows(large_tables, "documents")
+    )
     outcomes = Counter((row["quality"], *result[row["doc_id"]][5:7]) for row in stored_rows(large_tables, "labels"))
     assert outcomes[0, True, True] == outcomes[1, True, True] == 0
     assert outcomes[1, False, False] < 0.002 * outcomes[1, False, True]

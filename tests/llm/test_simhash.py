@@ -54,7 +54,9 @@ def test_shards_lose_no_link_whether_trees_are_broadcast_or_shuffled(spark, sett
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     values = drifting_fingerprints(2, 700)
     with Scratch(spark) as scratch:
-        links = close_links(frame(spark, "fingerprint bigint", zip(values)), 3, scratch, shard_size, max_broadcast_nodes)
+        links = close_links(
+            frame(spark, "fingerprint bigint", zip(values)), 3, scratch, shard_size, max_broadcast_nodes
+        )
         close = [pair for pair in combinations(values, 2) if distance(*pair) <= 3]
         assert clusters(values, rows_of(links)) == clusters(values, close)
         assert ("BroadcastHashJoin" in plan_of(links)) == bool(max_broadcast_nodes)
@@ -63,7 +65,9 @@ def test_shards_lose_no_link_whether_trees_are_broadcast_or_shuffled(spark, sett
 def test_the_groups_are_those_of_all_pairs(spark, large_tables):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored_rows(large_tables, "documents")}
     ids, values = np.array(list(prints)), np.array(list(prints.values()), np.uint64)
-    least = clusters(prints, [(a, b) for a, value in zip(ids, values) for b in ids[np.bitwise_count(values ^ value) <= 3]])
+    least = clusters(
+        prints, [(a, b) for a, value in zip(ids, values) for b in ids[np.bitwise_count(values ^ value) <= 3]]
+    )
     assert any(prints[doc_id] != prints[first] for doc_id, first in least.items())
     result = rows_of(near_duplicate_groups(spark, large_tables), "doc_id", "fingerprint", "component_id")
     assert result == [(doc_id, f"{value:016x}", least[doc_id]) for doc_id, value in sorted(prints.items())]

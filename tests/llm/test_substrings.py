@@ -38,7 +38,9 @@ def remove_plainly(texts, min_words=50):
     similar = [(a, b) for a, b in combinations(paragraphs, 2) if are_similar(paragraphs[a], paragraphs[b])]
     for (doc_id, start, stop), (owner, *_) in clusters(paragraphs, similar).items():
         gone[doc_id].update(range(start, stop) if owner < doc_id else ())
-    return {n: [word for at, word in enumerate(text.encode().split()) if at not in gone[n]] for n, text in texts.items()}
+    return {
+        n: [word for at, word in enumerate(text.encode().split()) if at not in gone[n]] for n, text in texts.items()
+    }
 
 
 def assert_removed_plainly(result, texts, min_words=50):
@@ -83,7 +85,9 @@ def test_pivots_lose_no_link_within_a_bucket(spark):
     expected = clusters(numbers, [(a, b) for a, b in combinations(numbers, 2) if are_similar(sets[a], sets[b])])
     paragraphs = frame(spark, "digest bigint, excerpt string", enumerate(texts))
     with Scratch(spark) as scratch:
-        found = dict(rows_of(cluster_paragraphs(paragraphs.selectExpr("0L AS key", "digest"), paragraphs, 0.8, 5, scratch)))
+        found = dict(
+            rows_of(cluster_paragraphs(paragraphs.selectExpr("0L AS key", "digest"), paragraphs, 0.8, 5, scratch))
+        )
     assert {number: found.get(number, number) for number in numbers} == expected
 
 
