@@ -21,7 +21,7 @@ from hubtally.llm.quality import judge, measure
 from hubtally.llm.simhash import drop_near_duplicates
 from hubtally.llm.substrings import remove_repeats
 from hubtally.session import build_session
-from hubtally.sources.scratch import output_path
+from hubtally.sources.scratch import output_path, self_contained
 from hubtally.sources.warehouse import read_table
 
 
@@ -41,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short or too repetitive, or far from what is usual for their language and source."""
+    """Drop texts that are null, too short, too repetitive, or far from usual for their language and source."""
     return judge(measure(docs.select(*DOCUMENT_COLUMNS))).where("kept").select(*DOCUMENT_COLUMNS)
 
 
@@ -51,7 +51,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that an earlier document has, count `n_chars` anew, and drop a text that was nothing else."""
+    """Cut out long passages that an earlier document has, count `n_chars` anew, and drop texts that this empties."""
     cut = remove_repeats(docs.select(*DOCUMENT_COLUMNS)).where("removed_words = 0 OR text <> ''")
     length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length).select(*DOCUMENT_COLUMNS)
@@ -79,10 +79,10 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """
     folder = output_path(spark, target, "corpus")
     docs = read_table(spark, sf_dir, "documents", as_stored=True)
-    with releasing_shuffles(spark):
-        for name, stage in STAGES:
+    for name, stage in STAGES:
+        with releasing_shuffles(spark), self_contained(spark):
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-            docs = spark.read.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
