@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from typing import Any, get_args, get_type_hints
@@ -18,14 +17,16 @@ from hubtally.jobs import JOBS
 from hubtally.session import build_session
 from hubtally.sources.tables import publish
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _PARSERS: dict[type, Callable[[str], Any]] = {date: periods.parse_day, int: int, float: float, str: str}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="hubtally", description="Run a marketplace or fleet reporting job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -44,7 +45,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         kind = next(iter(get_args(hints[name])), hints[name])
         note = None if default is None else f"default: {default!s}"
         option = "--" + name.replace("_", "-")
-        command.add_argument(option, type=_PARSERS.get(kind, json.loads), default=default, help=note)
+        command.add_argument(option, type=_PARSERS[kind], default=default, help=note)
 
 
 def _as_of_today(defaults: dict[str, Any]) -> dict[str, Any]:
@@ -56,12 +57,12 @@ def _as_of_today(defaults: dict[str, Any]) -> dict[str, Any]:
     return {name: current.get(name, default) for name, default in defaults.items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run the job that `arguments` name, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, source, save, show, master = (options.pop(name) for name in ("job", "source", "save", "show", "master"))
     try:
-        rows = JOBS[job](build_session(master), source, **options)
+        rows = jobs[job](build_session(master), source, **options)
     except ValueError as problem:
         print(f"hubtally: {problem}", file=sys.stderr)
         return 2

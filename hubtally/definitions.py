@@ -2,6 +2,7 @@
 
 Each lies beside its job as `<name>.sql`, in DuckDB's dialect and over views named after the source tables. They are
 written for reading rather than for scale, and the tests hold the jobs to them. `{{name}}` stands for another file.
+No job reads them, and they aren't part of a built package.
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def find_hot_values(rows: DataFrame, key: str, fan_out: int) -> list[Any]:
-    """The hot values of one column, before a join that multiplies rows by `fan_out` and so makes fewer of them large."""
+    """The hot values of one column, each of whose rows counts as the `fan_out` rows that a join makes of it."""
     return _probe(rows, [key], fan_out)[key].to_pylist()
 
 

@@ -24,7 +24,7 @@ from hubtally.plans.lastmile.detail import (
     parcel_orders,
 )
 from hubtally.plans.lastmile.feeding import FED_COUNTS, FEEDING_STEPS, feeding_work
-from hubtally.plans.lastmile.scans import driver_scans, period_log
+from hubtally.plans.lastmile.scans import attribute_scans, period_log, unknown_users
 from hubtally.plans.roster.drivers import normalise_drivers
 from hubtally.sources.tables import publish
 from hubtally.sources.warehouse import Source, Tables, Warehouse
@@ -36,13 +36,15 @@ RESERVED_COUNTS = count_columns(rules.RETURN_AND_PICKUP_STEPS)
 
 def delivery_and_feeding_work(tables: Tables, period: Period) -> DataFrame:
     """The work that the productivity table of `period` counts."""
-    return as_work(driver_scans(tables, period), DELIVERY_STEPS).unionByName(feeding_work(period_log(tables, period)))
+    log = period_log(tables, period)
+    scans = attribute_scans(log, rules.DRIVER_WORK, unknown_users(log))
+    return as_work(scans, DELIVERY_STEPS).unionByName(feeding_work(log))
 
 
 def productivity(
     tables: Tables, period: Period, days: Sequence[date] | None = None, orders: DataFrame | None = None
 ) -> DataFrame:
-    """The productivity table of `period`, or only its rows for `days`. Several periods can share their `parcel_orders`."""
+    """The productivity table of `period`, or only its rows for `days`. Periods can share their `parcel_orders`."""
     work = delivery_and_feeding_work(tables, period)
     if days is not None:
         work = work.where(F.col("status_date").isin(*days))

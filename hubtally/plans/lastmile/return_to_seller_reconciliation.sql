@@ -5,7 +5,8 @@ WITH sent AS (
     WHERE status = 10 AND shipment_id IS NOT NULL AND grass_date < DATE '2024-11-01'
     GROUP BY ALL
 ), scanned AS (
-    SELECT shipment_id, min(grass_date) FILTER (status = 202) AS returned_date, count(*) FILTER (status = 203) AS failures,
+    SELECT shipment_id, min(grass_date) FILTER (status = 202) AS returned_date,
+           count(*) FILTER (status = 203) AS failures,
            first(status ORDER BY ctime DESC NULLS LAST, log_id DESC) AS last_status,
            first(user_id ORDER BY ctime DESC NULLS LAST, log_id DESC) AS last_user_id
     FROM (SELECT DISTINCT * FROM return_pickup_log)
@@ -15,7 +16,8 @@ WITH sent AS (
 )
 SELECT shipment_id,
        CASE WHEN sent_back_date IS NULL THEN 'not_sent_back' WHEN returned_date IS NOT NULL THEN 'returned'
-            WHEN last_status IS NULL THEN 'unassigned' WHEN last_status = 203 THEN 'failed' ELSE 'with_driver' END AS state,
+            WHEN last_status IS NULL THEN 'unassigned' WHEN last_status = 203 THEN 'failed'
+            ELSE 'with_driver' END AS state,
        sent_back_date, returned_date, coalesce(failures, 0) AS failed_attempts, last_user_id,
        (coalesce(returned_date, DATE '2024-11-01') - sent_back_date)::INTEGER AS days_open
 FROM sent FULL JOIN scanned USING (shipment_id)

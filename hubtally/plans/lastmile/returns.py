@@ -32,8 +32,8 @@ def return_and_pickup_productivity(
 ) -> DataFrame:
     """Publish the productivity table with its reserved counts for returns and pick-ups filled in.
 
-    These are counted from their own log by the rules for deliveries, except that a tag in either log makes the user known.
-    A driver-day with only such work gets rows too. A failed delivery or a failed return adds to no count.
+    These are counted from their own log by the rules for deliveries, except that a tag in either log makes the user
+    known. A driver-day with only such work gets rows too. A failed delivery or a failed return adds to no count.
     """
     tables, period = Warehouse(spark, source), Period(first_day, last_day)
     steps, log = rules.RETURN_AND_PICKUP_STEPS, period_log(tables, period, "return_pickup_log")

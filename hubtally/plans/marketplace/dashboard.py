@@ -73,8 +73,8 @@ def dashboard_restatement(
 ) -> DataFrame:
     """Replace the stored dashboard with today's, and list the past figures that moved.
 
-    Figures move when accounts are blocked, restored or removed. The dashboard is `<target>/dashboard`, first
-    published as of the day before if it isn't there. `previous_dashboard` beside it is the one that it has replaced, and
+    Figures move when accounts are blocked, restored or removed. The dashboard is `<target>/dashboard`, first published
+    as of the day before if it isn't there. `previous_dashboard` beside it is the one that it has replaced, and
     `restatements` keeps the moves of each day.
     """
     tables, place = Warehouse(spark, source), target_or_new(spark, target, "dashboard_restatement")

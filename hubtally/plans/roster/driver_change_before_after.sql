@@ -14,5 +14,6 @@ WITH worked AS (
     LEFT JOIN worked ON operator_id = driver_id AND grass_date BETWEEN status_date - 14 AND status_date + 13
     GROUP BY ALL
 )
-SELECT *, delivered_before / nullif(days_before, 0) AS rate_before, delivered_after / nullif(days_after, 0) AS rate_after
+SELECT *, delivered_before / nullif(days_before, 0) AS rate_before,
+       delivered_after / nullif(days_after, 0) AS rate_after
 FROM compared

@@ -17,8 +17,9 @@ CHANGE = ("driver_id", "status_date", "attribute", "old_value", "new_value")
 def driver_change_before_after(spark: SparkSession, source: Source, *, days: int = 14) -> DataFrame:
     """Compare each driver's deliveries per worked day in the `days` before and from every change in their roster.
 
-    A worked day has an assignment or a delivery. Other changes shorten neither span, and a rate is null without a worked
-    day. Scans are reduced to one row per driver and day first, so the join is no larger per driver than the calendar.
+    A worked day has an assignment or a delivery. Other changes shorten neither span, and a rate is null without a
+    worked day. Scans are reduced to one row per driver and day first, so the join is no larger per driver than the
+    calendar.
     """
     log = read_table(spark, source, "tracking_log").withColumn("driver_id", rules.scanner_id())
     work = log.where(
@@ -37,7 +38,11 @@ def driver_change_before_after(spark: SparkSession, source: Source, *, days: int
         .groupBy(*CHANGE)
         .agg(
             *[F.count_if(holds).alias(f"days_{span}") for span, holds in spans.items()],
-            *[or_zero(F.sum(F.when(holds, F.col("delivered")))).alias(f"delivered_{span}") for span, holds in spans.items()],
+            *[
+                or_zero(
+                    F.sum(F.when(holds, worked.delivered))
+                ).alias(f"delivered_{span}") for span, holds in spans.items()
+            ],
         )
     )
     return compared.withColumns({f"rate_{span}": F.try_divide(f"delivered_{span}", f"days_{span}") for span in spans})

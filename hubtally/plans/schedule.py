@@ -81,7 +81,8 @@ def scheduled_catalog_publication(
 ) -> DataFrame:
     """Play the daily publication through for several comma-separated `run_dates`, and return its run record.
 
-    Without a `database`, a new one in the shared folder is used, so a schedule can be tried without touching live tables.
+    Without a `database`, a new one in the shared folder is used, so a schedule can be tried without touching live
+    tables.
     """
     if database is None:
         database = f"hubtally_{uuid.uuid4().hex}"

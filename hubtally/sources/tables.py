@@ -39,7 +39,9 @@ class Table:
     such as a job's progress, which are swapped in together with its rows.
     """
 
-    def __init__(self, spark: SparkSession, target: str, slice_by: str | None = None, sort_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, target: str, slice_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
         self.spark, self.slice_by, self.sort_by = spark, slice_by, sort_by
         self._entry = CatalogEntry(spark, target) if str(target).startswith(CATALOG_PREFIX) else None
         self._folder = Folder(spark, self._entry.location if self._entry else target)

@@ -44,14 +44,17 @@ def read_table(spark: SparkSession, source: Source, name: str, *, as_stored: boo
 
 
 class Warehouse(Tables):
-    """All tables of a source by name, each opened when it is asked for."""
+    """All tables of a source by name, each opened when it is first asked for and seen as it was then."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self._spark = spark
         self._source = source
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._source, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self._spark, self._source, name)
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

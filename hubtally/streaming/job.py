@@ -43,9 +43,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, source: Source, target: str | None = None) -> None:
         self.spark = spark
         self.source = source
-        self.tables = Warehouse(spark, source)
         self.folder = output_path(spark, target, type(self).__name__)
 
+    @property
+    def tables(self) -> Tables:
+        """The source's tables as they are now, which a long-running job must look up anew for each batch."""
+        return Warehouse(self.spark, self.source)
+
     @abstractmethod
     def select(self, streams: Tables) -> DataFrame:
         """The rows and columns of the feeds that the job needs."""
@@ -76,8 +80,8 @@ class StreamJob(ABC):
     def replay(self, batches: int = REPLAY_BATCHES) -> None:
         """Stream the source's own tables in so many `batches`, in the order in which their rows arrived.
 
-        The batches are laid out once under `<target>/replay`, so a restart takes up the one that was under way. A history
-        that has been replayed to its end isn't replayed again, unless rows have been added to it.
+        The batches are laid out once under `<target>/replay`, so a restart takes up the one that was under way. A
+        history that has been replayed to its end isn't replayed again, unless rows have been added to it.
         """
         history = _name_of(str([self._extent(feed) for feed in self.feeds]))
         yard = Folder(self.spark, f"{self.folder}/replay/{history}")

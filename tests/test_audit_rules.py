@@ -15,13 +15,17 @@ def test_each_delivery_scan_is_excluded_by_the_first_rule_that_applies(job):
         *[scan("a", 4, user_id=user) for user in (2, 3, 4, 7)],
     ]
     drivers = [driver(3, fms_vehicle_type="6WH"), driver(4, agency=None), driver(), driver(agency="In-House Fleet")]
-    reasons = job("lastmile_exclusion_reasons", tracking_log=log * 2, delivery_orders=[order("a")] * 2, driver_list=drivers)
+    reasons = job(
+        "lastmile_exclusion_reasons", tracking_log=log * 2, delivery_orders=[order("a")] * 2, driver_list=drivers
+    )
     outcomes = "other_market unknown_user no_station no_order no_driver excluded_vehicle excluded_agency reported"
     assert reasons == [(day(1), outcome, 1) for outcome in sorted(outcomes.split())]
 
 
 def test_each_fed_parcel_is_credited_or_has_one_reason_why_not(job):
-    feeders = {"no_feeder": "null", "no_order": 9, "no_size": 9, "feeder_not_reported": 9, "unnamed_feeder": 8, "credited": 7}
+    feeders = {
+        "no_feeder": "null", "no_order": 9, "no_size": 9, "feeder_not_reported": 9, "unnamed_feeder": 8, "credited": 7
+    }
     log = [scan(outcome, 137, content=f'{{"pre_driver_id": {feeder}}}') for outcome, feeder in feeders.items()]
     assert job(
         "feeding_credit_reasons",
@@ -42,7 +46,9 @@ def test_disagreement_counts_a_parcel_twice_and_copies_dont(job):
 
 def test_orders_and_facts_disagree_even_by_a_microsecond(job):
     placed, times = datetime(2024, 10, 1), {1: MIDNIGHT, 2: MIDNIGHT, 4: MIDNIGHT, 5: MIDNIGHT, 6: None}
-    items = [{"order_id": n, "item_id": 1, "item_amount": Decimal(5), "create_timestamp": time} for n, time in times.items()]
+    items = [
+        {"order_id": n, "item_id": 1, "item_amount": Decimal(5), "create_timestamp": time} for n, time in times.items()
+    ]
     booked = [(1, 7, placed), (1, -2, None), (3, 5, placed), (4, 6, placed.replace(microsecond=1)), (5, None, placed)]
     facts = [{"order_id": n, "gross_amount": x and Decimal(x), "create_time": t} for n, x, t in [*booked, (6, 5, None)]]
     assert job("order_fact_reconciliation", order_items=items * 2, marketplace_facts=[*facts * 2, {}]) == [
@@ -78,4 +84,6 @@ def test_coverage_shows_the_empty_days_of_a_month_with_scans(job):
 def test_one_percent_is_heavy_and_null_never_is(job):
     parcels = ["heavy"] * 3 + list(map(str, range(297)))
     log = [scan(parcel, 8, user_id=None) for parcel in parcels]
-    assert job("tracking_heavy_keys", tracking_log=log) == [("content_station_id", "1", 300), ("shipment_id", "heavy", 3)]
+    assert job("tracking_heavy_keys", tracking_log=log) == [
+        ("content_station_id", "1", 300), ("shipment_id", "heavy", 3)
+    ]

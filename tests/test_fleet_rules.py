@@ -1,4 +1,7 @@
-"""The fleet and parcel jobs' rules for nulls, ties and boundaries, worked by hand on made-up rows. Day 0 is a Monday."""
+"""The fleet and parcel jobs' rules for nulls, ties and boundaries, worked by hand on made-up rows.
+
+Day 0 is a Monday.
+"""
 
 import json
 
@@ -17,8 +20,12 @@ def journey(parcel, *steps):
 
 def test_handovers_have_a_direction_and_two_different_positive_ids(job):
     log = [handover("a", 1, 2), handover("a", "1", 2, grass_date=day(3)), handover("b", 2, 1)]
-    log += [handover("c", 1, 1), handover("c", 0, 2), handover("c", 2**31, 2), handover("c", 1, 2, 50), handover(None, 1, 3)]
-    assert job("feeder_rider_handovers", tracking_log=log) == [(1, 2, 1, 2, day(1), day(3)), (2, 1, 1, 1, day(1), day(1))]
+    log += [
+        handover("c", 1, 1), handover("c", 0, 2), handover("c", 2**31, 2), handover("c", 1, 2, 50), handover(None, 1, 3)
+    ]
+    assert job("feeder_rider_handovers", tracking_log=log) == [
+        (1, 2, 1, 2, day(1), day(3)), (2, 1, 1, 1, day(1), day(1))
+    ]
 
 
 def test_a_crew_is_a_chain_of_handovers_and_delivers_a_parcel_once(job):
@@ -84,7 +91,9 @@ def test_only_the_last_piece_of_a_path_can_stand_in_for_the_station(job):
 def test_the_directory_names_an_operator_by_the_greatest_log_id(job):
     first = scan("a", 8, grass_date=day(3))
     log = [first, first, scan("a", 8, user_id=0, operator="[7] A]na"), scan("a", 8, operator="")]
-    log += [scan("a", 8, user_id=8, operator="sorter"), scan("a", 8, user_id=0, operator="9"), scan("a", 8, user_id=None)]
+    log += [
+        scan("a", 8, user_id=8, operator="sorter"), scan("a", 8, user_id=0, operator="9"), scan("a", 8, user_id=None)
+    ]
     assert job("operator_directory", tracking_log=log) == [
         (7, " A]na", 2, 1, day(1), day(3)),
         (8, "sorter", 1, 0, day(1), day(1)),
@@ -100,7 +109,9 @@ def test_lead_times_are_real_values_and_three_days_is_on_time(job):
 
 
 def test_a_backlog_fills_quiet_days_and_closes_nothing_before_it_arrives(job):
-    steps = [("a", 1, 1, 1), ("a", 1, 1, 2), ("a", 10, 3, 9), ("b", 4, 1, 1), ("b", 1, 3, 1), ("c", 1, 3, 1), (None, 8, 4, 1)]
+    steps = [
+        ("a", 1, 1, 1), ("a", 1, 1, 2), ("a", 10, 3, 9), ("b", 4, 1, 1), ("b", 1, 3, 1), ("c", 1, 3, 1), (None, 8, 4, 1)
+    ]
     log = [scan(parcel, status, grass_date=day(n), content_station_id=station) for parcel, status, n, station in steps]
     assert job("hub_daily_backlog", tracking_log=log) == [
         (1, day(1), 1, 0, 1),
@@ -112,13 +123,17 @@ def test_a_backlog_fills_quiet_days_and_closes_nothing_before_it_arrives(job):
 
 def test_a_failure_without_a_parcel_id_is_an_attempt(job):
     away = [scan(parcel, 5, content='{"reason": " away "}') for parcel in ("a", "a", None)]
-    unexplained = [scan("b", 5, content=content, grass_date=day(7)) for content in ('{"reason": ""}', '{"reason": "x', None)]
+    unexplained = [
+        scan("b", 5, content=content, grass_date=day(7)) for content in ('{"reason": ""}', '{"reason": "x', None)
+    ]
     reasons = job("hub_failure_reasons", tracking_log=[*away, away[0], *unexplained, scan("a", 4)])
     assert reasons == [(day(0), 1, "away", 3, 1), (day(7), 1, None, 3, 1)]
 
 
 def test_milestones_are_earliest_times_and_delivery_beats_return(job):
-    log = journey("a", (5, 3, 1), (4, 9, 2), (150, 8, None), (10, 1, 2)) * 2 + [scan("b", 10, ctime=None), scan("c", None)]
+    log = journey("a", (5, 3, 1), (4, 9, 2), (150, 8, None), (10, 1, 2)) * 2 + [
+        scan("b", 10, ctime=None), scan("c", None)
+    ]
     assert job("parcel_milestones", tracking_log=log) == [
         ("a", MIDNIGHT + 1, None, None, None, MIDNIGHT + 8, MIDNIGHT + 1, 4, 1, 2, "delivered"),
         ("b", *[None] * 6, 1, 0, 1, "returned"),

@@ -73,7 +73,9 @@ def test_orders_merge_in_any_order_twice_and_after_a_stop(spark, small_tables, t
 
 def test_updating_old_and_new_orders_rewrites_only_their_days(spark, tmp_path):
     def versions(*rows):
-        return frame(spark, ddl("delivery_orders"), [order(id_, g, mtime=MIDNIGHT + (n - 1) * DAY) for id_, g, n in rows])
+        return frame(
+            spark, ddl("delivery_orders"), [order(id_, g, mtime=MIDNIGHT + (n - 1) * DAY) for id_, g, n in rows]
+        )
 
     orders = CurrentOrders(spark, tmp_path)
     orders.merge(versions(*[(f"p{n:02}", 500, n) for n in range(1, 21)], ("neighbour", 500, 1)))

@@ -22,7 +22,9 @@ def item(buyer, seconds=0, excluded=0):
 
 def booking(user, shop=1, number=1, second=0, microsecond=0, excluded=0):
     time = datetime(2024, 10, 1, second=second, microsecond=microsecond)
-    return {"userid": user, "shopid": shop, "grass_date": day(number), "create_time": time, "is_shopid_excluded": excluded}
+    return {
+        "userid": user, "shopid": shop, "grass_date": day(number), "create_time": time, "is_shopid_excluded": excluded
+    }
 
 
 def digital(user, seconds=0, price=1):
@@ -54,7 +56,9 @@ def test_a_reload_is_compared_with_the_last_one_present(job):
 
 def test_cohorts_follow_the_local_month_of_creation(job):
     items = [item(1, -1), item(1, 31 * DAY), item(2), item(2, -1, excluded=1), item(None)]
-    assert job("buyer_cohort_retention", order_items=items, digital_orders=[digital(3, -1), digital(2, -1, price=0)]) == [
+    assert job(
+        "buyer_cohort_retention", order_items=items, digital_orders=[digital(3, -1), digital(2, -1, price=0)]
+    ) == [
         (SEPTEMBER, 0, 2, 2, 1.0),
         (SEPTEMBER, 2, 1, 2, 0.5),
         (day(1), 0, 1, 1, 1.0),
@@ -113,7 +117,9 @@ def test_a_new_buyer_is_missed_by_a_fraction_only_below_a_second(job):
         "dashboard_missed_new_buyers",
         user_snapshots=[*map(account, range(1, 5)), account(5, 2)],
         order_items=map(item, range(1, 6)),
-        marketplace_facts=[booking(1), booking(1, microsecond=5), booking(2, microsecond=999_999), booking(3, second=1)],
+        marketplace_facts=[
+            booking(1), booking(1, microsecond=5), booking(2, microsecond=999_999), booking(3, second=1)
+        ],
     ) == [(day(1), 4, 1, 1, 2)]
 
 
@@ -138,5 +144,7 @@ def test_all_shops_of_a_buyers_first_day_share_the_credit(job):
 
 def test_visitors_without_a_good_row_are_excluded_and_guests_ignored(job):
     visits = [(1, day(1), "app"), (1, day(1), "desktop"), (2, day(1), None), (3, day(2), "app"), (None, day(3), "app")]
-    counts = job("daily_active_users", active_users=visits, user_snapshots=[account(1), account(1, 2), account(2, None)])
+    counts = job(
+        "daily_active_users", active_users=visits, user_snapshots=[account(1), account(1, 2), account(2, None)]
+    )
     assert counts == [(day(1), 1, 1), (day(2), 0, 1)]

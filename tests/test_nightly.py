@@ -55,9 +55,15 @@ def test_the_command_line_counts_from_today(monkeypatch):
     monkeypatch.setattr(periods, "today", lambda: date(2025, 3, 1))
     parser = cli.build_parser()
     options = parser.parse_args(["nightly_report_run", "in"])
-    assert (options.first_day, options.last_day, options.as_of) == (date(2025, 2, 16), date(2025, 2, 28), date(2025, 3, 1))
-    options = parser.parse_args(["nightly_report_run", "in", "--first-day=today-7", "--last-day=yesterday", "--as-of=today"])
-    assert (options.first_day, options.last_day, options.as_of) == (date(2025, 2, 22), date(2025, 2, 28), date(2025, 3, 1))
+    assert (options.first_day, options.last_day, options.as_of) == (
+        date(2025, 2, 16), date(2025, 2, 28), date(2025, 3, 1)
+    )
+    options = parser.parse_args(
+        ["nightly_report_run", "in", "--first-day=today-7", "--last-day=yesterday", "--as-of=today"]
+    )
+    assert (options.first_day, options.last_day, options.as_of) == (
+        date(2025, 2, 22), date(2025, 2, 28), date(2025, 3, 1)
+    )
 
 
 def test_the_nightly_run_and_the_backfill_publish_named_tables(spark, small_tables):

@@ -83,7 +83,9 @@ def shuffles_by_parcel(plan):
 @pytest.mark.parametrize("job", [lastmile_scan_detail, fed_counts_by_driver_day, None], ids=["detail", "fed", "report"])
 def test_orders_are_read_once_and_each_side_is_shuffled_once(spark, settings, small_tables, job):
     settings({**LARGE_INPUT, HOT_KEY_ROWS: "5000", "spark.sql.maxMetadataStringLength": "1000"})
-    result = job(spark, small_tables) if job else productivity(Warehouse(spark, small_tables), Period(FIRST_DAY, LAST_DAY))
+    result = job(spark, small_tables) if job else productivity(
+        Warehouse(spark, small_tables), Period(FIRST_DAY, LAST_DAY)
+    )
     plan = plan_of(result)
     assert plan.count("delivery_orders.parquet") == 1
     assert shuffles_by_parcel(plan) == 2

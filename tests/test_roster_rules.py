@@ -50,7 +50,9 @@ def test_attendance_counts_drivers_work_and_reads_the_tag(job):
     log = [scan("a", 5), scan("b", 4), scan("a", 8, user_id=8), scan("a", 2, user_id=0, operator="[9]Cy")]
     log += [scan("a", 4, user_id=0, operator="untagged"), scan("a", 4, user_id=8, grass_region="ZZ")]
     roster = [duty(1), duty(1), duty(1, 8), duty(1, None), duty(2)]
-    assert job("roster_scan_attendance", tracking_log=log, driver_days=roster) == [(day(1), 2, 2, 1, 1), (day(2), 1, 0, 1, 0)]
+    assert job("roster_scan_attendance", tracking_log=log, driver_days=roster) == [
+        (day(1), 2, 2, 1, 1), (day(2), 1, 0, 1, 0)
+    ]
 
 
 def test_the_summary_lists_only_names_with_a_change_between_neighbouring_rows(job):
@@ -61,7 +63,9 @@ def test_the_summary_lists_only_names_with_a_change_between_neighbouring_rows(jo
 
 
 def test_the_change_log_looks_past_blank_days_and_takes_a_days_greatest_value(job):
-    roster = [duty(1, agency="A"), duty(2), duty(3, agency="A"), duty(3, agency="a"), duty(4, agency="a", parcel_hub="H")]
+    roster = [
+        duty(1, agency="A"), duty(2), duty(3, agency="A"), duty(3, agency="a"), duty(4, agency="a", parcel_hub="H")
+    ]
     assert job("driver_change_log", driver_days=roster) == [(7, day(3), "agency", "A", "a", day(1))]
 
 

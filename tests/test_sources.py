@@ -61,10 +61,13 @@ def test_a_failed_write_changes_neither_rows_nor_notes(table, dated):
 def test_any_parquet_reader_sees_exactly_the_current_rows(spark, dated, tmp_path):
     for value in (1, 2):
         published = publish(dated((1, value), (2, value)), tmp_path / "whole")
-        Table(spark, tmp_path / "sliced", "day").replace_slices(dated((1, value), (value + 1, 0)), [day(1), day(value + 1)])
+        Table(spark, tmp_path / "sliced", "day").replace_slices(
+            dated((1, value), (value + 1, 0)), [day(1), day(value + 1)]
+        )
     plain = spark.read.parquet(f"{tmp_path}/whole")
     assert plain.dtypes == published.dtypes
-    assert rows_of(plain) == rows_of(published) == rows_of(pq.read_table(tmp_path / "whole")) == [(day(1), 2), (day(2), 2)]
+    assert rows_of(plain) == rows_of(published) == [(day(1), 2), (day(2), 2)]
+    assert rows_of(pq.read_table(tmp_path / "whole")) == rows_of(plain)
     assert rows_of(spark.read.parquet(f"{tmp_path}/sliced")) == [(0, day(2)), (0, day(3)), (2, day(1))]
 
 
