@@ -4,7 +4,8 @@ Each word has a tree. Leaf i holds the rank of the pair that begins at symbol i,
 node holds the least of its children. So the root is the leftmost pair of the lowest rank. A merge changes three
 leaves, each repaired along its path to the root, which makes a word of n symbols cost O(n log n).
 
-Trees of equal height lie side by side in arrays, one per level, and all of them take a step together.
+Trees of equal height lie side by side in arrays, one per level, and all of them take a step together. The few trees
+of very long words would spend their time calling NumPy, and are walked one by one instead.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import numpy as np
 from hubtally.llm.arrays import offsets_of, ranges
 
 _NO_SYMBOL = -1
+_SMALLEST_FOREST = 8
 
 
 class MergeTable:
@@ -23,6 +25,7 @@ class MergeTable:
         self.merged = merged.astype(np.int32)
         self.no_rank = len(merged)
         self._pairs = np.append(_pair_codes(left, right), 0)
+        self._by_pair: dict[int, int] = {}
         self._bits = max(4, (8 * len(merged)).bit_length())
         self._slots = np.full((1 << self._bits) + len(merged), self.no_rank, np.int32)
         for rank, slot in enumerate(self._home_slots(self._pairs[:-1]).tolist()):
@@ -42,6 +45,12 @@ class MergeTable:
             probing = probing[(found != self.no_rank) & (self._pairs[found] != pairs[probing])]
         return ranks
 
+    def as_dict(self) -> dict[int, int]:
+        """The rank of each pair under the key `left << 32 | right`, to look up one pair at a time."""
+        if not self._by_pair:
+            self._by_pair = {pair: rank for rank, pair in enumerate(self._pairs[:-1].tolist())}
+        return self._by_pair
+
     def _home_slots(self, pairs: np.ndarray) -> np.ndarray:
         return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).view(np.int64)
 
@@ -57,6 +66,10 @@ def merge_words(
         words, step = np.flatnonzero(heights == height), max(1, leaves_per_step >> height)
         for first in range(0, len(words), step):
             forest = words[first : first + step]
+            if len(forest) < _SMALLEST_FOREST:
+                for word in map(slice, starts[forest], starts[forest] + lengths[forest]):
+                    symbols[word] = _merge_tree(symbols[word].tolist(), height, table)
+                continue
             places = ranges(starts[forest], lengths[forest])
             leaves = ranges(np.arange(len(forest)) << height, lengths[forest])
             padded = np.full(len(forest) << height, _NO_SYMBOL, np.int32)
@@ -97,5 +110,31 @@ def _merge_forest(symbols: np.ndarray, leaves: np.ndarray, height: int, table: M
             parents[nodes] = least
 
 
+def _merge_tree(word: list[int], height: int, table: MergeTable) -> list[int]:
+    """`_merge_forest` for a single word, whose tree is one list in which node n has the children 2n and 2n + 1."""
+    ranks, size, unmergeable = table.as_dict(), 1 << height, table.no_rank << 32
+    symbols = [*word, _NO_SYMBOL]
+    before, after = [len(word), *range(len(word))], [*range(1, len(symbols)), 0]
+    tree = [unmergeable] * (2 * size)
+
+    def update(place: int) -> None:
+        node, value = size + place, ranks.get(symbols[place] << 32 | symbols[after[place]], table.no_rank) << 32 | place
+        while node and tree[node] != value:
+            tree[node] = value
+            node, value = node >> 1, min(value, tree[node ^ 1])
+
+    for place in range(len(word)):
+        update(place)
+    while tree[1] < unmergeable:
+        rank, left = divmod(tree[1], 1 << 32)
+        right = after[left]
+        symbols[left], symbols[right] = int(table.merged[rank]), _NO_SYMBOL
+        after[left] = after[right]
+        before[after[left]] = left
+        for place in (before[left], right, left):
+            update(place)
+    return symbols[:-1]
+
+
 def _pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right

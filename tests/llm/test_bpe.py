@@ -25,14 +25,15 @@ def merge_plainly(word, merges):
     return word
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_the_trees_take_the_leftmost_pair_of_the_lowest_rank(seed):
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("leaves_per_step", [1, 64, 1 << 16], ids=["single trees", "both", "forests"])
+def test_the_trees_take_the_leftmost_pair_of_the_lowest_rank(seed, leaves_per_step):
     draw = Random(seed)
     pairs = draw.sample([(left, right) for left in range(6) for right in range(6)], 20)
     merges = {pair: (rank, draw.randrange(6)) for rank, pair in enumerate(pairs)}
-    words = [draw.choices(range(draw.randint(1, 6)), k=length) for length in [*range(1, 40), 64, 300] * 3]
+    words = [draw.choices(range(draw.randint(1, 6)), k=length) for length in [*range(1, 40), 64, 300] * 9]
     table = MergeTable(*np.array([(*pair, merged) for pair, (_, merged) in merges.items()]).T)
-    symbols, lengths = merge_words(np.concatenate(words), np.array(list(map(len, words))), table, leaves_per_step=64)
+    symbols, lengths = merge_words(np.concatenate(words), np.array(list(map(len, words))), table, leaves_per_step)
     merged = [word.tolist() for word in np.split(symbols, np.cumsum(lengths)[:-1])]
     assert merged == [merge_plainly(word, merges) for word in words]
 
@@ -40,7 +41,7 @@ def test_the_trees_take_the_leftmost_pair_of_the_lowest_rank(seed):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_texts_are_encoded_and_decoded_like_the_library(name):
     draw = Random(0)
-    texts = ["".join(draw.choices(PIECES, k=draw.randrange(14))) for _ in range(10_000)] + ["a" * 3001]
+    texts = ["".join(draw.choices(PIECES, k=draw.randrange(14))) for _ in range(10_000)] + ["a" * 100_001]
     tokenizer, expected = Tokenizer(vocabulary(name)), library_ids(texts, name)
     encoded = tokenizer.encode([text.encode() for text in texts])
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == expected
