@@ -41,6 +41,11 @@ def attach(
     return join(wrapped, other, list(keys), nulls_match=True).select("_row.*", *added)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed, or copied out of its row, only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame of rows that are at hand, whose size Spark knows and which needs no Python on executors."""
     fields = StructType.fromDDL(schema)

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally.llm.arrays import offsets_of, rows_to_lists
-from hubtally.llm.frames import attach, small_table
+from hubtally.llm.frames import attach, let, small_table
 from hubtally.llm.tasks import count_terms, derive, share
 from hubtally.llm.words import read_trigrams
 from hubtally.operators.joins import lookup
@@ -188,21 +188,16 @@ def _labelled_trigrams(texts: list[bytes], rows: pa.RecordBatch) -> np.ndarray:
 
 def _softmax(logs: Column) -> Column:
     """Probabilities in proportion to the exponentials of an array."""
-    weights = _let(logs, lambda xs: _let(F.array_max(xs), lambda top: F.transform(xs, lambda x: F.exp(x - top))))
+    weights = let(logs, lambda xs: let(F.array_max(xs), lambda top: F.transform(xs, lambda x: F.exp(x - top))))
     return _normalised(weights)
 
 
 def _normalised(weights: Column) -> Column:
     def divide(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-        return _let(total, lambda whole: F.transform(values, lambda value: value / whole))
+        return let(total, lambda whole: F.transform(values, lambda value: value / whole))
 
-    return _let(weights, divide)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return let(weights, divide)
 
 
 def _add_votes(votes: DataFrame, keys: Sequence[str | Column], languages: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hubtally.llm.bpe import ID_TYPE, Tokenizer, encode
 from hubtally.llm.configurations import Batch, plan_sequences
-from hubtally.llm.frames import small_table
+from hubtally.llm.frames import let, small_table
 from hubtally.llm.tasks import columns_except
 from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, read_table
@@ -40,7 +40,9 @@ def cut_pieces(
         F.concat("ids", F.lit(np.array(end_id, ID_TYPE).tobytes())).alias("ids"),
         F.sequence(F.lit(0), "n_tokens", F.lit(capacity)).alias("starts"),
     )
-    parts = F.transform("starts", lambda start: F.substring("ids", start * width + 1, capacity * width))
+    parts = let(
+        F.col("ids"), lambda ids: F.transform("starts", lambda at: F.substring(ids, at * width + 1, capacity * width))
+    )
     return ended.select("doc_id", F.posexplode(parts).alias("piece", "ids")).select(
         "doc_id",
         "piece",

@@ -12,6 +12,7 @@ Words are compared with A-Z lowered and whatever the white space between them, t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubtally.llm.arrays import rows_to_lists
-from hubtally.llm.frames import DOCUMENT_KEY, attach, document_key, releasing_shuffles
+from hubtally.llm.frames import DOCUMENT_KEY, attach, document_key, let, releasing_shuffles
 from hubtally.llm.minhash import cluster_paragraphs, paragraph_units, tune_bands
 from hubtally.llm.passages import repeated_windows, stretch_units
 from hubtally.llm.tasks import expand
@@ -72,13 +73,10 @@ def remove_repeats(documents: DataFrame, rules: RepeatRules = RepeatRules()) ->
     id take no part. Columns named like the results are replaced, and all others pass through.
     """
     joined = attach(documents, find_repeats(documents, rules), document_key())
-    # Bytes can be cut at any offset without counting characters from the start.
-    raw = joined.withColumn("text", F.col("text").cast("binary"))
-    words = F.transform("spans", lambda span: F.regexp_count(_excerpt(span["start"], span["stop"]), F.lit(r"\S+")))
-    total = F.aggregate(words, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+    has_spans = F.isnotnull("spans")
     return (
-        raw.withColumn("removed_words", F.zeroifnull(total))
-        .withColumn("text", F.when(F.isnull("spans"), F.col("text").cast("string")).otherwise(_remainder()))
+        joined.withColumn("removed_words", F.when(has_spans, _from_bytes(_count_removed)).otherwise(0))
+        .withColumn("text", F.when(has_spans, _from_bytes(_remainder)).otherwise(F.col("text")))
         .withColumn("spans", F.coalesce("spans", F.array()))
     )
 
@@ -121,9 +119,12 @@ def _fetch(texts: DataFrame, units: DataFrame) -> DataFrame:
     """Add each unit's `excerpt`. A text crosses the join once, however many of its units are wanted."""
     unit = F.struct("is_paragraph", "start", "stop", "digest")
     wanted = units.groupBy(*DOCUMENT_KEY).agg(F.collect_list(unit).alias("units"))
-    found = texts.withColumn("text", F.col("text").cast("binary")).join(wanted, list(DOCUMENT_KEY))
-    filled = F.transform("units", lambda unit: unit.withField("excerpt", _excerpt(unit["start"], unit["stop"])))
-    return found.dropDuplicates(list(DOCUMENT_KEY)).select(*DOCUMENT_KEY, F.inline(filled))
+    found = texts.join(wanted, list(DOCUMENT_KEY)).dropDuplicates(list(DOCUMENT_KEY))
+
+    def fill(raw: Column) -> Column:
+        return F.transform("units", lambda unit: unit.withField("excerpt", _excerpt(raw, unit.start, unit.stop)))
+
+    return found.select(*DOCUMENT_KEY, F.inline(_from_bytes(fill)))
 
 
 def _similar_paragraphs(buckets: DataFrame, paragraphs: DataFrame, rules: RepeatRules, scratch: Scratch) -> DataFrame:
@@ -145,17 +146,27 @@ def _join_ranges(ranges: DataFrame) -> DataFrame:
     return per_document.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
-def _excerpt(start: Column, stop: Column) -> Column:
-    return F.substring("text", start + 1, stop - start).cast("string")
+def _from_bytes(use: Callable[[Column], Column]) -> Column:
+    """Apply `use` to the bytes of `text`, which can be cut anywhere without counting characters from the start."""
+    return let(F.col("text").cast("binary"), use)
+
+
+def _excerpt(raw: Column, start: Column, stop: Column) -> Column:
+    return F.substring(raw, start + 1, stop - start).cast("string")
+
+
+def _count_removed(raw: Column) -> Column:
+    words = F.transform("spans", lambda span: F.regexp_count(_excerpt(raw, span.start, span.stop), F.lit(r"\S+")))
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
 
 
-def _remainder() -> Column:
+def _remainder(raw: Column) -> Column:
     """What lies between the spans. White space after a span goes too, unless it ends a line that began earlier."""
-    starts = F.array_append("spans.start", F.length("text"))
+    starts = F.array_append("spans.start", F.length(raw))
 
     def after(span: Column, next_start: Column) -> Column:
-        began_line = _excerpt(span["start"] - 1, span["start"]) == "\n"
-        return F.ltrim(_excerpt(span["stop"], next_start), F.when(began_line, _WHITE_SPACE).otherwise(" \t"))
+        began_line = _excerpt(raw, span.start - 1, span.start) == "\n"
+        return F.ltrim(_excerpt(raw, span.stop, next_start), F.when(began_line, _WHITE_SPACE).otherwise(" \t"))
 
     rest = F.zip_with("spans", F.slice(starts, 2, F.size("spans")), after)
-    return F.trim(F.concat(_excerpt(F.lit(0), starts[0]), F.array_join(rest, "")), F.lit(_WHITE_SPACE))
+    return F.trim(F.concat(_excerpt(raw, F.lit(0), starts[0]), F.array_join(rest, "")), F.lit(_WHITE_SPACE))
