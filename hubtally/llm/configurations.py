@@ -21,6 +21,7 @@ _STEP = 0.7
 _LEAST_PROFIT = 1e-3
 # A new configuration starts with this share of what its scarcest class allows, and is dropped far below that.
 _ENTRY_SHARE, _EXIT_SHARE = 1e-2, 1e-4
+_PLANNED_SHARES = (1.0, 0.9, 0.7)
 
 
 class Batch(NamedTuple):
@@ -42,7 +43,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, max_classes: int
 
     The program has a constraint per length, or per class of neighbouring lengths if there are over `max_classes`.
     Rounding leaves some pieces over and some sequences with room. It is tried with and without emptying those again,
-    and with and without holding back a tenth of the pieces to pack them with; the fewest sequences win.
+    and with and without holding back some of the pieces to pack them with; the fewest sequences win.
     """
     if not histogram:
         return []
@@ -51,7 +52,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, max_classes: int
     copies, amounts = solve_relaxation(sizes, demands, capacity)
     long_first = np.lexsort(-copies.T)
     slots = [np.repeat(longest, row)[::-1].tolist() for row in copies[long_first]]
-    roundings = [np.rint(share * amounts[long_first]).astype(np.int64).tolist() for share in (1.0, 0.9)]
+    roundings = [np.rint(share * amounts[long_first]).astype(np.int64).tolist() for share in _PLANNED_SHARES]
     plans = [_realise(slots, rounded, histogram, capacity) for rounded in roundings]
     plans += [_repack_loose(plan, capacity) for plan in plans]
     return min(plans, key=lambda plan: sum(batch.sequences for batch in plan))
