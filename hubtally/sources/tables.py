@@ -75,9 +75,12 @@ class Table:
         return [row[0] for row in rows.select(F.col(self.slice_by).cast("string")).distinct().collect()]
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make `rows` the whole table, whether or not it exists."""
+        """Make `rows` the whole table, whether or not it exists. A folder that holds anything else is refused."""
         self._finish_swap()
-        self._write(rows, {name for name in self._folder.names("") if not name.startswith(("_", "."))}, notes)
+        visible = {name for name in self._folder.names("") if not name.startswith(("_", "."))}
+        if foreign := sorted(name for name in visible if not name.startswith("part-") and "=" not in name):
+            raise ValueError(f"{self._folder.path} holds {foreign[0]}, which is no part of a table")
+        self._write(rows, visible, notes)
 
     def replace_slices(self, rows: DataFrame, slices: Slices, **notes: Any) -> None:
         """Make `rows` the content of `slices`, emptying those that get none. Other slices aren't touched."""

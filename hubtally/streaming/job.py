@@ -89,15 +89,12 @@ class StreamJob(ABC):
             return
         if laid_out_now := not yard.holds("batches"):
             self._lay_out(yard, batches)
-        waiting = {(name, feed) for feed in self.feeds for name in yard.names(f"batches/waiting/{feed}")}
         paths = {feed: f"{yard.path}/batches/{feed}/*" for feed in self.feeds}
-
-        if not laid_out_now:
-            self._follow(paths).awaitTermination()
-        for number in sorted({int(name.partition("=")[2]) for name, _ in waiting if "=" in name}) or [0]:
+        # Batches that an earlier run has delivered aren't waiting any more, and the stream skips those it has absorbed.
+        for number in range(int(yard.read_text("batches/count"))):
             for feed in self.feeds:
-                if (f"delivery={number}", feed) in waiting:
-                    yard.move(f"batches/waiting/{feed}/delivery={number}", f"batches/{feed}/{number}")
+                if yard.holds(waiting := f"batches/waiting/{feed}/delivery={number}"):
+                    yard.move(waiting, f"batches/{feed}/{number}")
             self._follow(paths).awaitTermination()
         yard.create_text("finished", "")
         if laid_out_now:
@@ -114,6 +111,7 @@ class StreamJob(ABC):
             rows.write.partitionBy("delivery").parquet(f"{yard.path}/{draft}/waiting/{feed}")
             # An empty file opens the feed, so that even a source without rows gives a batch and tables.
             rows.drop("delivery").limit(0).write.parquet(f"{yard.path}/{draft}/{feed}/opening")
+        yard.create_text(f"{draft}/count", str(count))
         yard.move(draft, "batches")
 
     def _follow(

@@ -48,6 +48,13 @@ def test_slices_cannot_be_added_to_another_kind_of_table(table, dated, tmp_path)
         table.append(dated((2, 2)))
 
 
+def test_a_folder_of_other_things_is_no_target(dated, tmp_path):
+    (tmp_path / "orders.parquet").mkdir()
+    with pytest.raises(ValueError, match="orders.parquet, which is no part of a table"):
+        publish(dated((1, 1)), tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["orders.parquet"]
+
+
 def test_a_failed_write_changes_neither_rows_nor_notes(table, dated):
     with pytest.raises(FileNotFoundError):
         table.read()
