@@ -28,9 +28,10 @@ def connected_components(links: DataFrame, first: str, second: str, batches_per_
         F.greatest(first, second).cast("bigint").alias("node"),
         F.least(first, second).cast("bigint").alias("parent"),
     ).where("node <> parent")
-    stars = scratch.save(_contract_chunks(downward.distinct(), batches_per_chunk))
+    stars = scratch.save(_contract_chunks(scratch.save(downward), batches_per_chunk))
+    scratch.discard(keep=1)
     while not _are_separate_stars(stars):
-        stars = scratch.save(_contract_chunks(_small_star(_large_star(stars)), batches_per_chunk))
+        stars = scratch.save(_contract_chunks(scratch.save(_small_star(_large_star(stars))), batches_per_chunk))
         scratch.discard(keep=1)
     centres = stars.select(F.col("parent").alias("node"), "parent").distinct()
     return stars.unionByName(centres).withColumnRenamed("parent", "component")
@@ -61,7 +62,12 @@ def _are_separate_stars(links: DataFrame) -> bool:
 
 
 def _contract_chunks(links: DataFrame, batches_per_chunk: int) -> DataFrame:
-    """Replace the links that happen to lie together by stars, which saves passes and needs no shuffle."""
+    """Replace the links that happen to lie together by stars, which saves passes and needs no shuffle.
+
+    The more of a component a chunk holds, the more is saved, so thin partitions are joined until they fill a chunk.
+    """
+    batch_rows = max(1, int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+    chunks = 1 + links.count() // (batches_per_chunk * batch_rows)
 
     # Defined here so that it travels with the task and executors don't need this package installed.
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,4 +83,4 @@ def _contract_chunks(links: DataFrame, batches_per_chunk: int) -> DataFrame:
             parents = nodes[root]
             yield pa.record_batch({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
 
-    return links.mapInArrow(contract, "node bigint, parent bigint")
+    return links.coalesce(chunks).mapInArrow(contract, "node bigint, parent bigint")
