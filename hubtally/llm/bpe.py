@@ -20,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubtally.llm.arrays import offsets_of, ranges, to_lists
+from hubtally.llm.arrays import offsets_of, to_lists
 from hubtally.llm.merging import MergeTable, merge_words
 from hubtally.llm.tasks import derive, share
 from hubtally.sources.warehouse import Source, read_table
@@ -35,7 +35,7 @@ SPACE_KEEPING_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 SPACE_DROPPING_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Larger chunks repeat more of their words, so that fewer have to be merged.
-_ENCODING_CHUNK_BYTES = 8 << 20
+_ENCODING_CHUNK_BYTES = 4 << 20
 
 _BEYOND_LATIN = re.compile(r"[^\x00-˿]")
 _ASCII_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))

@@ -33,7 +33,7 @@ def derive(rows: DataFrame, source: str, compute: Compute, schema: str, chunk_by
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _tidily(batches):
             for chunk in chunks_of(texts, chunk_bytes):
                 yield record_batch(compute(texts[chunk].to_pylist()), arrow_schema).to_struct_array()
 
@@ -52,7 +52,7 @@ def expand(rows: DataFrame, source: str, compute: Compute, schema: str) -> DataF
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for chunk in chunks_of(batch[source]):
                 origins, *columns = compute(batch[source][chunk].to_pylist())
                 old = batch[chunk].drop_columns(source).take(pa.array(origins, pa.int64()))
@@ -69,7 +69,7 @@ def count_terms(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(terms, np.int64)
-        for batch in batches:
+        for batch in _tidily(batches):
             for chunk in chunks_of(batch[source]):
                 np.add.at(counts, find(batch[source][chunk].to_pylist(), batch[chunk]), 1)
         yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
@@ -109,6 +109,13 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _tidily(batches: Iterator[Any]) -> Iterator[Any]:
+    """Hand Arrow's spare memory back after each batch, as a worker lives on beside others when its task is over."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 class _WithCode:
     """Unpickles as the wrapped object, even where its class can't be imported."""
 
