@@ -2,8 +2,9 @@
 
 A paragraph is a line of text, taken as its set of word shingles. Paragraphs collide if they agree in all the hashes
 of one band. A bucket of colliding paragraphs can be huge, so its pairs aren't listed. Each member is first compared
-with one pivot, and only members that this leaves in different clusters are compared further. The clusters are the same
-as if every colliding pair had been verified.
+with the bucket's most typical one. Those that this leaves in different clusters are then paired by their rarest
+shingles (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), which misses no similar pair.
+So no link between colliding paragraphs is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubtally.llm.arrays import offsets_of, scramble, to_lists
@@ -23,7 +24,7 @@ from hubtally.operators.components import connected_components
 from hubtally.operators.joins import lookup
 from hubtally.sources.scratch import Scratch
 
-_MEMBERS_PER_BLOCK = 32
+_MEMBERS_PER_BLOCK = 1_000
 
 
 class Banding(NamedTuple):
@@ -71,12 +72,10 @@ def cluster_paragraphs(
     shingle = partial(_shingle, width=shingle_words)
     listed = derive(paragraphs.dropDuplicates(["digest"]), "excerpt", shingle, "shingles array<bigint>")
     sets = scratch.save(listed.select("digest", F.array_distinct("shingles").alias("shingles")))
-    members = scratch.save(_viable_members(scratch.save(buckets.join(_profiles(sets), "digest")), similarity))
+    rare = scratch.save(_rare_shingles(sets, similarity))
 
-    others = members.where("digest <> pivot")
-    links = scratch.save(_verify(others.selectExpr("digest AS left", "pivot AS right"), sets, similarity))
-    clusters = _components(links)
-    more_links = scratch.save(_verify(_undecided_pairs(others, clusters, similarity, scratch), sets, similarity))
+    clusters = _components(scratch.save(_verify(_pairs_with_pivots(buckets, rare), sets, similarity)))
+    more_links = scratch.save(_verify(_undecided_pairs(rare, clusters, similarity, scratch), sets, similarity))
     if more_links.isEmpty():
         return clusters
     return _components(more_links.unionByName(clusters.toDF("left", "right")))
@@ -88,53 +87,67 @@ def _shingle(texts: list[bytes], width: int) -> list:
     return [to_lists(shingles.hashes.view(np.int64), shingles.counts)]
 
 
-def _profiles(sets: DataFrame) -> DataFrame:
-    """Each set's `size`, and how many of its shingles are `private`, in no other set."""
-    holders = sets.select("digest", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.count("*").alias("holders"), F.min("digest").alias("digest")).where("holders = 1")
-    counted = sets.select("digest", F.size("shingles").alias("size")).join(alone.groupBy("digest").count(), "digest", "left")
-    return counted.select("digest", "size", F.zeroifnull("count").alias("private"))
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """So many of each set's rarest shingles that a similar set must have one of them, unless no other set has it.
 
+    Each comes with the `count` of sets that have it, and with the `rest`: how many of the set's shingles are no rarer.
+    """
+    listed = sets.select("digest", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = lookup(listed, listed.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
+    common_first = Window.partitionBy("digest").orderBy(F.desc("count"), "shingle")
+    ranked = shared.withColumn("rest", F.row_number().over(common_first))
+    return ranked.where(_is_similar(F.col("rest"), F.col("size"), similarity))
+
+
+def _pairs_with_pivots(buckets: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each member with its bucket's pivot, whose rarest shingle is commonest, as an original's is among variants."""
+    typicality = F.max(F.struct(F.col("rest") / F.col("size"), "count", "digest")).alias("typicality")
+    members = buckets.join(rare.groupBy("digest").agg(typicality), "digest")
+    paired = lookup(members, members.groupBy("key").agg(F.max("typicality").alias("pivot")), ["key"], "inner")
+    return paired.selectExpr("digest AS left", "pivot.digest AS right").where("left <> right")
 
-def _viable_members(members: DataFrame, similarity: float) -> DataFrame:
-    """Add each bucket's `pivot`, its most typical member, and leave out members that can't be similar to any other.
 
-    Private shingles count in a union but never in an intersection. This settles the many paragraphs that collide only
-    because they quote the same passage.
+def _undecided_pairs(rare: DataFrame, clusters: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """The pairs from different clusters that could be similar, to judge by the rarest shingle that both have.
+
+    They have at most the smaller `rest` in common. One of the two lies outside the shingle's largest cluster, and it
+    first picks the sizes and rests that could suit it, so that it never meets a mass of sets that can't.
     """
-    typical = members.groupBy("key").agg(F.min(F.struct("private", "digest")).alias("typical"))
-    is_viable = _is_similar(F.col("size") - F.col("private"), F.col("size") + F.col("typical.private"), similarity)
-    viable = lookup(members, typical, ["key"], "inner").where(is_viable)
-    return viable.select("key", "digest", "size", "private", F.col("typical.digest").alias("pivot"))
-
-
-def _undecided_pairs(members: DataFrame, clusters: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Colliding pairs in different clusters. One of the two always lies outside its bucket's largest cluster."""
-    labelled = members.join(clusters, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-    parts = labelled.groupBy("key", "component").count().groupBy("key")
-    divided = parts.agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil(F.sum("count") / _MEMBERS_PER_BLOCK).alias("blocks"),
-        F.count("*").alias("clusters"),
-    ).where("clusters > 1")
-    unsettled = scratch.save(lookup(labelled, divided, ["key"], "inner"))
-
-    profile = F.struct("digest", "component", "size", (F.col("size") - F.col("private")).alias("shared"))
-    dealt = unsettled.select("key", F.pmod("digest", "blocks").alias("block"), profile.alias("a"))
-    outsiders = unsettled.where("component <> largest").select(
-        "key", F.expr("explode(sequence(0, blocks - 1)) AS block"), profile.alias("b")
+    labelled = rare.join(clusters, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    divided = (
+        labelled.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.ceil(F.sum("count") / _MEMBERS_PER_BLOCK).alias("blocks"),
+            F.count("*").alias("clusters"),
+        )
+    )
+    entries = scratch.save(lookup(labelled.drop("count"), divided.where("clusters > 1"), ["shingle"], "inner"))
+
+    partners = entries.selectExpr(
+        "shingle",
+        "size AS other_size",
+        "rest AS other_rest",
+        "pmod(digest, blocks) AS block",
+        "struct(digest, component) AS other",
+    )
+    kind, most_common = ["shingle", "other_size", "other_rest"], F.least("rest", "other_rest")
+    could_suit = _is_similar(most_common, F.col("size") + F.col("other_size") - most_common, similarity)
+    outsiders = entries.where("component <> largest")
+    wishes = lookup(outsiders, partners.select(*kind).distinct(), ["shingle"], "inner", condition=could_suit)
+    pairs = wishes.withColumn("block", F.expr("explode(sequence(0, blocks - 1))")).join(partners, [*kind, "block"])
+    return pairs.where("component <> other.component").selectExpr(
+        "greatest(digest, other.digest) AS left", "least(digest, other.digest) AS right"
     )
-    most_common = F.least("a.shared", "b.shared")
-    could_match = _is_similar(most_common, F.col("a.size") + F.col("b.size") - most_common, similarity)
-    pairs = dealt.join(outsiders, ["key", "block"]).where(could_match).where("a.component <> b.component")
-    return pairs.selectExpr("greatest(a.digest, b.digest) AS left", "least(a.digest, b.digest) AS right")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose exact Jaccard similarity is high enough."""
     pairs = pairs.distinct()
     for side in ("left", "right"):
-        pairs = lookup(pairs, sets.toDF(side, f"{side}_set"), [side], "inner")
+        pairs = lookup(pairs, sets.select("digest", "shingles").toDF(side, f"{side}_set"), [side], "inner")
     counted = pairs.withColumn("common", F.size(F.array_intersect("left_set", "right_set")))
     union = F.size("left_set") + F.size("right_set") - F.col("common")
     return counted.where(_is_similar(F.col("common"), union, similarity)).select("left", "right")
