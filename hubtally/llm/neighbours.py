@@ -1,14 +1,18 @@
 """Nearest neighbours by inner product, as a join of matrix blocks.
 
-Queries and candidates are dealt into blocks, and each pair of blocks is a tile that one task multiplies in 8-bit
-integers. The quantisation errors bound every true product from both sides. A pair whose upper bound is below the
-query's k-th best lower bound can't be among its neighbours; the few others are recomputed in double precision. Heaps
-then merge each query's tiles. As the bounds are rigorous, the result is that of comparing everything exactly.
+Queries and candidates are dealt into blocks, and each pair of blocks is a tile that is multiplied in 8-bit integers.
+The quantisation errors bound every true product from both sides. A pair whose upper bound is below the query's k-th
+best lower bound can't be among its neighbours; the few others are recomputed in double precision and offered to the
+query's heap. As the bounds are rigorous, the result is that of comparing everything exactly.
+
+A task holds a panel of several query blocks and streams a lane of candidate blocks past it. A candidate is thus
+shuffled once per panel, and a query gives k rows per lane, however many tiles that has. Heaps also merge the lanes.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, islice
@@ -17,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally.llm.tasks import record_batch
@@ -28,11 +32,17 @@ from hubtally.sources.warehouse import Source, read_table
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
-# A block holds about this many vector components: 4,096 vectors of 64 dimensions.
+# A block holds about this many vector components, or as many neighbours: 4,096 vectors of 64 dimensions.
 BLOCK_VALUES = 1 << 18
+# The query blocks that a task holds. With its heaps, each takes from 2 to some 40 MB.
+PANEL_BLOCKS = 8
 
+# Filling the heaps costs more than multiplying a tile, so shorter lanes don't pay.
+_LEAST_LANE_BLOCKS = 4
 _PRODUCTS_PER_STRIP = 1 << 18
 _ROWS_PER_BATCH = 10_000
+_SEARCH = ("panel", "lane", "dimensions")
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _RESULT = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -46,7 +56,11 @@ class Quantised(NamedTuple):
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, block_values: int = BLOCK_VALUES
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = NEIGHBOURS,
+    block_values: int = BLOCK_VALUES,
+    panel_blocks: int = PANEL_BLOCKS,
 ) -> DataFrame:
     """For each query, the `k` candidates with the largest inner product: `query_id`, `rank`, `vec_id`, `score`.
 
@@ -54,21 +68,28 @@ def nearest_neighbours(
     to the smaller id. Rows take no part if the id is null, or the vector is null, zero or has a null or non-finite
     component. Vectors meet only those of their own dimension. A repeated id counts once, with its least vector.
     """
-    query_blocks, query_count = _blocks(queries, "query", block_values)
-    candidate_blocks, candidate_count = _blocks(candidates, "candidate", block_values)
-
-    def for_tiles(blocks: DataFrame, other: str, count: int) -> DataFrame:
-        repeated = blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        # A tile is far more work than its bytes suggest, so the tasks aren't left to be merged by size.
-        return repeated.repartition(shuffle_tasks(blocks.sparkSession), *tile)
-
-    tile = ["dimensions", "query_block", "candidate_block"]
-    tiles = for_tiles(query_blocks, "candidate_block", candidate_count).join(
-        for_tiles(candidate_blocks, "query_block", query_count).hint("merge"), tile
-    )
-    found = tiles.mapInArrow(partial(_search_tiles, k=k), "query_id bigint, vec_id bigint, score double")
+    found = search_lanes(queries, candidates, k, block_values, panel_blocks)
     by_query = found.repartition("query_id").sortWithinPartitions("query_id")
-    return by_query.mapInArrow(partial(_merge_tiles, k=k), "query_id bigint, rank int, vec_id bigint, score double")
+    return by_query.mapInArrow(partial(_merge_lanes, k=k), "query_id bigint, rank int, vec_id bigint, score double")
+
+
+def search_lanes(queries: DataFrame, candidates: DataFrame, k: int, block_values: int, panel_blocks: int) -> DataFrame:
+    """Each query's `k` nearest within each lane. There are only as many lanes as it takes to give all tasks work."""
+    query_blocks, query_count = _blocks(queries, block_values, least_values=k)
+    candidate_blocks, candidate_count = _blocks(candidates, block_values, least_values=1)
+    tasks, panels = shuffle_tasks(queries.sparkSession), math.ceil(query_count / panel_blocks)
+    lanes = math.ceil(min(candidate_count / _LEAST_LANE_BLOCKS, tasks / panels))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    held = query_blocks.withColumn("lane", every(lanes)).withColumn("panel", F.col("block") % panels)
+    streamed = candidate_blocks.withColumn("panel", every(panels)).withColumn("lane", F.col("block") % lanes)
+    both = held.withColumn("is_query", F.lit(True)).unionByName(streamed.withColumn("is_query", F.lit(False)))
+    # A tile is far more work than its bytes suggest, so each panel and lane gets a task, whatever its size.
+    dealt = both.repartitionById(panels * lanes, F.col("panel") * lanes + F.col("lane"))
+    queries_first = dealt.sortWithinPartitions(*_SEARCH, F.desc("is_query"))
+    return queries_first.mapInArrow(partial(_search_panels, k=k), "query_id bigint, vec_id bigint, score double")
 
 
 def embedding_neighbours(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,51 +119,88 @@ def product_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarra
     return estimates - slack, estimates + slack
 
 
-def _blocks(rows: DataFrame, side: str, block_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors as one row per block and dimension, and the number of blocks."""
+class _QueryBlock:
+    """Some queries, each with a heap of its `k` best candidates so far, whose top is the worst of these."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
+        self._ids, self._vectors, self._quantised, self._k = ids, vectors, quantise(vectors), k
+        self._heaps: list[list[tuple[float, int]]] = [[] for _ in ids]
+        self._to_beat = np.full(len(ids), -np.inf)
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray, quantised: Quantised) -> None:
+        """Offer a block of candidates to all heaps, a strip of the tile at a time."""
+        step = max(1, _PRODUCTS_PER_STRIP // len(ids))
+        for first in range(0, len(self._ids), step):
+            rows, columns = self._survivors(slice(first, first + step), ids, quantised)
+            # Adding up in the order of the components gives equal vectors equal scores, whichever tiles they are in.
+            scores = np.zeros(len(rows))
+            for query_values, values in zip(self._vectors.T, vectors.T):
+                scores += query_values[rows] * values[columns]
+            best_first = np.lexsort((ids[columns], -scores, rows))
+            best = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < self._k]
+            for row, vec_id, score in zip(rows[best].tolist(), ids[columns[best]].tolist(), scores[best].tolist()):
+                self._offer(row, vec_id, score)
+
+    def found(self) -> Iterator[tuple[int, int, float]]:
+        """The query, candidate and score of everything in the heaps."""
+        for query_id, heap in zip(self._ids.tolist(), self._heaps):
+            yield from ((query_id, -negated_id, score) for score, negated_id in heap)
+
+    def _survivors(self, strip: slice, ids: np.ndarray, quantised: Quantised) -> tuple[np.ndarray, np.ndarray]:
+        lower, upper = product_bounds(Quantised(*(part[strip] for part in self._quantised)), quantised)
+        is_own = self._ids[strip, None] == ids
+        to_beat = self._to_beat[strip]
+        # Until the heaps are full, the tile's own lower bounds have to do the pruning.
+        if np.isneginf(to_beat).any() and len(ids) >= self._k:
+            lower[is_own] = -np.inf
+            to_beat = np.maximum(to_beat, np.partition(lower, -self._k, axis=1)[:, -self._k])
+        rows, columns = np.nonzero(~(upper < to_beat[:, None]) & ~is_own)
+        return rows + strip.start, columns
+
+    def _offer(self, row: int, vec_id: int, score: float) -> None:
+        heap = self._heaps[row]
+        (heapq.heappush if len(heap) < self._k else heapq.heappushpop)(heap, (score, -vec_id))
+        if len(heap) == self._k:
+            self._to_beat[row] = heap[0][0]
+
+
+def _blocks(rows: DataFrame, block_values: int, least_values: int) -> tuple[DataFrame, int]:
+    """The usable `vectors` per `block` and `dimensions`, and the number of blocks. None weighs under `least_values`."""
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
     once = usable.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(F.min("embedding").alias("vector"))
     vectors = materialise(once.withColumn("dimensions", F.size("vector")))
-    count = -(-(vectors.agg(F.sum("dimensions")).first()[0] or 1) // block_values)
-    block = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(f"{side}_block")
-    return vectors.groupBy("dimensions", block).agg(F.collect_list(F.struct("id", "vector")).alias(side)), count
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for query_block, candidate_block in zip(batch["query"], batch["candidate"]):
-            (query_ids, queries), (ids, vectors) = _unpack(query_block), _unpack(candidate_block)
-            quantised, step = quantise(vectors), max(1, _PRODUCTS_PER_STRIP // len(ids))
-            for first in range(0, len(queries), step):
-                strip = slice(first, first + step)
-                yield _search_strip(query_ids[strip], queries[strip], ids, vectors, quantised, k)
-
-
-def _search_strip(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, quantised: Quantised, k: int
-) -> pa.RecordBatch:
-    lower, upper = product_bounds(quantise(queries), quantised)
-    is_own = query_ids[:, None] == ids
-    lower[is_own] = -np.inf
-    place = max(0, len(ids) - k)
-    rows, columns = np.nonzero(~(upper < np.partition(lower, place, axis=1)[:, [place]]) & ~is_own)
-
-    # Adding up in the order of the components gives equal vectors equal scores, whichever tiles they are in.
-    scores = np.zeros(len(rows))
-    for query_values, values in zip(queries.T, vectors.T):
-        scores += query_values[rows] * values[columns]
-    best_first = np.lexsort((ids[columns], -scores, rows))
-    best = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return pa.record_batch({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
+    values = vectors.agg(F.sum(F.greatest("dimensions", F.lit(least_values)))).first()[0] or 1
+    count = math.ceil(values / block_values)
+    block = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("block")
+    return vectors.groupBy("dimensions", block).agg(F.collect_list(F.struct("id", "vector")).alias("vectors")), count
+
+
+def _search_panels(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Hold each search's query blocks, which come first, while its candidate blocks go by."""
+    names = [*_SEARCH, "is_query", "vectors"]
+    blocks = (row for batch in batches for row in zip(*batch.select(names).columns))
+    for _, search in groupby(blocks, lambda row: row[: len(_SEARCH)]):
+        panel: list[_QueryBlock] = []
+        for *_, is_query, block in search:
+            ids, vectors = _unpack(block)
+            if is_query.as_py():
+                panel.append(_QueryBlock(ids, vectors, k))
+                continue
+            quantised = quantise(vectors)
+            for queries in panel:
+                queries.search(ids, vectors, quantised)
+        for queries in panel:
+            yield from _in_batches(queries.found(), _FOUND)
 
 
 def _unpack(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of the ids and vectors, which don't keep their whole batch in memory."""
     ids, vectors = block.values.flatten()
-    return ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1).astype(float, order="F")
+    return ids.to_numpy().copy(), vectors.flatten().to_numpy().reshape(len(ids), -1).astype(float, order="F")
 
 
-def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _merge_lanes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Pass rows that are sorted by query through a heap of `k`, so that no query's rows are held together."""
 
     def ranked() -> Iterator[tuple]:
@@ -151,6 +209,9 @@ def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
             best = heapq.nsmallest(k, found, key=lambda row: (-row[2], row[1]))
             yield from ((query_id, rank, vec_id, score) for rank, (_, vec_id, score) in enumerate(best, 1))
 
-    results = ranked()
-    while rows := list(islice(results, _ROWS_PER_BATCH)):
-        yield record_batch(zip(*rows), _RESULT)
+    return _in_batches(ranked(), _RESULT)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield record_batch(zip(*some), schema)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hubtally.definitions import definition
-from hubtally.llm.neighbours import embedding_neighbours, nearest_neighbours, product_bounds, quantise
+from hubtally.llm.neighbours import embedding_neighbours, nearest_neighbours, product_bounds, quantise, search_lanes
 from tests.llm.corpus import with_clashes
 from tests.support import connect, frame, plan_of, rows_of
 
@@ -47,6 +47,25 @@ def test_ties_copies_and_odd_vectors_over_many_tiles(spark):
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
+@pytest.mark.parametrize(("tasks", "panel_blocks", "lanes"), [(1, 1, 1), (1, 100, 1), (3, 100, 3)])
+def test_a_query_gives_k_rows_per_lane_however_many_tiles_there_are(spark, settings, tasks, panel_blocks, lanes):
+    settings({"spark.sql.shuffle.partitions": str(tasks)})
+    # Small whole numbers give many ties, within and between tiles.
+    vectors = dict(enumerate(np.random.default_rng(2).integers(1, 4, (2000, 4)).astype(float).tolist()))
+    table = frame(spark, VECTORS, vectors.items())
+    search = (table.where("vec_id % 50 = 0"), table, 5, 100, panel_blocks)
+    assert search_lanes(*search).count() == 40 * 5 * lanes
+    assert rows_of(nearest_neighbours(*search)) == list(search_plainly(range(0, 2000, 50), vectors, 5))
+
+
+def test_blocks_with_fewer_than_k_candidates_prune_nothing(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(40, 16)).astype(np.float32).tolist()))
+    table = frame(spark, VECTORS, vectors.items())
+    result = nearest_neighbours(table.where("vec_id < 3"), table, k=10, block_values=48)
+    assert rows_of(result) == list(search_plainly(range(3), vectors, 10))
+
+
 def test_no_vectors_give_no_neighbours(spark):
     assert nearest_neighbours(frame(spark, VECTORS, []), frame(spark, VECTORS, [])).count() == 0
 
