@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType, StringType, StructType
 
 from hubtally.operators.joins import lookup
 
@@ -87,21 +88,34 @@ def salted_lookup(
     """`lookup` for source rows that haven't been reduced, among which may be a mass of exact copies.
 
     Spark judges partitions by their compressed size, and copies compress so well that it overlooks them. So a hot
-    key's rows are spread by the partition that they come from, and its rows of `other` are repeated to meet them.
+    key's rows are spread by their own values, copies by the partition that they come from, and its rows of `other` are
+    repeated to meet them. This reads all columns of `rows`, so select those that are needed first.
     """
     hot_keys = find_hot_keys(rows, keys)
     if hot_keys is None:
         return lookup(rows, other, keys, how, nulls_match=nulls_match)
     spread = hot_keys.withColumn("_salts", F.lit(shuffle_tasks(rows.sparkSession)))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return lookup(side, spread, keys, nulls_match=True).withColumn("_salt", F.expr(salt)).drop("_salts")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, spread, keys, nulls_match=True).withColumn("_salt", salt).drop("_salts")
 
-    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    repeated = salted(other, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    draw = F.hash(F.lit(0), *_exact_values(rows.schema)).cast("bigint") + F.spark_partition_id()
+    dealt = salted(rows, F.when(F.isnotnull("_salts"), F.pmod(draw, salts).cast("int")).otherwise(0))
+    repeated = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
+def _exact_values(fields: StructType, parent: Column | None = None) -> Iterator[Column]:
+    """The texts, times and whole numbers of a row. Sums of floats and collected lists can differ if a task is rerun."""
+    for field in fields:
+        value = F.col("`" + field.name.replace("`", "``") + "`") if parent is None else parent.getField(field.name)
+        if isinstance(field.dataType, StructType):
+            yield from _exact_values(field.dataType, value)
+        elif isinstance(field.dataType, (StringType, DatetimeType, IntegralType)):
+            yield value
+
+
 def join_distinct(rows: DataFrame, other: DataFrame, key: str, hot_values: Sequence[Any]) -> DataFrame:
     """Join the distinct `rows` to `other`, which has just been grouped by `key`, as a rule shuffling each side once.
 

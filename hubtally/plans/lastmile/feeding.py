@@ -122,7 +122,7 @@ def feeding_crew_productivity(spark: SparkSession, source: Source) -> DataFrame:
     )
     deliveries = log.where(rules.in_market() & rules.has_status(rules.DELIVERED) & rules.is_signed_in())
     delivered = (
-        salted_lookup(deliveries, members, ["user_id"], "inner")
+        salted_lookup(deliveries.select("user_id", "shipment_id"), members, ["user_id"], "inner")
         .groupBy("crew_id")
         .agg(F.count_distinct("shipment_id").alias("delivered"))
     )

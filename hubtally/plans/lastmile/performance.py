@@ -137,8 +137,9 @@ def driver_work_sessions(spark: SparkSession, source: Source, *, max_pause: int
 
     session = ["driver_id", "start_time"]
     spans = slots.groupBy(*session).agg(F.max("last").alias("end_time"), F.sum("scans").alias("scans"))
+    deliveries = scans.where(rules.has_status(rules.DELIVERED)).select("driver_id", "slot", "shipment_id")
     delivered = (
-        salted_lookup(scans.where(rules.has_status(rules.DELIVERED)), slots, ["driver_id", "slot"], "inner")
+        salted_lookup(deliveries, slots, ["driver_id", "slot"], "inner")
         .groupBy(*session)
         .agg(F.count_distinct("shipment_id").alias("delivered"))
     )

@@ -42,7 +42,8 @@ def driver_scans(tables: Tables, period: Period, statuses: tuple[int, ...] = rul
 def attribute_scans(log: DataFrame, statuses: Sequence[int], unknown: DataFrame) -> DataFrame:
     """The market's scans with one of `statuses`, a station and a user who isn't `unknown`, with their driver."""
     work = log.where(rules.in_market() & rules.has_status(statuses) & filled("user_id", "content_station_id"))
-    scans = filter_by_keys(work, unknown, "left_anti").withColumn("driver_id", rules.scanner_id())
+    known = filter_by_keys(work.drop("content", "order_path"), unknown, "left_anti")
+    scans = known.withColumn("driver_id", rules.scanner_id())
     return scans.withColumnsRenamed({"grass_date": "status_date", "content_station_id": "station_id"})
 
 

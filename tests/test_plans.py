@@ -47,6 +47,15 @@ def test_copies_are_joined_in_several_tasks_without_adaptive_execution(spark, se
     assert max(size for _, size in rows_of(joined.groupBy("task").agg(F.count("count")))) < 16_000 / 4
 
 
+def test_a_hot_key_is_spread_even_if_it_comes_from_one_partition(spark, settings):
+    settings({**LARGE_INPUT, "spark.sql.adaptive.enabled": "false"})
+    nested = "named_struct('odd.name', id, 'tags', map('a', id)) AS `the.rest`"
+    rows = materialise(spark.range(48_000, numPartitions=1).selectExpr("IF(id % 3 = 0, 0, id) AS key", nested))
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in rows_of(joined.groupBy("task").agg(F.count("count")))]
+    assert sum(sizes) == 48_000 and max(sizes) < 16_000 / 4
+
+
 @pytest.mark.parametrize("time", ["id", "0"], ids=["distinct rows", "copies"])
 def test_no_range_of_a_hot_key_is_much_larger_than_an_input_partition(spark, monkeypatch, time):
     placed = []
