@@ -13,12 +13,16 @@ from pyspark.sql.types import StructType
 
 from hubtally.llm.tasks import columns_except
 from hubtally.operators.joins import lookup
+from hubtally.operators.skew import salted_lookup
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # What identifies a row even if ids are null or repeated. Rows that are equal in both are copies.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# The largest table, measured as JSON, that `attach_by_size` sends to every executor.
+MAX_BROADCAST_BYTES = 32 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +45,17 @@ def attach(
     return join(wrapped, other, list(keys), nulls_match=True).select("_row.*", *added)
 
 
+def attach_by_size(rows: DataFrame, written: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """`attach` for keys that may be hot. If `written` is measured to be small, `rows` are neither probed nor shuffled.
+
+    Spark can't be left to decide this, as it overestimates a side that has been repeated for salting.
+    """
+    size = written.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return attach(rows, F.broadcast(written), keys)
+    return attach(rows, written, keys, salted_lookup)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed, or copied out of its row, only once however often it is used."""
     return F.transform(F.array(value), use)[0]

@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally.llm.arrays import offsets_of, rows_to_lists
-from hubtally.llm.frames import attach, let, small_table
+from hubtally.llm.frames import attach, attach_by_size, let, small_table
 from hubtally.llm.tasks import count_terms, derive, share
 from hubtally.llm.words import read_trigrams
 from hubtally.operators.joins import lookup
-from hubtally.operators.skew import salted_lookup
 from hubtally.sources.scratch import Scratch, materialise
 from hubtally.sources.warehouse import Source, read_table
 
@@ -141,7 +140,7 @@ def identify_languages(
 
     overall = np.sum([np.ones(len(languages)), *by_declaration.values()], axis=0)
     declarations = F.broadcast(_declaration_evidence(weighed.sparkSession, by_declaration, languages))
-    informed = attach(attach(weighed, sites, {"host": host}, salted_lookup), declarations, {"declared": declared})
+    informed = attach(attach_by_size(weighed, sites, {"host": host}), declarations, {"declared": declared})
     prior = _site_prior((overall / overall.sum()).tolist(), languages)
     evidence = F.transform(
         prior, lambda p, index: F.log(p) + F.get("text_evidence", index) + F.zeroifnull(F.get("declaration", index))

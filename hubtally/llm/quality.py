@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from hubtally.llm import sketches
 from hubtally.llm.arrays import offsets_of
-from hubtally.llm.frames import attach
+from hubtally.llm.frames import attach_by_size
 from hubtally.llm.tasks import derive
 from hubtally.llm.words import read_windows, read_words
 from hubtally.operators.joins import lookup
-from hubtally.operators.skew import salted_lookup
 from hubtally.sources.scratch import materialise
 from hubtally.sources.warehouse import Source, read_table
 
@@ -108,7 +107,7 @@ def judge(measured: DataFrame, norms: DataFrame | None = None, reach: float = 3.
     """
     if norms is None:
         norms = materialise(group_norms(materialise(sketch_signals(measured))).hint("rebalance"))
-    joined = attach(measured, norms, {name: F.col(name) for name in GROUP}, salted_lookup)
+    joined = attach_by_size(measured, norms, {name: F.col(name) for name in GROUP})
     noise = F.sqrt(F.greatest(F.try_divide(F.col("norms")["words"][1], "n_words"), F.lit(1.0)))
     outliers = [F.when(_is_outlier(name, signal, reach * noise), name) for name, signal in SIGNALS.items()]
     judged = joined.withColumn("outliers", F.array_compact(F.array(*outliers))).drop("norms")
