@@ -135,7 +135,7 @@ def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], Any]) ->
     """
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(work, name) for name in names}
+    yield {name: pool.submit(work, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
 
 
