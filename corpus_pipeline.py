@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hubtally.llm.bpe import Tokenizer
 from hubtally.llm.frames import DOCUMENT_COLUMNS, releasing_shuffles
 from hubtally.llm.languages import fit_language_model, identify_languages, weigh_texts
-from hubtally.llm.packing import packing_manifest
+from hubtally.llm.packing import assemble_sequences, cut_pieces, pack, packing_manifest
 from hubtally.llm.quality import judge, measure
 from hubtally.llm.simhash import drop_near_duplicates
 from hubtally.llm.substrings import remove_repeats
@@ -86,9 +86,18 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     return docs
 
 
+def training_sequences(spark: SparkSession, target: str) -> DataFrame:
+    """The token ids of each sequence that `run` has planned under `target`, with the documents that are in it."""
+    kept = spark.read.parquet(f"{target}/substring_dedup")
+    return assemble_sequences(pack(cut_pieces(kept, Tokenizer())))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("source", help="the folder that holds documents.parquet")
     parser.add_argument("target", help="a new folder for the result of each stage")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.source, arguments.target)
+    parser.add_argument("--sequences", help="a new folder for the token ids of the packed sequences")
+    arguments, session = parser.parse_args(), build_session()
+    run(session, arguments.source, arguments.target)
+    if arguments.sequences:
+        training_sequences(session, arguments.target).write.parquet(arguments.sequences)

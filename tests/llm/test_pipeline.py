@@ -1,5 +1,7 @@
 """Each stage's decisions reach the next, on a made-up corpus with planted faults."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
@@ -36,7 +38,8 @@ def runs(request, spark, tmp_path_factory):
         documents = with_clashes(frame(spark, DOCUMENTS, CORPORA[name]), "kept", "language", "ids", "spans")
         documents.write.parquet(f"{root}/{name}/documents.parquet")
         corpus_pipeline.run(spark, f"{root}/{name}", f"{root}/{name}/out")
-        return {stage: spark.read.parquet(f"{root}/{name}/out/{stage}") for stage, _ in corpus_pipeline.STAGES}
+        stages = {stage: spark.read.parquet(f"{root}/{name}/out/{stage}") for stage, _ in corpus_pipeline.STAGES}
+        return stages | {"sequences": corpus_pipeline.training_sequences(spark, f"{root}/{name}/out")}
 
     yield from side_by_side(request, run)
 
@@ -58,6 +61,16 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(runs, name):
     assert tokens == [(row[0], len(ids) + 1) for row, ids in zip(final, library_ids(row[1] for row in final))]
 
 
+@pytest.mark.parametrize("name", CORPORA)
+def test_the_sequences_hold_each_piece_where_the_last_stage_has_put_it(runs, name):
+    stages = runs[name].result()
+    ids = dict(rows_of(stages["sequences"], "sequence_id", "ids"))
+    pieces = rows_of(stages["best_fit_packing"], "sequence_id", "offset", "length", "ids_crc32")
+    for sequence_id, offset, length, checksum in pieces:
+        assert zlib.crc32(ids[sequence_id][4 * offset : 4 * (offset + length)]) == checksum
+    assert sum(map(len, ids.values())) == 4 * sum(length for _, _, length, _ in pieces)
+
+
 @pytest.mark.parametrize(("name", "packed"), [("unlabelled", [(1,)]), ("empty", [])])
 def test_a_corpus_without_labels_or_rows_goes_through(runs, name, packed):
     assert rows_of(runs[name].result()["best_fit_packing"], "doc_id") == packed
