@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubtally.functions.flags import filled
 from hubtally.operators.joins import lookup
+from hubtally.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS
 from hubtally.sources.scratch import Scratch
 from hubtally.sources.tables import Slices, Table
 
@@ -20,13 +22,39 @@ def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], slices: Slic
     own `slices` are read, so the cost doesn't grow with the table's history. Passing them saves looking for them.
     """
     slices = table.slices_of(batch) if slices is None else slices
-    fresh = batch.dropDuplicates(list(keys))
-    if table.exists:
-        fresh = fresh.join(table.read(slices).select(*keys), list(keys), "left_anti").select(*batch.columns)
-    table.append(fresh)
+    place = list(dict.fromkeys([table.slice_by, *keys]))
+    stored = (table.read(slices) if table.exists else batch.limit(0)).select(*place)
+    # Examining the keys shuffles them, which pays only if they are the lesser part of a row.
+    is_wide = len(batch.columns) > 2 * len(place)
+    if is_wide and _keys_suit_ranges(batch.select(*place).union(stored), keys, table.slice_by):
+        table.append(_new_rows_in_ranges(batch, stored), arranged=True)
+    else:
+        fresh = batch.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti")
+        table.append(fresh.select(*batch.columns))
     return slices
 
 
+def _keys_suit_ranges(rows: DataFrame, keys: Sequence[str], slice_by: str) -> bool:
+    """Whether each key lies in one dated slice, so that its rows meet in one range, and is small enough for a task."""
+    hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    in_one_slice = F.every(filled(slice_by, *keys)) & (F.min(slice_by) == F.max(slice_by))
+    verdicts = rows.groupBy(*keys).agg((in_one_slice & (F.count("*") < hot_key_rows)).alias("_suits"))
+    return verdicts.where(~F.col("_suits")).count() == 0
+
+
+def _new_rows_in_ranges(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row of `batch` for each slice and key that `stored` lacks, partitioned into ranges of slice and key.
+
+    One shuffle thus brings copies together, meets the stored keys and lays the rows out for writing: a small slice
+    lies in a task or two, and a large one is spread over many.
+    """
+    place = stored.columns
+    rows = batch.unionByName(stored.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
+    stored_first = Window.partitionBy(*place).orderBy(F.asc_nulls_last("_is_stored"))
+    is_new = (F.row_number().over(stored_first) == 1) & F.isnull("_is_stored")
+    return rows.repartitionByRange(*place).withColumn("_is_new", is_new).where("_is_new").select(*batch.columns)
+
+
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, slices: Slices) -> None:
     """Within `slices`, put `rows` in place of the stored rows that match one of the distinct `groups`."""
     if table.exists:

@@ -80,19 +80,26 @@ class Table:
         visible = {name for name in self._folder.names("") if not name.startswith(("_", "."))}
         if foreign := sorted(name for name in visible if not name.startswith("part-") and "=" not in name):
             raise ValueError(f"{self._folder.path} holds {foreign[0]}, which is no part of a table")
-        self._write(rows, visible, notes)
+        self._write(self._arrange(rows), visible, notes)
 
     def replace_slices(self, rows: DataFrame, slices: Slices, **notes: Any) -> None:
         """Make `rows` the content of `slices`, emptying those that get none. Other slices aren't touched."""
+        self._write_slices(self._arrange(rows), slices, notes)
+
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Add `rows` to the table. Rows that are `arranged` in ranges of the slice column aren't shuffled again."""
+        self._write_slices(rows if arranged else self._arrange(rows), [], {})
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives a small slice one file and spreads a large one over many tasks.
+        return rows.hint("rebalance", self.slice_by) if self.slice_by else rows
+
+    def _write_slices(self, rows: DataFrame, slices: Slices, notes: dict[str, Any]) -> None:
         about = self._about()
         if about["slice_by"] != self.slice_by:
             raise ValueError(f"the table at {self._folder.path} isn't sliced by {self.slice_by}")
         self._write(rows, self._slice_folders(slices), {**about["notes"], **notes})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
-        self.replace_slices(rows, [])
-
     def _slice_folders(self, slices: Slices) -> set[str]:
         return {f"{self.slice_by}={_NULL_SLICE if value is None else value}" for value in slices}
 
@@ -129,9 +136,7 @@ class Table:
         if not self.slice_by:
             rows.write.parquet(path)
             return
-        # Rebalancing gives a small slice one file and spreads a large one over many tasks.
-        arranged = rows.hint("rebalance", self.slice_by).sortWithinPartitions(self.slice_by, *self.sort_by)
-        arranged.write.partitionBy(self.slice_by).parquet(path)
+        rows.sortWithinPartitions(self.slice_by, *self.sort_by).write.partitionBy(self.slice_by).parquet(path)
 
     def _finish_swap(self) -> None:
         """Make the moves that a finished write has listed. Each has a destination of its own, so none is made twice."""

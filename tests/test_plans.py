@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hubtally.operators import sequences
 from hubtally.operators.joins import lookup
+from hubtally.operators.merges import insert_new
 from hubtally.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS, join_distinct, salted_lookup
 from hubtally.periods import AS_OF, FIRST_DAY, LAST_DAY, Period
 from hubtally.plans.lastmile.detail import SCAN_GRAIN, hot_parcels, lastmile_scan_detail, parcel_orders
@@ -72,6 +74,44 @@ def test_ordinary_keys_are_shuffled_once(spark, medium_tables):
         assert plan_of(result).count("Exchange") == 1
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the rows that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def wide_rows_of_one_day(spark, count, key):
+    texts = [f"md5(string(key)) AS {name}" for name in "abc"]
+    keys = spark.range(count, numPartitions=4).selectExpr(f"{key} AS key")
+    return keys.selectExpr("key", "date_add(DATE'2024-10-01', IF(key < 0, 1, 0)) AS day", *texts)
+
+
+def test_inserting_shuffles_wide_rows_once_and_spreads_a_large_slice(spark, settings, written_plans, tmp_path):
+    # Spark otherwise merges partitions up to 1 MB, which is more than all these rows.
+    settings({**LARGE_INPUT, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    table = Table(spark, str(tmp_path), slice_by="day")
+    for count in (8_000, 16_000, 16_000):
+        batch = wide_rows_of_one_day(spark, count, f"id % {count // 2}")
+        insert_new(table, batch, ["key"])
+        assert rows_of(table.read()) == rows_of(batch.distinct())
+    assert [plan.count("Exchange") for plan in written_plans] == [1, 1, 1]
+    assert max(size for _, size in rows_of(table.read().groupBy(F.input_file_name()).count())) < 8_000 / 10
+
+
+def test_inserting_drops_the_copies_of_a_hot_key_before_shuffling(spark, written_plans, tmp_path):
+    table, batch = Table(spark, str(tmp_path), slice_by="day"), wide_rows_of_one_day(spark, 600, "IF(id < 400, 0, id)")
+    insert_new(table, batch, ["key"])
+    assert rows_of(table.read()) == rows_of(batch.distinct())
+    assert "partial_first" in written_plans[0].rpartition("Exchange")[2]
+
+
 def test_the_productivity_table_reads_only_its_days_and_columns(spark, settings, small_tables, tmp_path):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     tables = dict(Warehouse(spark, small_tables))

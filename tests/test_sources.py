@@ -113,6 +113,14 @@ def test_inserting_skips_known_keys_and_rewrites_nothing(table, dated, tmp_path)
     assert rows_of(table.read(), "id") == [(value,) for value in range(1, 5)]
 
 
+@pytest.mark.parametrize("other_day", [day(1), day(2), None], ids=["same day", "another day", "no day"])
+def test_a_key_repeated_in_a_batch_is_inserted_once_whatever_its_days(spark, table, other_day):
+    rows = [(day(1), 1, "x", "", None), (other_day, 1, "y", "", None), (day(1), 2, "z", "", None)]
+    for _ in range(2):
+        merges.insert_new(table, frame(spark, "day date, id int, a string, b string, c string", rows), ["id"])
+        assert rows_of(table.read(), "id", "b", "c") == [(1, "", None), (2, "", None)]
+
+
 def test_a_merge_moves_rows_and_rewrites_only_changed_slices(table, dated):
     def latest(rows):
         return rows.groupBy("id").agg(F.max("day").alias("day"))
