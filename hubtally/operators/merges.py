Hold fewer rows per task in stream_scan_dedup_ingest

Symptom: Two sorts of whole scan rows grow with the input, so a large log spills to disk.
Evidence: Laying out a replay sorted each input split by batch number and held 134 MB in a task, for a 0.05 GB log in six splits; the insert sorted a batch of any size in a fixed number of ranges.
Fix: The layout keeps one file open per batch and sorts nothing; insert_new takes one range per 250,000 rows once that is more than the shuffle partitions, counted in the pass it already makes over the keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1063 -> 917 s, shuffle 2.54 -> 2.54 GB, spill 0.06 -> 0.06 GB, read 4.74 -> 4.74 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 4481 -> 4527 s, shuffle 15.35 -> 15.35 GB, spill 13.06 -> 0.00 GB, read 30.28 -> 29.54 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1096 -> 882 s, shuffle 2.54 -> 2.54 GB, spill 0.06 -> 0.05 GB, read 4.79 -> 4.73 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from hubtally.functions.flags import filled
 from hubtally.operators.joins import lookup
-from hubtally.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS
+from hubtally.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS, shuffle_tasks
 from hubtally.sources.scratch import Scratch
 from hubtally.sources.tables import Slices, Table
 
+# A task sorts its whole range. This many rows of a few hundred bytes take about 100 MB.
+_ROWS_PER_RANGE = 250_000
+
 
 def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], slices: Slices | None = None) -> Slices:
     """Append one row for each key of `batch` that the table lacks, and return the batch's slices.
@@ -26,33 +30,41 @@ def insert_new(table: Table, batch: DataFrame, keys: Sequence[str], slices: Slic
     stored = (table.read(slices) if table.exists else batch.limit(0)).select(*place)
     # Examining the keys shuffles them, which pays only if they are the lesser part of a row.
     is_wide = len(batch.columns) > 2 * len(place)
-    if is_wide and _keys_suit_ranges(batch.select(*place).union(stored), keys, table.slice_by):
-        table.append(_new_rows_in_ranges(batch, stored), arranged=True)
+    if is_wide and (ranges := _ranges_needed(batch.select(*place).union(stored), keys, table.slice_by)):
+        table.append(_new_rows_in_ranges(batch, stored, ranges), arranged=True)
     else:
         fresh = batch.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti")
         table.append(fresh.select(*batch.columns))
     return slices
 
 
-def _keys_suit_ranges(rows: DataFrame, keys: Sequence[str], slice_by: str) -> bool:
-    """Whether each key lies in one dated slice, so that its rows meet in one range, and is small enough for a task."""
+def _ranges_needed(rows: DataFrame, keys: Sequence[str], slice_by: str) -> int | None:
+    """How many ranges `rows` fill, or None if their keys don't suit ranges.
+
+    Each key must lie in one dated slice, so that its rows meet in one range, and be small enough for a task.
+    """
     hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     in_one_slice = F.every(filled(slice_by, *keys)) & (F.min(slice_by) == F.max(slice_by))
-    verdicts = rows.groupBy(*keys).agg((in_one_slice & (F.count("*") < hot_key_rows)).alias("_suits"))
-    return verdicts.where(~F.col("_suits")).count() == 0
+    per_key = rows.groupBy(*keys).agg(in_one_slice.alias("_in_one_slice"), F.count("*").alias("_rows"))
+    suits = F.col("_in_one_slice") & (F.col("_rows") < hot_key_rows)
+    misfits, total = per_key.agg(F.count_if(~suits), F.sum("_rows")).first()
+    return None if misfits else math.ceil((total or 1) / _ROWS_PER_RANGE)
 
 
-def _new_rows_in_ranges(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_rows_in_ranges(batch: DataFrame, stored: DataFrame, ranges: int) -> DataFrame:
     """One row of `batch` for each slice and key that `stored` lacks, partitioned into ranges of slice and key.
 
     One shuffle thus brings copies together, meets the stored keys and lays the rows out for writing: a small slice
-    lies in a task or two, and a large one is spread over many.
+    lies in a task or two, and a large one is spread over many. Large batches get as many tasks as `ranges`.
     """
     place = stored.columns
     rows = batch.unionByName(stored.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
     stored_first = Window.partitionBy(*place).orderBy(F.asc_nulls_last("_is_stored"))
     is_new = (F.row_number().over(stored_first) == 1) & F.isnull("_is_stored")
-    return rows.repartitionByRange(*place).withColumn("_is_new", is_new).where("_is_new").select(*batch.columns)
+    # A named number of ranges would keep Spark from merging those of a small batch.
+    is_large = ranges > shuffle_tasks(batch.sparkSession)
+    ranged = rows.repartitionByRange(ranges, *place) if is_large else rows.repartitionByRange(*place)
+    return ranged.withColumn("_is_new", is_new).where("_is_new").select(*batch.columns)
 
 
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, slices: Slices) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hubtally.sources.files import Folder
 from hubtally.sources.warehouse import CATALOG_PREFIX
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers a row group, so a task that has opened this many sorts the rest of its rows after all.
+_MAX_OPEN_FILES = 4
+# The limit is a session setting, so threads take turns, or one would restore it in the middle of another's write.
+_open_files_lock = threading.Lock()
+
 _enclosing_scratch: ContextVar[Scratch | None] = ContextVar("enclosing_scratch", default=None)
 
 
@@ -35,6 +42,21 @@ def output_path(spark: SparkSession, target: str | None, label: str) -> str:
     return str(target) if target else f"{shared_folder(spark)}/hubtally/{label}-{uuid.uuid4().hex}"
 
 
+def write_parts(rows: DataFrame, column: str, path: str) -> None:
+    """Write `rows` partitioned by a `column` that has few values.
+
+    A task keeps a file open for each value. Spark would otherwise sort all the task's rows, uncompressed, by `column`.
+    """
+    settings = rows.sparkSession.conf
+    with _open_files_lock:
+        before = settings.get(_OPEN_FILES)
+        settings.set(_OPEN_FILES, str(_MAX_OPEN_FILES))
+        try:
+            rows.write.partitionBy(column).parquet(path)
+        finally:
+            settings.set(_OPEN_FILES, before)
+
+
 class Scratch:
     """Written intermediate results, removed on leaving a `with` block or when the application ends."""
 

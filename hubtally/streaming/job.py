@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hubtally.functions.flags import flag
 from hubtally.sources.files import Folder
 from hubtally.sources.schemas import ddl
-from hubtally.sources.scratch import output_path, self_contained
+from hubtally.sources.scratch import output_path, self_contained, write_parts
 from hubtally.sources.warehouse import Source, Tables, Warehouse
 
 REPLAY_BATCHES = 3
@@ -108,7 +108,7 @@ class StreamJob(ABC):
         draft = f"draft-{uuid.uuid4().hex}"
         for feed in self.feeds:
             rows = _number_deliveries(self.tables[feed].drop(*self.unused_columns), ARRIVAL[feed], count)
-            rows.write.partitionBy("delivery").parquet(f"{yard.path}/{draft}/waiting/{feed}")
+            write_parts(rows, "delivery", f"{yard.path}/{draft}/waiting/{feed}")
             # An empty file opens the feed, so that even a source without rows gives a batch and tables.
             rows.drop("delivery").limit(0).write.parquet(f"{yard.path}/{draft}/{feed}/opening")
         yard.create_text(f"{draft}/count", str(count))

@@ -1,12 +1,13 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hubtally.operators import sequences
+from hubtally.operators import merges, sequences
 from hubtally.operators.joins import lookup
 from hubtally.operators.merges import insert_new
 from hubtally.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS, join_distinct, salted_lookup
@@ -19,10 +20,13 @@ from hubtally.plans.lastmile.upkeep import lastmile_half_month_backfill
 from hubtally.plans.marketplace.dashboard import dashboard
 from hubtally.plans.parcels.journeys import delivery_attempts, parcel_milestones
 from hubtally.plans.roster.changes import change_tags
-from hubtally.sources.scratch import materialise
+from hubtally.sources.files import Folder
+from hubtally.sources.scratch import materialise, write_parts
 from hubtally.sources.tables import Table
 from hubtally.sources.warehouse import Warehouse, read_table
-from tests.support import plan_of, rows_of
+from hubtally.streaming.job import REPLAY_BATCHES
+from hubtally.streaming.parcels import ScanIngest
+from tests.support import day, plan_of, rows_of, scan, source
 
 # Settings under which small tables are planned like huge ones.
 LARGE_INPUT = {
@@ -105,6 +109,49 @@ def test_inserting_shuffles_wide_rows_once_and_spreads_a_large_slice(spark, sett
     assert max(size for _, size in rows_of(table.read().groupBy(F.input_file_name()).count())) < 8_000 / 10
 
 
+def test_a_larger_batch_is_inserted_by_more_tasks_not_by_larger_ones(spark, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(merges, "_ROWS_PER_RANGE", 500, raising=False)
+    table = Table(spark, str(tmp_path), slice_by="day")
+    for count in (0, 4_000, 12_000):
+        batch = wide_rows_of_one_day(spark, count, "id DIV 2")
+        insert_new(table, batch, ["key"])
+        assert rows_of(table.read()) == rows_of(batch.distinct())
+    assert max(size for _, size in rows_of(table.read().groupBy(F.input_file_name()).count())) < 500
+
+
+def test_a_replay_lays_out_its_batches_without_sorting(spark, monkeypatch, tmp_path):
+    scans = [scan(parcel, None, grass_date=day(number)) for number in range(1, 7) for parcel in ("a", "", None)]
+    tables = source(spark, tracking_log=[*scans, *scans, scan("b", 4, ingest_time=None)])
+    spark.sql("CREATE TABLE parts (id bigint, part bigint) USING parquet PARTITIONED BY (part)")
+    sorted_writes, partition_by = [], DataFrameWriter.partitionBy
+
+    def writing_sorts():
+        return "Sort" in spark.sql("EXPLAIN INSERT INTO parts SELECT id, id % 3 FROM range(9)").first()[0]
+
+    def recording(writer, column):
+        sorted_writes.append(writing_sorts())
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > REPLAY_BATCHES
+        return partition_by(writer, column)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recording)
+    ScanIngest(spark, tables)._lay_out(Folder(spark, str(tmp_path)), REPLAY_BATCHES)
+    assert sorted_writes == [False] and writing_sorts()
+    spark.sql("DROP TABLE parts")
+
+    batches = spark.read.parquet(f"{tmp_path}/batches/waiting/tracking_log")
+    assert rows_of(batches.drop("delivery")) == rows_of(tables["tracking_log"])
+    assert batches.select("delivery").distinct().count() == REPLAY_BATCHES
+
+
+def test_parts_written_from_several_threads_leave_the_session_as_it_was(spark, tmp_path):
+    rows, paths = spark.range(30).selectExpr("id", "id % 3 AS part"), [f"{tmp_path}/{n}" for n in range(8)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda path: write_parts(rows, "part", path), paths))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert all(rows_of(spark.read.parquet(path)) == rows_of(rows) for path in paths)
+
+
 def test_inserting_drops_the_copies_of_a_hot_key_before_shuffling(spark, written_plans, tmp_path):
     table, batch = Table(spark, str(tmp_path), slice_by="day"), wide_rows_of_one_day(spark, 600, "IF(id < 400, 0, id)")
     insert_new(table, batch, ["key"])
