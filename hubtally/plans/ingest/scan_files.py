@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hubtally.functions.flags import filled
@@ -11,7 +11,7 @@ from hubtally.operators.merges import insert_new
 from hubtally.operators.payloads import with_json_object
 from hubtally.sources.schemas import SCHEMAS, ddl
 from hubtally.sources.scratch import Scratch, output_path
-from hubtally.sources.tables import Table, publish
+from hubtally.sources.tables import Slices, Table, publish
 
 
 def read_lines(spark: SparkSession, files: str) -> DataFrame:
@@ -33,6 +33,20 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", fault).selectExpr("scan.*", "outcome", *evidence)
 
 
+def _save_apart(checked: DataFrame, scratch: Scratch) -> tuple[DataFrame, Slices, DataFrame, Slices]:
+    """The valid lines and their days, and the faulty lines and their months, all from one pass over `checked`.
+
+    The two kinds are kept in separate files, so that reading the faulty lines doesn't read the valid ones.
+    """
+    marked, seen = checked.withColumn("is_faulty", filled("outcome")), Observation()
+    place = F.expr("struct(is_faulty, string(IF(is_faulty, trunc(grass_date, 'month'), grass_date)))")
+    saved = scratch.save_parts(marked.observe(seen, F.collect_set(place).alias("places")), "is_faulty")
+    places = seen.get["places"]
+    days = [day for is_faulty, day in places if not is_faulty]
+    months = [month for is_faulty, month in places if is_faulty]
+    return saved.where("NOT is_faulty"), days, saved.where("is_faulty"), months
+
+
 def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add the new scans among `lines` to `<folder>/scans` and the new faulty lines to `<folder>/quarantine`.
 
@@ -42,11 +56,10 @@ def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     scans = Table(spark, f"{folder}/scans", slice_by="grass_date")
     quarantine = Table(spark, f"{folder}/quarantine", slice_by="month")
     with Scratch(spark) as scratch:
-        checked = scratch.save(check_lines(lines))
-        valid, faulty = checked.where(F.isnull("outcome")), checked.where(filled("outcome"))
-        days = insert_new(scans, valid.select(*SCHEMAS["tracking_log"]), ["log_id"])
+        valid, days, faulty, months = _save_apart(check_lines(lines), scratch)
+        insert_new(scans, valid.select(*SCHEMAS["tracking_log"]), ["log_id"], days)
         faults = faulty.groupBy(F.trunc("grass_date", "month").alias("month"), "file", "line", "outcome")
-        insert_new(quarantine, faults.agg(F.count("*").alias("line_count")), ["file", "line"])
+        insert_new(quarantine, faults.agg(F.count("*").alias("line_count")), ["file", "line"], months)
 
         offered = valid.groupBy("log_id").agg(F.count("*").alias("lines"))
         stored = (

@@ -83,6 +83,13 @@ class Scratch:
         self._folder.remove_at_exit(self._made[-1])
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_parts(self, rows: DataFrame, column: str) -> DataFrame:
+        """`save` with separate files for each of the few values of `column`, so a filter on it skips the others."""
+        path = self.new_path()
+        write_parts(rows, column, path)
+        self._folder.remove_at_exit(self._made[-1])
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def discard(self, keep: int) -> None:
         """Remove all but the `keep` latest results saved here."""
         while len(self._made) > keep:

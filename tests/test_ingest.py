@@ -1,21 +1,23 @@
 """Loading files and merging batches. The file contents, damage included, are made up for the tests."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hubtally.definitions import definition
 from hubtally.functions.clock import DAY
 from hubtally.jobs import JOBS
 from hubtally.plans.ingest.current_state import CurrentOrders, FirstOrders
 from hubtally.plans.ingest.histories import AgencyHistory, StatusHistory
-from hubtally.plans.ingest.scan_files import load_scan_files
+from hubtally.plans.ingest.scan_files import load_lines, load_scan_files
 from hubtally.plans.ingest.station_sheet import import_station_sheet
 from hubtally.sources.schemas import ddl
 from hubtally.sources.tables import Table
 from hubtally.sources.warehouse import read_table
-from tests.support import MIDNIGHT, assert_matches_sql, day, failing, files_of, frame, order, rows_of, scan
+from tests.support import MIDNIGHT, assert_matches_sql, day, failing, files_of, frame, order, plan_of, rows_of, scan
 
 
 def test_scan_files_load_once_and_unchanged(spark, tmp_path):
@@ -40,6 +42,40 @@ def test_scan_files_load_once_and_unchanged(spark, tmp_path):
         assert quarantined == [(line,) for line in sorted(lines[3:] + damaged)]
 
 
+def as_line(row):
+    return json.dumps(row, default=lambda value: value.isoformat())
+
+
+def test_loading_does_not_reread_valid_lines_for_their_days_or_for_the_faulty_ones(spark, monkeypatch, tmp_path):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, to: plans.append(plan_of(out._df)) or write(out, to))
+    monkeypatch.setattr(Table, "slices_of", lambda *_: pytest.fail("the lines were read for their slices"))
+    (tmp_path / "scans.json").write_text("\n".join([as_line(scan("a", 4)), as_line(scan(None, 4)), "{"]))
+    load_scan_files(spark, f"{tmp_path}/scans.json", target=f"{tmp_path}/out")
+    reads = [line for line in "\n".join(plans).splitlines() if "FileScan parquet" in line and "is_faulty" in line]
+    kinds = [re.search(r"PartitionFilters: \[[^]]*?(NOT )?is_faulty#\d+\]", line)[1] for line in reads]
+    assert (kinds.count("NOT "), kinds.count(None)) == (2, 2)
+
+
+def test_loads_without_lines_without_valid_lines_and_without_faulty_ones(spark, tmp_path):
+    def load(*lines):
+        return rows_of(load_lines(frame(spark, "file string, line string", [("f", x) for x in lines]), str(tmp_path)))
+
+    first, second = as_line(scan("a", 4)), as_line(scan("b", 4))
+    faulty = [None, "", "", as_line(scan("c", 4, log_id=None, grass_date=day(40)))]
+    assert load() == []
+    assert load(*faulty) == [(day(40), "not_filed", 1), (None, "unreadable", 3)]
+    assert load(*faulty[1:]) == [(day(40), "not_filed", 1), (None, "unreadable", 2)]
+    assert load(first, second) == [(day(1), "loaded", 2)]
+    assert load(first, first) == [(day(1), "copy", 1), (day(1), "loaded", 1)]
+    (tmp_path / "nothing").mkdir()
+    assert rows_of(load_scan_files(spark, f"{tmp_path}/nothing", target=str(tmp_path))) == []
+
+    assert rows_of(Table(spark, f"{tmp_path}/scans").read(), "shipment_id") == [("a",), ("b",)]
+    quarantined = rows_of(Table(spark, f"{tmp_path}/quarantine").read(), "month", "line", "line_count")
+    assert quarantined == [(day(32), faulty[-1], 1), (None, "", 2), (None, None, 1)]
+
+
 def test_the_station_sheet_keeps_the_fullest_record(spark, tmp_path):
     fullest = '1," Peña, ""Old""\nMarket ",North,Luzon'
     records = [fullest, "1,Able,,Luzon", "1,Able, ,Luzon", ",,,", "two,Typed,,", "3,a\\,,"]
